@@ -92,6 +92,8 @@ def convert(lines: DataFrame, root: str, lines_per_wave: int = LINES_PER_WAVE) -
     log.info("Converting %d lines of %d files in %d waves", n_lines, n_files, n_waves)
     for wave in range(n_waves):
         ledger = pending.where(F.pmod(F.xxhash64("file_name"), n_waves) == wave)
+        if n_waves > 1 and ledger.isEmpty():
+            continue
         with new_version(spark, root) as folder:
             write_json_lines(lookup(lines, ledger.select("file_name"), "file_name", "semi"), folder)
             ledger.write.parquet(f"{folder}/ledger")

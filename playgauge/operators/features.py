@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playgauge.functions.fields import (
@@ -16,6 +16,7 @@ from playgauge.functions.fields import (
     valid_year,
     word_count,
 )
+from playgauge.sources.tables import read_table
 
 
 def feature_columns() -> list[Column]:
@@ -41,6 +42,16 @@ def rating_table(reviews: DataFrame, *keep: Column | str) -> DataFrame:
     return rated.select(*keep, "username", "product_id", log_hours().alias("log_hours"))
 
 
+def read_features(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
+    """The feature table of ``reviews``. It is lazy, so the text is read only where the word count is used."""
+    return feature_table(read_table(spark, data_dir, "reviews"), "review_no", *keep)
+
+
+def read_ratings(spark: SparkSession, data_dir: str, *keep: Column | str) -> DataFrame:
+    """The rating table of ``reviews``."""
+    return rating_table(read_table(spark, data_dir, "reviews"), "review_no", *keep)
+
+
 def long_form(frame: DataFrame, keep: Sequence[Column | str], columns: Sequence[str], name: str) -> DataFrame:
     """One row per row and column: ``keep``, the column's ``name`` and its ``value``."""
     pairs = ", ".join(f"'{column}', {column}" for column in columns)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playgauge.models.linear import predict, save_models
 from playgauge.models.logistic import Classifier, evaluate_classifiers, fit_classifiers, majority_guess
+from playgauge.operators.features import read_features
 from playgauge.operators.splits import (
     N_FOLDS,
     Experiment,
@@ -16,7 +17,6 @@ from playgauge.operators.splits import (
     drop_then_split,
     label_by_median,
 )
-from playgauge.plans.features import read_features
 from playgauge.sources.local import local_frame
 from playgauge.sources.scratch import materialize, output_folder
 

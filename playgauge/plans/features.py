@@ -4,23 +4,17 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playgauge.functions.fields import FEATURES, LAST_OLD_YEAR, has_hours
 from playgauge.models.scaling import fit_min_max, fit_standard, profile_features, save_scales, scaled_columns
-from playgauge.operators.features import feature_table, long_form
+from playgauge.operators.features import long_form, read_features
 from playgauge.operators.ordering import with_running_totals
 from playgauge.operators.splits import drop_then_split, split_then_drop
 from playgauge.sources.local import local_frame
 from playgauge.sources.outputs import publish
 from playgauge.sources.scratch import materialize, output_folder
-from playgauge.sources.tables import read_table
-
-
-def read_features(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
-    """The feature table of ``reviews``. It is lazy, so the text is read only where the word count is used."""
-    return feature_table(read_table(spark, data_dir, "reviews"), "review_no", *keep)
 
 
 def review_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from playgauge.functions.fields import has_both_ids, has_hours, has_log_hours, l
 from playgauge.functions.metrics import mean_squared_error, signed_counts
 from playgauge.models.offsets import fit_offsets
 from playgauge.operators.cooccurrence import top_co_reviewed
-from playgauge.operators.features import long_form, rating_table
+from playgauge.operators.features import long_form, read_ratings
 from playgauge.operators.indexing import AXES, PRODUCT, USER, Axis, build_index, extend_index, with_numbers
 from playgauge.operators.joins import lookup
 from playgauge.operators.rating_matrix import pair_totals
@@ -24,10 +24,6 @@ from playgauge.sources.tables import read_table
 COVERAGE_STATUSES = ("scored", "new_user", "new_product", "new_both", "missing_id")
 
 
-def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rating_table(read_table(spark, data_dir, "reviews"), "review_no")
-
-
 def _rated_reviews(spark: SparkSession, data_dir: str) -> Holdout:
     """The split reviews that have log hours, whether or not they have ids."""
     reviews = read_table(spark, data_dir, "reviews").where(has_log_hours())

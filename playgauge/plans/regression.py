@@ -22,10 +22,9 @@ from playgauge.models.regression import (
     search_elastic_net,
     variant_models,
 )
-from playgauge.operators.features import feature_columns
+from playgauge.operators.features import feature_columns, read_features
 from playgauge.operators.moments import collect_cells, collect_cells_by
 from playgauge.operators.splits import Experiment, Holdout, cohort_experiments, split_then_drop
-from playgauge.plans.features import read_features
 from playgauge.session import concurrently
 from playgauge.sources.local import local_frame
 from playgauge.sources.outputs import publish

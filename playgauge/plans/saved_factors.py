@@ -13,11 +13,11 @@ from playgauge.functions.fields import has_both_ids, hours_from_log
 from playgauge.functions.metrics import regression_errors
 from playgauge.functions.vectors import unit_factors
 from playgauge.models.factors import saved_factor_model
+from playgauge.operators.features import read_ratings
 from playgauge.operators.indexing import AXES, count_ids
 from playgauge.operators.joins import lookup
 from playgauge.operators.neighbours import approximate_neighbours
 from playgauge.operators.top_matches import top_matches
-from playgauge.plans.ratings import read_ratings
 from playgauge.sources.local import constant
 from playgauge.sources.outputs import publish, publish_report
 from playgauge.sources.scratch import materialize, output_folder

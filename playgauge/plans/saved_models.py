@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from playgauge.functions.fields import cohort, has_hours
 from playgauge.functions.metrics import mean_squared_error, regression_errors, signed_counts
 from playgauge.models.linear import REGRESSION_TARGETS, predict_saved
-from playgauge.operators.features import feature_columns
+from playgauge.operators.features import feature_columns, read_features
 from playgauge.operators.ordering import with_running_totals
-from playgauge.plans.features import read_features
 from playgauge.sources.outputs import publish, publish_report
 from playgauge.sources.scratch import materialize, output_folder
 from playgauge.sources.tables import read_table
