@@ -25,4 +25,5 @@ def find_queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def writes_output(query: Callable[..., DataFrame]) -> bool:
+    """Whether the query saves something besides returning its result."""
     return "out_dir" in inspect.signature(query).parameters

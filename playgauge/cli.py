@@ -5,25 +5,38 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playgauge.catalog import find_queries, writes_output
 from playgauge.functions.buckets import SAMPLE_PERCENT
+from playgauge.functions.fields import LAST_OLD_YEAR
 from playgauge.jobs.all_reports import run_all
+from playgauge.jobs.census import field_census
 from playgauge.jobs.classification import run_classification
 from playgauge.jobs.conversion import convert
 from playgauge.jobs.estimation import run_estimation
 from playgauge.jobs.ingestion import BadLineError, ingest, load_whole_files
+from playgauge.jobs.prepared_json import check_schema, json_ratings
 from playgauge.jobs.recommendation import run_recommendation
+from playgauge.jobs.scoring import run_scoring
+from playgauge.models.linear import load_models
 from playgauge.session import build_session
 from playgauge.sources.dump import read_lines
-from playgauge.sources.outputs import publish
+from playgauge.sources.outputs import publish, publish_report
 
 SHOWN_ROWS = 50
 
 _OPTIONS = {
     "strict": dict(action="store_true", help="stop at a line that is no record instead of quarantining it"),
+    "model": dict(required=True, help="the 'model' folder that 'estimate' or 'classify' wrote"),
+    "last_old_year": dict(
+        type=int,
+        metavar="YEAR",
+        default=LAST_OLD_YEAR,
+        help="reviews up to this year form the old cohort (default: %(default)s)",
+    ),
     "sample_percent": dict(
         type=int,
         choices=range(1, 101),
@@ -34,6 +47,14 @@ _OPTIONS = {
 }
 
 
+class _FileCommand(NamedTuple):
+    """A command on text files. ``job`` takes their lines, the output folder and the ``options`` by name."""
+
+    job: Callable[..., DataFrame]
+    summary: str
+    options: Sequence[str] = ()
+
+
 def _ingest(lines: DataFrame, out_dir: str) -> DataFrame:
     return ingest(lines, out_dir).lines.groupBy("status").count()
 
@@ -42,41 +63,56 @@ def _convert(lines: DataFrame, out_dir: str) -> DataFrame:
     return convert(lines, out_dir).summary()
 
 
-# Command, function of (lines, out_dir), its further options, and help.
-_DUMP_JOBS: list[tuple[str, Callable[..., DataFrame], list[str], str]] = [
-    ("estimate", run_estimation, ["strict"], "fit and compare four regressions of hours"),
-    ("classify", run_classification, ["strict"], "fit and test the high-hours classifier"),
-    ("recommend", run_recommendation, ["sample_percent"], "fit and test the factor model"),
-    ("run-all", run_all, ["strict", "sample_percent"], "do all three, resuming an earlier run in the same output"),
-    ("ingest", _ingest, [], "decode into a typed table and a quarantine"),
-    ("load-strict", load_whole_files, [], "load only the files that have no bad line"),
-    ("convert", _convert, [], "convert to JSON lines, skipping files that are done"),
-]
+def _score(lines: DataFrame, out_dir: str, model: str, strict: bool) -> DataFrame:
+    return run_scoring(lines, out_dir, load_models(lines.sparkSession, model), strict)
+
+
+def _census(lines: DataFrame, out_dir: str) -> DataFrame:
+    return publish(field_census(lines), out_dir).orderBy("field", "kind")
+
+
+def _check_json(lines: DataFrame, out_dir: str) -> DataFrame:
+    return publish_report(check_schema(lines), out_dir)
+
+
+_FILE_COMMANDS = {
+    "estimate": _FileCommand(run_estimation, "fit and compare four regressions of hours", ["strict"]),
+    "classify": _FileCommand(run_classification, "fit and test the high-hours classifier", ["strict", "last_old_year"]),
+    "recommend": _FileCommand(run_recommendation, "fit and test the factor model", ["sample_percent"]),
+    "run-all": _FileCommand(run_all, "do all three, resuming an earlier run", ["strict", "sample_percent"]),
+    "score": _FileCommand(_score, "apply a saved regression or classifier", ["model", "strict"]),
+    "ingest": _FileCommand(_ingest, "decode into a typed table and a quarantine"),
+    "load-strict": _FileCommand(load_whole_files, "load only the files that have no bad line"),
+    "census": _FileCommand(_census, "count the fields and kinds of value that the dump holds"),
+    "convert": _FileCommand(_convert, "convert to JSON lines, skipping files that are done"),
+    "check-json": _FileCommand(_check_json, "compare files of JSON reviews with the declared schema"),
+    "load-json": _FileCommand(json_ratings, "read files of JSON reviews as typed ratings"),
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job on text files, plus ``query`` and ``list``."""
     parser = argparse.ArgumentParser(prog="playgauge", description="Play-time analytics for crawled game reviews.")
     commands = parser.add_subparsers(dest="command", required=True)
-    for name, job, options, summary in _DUMP_JOBS:
+    for name, (_, summary, options) in _FILE_COMMANDS.items():
         command = commands.add_parser(name, help=summary, description=summary)
         command.add_argument("--input", required=True, help="gzip or plain text files: a file, folder or pattern")
         command.add_argument("--output", required=True, help="folder for tables, models and reports")
         for option in options:
             command.add_argument(f"--{option.replace('_', '-')}", **_OPTIONS[option])
-        command.set_defaults(run=_run_dump_job, job=job, options=options)
 
     query = commands.add_parser("query", help="run one query on a folder of Parquet tables")
     query.add_argument("name", choices=find_queries(), metavar="NAME", help="as shown by 'list'")
     query.add_argument("--tables", required=True, help="folder that holds reviews.parquet and the other tables")
     query.add_argument("--output", required=True, help="folder for the result and whatever else the query saves")
-    query.set_defaults(run=_run_query)
     commands.add_parser("list", help="show the queries and what they return")
     return parser
 
 
-def _run_dump_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    options = {option: getattr(arguments, option) for option in arguments.options}
-    return arguments.job(read_lines(spark, arguments.input), arguments.output, **options)
+def _run_on_files(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    command = _FILE_COMMANDS[arguments.command]
+    options = {option: getattr(arguments, option) for option in command.options}
+    return command.job(read_lines(spark, arguments.input), arguments.output, **options)
 
 
 def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -86,6 +122,7 @@ def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command and show the start of its result. Exits with status 1 if a strict job meets a bad line."""
     parser = build_parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
@@ -94,7 +131,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("playgauge").setLevel(logging.INFO)
+    run = _run_query if arguments.command == "query" else _run_on_files
     try:
-        arguments.run(build_session(), arguments).show(SHOWN_ROWS, truncate=False)
+        run(build_session(), arguments).show(SHOWN_ROWS, truncate=60)
     except BadLineError as error:
         parser.exit(1, f"{error}\n")

@@ -15,9 +15,9 @@ LAST_OLD_YEAR = 2014
 
 SECONDS_PER_DAY = 86_400
 
-# Words are separated by Unicode white space and U+001C to U+001F. This matches a stretch that holds
-# no separator but the plain space; printable ASCII comes first because it settles most characters.
-_PLAIN_STRETCH = r"[ -~[^\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\p{Z}]]+"
+# Words are separated by Unicode white space and U+001C to U+001F. This matches a stretch that holds no
+# separator but the plain space. Printable ASCII has a branch of its own, which skips it in one tight loop.
+_PLAIN_STRETCH = r"(?:[ -~]++|[^\s\x1c-\x1f\x85\p{Z}])++"
 
 
 def word_count(text: str) -> Column:
@@ -59,10 +59,12 @@ def has_hours(above: float = -math.inf) -> Column:
 
 
 def has_log_hours() -> Column:
+    """Whether log2(hours + 1) is a finite number."""
     return has_hours(above=-1.0)
 
 
 def has_both_ids() -> Column:
+    """Whether the review names its user and its product. The empty text is a name."""
     return F.col("username").isNotNull() & F.col("product_id").isNotNull()
 
 
@@ -72,6 +74,7 @@ def log_hours() -> Column:
 
 
 def hours_from_log(value: Column) -> Column:
+    """The inverse of ``log_hours``, unclipped."""
     return F.pow(2.0, value) - 1
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from playgauge.functions.buckets import SAMPLE_PERCENT
 from playgauge.jobs import classification, estimation, recommendation
 from playgauge.jobs.ingestion import DecodedDump, ingest_for_training
+from playgauge.operators.splits import sample_by_hash
 from playgauge.session import concurrently
 from playgauge.sources.outputs import publish_report, read_current, read_report, versions
 from playgauge.sources.scratch import output_folder
@@ -26,14 +27,17 @@ def run_all(lines: DataFrame, out_dir: str, strict: bool = False, sample_percent
     A job publishes its report last, so the report marks it as finished. Use a new ``out_dir`` for a new dump.
     """
     spark, decoded = lines.sparkSession, f"{out_dir}/decoded"
-    dump = DecodedDump(read_current(spark, decoded)) if versions(spark, decoded) else ingest_for_training(lines, decoded)
+    if versions(spark, decoded):
+        dump = DecodedDump(read_current(spark, decoded))
+    else:
+        dump = ingest_for_training(lines, decoded)
     if strict:
         dump.require_clean()
 
     def recommend(records: DataFrame, folder: str) -> DataFrame:
         # The recommender takes only hours that the dump gives as numbers.
-        ratings = recommendation.sample_ratings(records.where(~F.col("hours_is_text")), "line_no", sample_percent)
-        return recommendation.train_recommender(ratings, folder)
+        sample = sample_by_hash(records.where(~F.col("hours_is_text")), "line_no", sample_percent)
+        return recommendation.train_recommender(sample, folder)
 
     jobs = {
         "estimation": estimation.train_estimators,

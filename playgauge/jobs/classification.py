@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 
 from playgauge.functions.fields import LAST_OLD_YEAR
 from playgauge.jobs.ingestion import ingest_for_training
 from playgauge.models.linear import save_models
 from playgauge.models.logistic import Scores, evaluate_classifiers, fit_classifiers, majority_guess
+from playgauge.operators.features import read_features
 from playgauge.operators.splits import Experiment, cohort_experiments, drop_then_split, label_by_median
+from playgauge.session import timed
 from playgauge.sources.local import local_frame
 from playgauge.sources.outputs import publish_report
-from playgauge.sources.scratch import output_folder
+from playgauge.sources.scratch import materialize, output_folder
 from playgauge.sources.tables import read_table
 
 REPORT_SCHEMA = (
@@ -34,9 +34,7 @@ def train_classifiers(
     holdout, threshold = label_by_median(drop_then_split(features, key))
     experiments = [Experiment("logistic", holdout.in_train, ~holdout.in_train), *cohort_experiments(last_old_year)]
 
-    started = time.perf_counter()
-    classifiers = fit_classifiers(holdout.rows, experiments, threshold)
-    seconds = time.perf_counter() - started
+    classifiers, seconds = timed(lambda: fit_classifiers(holdout.rows, experiments, threshold))
     scores = evaluate_classifiers(holdout.rows, experiments, classifiers)
 
     main, dev = classifiers[0], scores[0]
@@ -52,12 +50,21 @@ def train_classifiers(
     return publish_report(local_frame(spark, report, REPORT_SCHEMA), f"{out_dir}/report")
 
 
-def run_classification(lines: DataFrame, out_dir: str, strict: bool = False) -> DataFrame:
+def run_classification(
+    lines: DataFrame, out_dir: str, strict: bool = False, last_old_year: int = LAST_OLD_YEAR
+) -> DataFrame:
     """Decode a lines table and train the classifiers on it. ``strict`` refuses a dump with a bad line."""
-    return train_classifiers(ingest_for_training(lines, f"{out_dir}/decoded", strict).records, out_dir)
+    records = ingest_for_training(lines, f"{out_dir}/decoded", strict).records
+    return train_classifiers(records, out_dir, last_old_year=last_old_year)
 
 
 def classification_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """From the raw dump to a saved high-hours classifier, its baseline and two cohort experiments."""
     report = run_classification(read_table(spark, data_dir, "review_lines"), output_folder(spark, out_dir))
     return report.drop("threshold", "train_seconds")
+
+
+def classification_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The classifier, its baseline and both cohort experiments on the decoded review table; saves the classifier."""
+    features = materialize(read_features(spark, data_dir).drop("log_hours"))
+    return train_classifiers(features, output_folder(spark, out_dir), "review_no").drop("train_seconds")

@@ -40,6 +40,7 @@ class ConvertedDump:
 
     @property
     def finished_files(self) -> DataFrame:
+        """The ``file_name`` of every file that is converted in full."""
         return self._read("ledger", "parquet", "file_name string")
 
     @property

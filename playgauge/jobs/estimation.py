@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 
 from playgauge.jobs.ingestion import ingest_for_training
 from playgauge.models.linear import save_models
 from playgauge.models.regression import evaluate_regressions, fit_variants, search_elastic_net, variant_models
+from playgauge.operators.features import read_features
 from playgauge.operators.splits import split_then_drop
+from playgauge.session import concurrently, timed
 from playgauge.sources.local import local_frame
 from playgauge.sources.outputs import publish_report
-from playgauge.sources.scratch import output_folder
+from playgauge.sources.scratch import materialize, output_folder
 from playgauge.sources.tables import read_table
 
 REPORT_SCHEMA = (
@@ -29,13 +29,10 @@ def train_estimators(features: DataFrame, out_dir: str, key: str = "line_no") ->
     spark = features.sparkSession
     holdout = split_then_drop(features, key)
 
-    started = time.perf_counter()
-    fits = fit_variants(holdout.train)
-    seconds = dict.fromkeys(fits, time.perf_counter() - started)
-
-    started = time.perf_counter()
-    search = search_elastic_net(holdout.train, key)
-    fits["elastic_net"], seconds["elastic_net"] = search.fit, time.perf_counter() - started
+    trainings = [lambda: fit_variants(holdout.train), lambda: search_elastic_net(holdout.train, key)]
+    (fits, variant_seconds), (search, search_seconds) = concurrently(spark, timed, trainings)
+    seconds = dict.fromkeys(fits, variant_seconds) | {"elastic_net": search_seconds}
+    fits["elastic_net"] = search.fit
     save_models(spark, [search.fit.as_model("elastic_net")], f"{out_dir}/model")
 
     tested = evaluate_regressions(holdout.dev, variant_models(fits)).collect()
@@ -47,7 +44,7 @@ def train_estimators(features: DataFrame, out_dir: str, key: str = "line_no") ->
             *(search.best if name == "elastic_net" else (None, None)),
             int(fit.train.count),
             *errors.get(name, (0, None, 0, 0)),
-            name == lowest,
+            name == lowest if lowest else None,
             seconds[name],
         )
         for name, fit in fits.items()
@@ -64,3 +61,9 @@ def estimation_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """From the raw dump to the hold-out errors of four regressions of hours and a saved elastic net."""
     report = run_estimation(read_table(spark, data_dir, "review_lines"), output_folder(spark, out_dir))
     return report.select("experiment", "alpha", "l1_ratio", "n_dev", "mse", "n_under", "n_over")
+
+
+def estimation_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The four regressions compared on the decoded review table, the lowest error marked; saves the elastic net."""
+    features = materialize(read_features(spark, data_dir).drop("year"))
+    return train_estimators(features, output_folder(spark, out_dir), "review_no").drop("train_seconds")

@@ -29,10 +29,12 @@ class DecodedDump:
 
     @property
     def records(self) -> DataFrame:
+        """The decoded reviews."""
         return self.lines.where(F.col("status") == "ok").drop("status", "reason", "line")
 
     @property
     def quarantine(self) -> DataFrame:
+        """The lines that are no record, each with its file and the reason."""
         return self.lines.where(F.col("status") != "ok").select("line_no", "file_name", "status", "reason", "line")
 
     def require_clean(self) -> None:

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 
-from playgauge.functions.buckets import SAMPLE_PERCENT, sample_bucket
+from playgauge.functions.buckets import SAMPLE_PERCENT
 from playgauge.functions.fields import has_both_ids, has_log_hours, log_hours
 from playgauge.jobs.conversion import convert
 from playgauge.models.factors import SCORES_SCHEMA, FactorTrainer, evaluate_factors
-from playgauge.operators.splits import split_by_hash
+from playgauge.operators.splits import Holdout, sample_at_random, sample_by_hash, split_by_hash
+from playgauge.session import timed
 from playgauge.sources.json_lines import parse_json, typed_columns
 from playgauge.sources.local import local_frame
 from playgauge.sources.outputs import publish_report
@@ -20,35 +19,41 @@ from playgauge.sources.tables import read_table
 REPORT_SCHEMA = f"{SCORES_SCHEMA}, train_seconds double"
 
 
-def sample_ratings(reviews: DataFrame, key: str, sample_percent: int = SAMPLE_PERCENT) -> DataFrame:
-    """The ids and log hours of a stable sample of the reviews, stored so that the source is read only once."""
-    sample = reviews.where((sample_bucket(key) < sample_percent) & has_log_hours())
-    return materialize(sample.select(key, "username", "product_id", log_hours().alias("log_hours")))
-
-
-def train_recommender(ratings: DataFrame, out_dir: str, key: str = "line_no") -> DataFrame:
-    """Split the ratings, fit the factor model, and publish ``model`` and ``report``.
+def train_recommender(reviews: Holdout, out_dir: str, key: str = "line_no") -> DataFrame:
+    """Fit the factor model to reviews that are split by ``key``, and publish ``model`` and ``report``.
 
     The errors are those of the model as loaded from its saved files. Ratings that lack an id count towards
     their side's size but are neither fitted nor scored.
     """
-    holdout = split_by_hash(ratings, key)
-    started = time.perf_counter()
-    trainer = FactorTrainer(holdout.train.where(has_both_ids()))
-    model = trainer.fit()
-    seconds = time.perf_counter() - started
-    scores = evaluate_factors(trainer.save(model, f"{out_dir}/model"), holdout)
-    return publish_report(local_frame(ratings.sparkSession, [(*scores, seconds)], REPORT_SCHEMA), f"{out_dir}/report")
+    # Indexing, fitting and scoring all read the ratings, so the source is parsed and sampled only once.
+    rated = reviews.rows.where(has_log_hours()).select(key, "username", "product_id", log_hours().alias("log_hours"))
+    ratings = Holdout(materialize(rated), reviews.in_train)
+    trainer = FactorTrainer(ratings.train.where(has_both_ids()))
+    model, seconds = timed(trainer.fit)
+    scores = evaluate_factors(model.save(f"{out_dir}/model", trainer.indexes), ratings)
+    return publish_report(local_frame(rated.sparkSession, [(*scores, seconds)], REPORT_SCHEMA), f"{out_dir}/report")
 
 
 def run_recommendation(lines: DataFrame, out_dir: str, sample_percent: int = SAMPLE_PERCENT) -> DataFrame:
     """Convert a lines table to JSON, unless that has been done, and train the recommender on a sample of it."""
     records = parse_json(convert(lines, f"{out_dir}/json").records, "json_line")
     reviews = records.select("line_no", *typed_columns(integers_as_text=False))
-    return train_recommender(sample_ratings(reviews, "line_no", sample_percent), out_dir)
+    return train_recommender(sample_by_hash(reviews, "line_no", sample_percent), out_dir)
 
 
 def recommendation_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """From the raw dump to a saved factor model of a fifth of its ratings, and that model's hold-out errors."""
     report = run_recommendation(read_table(spark, data_dir, "review_lines"), output_folder(spark, out_dir))
     return report.drop("mean_mse", "train_seconds")
+
+
+def recommendation_json_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The factor model's hold-out errors on a seeded random fifth of the prepared JSON; saves the model."""
+    reviews = parse_json(read_table(spark, data_dir, "review_json")).select("line_no", *typed_columns())
+    return train_recommender(sample_at_random(reviews, "line_no"), output_folder(spark, out_dir)).drop("train_seconds")
+
+
+def recommendation_full_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The factor model's hold-out errors when trained on all ratings instead of a sample; saves the model."""
+    reviews = split_by_hash(read_table(spark, data_dir, "reviews").where(has_both_ids()), "review_no")
+    return train_recommender(reviews, output_folder(spark, out_dir), "review_no").drop("train_seconds")

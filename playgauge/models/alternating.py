@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playgauge.functions.vectors import to_lists, to_matrix
-from playgauge.operators.indexing import Axis
+from playgauge.operators.indexing import PRODUCT, USER, Axis
+from playgauge.operators.rating_matrix import RatingMatrix
 
 
 class FactorSettings(NamedTuple):
@@ -91,10 +92,20 @@ def solve_factors(equations: DataFrame, axis: Axis, settings: FactorSettings) ->
 
 
 def best_factors(pairs: DataFrame, axis: Axis, settings: FactorSettings) -> DataFrame:
-    """One half of a sweep: ``solve_factors`` for every id of ``axis``, with the partners' factors held fixed."""
+    """``solve_factors`` for every id of ``axis`` in ``pairs``, with the partners' factors held fixed."""
     return solve_factors(normal_equations(pairs, axis, settings), axis, settings)
 
 
+def solve_users(matrix: RatingMatrix, products: DataFrame, settings: FactorSettings) -> DataFrame:
+    """One half of a sweep: the best user factors for the given product factors."""
+    return best_factors(matrix.with_products(products.select(PRODUCT.key, "factors")), USER, settings)
+
+
+def solve_products(matrix: RatingMatrix, users: DataFrame, settings: FactorSettings) -> DataFrame:
+    """The other half: the best product factors for the given user factors."""
+    return best_factors(matrix.with_users(users.select(USER.key, "factors")), PRODUCT, settings)
+
+
 def solve_non_negative(systems: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """For each positive definite A and its b, the x >= 0 that minimises ``x.A.x / 2 - b.x``.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,13 +14,13 @@ from pyspark.sql import functions as F
 from playgauge.functions.buckets import SEED, uniform_draw
 from playgauge.functions.metrics import mean_squared_error, regression_errors
 from playgauge.functions.vectors import dot
-from playgauge.models.alternating import FactorSettings, best_factors
+from playgauge.models.alternating import FactorSettings, solve_products, solve_users
 from playgauge.operators.indexing import AXES, PRODUCT, USER, Axis, build_index, with_numbers
-from playgauge.operators.joins import lookup
+from playgauge.operators.joins import lookup_all
 from playgauge.operators.rating_matrix import rating_matrix
 from playgauge.operators.splits import Holdout
 from playgauge.session import concurrently
-from playgauge.sources.outputs import current_version, new_version
+from playgauge.sources.outputs import current_version, publish_together
 from playgauge.sources.scratch import materialize
 from playgauge.sources.tables import read_table
 
@@ -43,7 +44,16 @@ class FactorModel:
         halves = [table.where(F.col("axis") == axis.name).withColumnRenamed("id", axis.key) for axis in AXES]
         return cls(*[half.drop("axis") for half in halves])
 
+    @classmethod
+    def from_solved(cls, users: DataFrame, products: DataFrame, n_factors: int) -> FactorModel:
+        """The results of ``solve_users`` and ``solve_products`` as a model, which holds single-precision factors."""
+        factors = F.col("factors").cast("array<float>")
+        return cls(
+            users.select(USER.key, "n_ratings", factors), products.select(PRODUCT.key, "n_ratings", factors), n_factors
+        )
+
     def table(self, axis: Axis) -> DataFrame:
+        """The users or the products."""
         return self.users if axis == USER else self.products
 
     def stacked(self) -> DataFrame:
@@ -59,12 +69,24 @@ class FactorModel:
         tables = concurrently(self.users.sparkSession, materialize, [self.users, self.products])
         return FactorModel(*tables, self.n_factors)
 
-    def predict(self, pairs: DataFrame) -> DataFrame:
-        """``pairs`` with the predicted log hours as ``prediction``, which is null if either id is unknown."""
+    def predict(self, pairs: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+        """``pairs`` with the predicted log hours as ``prediction``, which is null if either id is unknown.
+
+        ``also`` names further columns of the model's tables to bring along.
+        """
+        tables = {}
         for axis in AXES:
-            factors = self.table(axis).select(axis.key, F.col("factors").alias(f"_{axis.name}"))
-            pairs = lookup(pairs, factors, axis.key, "left")
-        return pairs.withColumn("prediction", dot("_user", "_product", self.n_factors)).drop("_user", "_product")
+            wanted = [name for name in self.table(axis).columns if name in also]
+            tables[axis.key] = self.table(axis).select(axis.key, F.col("factors").alias(f"_{axis.name}"), *wanted)
+        prediction = dot("_user", "_product", self.n_factors)
+        return lookup_all(pairs, tables, "left").withColumn("prediction", prediction).drop("_user", "_product")
+
+    def save(self, root: str, indexes: Mapping[Axis, DataFrame] | None = None) -> FactorModel:
+        """Publish both factor tables and any ``indexes`` as one version; returns the model as read from it."""
+        tables = {f"{axis.name}_factors": self.table(axis) for axis in AXES}
+        tables |= {f"{axis.name}_index": index for axis, index in (indexes or {}).items()}
+        written = publish_together(tables, root)
+        return FactorModel(written["user_factors"], written["product_factors"], self.n_factors)
 
 
 class FactorScores(NamedTuple):
@@ -113,14 +135,6 @@ class FactorTrainer:
         """
         return self._fit_with_mllib(settings) if self.suits_mllib else self._fit_with_joins(settings)
 
-    def save(self, model: FactorModel, root: str) -> FactorModel:
-        """Publish both indexes and both factor tables as one version, and return the model as loaded from it."""
-        tables = {f"{axis.name}_index": index for axis, index in self.indexes.items()}
-        tables |= {f"{axis.name}_factors": model.table(axis) for axis in AXES}
-        with new_version(self.spark, root) as folder:
-            concurrently(self.spark, lambda name: tables[name].write.parquet(f"{folder}/{name}"), tables)
-        return read_factor_model(self.spark, folder, model.n_factors)
-
     def _fit_with_mllib(self, settings: FactorSettings) -> FactorModel:
         busy_cores = min(self.spark.sparkContext.defaultParallelism, self._n_ratings // _LEAST_RATINGS_PER_BLOCK)
         n_blocks = max(math.ceil(self._n_ratings / self._ratings_per_block), busy_cores, 2)
@@ -137,36 +151,29 @@ class FactorTrainer:
             ratingCol="log_hours",
         )
         fitted = als.fit(with_numbers(self.ratings, *self.indexes.values()))
-        tables = [
-            self.indexes[axis].join(factors, F.col(axis.number) == F.col("id")).select(axis.key, "n_ratings", "features")
-            for axis, factors in zip(AXES, (fitted.userFactors, fitted.itemFactors))
-        ]
-        return FactorModel(*[table.withColumnRenamed("features", "factors") for table in tables], settings.n_factors)
+
+        def under_own_ids(axis: Axis, factors: DataFrame) -> DataFrame:
+            return self.indexes[axis].join(factors.toDF(axis.number, "factors"), axis.number).drop(axis.number)
+
+        users, products = under_own_ids(USER, fitted.userFactors), under_own_ids(PRODUCT, fitted.itemFactors)
+        return FactorModel(users, products, settings.n_factors)
 
     def _fit_with_joins(self, settings: FactorSettings) -> FactorModel:
         start = F.array(*[uniform_draw(USER.key, SEED + place) for place in range(settings.n_factors)])
-        solved = {USER: self.indexes[USER].select(USER.key, start.alias("factors"))}
+        users = self.indexes[USER].select(USER.key, start.alias("factors"))
         with rating_matrix(self.ratings) as matrix:
             for _ in range(settings.n_sweeps):
-                for axis, other in ((PRODUCT, USER), (USER, PRODUCT)):
-                    pairs = matrix.rows_of(axis, solved[other].select(other.key, "factors"))
-                    solved[axis] = materialize(best_factors(pairs, axis, settings))
-        factors = F.col("factors").cast("array<float>")
-        return FactorModel(*[solved[axis].select(axis.key, "n_ratings", factors) for axis in AXES], settings.n_factors)
-
-
-def read_factor_model(spark: SparkSession, folder: str, n_factors: int | None = None) -> FactorModel:
-    """The model in one version's folder."""
-    users, products = (spark.read.parquet(f"{folder}/{axis.name}_factors") for axis in AXES)
-    if n_factors is None:
-        sample = products.select(F.size("factors")).first()
-        n_factors = sample[0] if sample else FactorSettings().n_factors
-    return FactorModel(users, products, n_factors)
+                products = materialize(solve_products(matrix, users, settings))
+                users = solve_users(matrix, products, settings)
+            return FactorModel.from_solved(materialize(users), products, settings.n_factors)
 
 
 def load_factor_model(spark: SparkSession, root: str) -> FactorModel:
     """The current version of a saved model."""
-    return read_factor_model(spark, current_version(spark, root))
+    folder = current_version(spark, root)
+    users, products = (spark.read.parquet(f"{folder}/{axis.name}_factors") for axis in AXES)
+    any_product = products.first()
+    return FactorModel(users, products, len(any_product.factors) if any_product else FactorSettings().n_factors)
 
 
 def saved_factor_model(spark: SparkSession, data_dir: str) -> FactorModel:

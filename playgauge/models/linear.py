@@ -21,12 +21,11 @@ TERMS = ("intercept", *FEATURES)
 # Up to this many stored models are read and become part of the plan; more are joined.
 MAX_INLINE_MODELS = 1_000
 
-# Each feature as the struct column ``model`` fills and scales it.
-SCALED_FEATURES = [
-    f"((coalesce({name}, model.fills[{i}]) - model.centers[{i}]) / model.spreads[{i}])"
+# A row's score under the struct column ``model``.
+_SCORE = "model.intercept + " + " + ".join(
+    f"model.weights[{i}] * ((coalesce({name}, model.fills[{i}]) - model.centers[{i}]) / model.spreads[{i}])"
     for i, name in enumerate(FEATURES)
-]
-_SCORE = "model.intercept + " + " + ".join(f"model.weights[{i}] * {x}" for i, x in enumerate(SCALED_FEATURES))
+)
 
 
 class LinearModel(NamedTuple):
@@ -56,6 +55,7 @@ def save_models(spark: SparkSession, models: Sequence[LinearModel], root: str) -
 
 
 def load_models(spark: SparkSession, root: str) -> DataFrame:
+    """The models last saved to ``root``, as a table for ``predict_saved``."""
     return read_current(spark, root, MODEL_SCHEMA)
 
 
@@ -90,6 +90,11 @@ def predict_saved(rows: DataFrame, models: DataFrame) -> DataFrame:
     return _score(copies.join(numbered, "_model_no").drop("_model_no"))
 
 
+def predicted_label() -> Column:
+    """For scored rows, ``predicted_label``: a classifier's 0 or 1, and null for a regression."""
+    return F.when(F.col("model.target") == "high_hours", (F.col("score") > 0).cast("int")).alias("predicted_label")
+
+
 def _score(rows: DataFrame) -> DataFrame:
     score, target = F.col("score"), F.col("model.target")
     prediction = (

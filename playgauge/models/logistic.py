@@ -9,19 +9,20 @@ but needs dozens of passes for each experiment separately.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playgauge.functions.fields import FEATURES
 from playgauge.functions.metrics import classification_errors, log_loss
-from playgauge.models.linear import SCALED_FEATURES, TERMS, LinearModel, for_each_match, predict
+from playgauge.models.linear import TERMS, LinearModel, for_each_match, predict
 from playgauge.operators.moments import Moments, collect_cells_by
 from playgauge.operators.splits import Experiment
+from playgauge.sources.local import constant
 
 MAX_PASSES = 1_000
 # A fit is done when a step moves no coefficient further. The error left is about the square of this.
@@ -51,6 +52,7 @@ class Classifier(NamedTuple):
 
     @property
     def fitted(self) -> bool:
+        """Whether there were both classes to learn from."""
         return self.model.intercept is not None
 
 
@@ -63,19 +65,18 @@ def majority_guess(n_fit: int, n_fit_high: int, n_test: int, n_high: int) -> tup
 
 
 def fit_classifiers(rows: DataFrame, experiments: Sequence[Experiment], threshold: float | None) -> list[Classifier]:
-    """One classifier per experiment. ``rows`` hold the features and ``label``, and are best cached."""
+    """One classifier per experiment. ``rows`` hold the features and ``label``, and are read once per pass."""
     members = for_each_match(rows, [experiment.fit for experiment in experiments], "model_no")
     members = members.select("model_no", *FEATURES, F.col("label").cast("double").alias("response"))
     cells = collect_cells_by(members, "model_no")
     moments = [cells[i].pooled() for i in range(len(experiments))]
     searches = [_Search.start(experiment.name, threshold, m) for experiment, m in zip(experiments, moments)]
+    design = _design(members, [search.model for search in searches])
 
     for _ in range(MAX_PASSES):
-        unsettled = [i for i, search in enumerate(searches) if not search.done]
-        if not unsettled:
+        if all(search.done for search in searches):
             return [Classifier(search.model, *_label_counts(m)) for search, m in zip(searches, moments)]
-        scored = predict(members.where(F.col("model_no").isin(unsettled)), [s.model for s in searches], "model_no")
-        for model_no, loss, gradient, curvature in _derivatives(scored).collect():
+        for model_no, loss, gradient, curvature in _derivatives(design, searches).collect():
             searches[model_no].advance(loss, np.array(gradient), np.array(curvature))
     raise ArithmeticError(f"The logistic fit did not settle in {MAX_PASSES} passes")
 
@@ -103,18 +104,36 @@ def _label_counts(moments: Moments) -> tuple[int, int]:
     return int(moments.count), round(float(moments.count * moments.mean[-1]))
 
 
-def _derivatives(scored: DataFrame) -> DataFrame:
-    """Per model: the summed loss, its gradient and the upper triangle of its second derivatives."""
-    terms = scored.withColumn("loss", log_loss(F.col("score"), F.col("response"))).selectExpr(
-        "model_no",
-        "loss",
-        "prediction - response AS slope",
-        "prediction * (1 - prediction) AS bend",
-        *[f"{value} AS x{i}" for i, value in enumerate(["1D", *SCALED_FEATURES])],
+def _per_model(values: Iterable, data_type: str = "double") -> Column:
+    """The one among ``values`` that belongs to the row's ``model_no``."""
+    return constant(list(values), f"array<{data_type}>")[F.col("model_no")]
+
+
+def _design(members: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
+    """Each row's inputs as its model fills and scales them: ``x0``, which is 1, and one more per feature."""
+    inputs = {"x0": F.lit(1.0)}
+    for i, name in enumerate(FEATURES):
+        fill = _per_model(model.fills[i] for model in models)
+        center = _per_model(model.centers[i] for model in models)
+        spread = _per_model(model.spreads[i] for model in models)
+        inputs[f"x{i + 1}"] = (F.coalesce(name, fill) - center) / spread
+    return members.withColumns(inputs).select("model_no", "response", *inputs)
+
+
+def _derivatives(design: DataFrame, searches: Sequence[_Search]) -> DataFrame:
+    """Per unsettled model: the summed loss, its gradient and the upper triangle of its second derivatives."""
+    coefficients = _per_model(([search.model.intercept, *search.model.weights] for search in searches), "array<double>")
+    score = " + ".join(f"coefficients[{i}] * x{i}" for i in range(len(TERMS)))
+    terms = (
+        design.where(~_per_model((search.done for search in searches), "boolean"))
+        .withColumn("coefficients", coefficients)
+        .selectExpr("*", f"{score} AS score", "1 / (1 + exp(-score)) AS p")
+        .selectExpr("*", "p - response AS slope", "p * (1 - p) AS bend")
     )
+    loss = F.sum(log_loss(F.col("score"), F.col("response")))
     gradient = ", ".join(f"sum(slope * x{i})" for i in range(len(TERMS)))
     curvature = ", ".join(f"sum(bend * x{i} * x{j})" for i, j in zip(*_UPPER))
-    return terms.groupBy("model_no").agg(F.sum("loss"), F.expr(f"array({gradient})"), F.expr(f"array({curvature})"))
+    return terms.groupBy("model_no").agg(loss, F.expr(f"array({gradient})"), F.expr(f"array({curvature})"))
 
 
 @dataclass
@@ -154,7 +173,7 @@ class _Search:
         curvature[_UPPER] = curvature.T[_UPPER] = upper
         step = np.linalg.solve(curvature + np.diag(_PENALIZED), gradient + _PENALIZED * point)
         self._move_to(point - step)
-        self.done = np.abs(step).max() < SETTLED_STEP
+        self.done = bool(np.abs(step).max() < SETTLED_STEP)
 
     def _move_to(self, point: np.ndarray) -> None:
         self.model = self.model._replace(intercept=float(point[0]), weights=point[1:].tolist())

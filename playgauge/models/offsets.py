@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playgauge.operators.indexing import AXES, PRODUCT, USER, Axis
-from playgauge.operators.joins import lookup
+from playgauge.operators.indexing import PRODUCT, USER
+from playgauge.operators.joins import lookup_all
 from playgauge.operators.rating_matrix import rating_matrix
-from playgauge.session import concurrently
 from playgauge.sources.local import local_frame
-from playgauge.sources.outputs import new_version
+from playgauge.sources.outputs import publish_together
 from playgauge.sources.scratch import materialize
 
 N_SWEEPS = 10
@@ -23,46 +23,60 @@ SHRINKAGE = 5
 
 @dataclass(frozen=True)
 class OffsetModel:
-    """The train mean, and per axis each id's ``offsets``: 0 at first, then its value after each sweep."""
+    """The train mean, and each user's and product's ``offsets``: 0 at first, then its value after each sweep."""
 
     mean: float | None
-    tables: dict[Axis, DataFrame]
+    users: DataFrame
+    products: DataFrame
     n_sweeps: int
 
     def predict_by_sweep(self, pairs: DataFrame) -> DataFrame:
         """Each row once per ``round_no`` from 0, with the ``prediction`` at that stage. Unknown ids add 0."""
-        for axis in AXES:
-            pairs = lookup(pairs, self.tables[axis].withColumnRenamed("offsets", f"_{axis.name}"), axis.key, "left")
-        staged = pairs.withColumn("round_no", F.explode(F.sequence(F.lit(0), F.lit(self.n_sweeps))))
-        user, product = (F.zeroifnull(F.get(f"_{axis.name}", "round_no")) for axis in AXES)
+        tables = {
+            USER.key: self.users.withColumnRenamed("offsets", "_user"),
+            PRODUCT.key: self.products.withColumnRenamed("offsets", "_product"),
+        }
+        sweeps = F.explode(F.sequence(F.lit(0), F.lit(self.n_sweeps)))
+        staged = lookup_all(pairs, tables, "left").withColumn("round_no", sweeps)
+        user, product = (F.zeroifnull(F.get(offsets, "round_no")) for offsets in ("_user", "_product"))
         return staged.withColumn("prediction", F.lit(self.mean) + user + product).drop("_user", "_product")
 
     def save(self, root: str) -> None:
         """Publish the mean and the final offsets as one version."""
-        spark = self.tables[USER].sparkSession
         final = F.get("offsets", self.n_sweeps).alias("offset")
-        tables = {f"{axis.name}_offsets": self.tables[axis].select(axis.key, final) for axis in AXES}
-        tables["mean"] = local_frame(spark, [(self.mean,)], "mean double")
-        with new_version(spark, root) as folder:
-            concurrently(spark, lambda name: tables[name].write.parquet(f"{folder}/{name}"), tables)
+        tables = {
+            "mean": local_frame(self.users.sparkSession, [(self.mean,)], "mean double"),
+            "user_offsets": self.users.select(USER.key, final),
+            "product_offsets": self.products.select(PRODUCT.key, final),
+        }
+        publish_together(tables, root)
 
 
 def fit_offsets(ratings: DataFrame, n_sweeps: int = N_SWEEPS) -> OffsetModel:
-    """In each sweep, set every product's offset to its shrunken mean residual, then every user's."""
-    history = {USER: [], PRODUCT: []}
+    """In each sweep, set every product's offset to its shrunken mean residual, then every user's.
+
+    The users' offsets follow from the products', so a sweep stores only the much smaller product table.
+    The users' whole history is computed at the end, in one pass.
+    """
     with rating_matrix(ratings) as matrix:
-        residual = F.sum(F.col("total") - F.col("n") * (F.lit(matrix.mean) + F.col("offset")))
-        offset = (residual / (F.sum("n") + SHRINKAGE)).alias("offset")
-        partners = None
-        for axis in (PRODUCT, USER) * n_sweeps:
-            pairs = matrix.pairs.withColumn("offset", F.lit(0.0)) if partners is None else matrix.rows_of(axis, partners)
-            partners = materialize(pairs.groupBy(axis.key).agg(offset))
-            history[axis].append(partners)
-
-    def side_by_side(axis: Axis) -> DataFrame:
-        numbered = [table.withColumn("sweep", F.lit(sweep)) for sweep, table in enumerate(history[axis])]
-        offsets = ", ".join(f"max(offset) FILTER (WHERE sweep = {sweep})" for sweep in range(n_sweeps))
-        ids = reduce(DataFrame.union, numbered).groupBy(axis.key)
-        return materialize(ids.agg(F.expr(f"array(0D, {offsets}) AS offsets")))
-
-    return OffsetModel(matrix.mean, dict(zip(AXES, concurrently(ratings.sparkSession, side_by_side, AXES))), n_sweeps)
+
+        def best_offset(partner_offset: Column) -> Column:
+            residual = F.sum(F.col("total") - F.col("n") * (F.lit(matrix.mean) + partner_offset))
+            return residual / (F.sum("n") + SHRINKAGE)
+
+        offset = best_offset(F.col("offset")).alias("offset")
+        pairs, sweeps = matrix.pairs.withColumn("offset", F.lit(0.0)), []
+        for _ in range(n_sweeps):
+            sweeps.append(materialize(pairs.groupBy(PRODUCT.key).agg(offset)))
+            pairs = matrix.with_users(matrix.with_products(sweeps[-1]).groupBy(USER.key).agg(offset))
+
+        products = materialize(_product_history(sweeps))
+        user_history = F.array(F.lit(0.0), *[best_offset(F.col("offsets")[i + 1]) for i in range(n_sweeps)])
+        users = materialize(matrix.with_products(products).groupBy(USER.key).agg(user_history.alias("offsets")))
+    return OffsetModel(matrix.mean, users, products, n_sweeps)
+
+
+def _product_history(sweeps: Sequence[DataFrame]) -> DataFrame:
+    stacked = reduce(DataFrame.union, [table.withColumn("sweep", F.lit(i)) for i, table in enumerate(sweeps)])
+    offsets = [F.expr(f"max(offset) FILTER (WHERE sweep = {i})") for i in range(len(sweeps))]
+    return stacked.groupBy(PRODUCT.key).agg(F.array(F.lit(0.0), *offsets).alias("offsets"))

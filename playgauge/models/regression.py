@@ -61,6 +61,7 @@ class Fit(NamedTuple):
         return np.where(self.train.count > 0, cells.pooled(self.train.fills).squared_error(intercept, slopes), np.nan)
 
     def as_model(self, name: str, target: str = "hours") -> LinearModel:
+        """One group's fit in the form that is saved and scored."""
         intercept = float(self.intercept) if self.train.count else None
         lists = (self.train.fills, self.centers, self.spreads, self.weights)
         return LinearModel(name, target, None, intercept, *(values.tolist() for values in lists))
@@ -121,6 +122,7 @@ def fit_variants(train: DataFrame, variants: Sequence[str] = VARIANTS) -> dict[s
 
 
 def variant_models(fits: dict[str, Fit]) -> list[LinearModel]:
+    """The fits as models that bear their names; the one named 'log' predicts log hours."""
     return [fit.as_model(name, "log_hours" if name == "log" else "hours") for name, fit in fits.items()]
 
 
@@ -174,6 +176,7 @@ def elastic_net_per_group(holdout: Holdout, key: str, penalty: Penalty) -> DataF
         for batch in batches:
             train, dev = Cells.per_row(batch["train"]), Cells.per_row(batch["dev"])
             fit = elastic_net(train.pooled(), penalty)
+            mean_alone = fit._replace(weights=np.zeros_like(fit.weights))
             yield pa.RecordBatch.from_pydict(
                 {
                     key: batch[key],
@@ -186,7 +189,7 @@ def elastic_net_per_group(holdout: Holdout, key: str, penalty: Penalty) -> DataF
                     "n_dev": dev.pooled().count.astype(np.int64),
                     "train_mse": fit.squared_error(train),
                     "dev_mse": pa.array(fit.squared_error(dev), from_pandas=True),
-                    "mean_dev_mse": pa.array(fit._replace(weights=0 * fit.weights).squared_error(dev), from_pandas=True),
+                    "mean_dev_mse": pa.array(mean_alone.squared_error(dev), from_pandas=True),
                 }
             )
 

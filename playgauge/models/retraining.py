@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playgauge.models.alternating import (
@@ -11,14 +13,16 @@ from playgauge.models.alternating import (
     known_or_default,
     normal_equations,
     solve_factors,
+    solve_products,
+    solve_users,
 )
 from playgauge.models.factors import FactorModel
 from playgauge.operators.indexing import PRODUCT, USER, Axis
 from playgauge.operators.joins import lookup
 from playgauge.operators.rating_matrix import pair_totals, rating_matrix
 from playgauge.sources.local import local_frame
-from playgauge.sources.outputs import new_version, versions
-from playgauge.sources.scratch import materialize, write_table
+from playgauge.sources.outputs import publish, versions
+from playgauge.sources.scratch import materialize
 
 # In a refresh, an id's saved factors weigh as much as this many new ratings.
 SAVED_FACTORS_WEIGHT = 5.0
@@ -29,38 +33,38 @@ def warm_start(
 ) -> DataFrame:
     """Retrain from the product factors ``start``; the ``loss`` and ``mse`` after each sweep, by ``round_no``.
 
-    Each sweep solves users, then products, and is published as the next version of the model at ``root``.
-    A stopped run continues after the last finished sweep.
+    Each sweep solves users, then products. Its product factors are published under ``<root>/sweeps`` and are
+    all that a stopped run needs to continue. The finished model is published as ``<root>/model``.
     """
-    spark = ratings.sparkSession
-    finished = versions(spark, root)
+    spark, sweeps_root, model_root = ratings.sparkSession, f"{root}/sweeps", f"{root}/model"
+    sweeps = [spark.read.parquet(version.path) for version in versions(spark, sweeps_root)]
     with rating_matrix(ratings) as matrix:
-        if finished:
-            fixed = spark.read.parquet(f"{finished[-1].path}/product_factors")
-        else:
+        if matrix.n_ratings:
             rated = matrix.pairs.select(PRODUCT.key).distinct().join(start, PRODUCT.key, "left")
-            fixed = materialize(rated.withColumn("factors", known_or_default("factors", settings)))
-        for _ in range(len(finished), settings.n_sweeps if matrix.n_ratings else 0):
-            with new_version(spark, root) as folder:
-                for axis, other in ((USER, PRODUCT), (PRODUCT, USER)):
-                    solved = best_factors(matrix.rows_of(axis, fixed.select(other.key, "factors")), axis, settings)
-                    fixed = write_table(solved, f"{folder}/{axis.name}_factors")
-
-    # The products are solved last, so the loss parts stored with them add up to the sweep's whole loss.
-    parts = "n_ratings bigint, squared_error double, own_penalty double, partner_penalty double"
-    sweeps = local_frame(spark, [], f"{parts}, round_no int")
-    for version in versions(spark, root):
-        products = spark.read.schema(parts).parquet(f"{version.path}/product_factors")
-        sweeps = sweeps.union(products.withColumn("round_no", F.lit(version.number)))
-    return sweeps.groupBy("round_no").agg(
-        F.sum(F.col("squared_error") + F.col("own_penalty") + F.col("partner_penalty")).alias("loss"),
-        (F.sum("squared_error") / F.sum("n_ratings")).alias("mse"),
-    )
+            first = materialize(rated.withColumn("factors", known_or_default("factors", settings)))
+
+            def users_of(sweep: int) -> DataFrame:
+                return solve_users(matrix, sweeps[sweep - 1] if sweep else first, settings)
+
+            for sweep in range(len(sweeps), settings.n_sweeps):
+                sweeps.append(publish(solve_products(matrix, users_of(sweep), settings), sweeps_root))
+            FactorModel.from_solved(users_of(len(sweeps) - 1), sweeps[-1], settings.n_factors).save(model_root)
+    return _losses(spark, sweeps)
+
+
+def _losses(spark: SparkSession, sweeps: Sequence[DataFrame]) -> DataFrame:
+    """The products are solved last, so the loss parts stored with them add up to the sweep's whole loss."""
+    loss = (F.col("squared_error") + F.col("own_penalty") + F.col("partner_penalty")).alias("loss")
+    parts = local_frame(spark, [], "round_no int, loss double, squared_error double, n_ratings bigint")
+    for number, products in enumerate(sweeps, start=1):
+        parts = parts.union(products.select(F.lit(number), loss, "squared_error", "n_ratings"))
+    mse = F.sum("squared_error") / F.sum("n_ratings")
+    return parts.groupBy("round_no").agg(F.sum("loss").alias("loss"), mse.alias("mse"))
 
 
 def fold_in_users(ratings: DataFrame, model: FactorModel, settings: FactorSettings = FactorSettings()) -> DataFrame:
     """``n_ratings``, ``factors`` and ``loss`` of the users that the model lacks, from the products it knows."""
-    pairs = lookup(pair_totals(ratings), model.users.select(USER.key), USER.key, "anti")
+    pairs = materialize(pair_totals(lookup(ratings, model.users.select(USER.key), USER.key, "anti")))
     solved = best_factors(lookup(pairs, model.products.select(PRODUCT.key, "factors"), PRODUCT.key), USER, settings)
     loss = F.col("squared_error") + F.col("own_penalty")
     return solved.select(USER.key, "n_ratings", F.col("factors").cast("array<float>"), loss.alias("loss"))

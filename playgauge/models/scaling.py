@@ -73,9 +73,11 @@ def scaled_columns(scales: Sequence[Scale]) -> list[Column]:
 
 
 def save_scales(spark: SparkSession, scales: Sequence[Scale], root: str) -> None:
+    """Publish the scales, so that later data can be scaled exactly as train was."""
     publish(local_frame(spark, scales, _SCHEMA), root)
 
 
 def load_scales(spark: SparkSession, root: str) -> list[Scale]:
+    """The scales last saved to ``root``, in feature order."""
     scales = [Scale(*row) for row in read_current(spark, root, _SCHEMA).collect()]
     return sorted(scales, key=lambda scale: FEATURES.index(scale.feature))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,8 +11,12 @@ from pyspark.sql import functions as F
 
 from playgauge.session import shuffle_partitions
 
-# However many partitions there are, at most this many keys count as hot.
+# However many partitions there are, at most this many values of a key count as hot.
 MAX_HOT_KEYS = 10_000
+# Hot keys are recognised in this share of the rows. That only steers the salting; every row is joined.
+PROBE_FRACTION = 0.01
+# A hot key is cut into pieces of which this many fill an average partition, so that a few may land together.
+PIECES_PER_PARTITION = 16
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -31,35 +37,59 @@ def hot_share(spark: SparkSession) -> float:
 
 @dataclass(frozen=True)
 class Salting:
-    """Deals the rows of each hot key, which may be None, over ``n_salts`` shuffle partitions."""
+    """Deals the rows of each hot key over many shuffle partitions.
 
-    key: str
-    hot: list
-    n_salts: int
+    ``salts`` gives the number of pieces for each hot key's hash. With hashes, null needs no special case and
+    long names do not enlarge the plan.
+    """
 
-    @classmethod
-    def of(cls, rows: DataFrame, key: str) -> Salting:
-        """Find the hot keys with a sketch: one scan of the key, no shuffle. A few others may be among them."""
-        spark = rows.sparkSession
-        return cls(key, rows.freqItems([key], hot_share(spark)).first()[0], shuffle_partitions(spark))
+    key: str
+    salts: Mapping[int, int]
 
     @property
     def columns(self) -> list[str]:
         """What to join or partition on."""
-        return [self.key, "_salt"] if self.hot else [self.key]
+        return [self.key, "_salt"] if self.salts else [self.key]
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """Salt the rows by a hash of all their columns, which a retried task reproduces."""
-        salt = F.pmod(F.xxhash64(*rows.columns), self.n_salts).cast("int")
-        return rows.withColumn("_salt", F.when(self._is_hot(), salt).otherwise(0)) if self.hot else rows
+        if not self.salts:
+            return rows
+        return rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), self._salts_of_key()))
 
     def copy(self, table: DataFrame) -> DataFrame:
         """Repeat a hot key's row for every salt."""
-        salts = F.sequence(F.lit(0), F.when(self._is_hot(), self.n_salts - 1).otherwise(0))
-        return table.withColumn("_salt", F.explode(salts)) if self.hot else table
-
-    def _is_hot(self) -> Column:
-        return F.col(self.key).isNull() | F.col(self.key).isin(self.hot)
+        if not self.salts:
+            return table
+        return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts_of_key() - 1)))
+
+    def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+        """``rows`` joined to ``table`` on the key, with no hot key left in one partition."""
+        return self.deal(rows).join(self.copy(table), self.columns, how).drop("_salt")
+
+    def _salts_of_key(self) -> Column:
+        key_hash, hot_hashes = f"xxhash64({self.key})", ", ".join(map(str, self.salts))
+        entries = ", ".join(f"{hot_hash}L, {n_salts}" for hot_hash, n_salts in self.salts.items())
+        return F.expr(f"if({key_hash} IN ({hot_hashes}), map({entries})[{key_hash}], 1)")
+
+
+def plan_salting(rows: DataFrame, keys: Sequence[str], fraction: float = PROBE_FRACTION) -> dict[str, Salting]:
+    """A salting for each of the columns ``keys``, from one scan that counts their values in a fraction of ``rows``."""
+    if not keys:
+        return {}
+    spark = rows.sparkSession
+    least_share = hot_share(spark)
+    hashes = F.posexplode(F.array(*map(F.xxhash64, keys))).alias("key_no", "key_hash")
+    probe = rows.select(*keys).sample(fraction, seed=0).select(hashes)
+    counts = probe.groupingSets([["key_no", "key_hash"], ["key_no"]], "key_no", "key_hash").count()
+    # A key has at most 1 / least_share hot values, and one more row, without a hash, for its total.
+    largest = counts.orderBy(F.desc("count")).take(len(keys) * (math.ceil(1 / least_share) + 1))
+    salts, n_pieces = {key: {} for key in keys}, PIECES_PER_PARTITION * shuffle_partitions(spark)
+    for key_no, key_hash, count in largest:
+        share = count / largest[0]["count"]
+        if key_hash is not None and share >= least_share:
+            salts[keys[key_no]][key_hash] = math.ceil(share * n_pieces)
+    return {key: Salting(key, salts[key]) for key in keys}
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -67,7 +97,12 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
 
     A table of checked size is broadcast. A larger one is joined by a shuffle with the hot keys salted.
     """
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, how)
-    salting = Salting.of(rows, key)
-    return salting.deal(rows).join(salting.copy(table), salting.columns, how).drop("_salt")
+    return lookup_all(rows, {key: table}, how)
+
+
+def lookup_all(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
+    """One ``lookup`` for each key and its table. All hot keys are found first, so no join is run twice."""
+    saltings = plan_salting(rows, [key for key, table in tables.items() if not fits_broadcast(table)])
+    for key, table in tables.items():
+        rows = saltings[key].join(rows, table, how) if key in saltings else rows.join(F.broadcast(table), key, how)
+    return rows

@@ -103,10 +103,12 @@ class Cells:
 
     @classmethod
     def of(cls, cells: Sequence[Sequence[float | None]]) -> Cells:
+        """One group's cells, from rows of ``moment_cells``."""
         return cls(np.array(cells, dtype=float).reshape(-1, _WIDTH))
 
     @classmethod
     def union(cls, parts: Sequence[Cells]) -> Cells:
+        """The cells of several groups taken as one."""
         return cls(np.concatenate([part.values for part in parts], axis=-2))
 
     @classmethod

@@ -1,70 +1,65 @@
 """Exact order statistics without sorting the table.
 
-Spark's exact ``percentile`` gathers all distinct values in one task. Here a sketch brackets each wanted
-rank, an exact count shows where in the bracket the rank lies, and a bracket that is still too large to
-read is searched again in the same way. A level is two scans of one column and narrows the search about a
-hundredfold; the sketch only steers, so its error never reaches the result.
+Spark's exact ``percentile`` gathers all distinct values in one task, and its approximate one merges a sketch
+from every input split in one task. Here a rank is found by zooming in on a histogram. Each pass is an ordinary
+grouped count over one column: it shows which bin holds the rank, and the next pass reads only that bin. A bin
+whose least and greatest value are equal ends the search, so ties make it shorter. Hours take one or two passes,
+and a hundred billion distinct keys take three.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable
+import operator
+from bisect import bisect_right
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The sketch cuts the values into this many slices, and a bracket spans three of them.
-SLICES = 256
-# The values in a bracket are read one by one once a slice holds no more rows than this.
-READABLE_ROWS = 5_000
+# The first pass knows nothing of the range, so its bins are logarithmic: this many for each factor of e.
+LOG_BINS = 1_024
+# Values beyond e to this power, which exceeds every 64-bit integer, share the two outermost bins.
+_LOG_LIMIT = 44.0
+# Every later pass cuts a bin into this many of equal width.
+ZOOM_BINS = 16_384
 
-_PIVOTS = f"percentile_approx(value, array({', '.join(f'{i / SLICES}D' for i in range(SLICES + 1))}), {4 * SLICES})"
+
+class _Bin(NamedTuple):
+    """The ``size`` values from ``low`` to ``high``, which take the ranks from ``first_rank`` on."""
+
+    first_rank: int
+    size: int
+    low: float
+    high: float
 
 
 def values_at_ranks(
     frame: DataFrame, column: str, ranks_for: Callable[[int], Iterable[int]]
 ) -> tuple[int, dict[int, float]]:
-    """The number n of non-null values, and the value at each 0-based rank in ``ranks_for(n)`` that exists."""
-    value = F.col("value")
-    values = frame.select(F.col(column).alias("value")).where(value.isNotNull())
-    n, least, greatest, pivots = values.agg(F.count("*"), F.min(value), F.max(value), F.expr(_PIVOTS)).first()
-    ranks = sorted({rank for rank in ranks_for(n) if 0 <= rank < n})
-    if not ranks:
-        return n, {}
-
-    # The sketch works in doubles, so a pivot among 64-bit integers can fall outside their true range.
-    pivots = [min(max(pivot, least), greatest) for pivot in pivots]
-    slices = [rank * SLICES // n for rank in ranks]
-    brackets = [(pivots[max(i - 1, 0)], pivots[min(i + 2, SLICES)]) for i in slices]
-    cells = values.groupBy(*_cell_keys(value, brackets, n // SLICES <= READABLE_ROWS))
-    cells = cells.agg(F.min(value).alias("low"), F.max(value).alias("high"), F.count("*").alias("size"))
-
-    found, start = {}, 0
-    for low, high, size in sorted(cells.select("low", "high", "size").collect()):
-        offsets = [rank - start for rank in ranks if start <= rank < start + size]
-        if offsets:
-            found |= {start + offset: at for offset, at in _search_cell(values, low, high, offsets).items()}
-        start += size
-    return n, found
-
-
-def _cell_keys(value: Column, brackets: list[tuple], itemize: bool) -> list[Column]:
-    """Keys that group values into disjoint ranges: each bracket end alone, and the gaps between the ends.
-
-    With ``itemize``, every distinct value inside a bracket is a range of its own.
-    """
-    ends = sorted({end for bracket in brackets for end in bracket})
-    zone = sum((value > end).cast("int") + (value >= end).cast("int") for end in ends)
-    if not itemize:
-        return [zone]
-    return [zone, F.coalesce(*[F.when(value.between(low, high), value) for low, high in brackets])]
+    """The number n of non-null values, and the value at each 0-based rank in ``ranks_for(n)`` that exists.
 
-
-def _search_cell(values: DataFrame, low: float, high: float, offsets: list[int]) -> dict[int, float]:
-    if low == high:
-        return dict.fromkeys(offsets, low)
-    return values_at_ranks(values.where(F.col("value").between(low, high)), "value", lambda _: offsets)[1]
+    The column holds integers or finite doubles.
+    """
+    values = frame.select(F.col(column).alias("value")).dropna()
+    bins = _logarithmic_bins(values)
+    n = sum(found.size for found in bins)
+    wanted, answers = {rank for rank in ranks_for(n) if 0 <= rank < n}, {}
+    while True:
+        still_open = set()
+        for rank in wanted - answers.keys():
+            holder = bins[bisect_right(bins, rank, key=lambda found: found.first_rank) - 1]
+            if rank == holder.first_rank or holder.low == holder.high:
+                answers[rank] = holder.low
+            elif rank == holder.first_rank + holder.size - 1:
+                answers[rank] = holder.high
+            else:
+                still_open.add(holder)
+        if not still_open:
+            return n, answers
+        bins = _zoom(values, sorted(still_open))
 
 
 def exact_quantile(frame: DataFrame, column: str, share: float) -> float | None:
@@ -81,3 +76,34 @@ def exact_quantile(frame: DataFrame, column: str, share: float) -> float | None:
     if weight == 0.5:
         return values[below] / 2 + values[above] / 2
     return values[below] + weight * (values[above] - values[below])
+
+
+def _logarithmic_bins(values: DataFrame) -> list[_Bin]:
+    value = F.col("value").cast("double")
+    magnitude = F.least(F.log1p(F.abs(value)), F.lit(_LOG_LIMIT))
+    return _count_bins(values, F.lit(0), F.signum(value) * magnitude * LOG_BINS)
+
+
+def _zoom(values: DataFrame, parents: Sequence[_Bin]) -> list[_Bin]:
+    """Finer bins within ``parents``. Their ranges reach the scan, which can skip row groups of an ordered key."""
+    value = F.col("value")
+    inside = {parent: value.between(parent.low, parent.high) for parent in parents}
+    parent_rank = F.coalesce(*[F.when(inside[parent], parent.first_rank) for parent in parents])
+    places = [F.when(inside[parent], (value - parent.low) / (parent.high - parent.low)) for parent in parents]
+    within_parents = values.where(reduce(operator.or_, inside.values()))
+    return _count_bins(within_parents, parent_rank, F.coalesce(*places) * ZOOM_BINS)
+
+
+def _count_bins(values: DataFrame, parent_rank: Column, position: Column) -> list[_Bin]:
+    """The bins, in order, that the whole part of ``position`` forms within each parent.
+
+    ``position`` never falls as the value rises, and its limited range bounds the rows that are read here.
+    """
+    groups = values.groupBy(parent_rank.alias("parent_rank"), F.floor(position).alias("position"))
+    counted = groups.agg(F.count("*"), F.min("value"), F.max("value")).collect()
+    bins, next_rank = [], {}
+    for parent, _, size, low, high in sorted(counted):
+        first_rank = next_rank.get(parent, parent)
+        bins.append(_Bin(first_rank, size, low, high))
+        next_rank[parent] = first_rank + size
+    return bins

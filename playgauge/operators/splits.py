@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playgauge.functions.buckets import TRAIN_PERCENT, split_bucket
+from playgauge.functions.buckets import SAMPLE_PERCENT, SEED, TRAIN_PERCENT, sample_bucket, split_bucket, uniform_draw
 from playgauge.functions.fields import LAST_OLD_YEAR, has_hours, high_label
 from playgauge.operators.quantiles import exact_quantile, values_at_ranks
 
@@ -29,14 +29,17 @@ class Holdout:
 
     @property
     def train(self) -> DataFrame:
+        """The rows to fit to."""
         return self.rows.where(self.in_train)
 
     @property
     def dev(self) -> DataFrame:
+        """The rows held out for testing."""
         return self.rows.where(~self.in_train)
 
     @property
     def side(self) -> Column:
+        """The column ``side``: 'train' or 'dev'."""
         return F.when(self.in_train, "train").otherwise("dev").alias("side")
 
     def where(self, condition: Column) -> Holdout:
@@ -83,6 +86,23 @@ def split_by_hash(rows: DataFrame, key: str, train_percent: int = TRAIN_PERCENT)
     return Holdout(rows, split_bucket(key) < train_percent)
 
 
+def sample_by_hash(rows: DataFrame, key: str, sample_percent: int = SAMPLE_PERCENT) -> Holdout:
+    """A split sample in which a row keeps its place between runs and as the table grows."""
+    return split_by_hash(rows.where(sample_bucket(key) < sample_percent), key)
+
+
+def random_side(key: str, sample_percent: int = SAMPLE_PERCENT, seed: int = SEED) -> Column:
+    """'train' or 'dev' for the rows of a seeded random sample, and 'unused' for the others."""
+    sampled, draw = sample_percent / 100, uniform_draw(key, seed)
+    return F.when(draw < sampled * TRAIN_PERCENT / 100, "train").when(draw < sampled, "dev").otherwise("unused")
+
+
+def sample_at_random(rows: DataFrame, key: str, sample_percent: int = SAMPLE_PERCENT, seed: int = SEED) -> Holdout:
+    """A split sample without replacement; another ``seed`` gives another one."""
+    side = random_side(key, sample_percent, seed)
+    return Holdout(rows.where(side != "unused"), side == "train")
+
+
 def consecutive_folds(rows: DataFrame, key: str, n_folds: int = N_FOLDS) -> Folds:
     """Unshuffled folds in order of the unique ``key``. The earlier folds take the rows left over."""
 

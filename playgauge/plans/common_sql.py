@@ -19,6 +19,7 @@ def features_of(table: str) -> str:
 
 
 def bucket(letter: str) -> str:
+    """The review's hash bucket from 0 to 99: 's' for sampling, 't' for splitting."""
     return f"(('0x' || left(md5('{letter}' || review_no), 8))::BIGINT % 100)::INT"
 
 
@@ -44,6 +45,7 @@ def scored_by_factors(rows: str) -> str:
 
 
 def errors_against(actual: str) -> str:
+    """``mse``, ``n_over`` and ``n_under`` of the column ``prediction``."""
     return f"""avg(pow(prediction - {actual}, 2)) AS mse,
         count(*) FILTER (prediction > {actual}) AS n_over, count(*) FILTER (prediction < {actual}) AS n_under"""
 

@@ -17,6 +17,7 @@ SCHEMA = "username string, product_id string, crawled_at timestamp, delivery_no
 
 
 def current_hours_table(spark: SparkSession, root: str) -> UpsertTable:
+    """The stored table with one row per user and product."""
     return UpsertTable(spark, root, SCHEMA, _newest_per_pair)
 
 

@@ -1,105 +1,14 @@
-"""What the crawls hold, and which of their values would be lost or would stop a job."""
+"""Which values of the review table would stop a job or silently drop out of it."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playgauge.functions.fields import has_hours, has_log_hours, log_hours, prefix_year, valid_year
-from playgauge.sources import json_lines
-from playgauge.sources.dump import decode
-from playgauge.sources.literals import KINDS
-from playgauge.sources.local import constant
-from playgauge.sources.outputs import publish, publish_report
-from playgauge.sources.scratch import materialize, output_folder
-from playgauge.sources.tables import REVIEW_FIELDS, read_table
-
-
-def field_census(lines: DataFrame) -> DataFrame:
-    """Per top-level field and kind of value, 'absent' included: its records and the first one's line.
-
-    Absence is derived instead of pairing every record with every field. Its count is what the other kinds
-    leave over. A field that the very first record lacks is first absent there, so only that record's own
-    fields have to be looked for in the others.
-    """
-
-    def shape(record: dict) -> tuple[list[str], list[str]]:
-        fields = sorted(record)
-        return fields, [KINDS[type(record[field])] for field in fields]
-
-    records = decode(lines, shape, "fields array<string>, kinds array<string>").where(F.col("status") == "ok")
-    shapes = records.groupBy("fields", "kinds").agg(
-        F.count("*").alias("n_records"), F.min("line_no").alias("first_line_no")
-    )
-    shapes = materialize(shapes)
-    totals = [F.sum("n_records").alias("n_records"), F.min("first_line_no").alias("first_line_no")]
-    n_records, first_line_no, first_fields = shapes.agg(*totals, F.min_by("fields", "first_line_no")).first()
-
-    entries = F.explode(F.map_from_arrays("fields", "kinds")).alias("field", "kind")
-    present = shapes.select(entries, "n_records", "first_line_no").groupBy("field", "kind").agg(*totals)
-    lacking = F.explode(F.array_except(constant(first_fields or [], "array<string>"), "fields"))
-    first_gaps = shapes.withColumn("field", lacking).groupBy("field").agg(F.min("first_line_no").alias("first_gap"))
-    counts = present.groupBy("field").agg((F.lit(n_records) - F.sum("n_records")).alias("n_records"))
-    absent = counts.where("n_records > 0").join(first_gaps, "field", "left")
-    return present.union(absent.select("field", F.lit("absent"), "n_records", F.nvl("first_gap", F.lit(first_line_no))))
-
-
-def dump_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw dump's actual schema: each field, the kinds of value in it, and how often it is absent."""
-    return field_census(read_table(spark, data_dir, "review_lines"))
-
-
-def json_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per declared field, how many JSON values match its type, are missing, or would be lost in a typed read.
-
-    The prepared JSON declares ``early_access`` as an integer, so true and false show up as mismatches.
-    """
-    tests = {
-        "string": json_lines.is_string,
-        "double": json_lines.is_number,
-        "int": json_lines.is_int,
-        "boolean": json_lines.is_int,
-    }
-    verdicts = {
-        field: F.when(~json_lines.is_readable(), "unreadable")
-        .when(json_lines.is_missing(field), "missing")
-        .when(tests[kind](field), "matching")
-        .otherwise("mismatched")
-        for field, kind in REVIEW_FIELDS.items()
-    }
-
-    def tally(field: str) -> Column:
-        return F.expr(f"""struct(
-            '{field}' AS field,
-            count_if({field} = 'matching') AS n_matching,
-            count_if({field} = 'missing') AS n_missing,
-            count_if({field} = 'mismatched') AS n_mismatched,
-            min(if({field} = 'mismatched', line_no, NULL)) AS first_mismatch_line_no,
-            count_if({field} = 'unreadable') AS n_unreadable)""")
-
-    judged = json_lines.parse_json(read_table(spark, data_dir, "review_json")).withColumns(verdicts)
-    return judged.agg(F.array(*map(tally, REVIEW_FIELDS)).alias("fields")).select(F.inline("fields"))
-
-
-def json_ratings(lines: DataFrame, out_dir: str) -> DataFrame:
-    """The typed reviews among JSON ``lines`` whose hours have a logarithm, with ``log_hours``.
-
-    One pass publishes them and the unreadable lines as ``json_ratings``, stored by ``status``;
-    ``json_ratings_report`` counts the lines of each status.
-    """
-    unreadable_line = F.when(~json_lines.is_readable(), F.col("line")).alias("line")
-    typed = json_lines.parse_json(lines).select("line_no", *json_lines.typed_columns(), unreadable_line)
-    status = F.when(F.col("line").isNotNull(), "unreadable").when(has_log_hours(), "rated").otherwise("unrated")
-    table = typed.withColumns({"log_hours": log_hours(), "status": status})
-    table = publish(table, f"{out_dir}/json_ratings", partition_by=["status"])
-    counts = [F.count_if(F.col("status") == name).alias(f"n_{name}") for name in ("rated", "unrated", "unreadable")]
-    publish_report(table.agg(*counts), f"{out_dir}/json_ratings_report")
-    return table.where(F.col("status") == "rated").drop("line", "status")
-
-
-def load_json_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The prepared JSON lines as typed reviews with usable hours and their log rating."""
-    return json_ratings(read_table(spark, data_dir, "review_json"), output_folder(spark, out_dir))
+from playgauge.functions.fields import has_hours, has_log_hours, prefix_year, valid_year
+from playgauge.sources.outputs import publish
+from playgauge.sources.scratch import output_folder
+from playgauge.sources.tables import read_table
 
 
 def validation_rules() -> dict[str, Column]:
@@ -122,7 +31,8 @@ def review_validation(spark: SparkSession, data_dir: str, out_dir: str | None =
     n_reviews = reviews.count()
 
     def tally(rule: str) -> Column:
-        failed = F.col("review_no") if rule == "any" else F.when(F.array_contains("failed_rules", rule), F.col("review_no"))
+        fails = F.lit(True) if rule == "any" else F.array_contains("failed_rules", rule)
+        failed = F.when(fails, F.col("review_no"))
         return F.struct(
             F.lit(rule).alias("rule"),
             F.count(failed).alias("n_failed"),

@@ -1,4 +1,4 @@
-"""The ratings before any factorisation: indexes, coverage, shape, a baseline and the current-hours table."""
+"""The ratings before any factorisation: indexes, coverage, shape, a baseline and shared users."""
 
 from __future__ import annotations
 
@@ -12,13 +12,13 @@ from playgauge.models.offsets import fit_offsets
 from playgauge.operators.cooccurrence import top_co_reviewed
 from playgauge.operators.features import long_form, read_ratings
 from playgauge.operators.indexing import AXES, PRODUCT, USER, Axis, build_index, extend_index, with_numbers
-from playgauge.operators.joins import lookup
+from playgauge.operators.joins import lookup_all
 from playgauge.operators.rating_matrix import pair_totals
 from playgauge.operators.splits import Holdout, split_by_hash
 from playgauge.session import concurrently
 from playgauge.sources.local import local_frame
 from playgauge.sources.outputs import publish, read_current, versions
-from playgauge.sources.scratch import output_folder
+from playgauge.sources.scratch import materialize, output_folder
 from playgauge.sources.tables import read_table
 
 COVERAGE_STATUSES = ("scored", "new_user", "new_product", "new_both", "missing_id")
@@ -27,7 +27,8 @@ COVERAGE_STATUSES = ("scored", "new_user", "new_product", "new_both", "missing_i
 def _rated_reviews(spark: SparkSession, data_dir: str) -> Holdout:
     """The split reviews that have log hours, whether or not they have ids."""
     reviews = read_table(spark, data_dir, "reviews").where(has_log_hours())
-    return split_by_hash(reviews.select("review_no", USER.key, PRODUCT.key, log_hours().alias("log_hours")), "review_no")
+    rated = reviews.select("review_no", USER.key, PRODUCT.key, log_hours().alias("log_hours"))
+    return split_by_hash(rated, "review_no")
 
 
 def user_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -36,6 +37,12 @@ def user_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return publish(index, f"{output_folder(spark, out_dir)}/user_index")
 
 
+def product_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A dense number for each product that a named user rated in train, the most rated first; saves the index."""
+    index = build_index(_rated_reviews(spark, data_dir).train.where(has_both_ids()), PRODUCT)
+    return publish(index, f"{output_folder(spark, out_dir)}/product_index")
+
+
 def indexed_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ratings as user number, product number and log hours, without those whose ids train lacks.
 
@@ -64,19 +71,21 @@ def extend_id_indexes(spark: SparkSession, data_dir: str, out_dir: str | None =
             publish(build_index(reviews, axis), root)
         saved = read_current(spark, root, f"{axis.key} string, n_ratings bigint, {axis.number} bigint")
         extended = publish(extend_index(saved, feed.select("delivery_no", axis.key).distinct(), axis), root)
-        return extended.selectExpr(f"'{axis.name}' AS axis", f"{axis.key} AS id", f"{axis.number} AS id_index", "is_new")
+        return extended.select(F.lit(axis.name), axis.key, axis.number, "is_new")
 
     users, products = concurrently(spark, extend, AXES)
-    return users.union(products)
+    return users.union(products).toDF("axis", "id", "id_index", "is_new")
 
 
 def cold_start_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many dev reviews a factor model could score, and which id is unknown or missing in the others."""
     holdout = _rated_reviews(spark, data_dir)
-    dev = holdout.dev
-    for axis in AXES:
-        known = holdout.train.where(has_both_ids()).select(axis.key).distinct()
-        dev = lookup(dev, known.withColumn(f"known_{axis.name}", F.lit(True)), axis.key, "left")
+
+    def known_ids(axis: Axis) -> tuple[str, DataFrame]:
+        ids = holdout.train.where(has_both_ids()).select(axis.key).distinct()
+        return axis.key, materialize(ids.withColumn(f"known_{axis.name}", F.lit(True)))
+
+    dev = lookup_all(holdout.dev, dict(concurrently(spark, known_ids, AXES)), "left")
     status = (
         F.when(~has_both_ids(), "missing_id")
         .when(F.col("known_user") & F.col("known_product"), "scored")

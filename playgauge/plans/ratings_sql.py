@@ -3,7 +3,8 @@
 from playgauge.plans.common_sql import DELIVERIES, FEATURE_ROWS, HASHED_SIDE, IS_RATING
 
 _RATED = f"""{FEATURE_ROWS},
-    rated AS (SELECT review_no, username, product_id, log_hours, {HASHED_SIDE} FROM features WHERE log_hours IS NOT NULL),
+    rated AS (
+        SELECT review_no, username, product_id, log_hours, {HASHED_SIDE} FROM features WHERE log_hours IS NOT NULL),
     ratings AS (SELECT * FROM rated WHERE {IS_RATING}),
     train AS (SELECT * FROM ratings WHERE side = 'train')"""
 
@@ -11,13 +12,17 @@ _USER_INDEX = """
     SELECT username, count(*) AS n_ratings, row_number() OVER (ORDER BY count(*) DESC, username) - 1 AS user_index
     FROM rated WHERE side = 'train' AND username IS NOT NULL GROUP BY username"""
 
+_PRODUCT_INDEX = """
+    SELECT product_id, count(*) AS n_ratings,
+        row_number() OVER (ORDER BY count(*) DESC, product_id) - 1 AS product_index
+    FROM train GROUP BY product_id"""
+
 USER_INDEX = f"WITH {_RATED} {_USER_INDEX}"
 
+PRODUCT_INDEX = f"WITH {_RATED} {_PRODUCT_INDEX}"
+
 INDEXED_RATINGS = f"""
-WITH {_RATED}, users AS ({_USER_INDEX}),
-products AS (
-    SELECT product_id, row_number() OVER (ORDER BY count(*) DESC, product_id) - 1 AS product_index
-    FROM train GROUP BY product_id)
+WITH {_RATED}, users AS ({_USER_INDEX}), products AS ({_PRODUCT_INDEX})
 SELECT review_no, side, user_index, product_index, log_hours
 FROM ratings JOIN users USING (username) JOIN products USING (product_id)
 """

@@ -49,10 +49,18 @@ def least_squares_model(spark: SparkSession, data_dir: str, out_dir: str | None
     return local_frame(spark, rows, "term string, weight double, fill_value double")
 
 
+def _with_direction(scored: DataFrame) -> DataFrame:
+    return scored.withColumn("direction", direction(F.col("prediction"), F.col("hours")))
+
+
 def _dev_predictions(spark: SparkSession, data_dir: str, variant: str) -> DataFrame:
     holdout = _holdout(spark, data_dir)
-    scored = predict(holdout.dev, variant_models(fit_variants(holdout.train, [variant])))
-    return scored.withColumn("direction", direction(F.col("prediction"), F.col("hours")))
+    return _with_direction(predict(holdout.dev, variant_models(fit_variants(holdout.train, [variant]))))
+
+
+def baseline_regression_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dev review's hours as predicted by the plain linear regression."""
+    return _dev_predictions(spark, data_dir, "baseline").select("review_no", "hours", "prediction", "direction")
 
 
 def trimmed_regression_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +98,14 @@ def elastic_net_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, rows, schema)
 
 
+def elastic_net_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each dev review's hours as predicted by the tuned elastic net, after saving it and loading it again."""
+    holdout, root = _holdout(spark, data_dir), f"{output_folder(spark, out_dir)}/elastic_net_model"
+    save_models(spark, [search_elastic_net(holdout.train, "review_no").fit.as_model("elastic_net")], root)
+    scored = _with_direction(predict_saved(holdout.dev, load_models(spark, root)))
+    return scored.select("review_no", "hours", "prediction", "direction")
+
+
 def elastic_net_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The elastic net's standardised coefficients under each of the nine settings."""
     moments = collect_cells(_holdout(spark, data_dir).train.withColumn("response", F.col("hours"))).pooled()

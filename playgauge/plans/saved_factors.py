@@ -12,12 +12,13 @@ from playgauge.functions.buckets import power_of_ten_band
 from playgauge.functions.fields import has_both_ids, hours_from_log
 from playgauge.functions.metrics import regression_errors
 from playgauge.functions.vectors import unit_factors
-from playgauge.models.factors import saved_factor_model
+from playgauge.models.factors import FactorModel, saved_factor_model
 from playgauge.operators.features import read_ratings
-from playgauge.operators.indexing import AXES, count_ids
-from playgauge.operators.joins import lookup
+from playgauge.operators.indexing import AXES, Axis, count_ids
+from playgauge.operators.joins import lookup_all
 from playgauge.operators.neighbours import approximate_neighbours
 from playgauge.operators.top_matches import top_matches
+from playgauge.session import concurrently
 from playgauge.sources.local import constant
 from playgauge.sources.outputs import publish, publish_report
 from playgauge.sources.scratch import materialize, output_folder
@@ -46,11 +47,14 @@ def score_requested_pairs(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def factor_errors_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's coverage and errors by power-of-ten bands of user and product rating counts."""
-    ratings = banded = read_ratings(spark, data_dir)
-    for axis in AXES:
+    ratings, model = read_ratings(spark, data_dir), saved_factor_model(spark, data_dir)
+
+    def band_and_factors(axis: Axis) -> DataFrame:
         bands = count_ids(ratings, axis).select(axis.key, power_of_ten_band("n_ratings").alias(f"{axis.name}_band"))
-        banded = lookup(banded, bands, axis.key)
-    scored = saved_factor_model(spark, data_dir).predict(banded)
+        return materialize(bands.join(model.table(axis), axis.key, "left"))
+
+    # Bands and factors meet per id first, so that the ratings are joined only once for each axis.
+    scored = FactorModel(*concurrently(spark, band_and_factors, AXES)).predict(ratings, ["user_band", "product_band"])
     return scored.groupBy("user_band", "product_band").agg(
         F.count("*").alias("n_ratings"),
         F.count("prediction").alias("n_scored"),
@@ -96,10 +100,8 @@ def ranking_quality(spark: SparkSession, data_dir: str, out_dir: str | None = No
         table.where(has_both_ids()).select("username", "product_id").distinct()
         for table in (reviews, read_table(spark, data_dir, "review_feed"))
     )
-    relevant = later.join(earlier, later.columns, "anti")
-    for axis in AXES:
-        relevant = lookup(relevant, model.table(axis).select(axis.key), axis.key, "semi")
-    relevant = materialize(relevant)
+    known = lookup_all(later, {axis.key: model.table(axis).select(axis.key) for axis in AXES}, "semi")
+    relevant = materialize(known.join(earlier, later.columns, "anti"))
 
     judged = model.users.join(relevant.select("username").distinct(), "username", "semi")
     lists = top_matches(judged, model.products, LIST_LENGTH, excluded=reviews)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playgauge.functions.fields import cohort, has_hours
 from playgauge.functions.metrics import mean_squared_error, regression_errors, signed_counts
-from playgauge.models.linear import REGRESSION_TARGETS, predict_saved
+from playgauge.models.linear import REGRESSION_TARGETS, predict_saved, predicted_label
 from playgauge.operators.features import feature_columns, read_features
 from playgauge.operators.ordering import with_running_totals
 from playgauge.sources.outputs import publish, publish_report
@@ -27,11 +27,9 @@ def _class_counts() -> list[Column]:
 def score_saved_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every saved model's prediction for every review, stored by model."""
     scored = predict_saved(read_features(spark, data_dir), read_table(spark, data_dir, "saved_models"))
-    label = F.when(F.col("model.target") == "high_hours", (F.col("score") > 0).cast("int"))
     # The name is also kept inside the files, because a folder name cannot tell an empty one from null.
-    predictions = scored.select(
-        "review_no", "model_name", "prediction", label.alias("predicted_label"), F.col("model_name").alias("model")
-    )
+    predictions = scored.select("review_no", "model_name", "prediction", predicted_label())
+    predictions = predictions.withColumn("model", F.col("model_name"))
     return publish(predictions, f"{output_folder(spark, out_dir)}/predictions", partition_by=["model"]).drop("model")
 
 

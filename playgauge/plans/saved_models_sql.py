@@ -41,7 +41,8 @@ FROM ranked GROUP BY model_name, cohort
 
 SAVED_CLASSIFIER_CUTOFFS = f"""
 WITH {_CLASSIFIED},
-cutoffs AS (SELECT model_name, unnest(range(1, 100))::INT AS cutoff_percent FROM saved_models WHERE target = 'high_hours'),
+cutoffs AS (
+    SELECT model_name, unnest(range(1, 100))::INT AS cutoff_percent FROM saved_models WHERE target = 'high_hours'),
 flags AS (SELECT *, prediction > cutoff_percent / 100 AS flagged FROM cutoffs LEFT JOIN classified USING (model_name))
 SELECT model_name, cutoff_percent, count(*) FILTER (flagged) AS n_flagged,
     count(*) FILTER (flagged AND NOT high) AS n_over, count(*) FILTER (high AND NOT flagged) AS n_under,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from playgauge.functions.fields import has_hours, valid_year
 from playgauge.operators.indexing import AXES, Axis
 from playgauge.operators.splits import OUTLIER_QUANTILE
+from playgauge.session import shuffle_partitions
 from playgauge.sources.tables import read_table
 
 # A quantile's rank is off by at most one part in this many.
@@ -18,6 +19,15 @@ REGISTER_BITS = 14
 FREQUENT_SHARE = 0.002
 
 
+def _read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews in as many partitions as the cluster works on at once, without a shuffle.
+
+    Each partition sends its sketch of a group to one task, so their number must not grow with the table.
+    """
+    n_partitions = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return read_table(spark, data_dir, "reviews").coalesce(n_partitions)
+
+
 def _in_scopes(reviews: DataFrame, value: Column) -> DataFrame:
     """Each review's ``value`` under the whole table, its year and its product, where it has them."""
     year = F.when(valid_year().isNotNull(), F.substring("date", 1, 4))
@@ -28,7 +38,7 @@ def _in_scopes(reviews: DataFrame, value: Column) -> DataFrame:
 
 def approx_hours_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the median and 90th percentile of hours: overall, per year and per product."""
-    hours = _in_scopes(read_table(spark, data_dir, "reviews").where(has_hours()), F.col("hours"))
+    hours = _in_scopes(_read_reviews(spark, data_dir).where(has_hours()), F.col("hours"))
     quantiles = F.percentile_approx("value", [0.5, OUTLIER_QUANTILE], QUANTILE_ACCURACY)
     return hours.groupBy("scope", "group_id").agg(
         F.count("*").alias("n_reviews"), quantiles[0].alias("median_hours"), quantiles[1].alias("p90_hours")
@@ -37,7 +47,7 @@ def approx_hours_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the number of distinct usernames: overall, per year and per product."""
-    reviews = read_table(spark, data_dir, "reviews").where(F.col("username").isNotNull())
+    reviews = _read_reviews(spark, data_dir).where(F.col("username").isNotNull())
     # The sketch would skip the empty name, so it is given hashes.
     users = _in_scopes(reviews, F.xxhash64("username"))
     n_users = F.hll_sketch_estimate(F.hll_sketch_agg("value", REGISTER_BITS))
@@ -50,7 +60,7 @@ def approx_frequent_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     A frequent-items sketch names at most 1,000 suspects per axis and a second scan counts just those,
     so the long tail of ids is never shuffled.
     """
-    reviews = read_table(spark, data_dir, "reviews")
+    reviews = _read_reviews(spark, data_dir)
 
     def suspect_counts(axis: Axis) -> DataFrame:
         ids = reviews.select(F.col(axis.key).alias("seen")).dropna()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playgauge.functions.buckets import SAMPLE_PERCENT, TRAIN_PERCENT, sample_bucket, split_bucket, uniform_draw
+from playgauge.functions.buckets import sample_bucket, split_bucket
 from playgauge.functions.fields import cohort, has_hours, valid_year
 from playgauge.operators.ordering import with_row_number
 from playgauge.operators.quantiles import exact_quantile
@@ -14,7 +14,8 @@ from playgauge.operators.splits import (
     drop_then_split,
     label_by_median,
     outlier_threshold,
-    split_by_hash,
+    random_side,
+    sample_by_hash,
     split_by_position,
     split_then_drop,
 )
@@ -67,8 +68,7 @@ def contiguous_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hash_sample_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 20% sample split 80/20, in which a review keeps its place between runs and as the table grows."""
-    reviews = read_table(spark, data_dir, "reviews").where(has_hours())
-    holdout = split_by_hash(reviews.where(sample_bucket("review_no") < SAMPLE_PERCENT), "review_no")
+    holdout = sample_by_hash(read_table(spark, data_dir, "reviews").where(has_hours()), "review_no")
     return holdout.rows.select(
         "review_no",
         sample_bucket("review_no").alias("sample_bucket"),
@@ -80,10 +80,8 @@ def hash_sample_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_sample_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A seeded random 20% sample split 80/20; writes both sets and their counts, and marks the rest 'unused'."""
     out_dir = output_folder(spark, out_dir)
-    sampled, draw = SAMPLE_PERCENT / 100, uniform_draw("review_no")
-    side = F.when(draw < sampled * TRAIN_PERCENT / 100, "train").when(draw < sampled, "dev").otherwise("unused")
-    reviews = read_table(spark, data_dir, "reviews").where(has_hours()).withColumn("side", side)
-    sample = publish(reviews.where(draw < sampled), f"{out_dir}/random_sample", partition_by=["side"])
+    reviews = read_table(spark, data_dir, "reviews").where(has_hours()).withColumn("side", random_side("review_no"))
+    sample = publish(reviews.where(F.col("side") != "unused"), f"{out_dir}/random_sample", partition_by=["side"])
     counts = [F.count_if(F.col("side") == name).alias(f"n_{name}") for name in ("train", "dev")]
     publish_report(sample.agg(*counts), f"{out_dir}/random_sample_report")
     return reviews.select("review_no", "product_id", "hours", "side")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -21,6 +22,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The fits build and run many similar plans: keep their generated code, and skip the call-site capture
+    # that otherwise makes every Column operation cost dozens of calls into the JVM.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -39,6 +44,12 @@ def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Ite
         return [future.result() for future in futures]
 
 
+def timed(work: Callable[[], Result]) -> tuple[Result, float]:
+    """The result of ``work`` and the seconds that it took."""
+    started = time.perf_counter()
+    return work(), time.perf_counter() - started
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors for the length of the block. Lost blocks are recomputed."""
@@ -50,4 +61,5 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session gives a shuffle, before adaptive execution merges small ones."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -54,7 +54,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     file_start = F.min("piece_start").over(Window.partitionBy("file_name"))
     pieces = pieces.select("piece", "first_id", "piece_start", file_start.alias("file_start"))
     line_no = F.col("id") - F.col("first_id") + F.col("piece_start") + 1
-    return lookup(lines, pieces, "piece").select(
+    return lookup(_use_all_cores(lines), pieces, "piece").select(
         line_no.alias("line_no"), "file_name", (line_no - F.col("file_start")).alias("position"), "line"
     )
 

@@ -32,6 +32,7 @@ def parse_json(lines: DataFrame, column: str = "line") -> DataFrame:
 
 
 def is_readable() -> Column:
+    """Whether a parsed line is one whole JSON object."""
     return F.col("record").isNotNull()
 
 
@@ -41,10 +42,12 @@ def is_missing(field: str) -> Column:
 
 
 def is_string(field: str) -> Column:
+    """Text in quotes, even if it spells a number."""
     return _json_type(field) == "STRING"
 
 
 def is_number(field: str) -> Column:
+    """Any bare number, NaN and Infinity included."""
     return _json_type(field).rlike(r"\A(BIGINT|DOUBLE|DECIMAL)")
 
 

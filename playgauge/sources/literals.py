@@ -24,6 +24,11 @@ KINDS = {
 }
 
 _NUMERIC_TEXT = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
+_CONSTANTS = {"True": True, "False": False, "None": None}
+_ESCAPE = r"""\\[\\'"nrtxuU]"""
+_STRING = "|".join(rf"{quote}(?:[^{quote}\\\0\r\n]++|{_ESCAPE})*+{quote}" for quote in "'\"")
+_WORD = r"True|False|None|-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?"
+_FLAT_ITEM = re.compile(rf"u?'(\w+)': (?:u?({_STRING})|({_WORD}))(?:, |\}}\Z)")
 _SURROGATE = re.compile(r"[\ud800-\udfff]")
 
 
@@ -32,6 +37,35 @@ def parse_record(line: str) -> dict:
     text = line.strip()
     if not text:
         raise ValueError("blank line")
+    return parse_flat_record(text) or parse_any_record(text)
+
+
+def parse_flat_record(text: str) -> dict | None:
+    """A record without nesting in the crawler's usual layout, or None for every other text.
+
+    Nearly all lines are such, and reading them needs no syntax tree, which would take several times as long.
+    """
+    parts = _FLAT_ITEM.split(text)
+    gaps, keys, strings, words = (parts[i::4] for i in range(4))
+    if not keys or gaps[0] != "{" or any(gaps[1:]) or not text.endswith("}"):
+        return None
+    return {key: _unquote(string) if string else _scalar(word) for key, string, word in zip(keys, strings, words)}
+
+
+def _unquote(string: str) -> str:
+    if "\\" not in string:
+        return string[1:-1]
+    return _whole_characters(string[1:-1].encode("ascii", "backslashreplace").decode("unicode_escape"))
+
+
+def _scalar(word: str) -> object:
+    if word in _CONSTANTS:
+        return _CONSTANTS[word]
+    return float(word) if "." in word else int(word)
+
+
+def parse_any_record(text: str) -> dict:
+    """A record in any layout, read from its syntax tree."""
     try:
         node = ast.parse(text, mode="eval").body
     except SyntaxError as error:

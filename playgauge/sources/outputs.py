@@ -13,35 +13,32 @@ thus leaves the last good output in place, also on object stores. A root has one
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playgauge.session import concurrently
+from playgauge.sources.filesystem import create_empty_file, folders_holding
 from playgauge.sources.local import Schema, local_frame
+from playgauge.sources.scratch import write_table
 
 MARKER = "_FINISHED"
 
 
 class Version(NamedTuple):
+    """One finished write. The ``label`` may be empty; it lets a repeated batch be recognised."""
+
     number: int
     label: str
     path: str
 
 
-def _locate(spark: SparkSession, path: str):
-    """The Hadoop file system that holds ``path``, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
-
-
 def versions(spark: SparkSession, root: str) -> list[Version]:
     """The finished versions below ``root``, oldest first."""
-    file_system, pattern = _locate(spark, f"{root}/v[0-9]*-*/{MARKER}")
     found = []
-    for marker in file_system.globStatus(pattern) or []:
-        name = marker.getPath().getParent().getName()
+    for name in folders_holding(spark, f"{root}/v[0-9]*-*", MARKER):
         number, _, *label = name[1:].split("-", 2)
         found.append(Version(int(number), "".join(label), f"{root}/{name}"))
     return sorted(found)
@@ -61,8 +58,7 @@ def new_version(spark: SparkSession, root: str, label: str = "") -> Iterator[str
     number = max((version.number for version in versions(spark, root)), default=0) + 1
     path = f"{root}/v{number:06d}-{uuid.uuid4().hex[:8]}" + (f"-{label}" if label else "")
     yield path
-    file_system, marker = _locate(spark, f"{path}/{MARKER}")
-    file_system.create(marker, False).close()
+    create_empty_file(spark, f"{path}/{MARKER}")
 
 
 def publish(frame: DataFrame, root: str, partition_by: Sequence[str] = (), file_format: str = "parquet") -> DataFrame:
@@ -73,9 +69,24 @@ def publish(frame: DataFrame, root: str, partition_by: Sequence[str] = (), file_
     return spark.read.load(path, format=file_format, schema=frame.schema).select(frame.columns)
 
 
+def publish_once(frame: DataFrame, root: str, label: str) -> None:
+    """Write ``frame`` as the next version of ``root`` unless one has this label, so that a replay does nothing."""
+    if all(version.label != label for version in versions(frame.sparkSession, root)):
+        with new_version(frame.sparkSession, root, label) as path:
+            frame.write.parquet(path)
+
+
+def publish_together(tables: Mapping[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Write named tables, such as the parts of a model, as one version of ``root``; returns the written tables."""
+    spark = next(iter(tables.values())).sparkSession
+    with new_version(spark, root) as folder:
+        written = concurrently(spark, lambda name: write_table(tables[name], f"{folder}/{name}"), tables)
+    return dict(zip(tables, written))
+
+
 def publish_report(report: DataFrame, root: str) -> DataFrame:
-    """Publish a few rows of metrics as JSON lines, which people can read as well as programs."""
-    return publish(report, root, file_format="json")
+    """Publish a few rows of metrics as one file of JSON lines, which people can read as well as programs."""
+    return publish(report.coalesce(1), root, file_format="json")
 
 
 def read_current(spark: SparkSession, root: str, schema: Schema | None = None) -> DataFrame:
@@ -84,21 +95,17 @@ def read_current(spark: SparkSession, root: str, schema: Schema | None = None) -
 
 
 def read_current_or_empty(spark: SparkSession, root: str, schema: Schema) -> DataFrame:
+    """The current version, or no rows if nothing has been published yet."""
     return read_versions(spark, versions(spark, root)[-1:], schema)
 
 
 def read_report(spark: SparkSession, root: str, schema: Schema | None = None) -> DataFrame:
+    """The current version of a published report."""
     return spark.read.json(current_version(spark, root), schema=schema)
 
 
-def append_once(frame: DataFrame, root: str, label: str) -> None:
-    """Add ``frame`` to a table that consists of all versions of ``root``, unless one has this label already."""
-    if all(version.label != label for version in versions(frame.sparkSession, root)):
-        with new_version(frame.sparkSession, root, label) as path:
-            frame.write.parquet(path)
-
-
 def read_appended(spark: SparkSession, root: str, schema: Schema) -> DataFrame:
+    """All versions together, for a table to which each version adds a batch."""
     return read_versions(spark, versions(spark, root), schema)
 
 

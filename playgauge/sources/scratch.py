@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playgauge.sources.filesystem import remove_at_exit
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may do without one and gets a temporary one."""
@@ -34,10 +36,13 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and cut its lineage, by writing it to the shared folder.
 
-    The table outlives any executor. Being Parquet, it can be read by column and tells the optimizer its
-    true size.
+    The table outlives any executor and is removed when the application ends. Being Parquet, it can be read
+    by column and tells the optimizer its true size.
     """
-    return write_table(frame, new_folder(frame.sparkSession))
+    path = new_folder(frame.sparkSession)
+    table = write_table(frame, path)
+    remove_at_exit(frame.sparkSession, path)
+    return table
 
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playgauge.sources.local import Schema
-from playgauge.sources.outputs import Version, append_once, new_version, read_versions, versions
+from playgauge.sources.outputs import Version, new_version, publish_once, read_versions, versions
 
 SNAPSHOT = "snapshot"
 # After this many batches they are folded into a snapshot, which bounds what a reader has to merge.
@@ -41,7 +41,7 @@ class UpsertTable:
 
     def upsert(self, batch: DataFrame, label: str) -> None:
         """Store ``batch``, which has one row per key, unless a batch with this label is stored already."""
-        append_once(batch, self.root, label)
+        publish_once(batch, self.root, label)
         if len(self._live()) > BATCHES_PER_SNAPSHOT:
             self.compact()
 
@@ -51,9 +51,12 @@ class UpsertTable:
             with new_version(self.spark, self.root, SNAPSHOT) as path:
                 self.read().write.parquet(path)
 
-    def read(self) -> DataFrame:
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The merged table. Given some ``keys``, only the rows that match them are merged and returned."""
         live = self._live()
         rows = read_versions(self.spark, live, self.schema)
+        if keys is not None:
+            rows = rows.join(keys, keys.columns, "semi").select(rows.columns)
         return self.merge(rows).select(rows.columns) if len(live) > 1 else rows
 
     def _live(self) -> list[Version]:

@@ -10,7 +10,7 @@ from playgauge.functions.metrics import regression_errors
 from playgauge.models.factors import FactorModel, saved_factor_model
 from playgauge.models.retraining import SAVED_FACTORS_WEIGHT, refresh_factors
 from playgauge.operators.features import rating_table
-from playgauge.sources.outputs import append_once, publish, read_appended, read_current_or_empty
+from playgauge.sources.outputs import publish_once, read_appended, read_current_or_empty
 from playgauge.sources.scratch import output_folder
 from playgauge.sources.tables import read_stream
 from playgauge.sources.upserts import SNAPSHOT, UpsertTable, keep_greatest
@@ -50,23 +50,22 @@ def stream_latest_hours(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_daily_rating_error(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a daily report of the saved factor model's coverage and errors. Late rows correct their own day."""
     out_dir, model = output_folder(spark, out_dir), saved_factor_model(spark, data_dir)
-    batch_root, report_root = f"{out_dir}/rating_error_by_batch", f"{out_dir}/daily_rating_error"
+    root = f"{out_dir}/daily_rating_error"
     schema = "crawl_day date, n_ratings bigint, n_scored bigint, mse double, n_over bigint, n_under bigint"
 
     def update_report(ratings: DataFrame, batch: str) -> None:
         errors = regression_errors(F.col("prediction"), F.col("log_hours"))
-        counts = [F.count("*").alias("n_ratings"), F.count("prediction").alias("n_scored")]
-        append_once(model.predict(ratings).groupBy("crawl_day").agg(*counts, *errors), batch_root, batch)
-        batches = read_appended(spark, batch_root, schema)
-        report = batches.groupBy("crawl_day").agg(
+        added = model.predict(ratings).groupBy("crawl_day").agg(F.count("*"), F.count("prediction"), *errors)
+        days = read_current_or_empty(spark, root, schema).union(added)
+        report = days.groupBy("crawl_day").agg(
             F.try_divide(F.sum(F.col("mse") * F.col("n_scored")), F.sum("n_scored")).alias("mse"),
             *[F.sum(name).alias(name) for name in ("n_ratings", "n_scored", "n_over", "n_under")],
         )
-        publish(report.select(batches.columns), report_root)
+        publish_once(report.select(days.columns), root, batch)
 
     ratings = _rating_stream(spark, data_dir, utc_day("crawled_at").alias("crawl_day"))
     for_each_batch(ratings, "append", update_report, f"{out_dir}/rating_error_checkpoint")
-    return read_current_or_empty(spark, report_root, schema)
+    return read_current_or_empty(spark, root, schema)
 
 
 def stream_request_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -87,7 +86,7 @@ def stream_request_outcomes(spark: SparkSession, data_dir: str, out_dir: str | N
 
     def store(matched: DataFrame, batch: str) -> None:
         outcomes = model.predict(matched).withColumnRenamed("prediction", "log_prediction")
-        append_once(outcomes.select("request_no", "delivery_no", "log_hours", "log_prediction"), root, batch)
+        publish_once(outcomes.select("request_no", "delivery_no", "log_hours", "log_prediction"), root, batch)
 
     for_each_batch(matches.where(crawled.between(asked, deadline)), "append", store, f"{out_dir}/outcomes_checkpoint")
     return read_appended(spark, root, "request_no bigint, delivery_no bigint, log_hours double, log_prediction double")
@@ -111,7 +110,8 @@ def stream_factor_refresh(spark: SparkSession, data_dir: str, out_dir: str | Non
     table.upsert(saved_factor_model(spark, data_dir).stacked().withColumns(start), SNAPSHOT)
 
     def refresh(ratings: DataFrame, batch: str) -> None:
-        table.upsert(refresh_factors(ratings, FactorModel.from_stacked(table.read())).stacked(), batch)
+        touched = ratings.select(F.explode(F.array("username", "product_id")).alias("id")).distinct()
+        table.upsert(refresh_factors(ratings, FactorModel.from_stacked(table.read(touched))).stacked(), batch)
 
     for_each_batch(_rating_stream(spark, data_dir), "append", refresh, f"{out_dir}/factor_checkpoint")
     return table.read().select("axis", "id", "n_ratings", "factors")

@@ -65,7 +65,7 @@ def numbered(reviews: list[dict]) -> list[dict]:
 def linear_models() -> list[dict]:
     def model(name, target, intercept, weights, threshold=None):
         scaling = dict(fills=[9.5, 80.0, 4.5, 0.2, 30.0], centers=[1, 2, 0, 0, 3.0], spreads=[50, 100, 9, 1, 60.0])
-        return dict(model_name=name, target=target, threshold=threshold, intercept=intercept, weights=weights, **scaling)
+        return dict(scaling, model_name=name, target=target, threshold=threshold, intercept=intercept, weights=weights)
 
     return [
         model("plain/hours", "hours", 20.0, [3.0, -2.0, 0.0, -4.0, 6.0]),
@@ -114,7 +114,8 @@ def odd_tables(n: int = 600) -> dict[str, list[dict]]:
         lists[1], lists[2], lists[3] = [0.0] * 10, lists[0], [2 * x for x in lists[0]]
         return [{key: name, "factors": values} for name, values in zip(ids, lists)]
 
-    reviews = [{"review_no": 2**60 + i * i, **row} for i, row in enumerate(with_repeats([odd_review() for _ in range(n)]))]
+    reviews = with_repeats([odd_review() for _ in range(n)])
+    reviews = [{"review_no": 2**60 + i * i, **row} for i, row in enumerate(reviews)]
     chance.shuffle(reviews)
     feed = []
     for i in range(n // 3):

@@ -57,7 +57,7 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
 
 def assert_matches_sql(frame, data_dir, statement):
     actual, expected = frame.toArrow(), run_sql(data_dir, statement)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
 

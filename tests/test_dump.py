@@ -8,11 +8,10 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from playgauge.jobs import conversion
+from playgauge.jobs import census, conversion, prepared_json
 from playgauge.jobs.classification import run_classification
 from playgauge.jobs.estimation import run_estimation
 from playgauge.jobs.ingestion import BadLineError, ingest, ingest_dump, load_whole_files
-from playgauge.plans import quality
 from playgauge.sources.dump import read_lines
 from playgauge.sources.outputs import read_current, read_report, versions
 from playgauge.sources.tables import REVIEW_FIELDS, read_table
@@ -132,7 +131,7 @@ def test_field_census(spark, data_dir):
             kind = names.get(type(row["record"][field]), "none") if field in row["record"] else "absent"
             places[field, kind].append(row["line_no"])
     expected = [(*key, len(lines), min(lines)) for key, lines in places.items()]
-    assert_same_rows(quality.dump_field_census(spark, data_dir), expected)
+    assert_same_rows(census.dump_field_census(spark, data_dir), expected)
 
 
 def json_objects(data_dir):
@@ -158,7 +157,7 @@ def test_json_ratings(spark, data_dir, tmp_path):
             flag = record.get("early_access")
             fields["early_access"] = int(flag) if type(flag) in (bool, int) and flag in (0, 1) else None
             expected.append((line_no, *fields.values(), math.log2(hours + 1)))
-    assert_same_rows(quality.load_json_ratings(spark, data_dir, str(tmp_path)), expected)
+    assert_same_rows(prepared_json.load_json_ratings(spark, data_dir, str(tmp_path)), expected)
     report = read_report(spark, f"{tmp_path}/json_ratings_report").first()
     assert (report.n_rated, report.n_unreadable) == (len(expected), list(objects.values()).count(None))
 
@@ -173,4 +172,4 @@ def test_json_schema_check(spark, data_dir):
         wrong = [n for n, value in values.items() if type(value) not in types or (types == [int] and value >= 2**31)]
         counts = len(values) - len(wrong), len(readable) - len(values), len(wrong)
         expected.append((field, *counts, min(wrong, default=None), len(objects) - len(readable)))
-    assert_same_rows(quality.json_schema_check(spark, data_dir), expected)
+    assert_same_rows(prepared_json.json_schema_check(spark, data_dir), expected)

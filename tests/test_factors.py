@@ -4,12 +4,15 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
-from playgauge.jobs.recommendation import recommendation_job
+from playgauge.jobs.prepared_json import load_json_ratings
+from playgauge.jobs.recommendation import recommendation_full_report, recommendation_job, recommendation_json_report
 from playgauge.models import retraining
 from playgauge.models.alternating import FactorSettings, solve_non_negative
 from playgauge.models.factors import FactorTrainer, load_factor_model, saved_factor_model
 from playgauge.operators.features import read_ratings
+from playgauge.operators.splits import random_side
 from playgauge.plans import factorization
 from playgauge.sources.outputs import current_version, read_current, versions
 from tests import brute_force as plain
@@ -69,7 +72,7 @@ def test_an_id_too_large_for_one_block_is_fitted_with_joins(spark, odd_dir, as_i
 
 
 def test_full_report_follows_from_the_saved_model(spark, data_dir, tmp_path):
-    report = factorization.recommendation_full_report(spark, data_dir, str(tmp_path))
+    report = recommendation_full_report(spark, data_dir, str(tmp_path))
     train, dev = plain.hash_split(ratings_in(data_dir))
     model = load_factor_model(spark, f"{tmp_path}/model")
     *errors, train_mse = report_from(model, train, dev)
@@ -91,6 +94,14 @@ def test_recommendation_job(spark, data_dir, tmp_path):
     assert_same_rows(report, [(len(train), len(dev), *errors)])
 
 
+def test_report_on_a_random_sample_of_the_prepared_json(spark, medium_dir, tmp_path):
+    reviews = rows_of(load_json_ratings(spark, medium_dir).withColumn("side", random_side("line_no")))
+    train, dev = ([row for row in reviews if row["side"] == side] for side in ("train", "dev"))
+    report = recommendation_json_report(spark, medium_dir, str(tmp_path))
+    errors = report_from(load_factor_model(spark, f"{tmp_path}/model"), plain.ratings_of(train), plain.ratings_of(dev))
+    assert_same_rows(report.drop("mean_mse"), [(len(train), len(dev), *errors)])
+
+
 def test_held_out_predictions_carry_signal(spark, medium_dir, tmp_path):
     rows = rows_of(factorization.factor_dev_predictions(spark, medium_dir, str(tmp_path)))
     users, products = as_dicts(load_factor_model(spark, f"{tmp_path}/model"))
@@ -144,22 +155,22 @@ def test_warm_start(spark, data_dir):
 
 def test_warm_start_continues_after_a_stop(spark, odd_dir, tmp_path, monkeypatch):
     arguments = read_ratings(spark, odd_dir), saved_factor_model(spark, odd_dir).products, str(tmp_path)
-    write = retraining.write_table
+    solve, sweeps = retraining.solve_products, f"{tmp_path}/sweeps"
 
-    def fail_in_second_sweep(frame, path):
-        if "v000002" in path and path.endswith("product_factors"):
-            raise InterruptedError
-        return write(frame, path)
+    def fail_in_second_sweep(*inputs):
+        solved = solve(*inputs)
+        return solved.where("assert_true(product_id <> '77') IS NULL") if versions(spark, sweeps) else solved
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(retraining, "write_table", fail_in_second_sweep)
+    with monkeypatch.context() as patch, pytest.raises(PySparkException):
+        patch.setattr(retraining, "solve_products", fail_in_second_sweep)
         retraining.warm_start(*arguments, FactorSettings(n_sweeps=3))
-    assert len(versions(spark, str(tmp_path))) == 1
+    assert len(versions(spark, sweeps)) == 1 and not versions(spark, f"{tmp_path}/model")
 
-    before = file_times(tmp_path)
-    resumed = retraining.warm_start(*arguments, FactorSettings(n_sweeps=3))
-    assert_same_rows(resumed, warm_start_trace(odd_dir, 3), tolerance=1e-7)
-    assert before.items() <= file_times(tmp_path).items() and len(versions(spark, str(tmp_path))) == 3
+    finished, trace = file_times(current_version(spark, sweeps)), list(warm_start_trace(odd_dir, 3))
+    assert_same_rows(retraining.warm_start(*arguments, FactorSettings(n_sweeps=3)), trace, tolerance=1e-7)
+    assert finished.items() <= file_times(tmp_path).items() and len(versions(spark, sweeps)) == 3
+    saved = as_dicts(load_factor_model(spark, f"{tmp_path}/model"))
+    assert plain.factor_loss(ratings_in(odd_dir), *saved) == pytest.approx(trace[-1][1])
 
 
 def test_fold_in(spark, data_dir, tmp_path):

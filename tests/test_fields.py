@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playgauge.functions.buckets import power_of_ten_band, power_of_two_band
 from playgauge.functions.fields import prefix_year, valid_year, word_count
 from playgauge.functions.metrics import regression_errors
-from playgauge.sources.literals import parse_record, typed_fields
+from playgauge.sources.literals import parse_any_record, parse_flat_record, parse_record, typed_fields
 from playgauge.sources.tables import REVIEW_FIELDS
 from tests import brute_force as plain
 from tests import made_up
@@ -26,6 +26,7 @@ def test_word_count_splits_on_the_same_characters_as_python(spark):
     characters = [chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code <= 0xDFFF]
     texts = ["a".join(["", *characters[start : start + 64], ""]) for start in range(0, len(characters), 64)]
     texts += [f"{space}a{space}{space}b" for space in characters if space.isspace()] + made_up.TEXTS
+    texts += ["a\xe9" * 200_000, "\u6f22 " * 200_000]
     assert evaluate(spark, texts, word_count("x")) == [None if text is None else len(text.split()) for text in texts]
 
 
@@ -61,6 +62,29 @@ def test_any_record_survives_the_trip_through_its_literal(record, write):
     assert repr(parse_record(f" {write(record)}\t")) == repr(record)
 
 
+STRING_PIECES = [*"a1\xe9\0\f'\"\\", ", ", r"\\", r"\n", r"\x4", r"\ud83e", r"\udd8a", r"\U0011"]
+STRINGS = st.builds(
+    lambda prefix, quote, pieces: prefix + quote + "".join(pieces) + quote,
+    st.sampled_from(["", "u", "r"]),
+    st.sampled_from("'\""),
+    st.lists(st.sampled_from(STRING_PIECES), max_size=4),
+)
+VALUES = STRINGS | st.sampled_from(["True", "None", "-0", "-0.0", "007", "1.", "2.50", "1e3", "9" * 30, "٣"])
+
+
+@pytest.mark.filterwarnings("ignore::SyntaxWarning")
+@settings(database=None, deadline=None, max_examples=1_000)
+@given(st.lists(st.tuples(st.sampled_from("ab"), VALUES), max_size=3), st.sampled_from(["}", "}", ", }", "}}", ""]))
+def test_the_shortcut_for_flat_records_never_changes_the_result(items, ending):
+    def outcome(parse):
+        try:
+            return repr(parse("{" + ", ".join(f"u'{key}': {value}" for key, value in items) + ending))
+        except ValueError:
+            return "rejected"
+
+    assert outcome(parse_flat_record) in ("None", outcome(parse_any_record))
+
+
 @pytest.mark.parametrize(
     ("line", "record"),
     [

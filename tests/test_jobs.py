@@ -2,14 +2,15 @@
 
 import gzip
 
+import numpy as np
 import pytest
 
 from playgauge.catalog import find_queries
 from playgauge.cli import main
-from playgauge.jobs import all_reports, classification, estimation, recommendation
+from playgauge.jobs import all_reports, census, classification, estimation, prepared_json, recommendation, scoring
 from playgauge.sources.outputs import read_current, read_report, versions
 from tests import brute_force as plain
-from tests.support import assert_same_rows, file_times
+from tests.support import assert_same_rows, file_times, rows_of, table
 
 
 @pytest.fixture(scope="module")
@@ -30,6 +31,50 @@ def test_gzip_files_give_the_same_report_as_the_lines_table(spark, sample_dir, d
     assert_same_rows(read_report(spark, f"{tmp_path}/report", expected.schema), expected)
 
 
+def predictions_by(model, data_dir):
+    dump = [row for row in plain.dump_of(data_dir) if row["record"] is not None]
+    reviews = [plain.typed(row["record"]) for row in dump]
+    scaled = (plain.filled(reviews, model["fills"]) - model["centers"]) / model["spreads"]
+    for row, review, z in zip(dump, reviews, model["intercept"] + scaled @ model["weights"]):
+        if model["target"] == "high_hours":
+            outcome = 1 / (1 + np.exp(-z)), int(z > 0)
+        else:
+            outcome = (z if model["target"] == "hours" else 2**z - 1), None
+        yield row["line_no"], model["model_name"], review["hours"], *outcome
+
+
+def test_every_saved_model_scores_every_record(spark, data_dir):
+    expected = [row for model in table(data_dir, "saved_models") for row in predictions_by(model, data_dir)]
+    assert_same_rows(scoring.score_dump(spark, data_dir), expected)
+
+
+def test_a_model_from_one_command_scores_files_in_another(spark, sample_dir, dump_dir, tmp_path):
+    main(["classify", "--input", dump_dir, "--output", f"{tmp_path}/fit", "--last-old-year", "2015"])
+    main(["score", "--input", dump_dir, "--output", f"{tmp_path}/scored", "--model", f"{tmp_path}/fit/model"])
+    [model] = rows_of(read_current(spark, f"{tmp_path}/fit/model"))
+    written = read_current(spark, f"{tmp_path}/scored/predictions").drop("line_no")
+    assert_same_rows(written, [row[1:] for row in predictions_by(model, sample_dir)])
+    old = [row for row in plain.with_hours(plain.dumped_reviews(sample_dir)) if (plain.year_of(row) or 9999) <= 2015]
+    assert read_report(spark, f"{tmp_path}/fit/report").where("experiment = 'old_to_new'").first().n_fit == len(old)
+
+
+def test_the_census_of_files_is_that_of_the_lines_table(spark, sample_dir, dump_dir, tmp_path):
+    main(["census", "--input", dump_dir, "--output", str(tmp_path)])
+    expected = census.dump_field_census(spark, sample_dir).drop("first_line_no")
+    assert_same_rows(read_current(spark, str(tmp_path)).drop("first_line_no"), expected)
+
+
+def test_json_text_files_are_checked_and_loaded_like_the_table(spark, odd_dir, tmp_path):
+    (tmp_path / "reviews.json").write_text("".join(f"{row['line']}\n" for row in table(odd_dir, "review_json")))
+    for command in ("check-json", "load-json"):
+        main([command, "--input", f"{tmp_path}/reviews.json", "--output", f"{tmp_path}/{command}"])
+    check = prepared_json.json_schema_check(spark, odd_dir).drop("first_mismatch_line_no")
+    assert_same_rows(read_report(spark, f"{tmp_path}/check-json", check.schema), check)
+    ratings = prepared_json.load_json_ratings(spark, odd_dir).drop("line_no")
+    written = read_current(spark, f"{tmp_path}/load-json/json_ratings").where("status = 'rated'")
+    assert_same_rows(written.select(ratings.columns), ratings)
+
+
 def test_strict_mode_fails_the_command(spark, dump_dir, tmp_path, capsys):
     with pytest.raises(SystemExit) as stop:
         main(["classify", "--input", dump_dir, "--output", str(tmp_path), "--strict"])
@@ -62,4 +107,5 @@ def test_run_all_resumes_at_the_unfinished_job(spark, sample_dir, tmp_path, monk
     ]:
         assert versions(spark, f"{tmp_path}/{job}/model")
         columns = [measure, "n_over", "n_under"]
-        assert_same_rows(report.where(report.job == job).select(columns), alone(spark, sample_dir).select(columns), 1e-4)
+        expected = alone(spark, sample_dir).select(columns)
+        assert_same_rows(report.where(report.job == job).select(columns), expected, 1e-4)

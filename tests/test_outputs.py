@@ -49,6 +49,7 @@ def test_upserts_survive_snapshots_replays_and_late_batches(spark, tmp_path, mon
         stored.upsert(spark.range(age, age + 2).withColumn("age", F.lit(age)), f"age{age}")
     assert [version.label for version in versions(spark, str(tmp_path))] == ["age1", "age4", "age2", "snapshot", "age3"]
     assert_same_rows(stored.read(), [(1, 1), (2, 2), (3, 3), (4, 4), (5, 4)])
+    assert_same_rows(stored.read(spark.range(4, 9)), [(4, 4), (5, 4)])
 
 
 def test_merge_order_batch_size_and_replays_do_not_matter(spark, odd_dir, tmp_path):

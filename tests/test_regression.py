@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 
-from playgauge.jobs.estimation import estimation_job
+from playgauge.jobs.estimation import estimation_job, estimation_report
 from playgauge.models.linear import load_models, predict_saved
 from playgauge.operators.features import feature_table
 from playgauge.plans import regression
@@ -50,11 +50,29 @@ def test_constant_missing_and_collinear_features(spark, tmp_path):
     assert terms["page_order"].fill_value is None
 
 
-def test_trimmed_predictions(spark, data_dir):
+def dev_predictions(dev, predict):
+    return [(row["review_no"], row["hours"], p, direction(p, row["hours"])) for row, p in zip(dev, predict(dev))]
+
+
+def four_models(train):
+    """Per experiment: alpha, l1_ratio, the number of fitted rows and a predicting function."""
+    errors = plain.grid_errors(train)
+    best = min(errors, key=lambda setting: np.mean(errors[setting]))
+    models = {name: (None, None, *plain.variant(name, train)) for name in ("baseline", "trimmed", "log")}
+    return models | {"elastic_net": (*best, len(train), plain.elastic_net(train, *best)[1])}
+
+
+@pytest.mark.parametrize(
+    ("name", "query"),
+    [
+        ("baseline", regression.baseline_regression_predictions),
+        ("trimmed", regression.trimmed_regression_predictions),
+        ("elastic_net", regression.elastic_net_predictions),
+    ],
+)
+def test_dev_predictions(spark, data_dir, name, query):
     train, dev = sides(data_dir)
-    predicted = plain.variant("trimmed", train)[1](dev)
-    expected = [(row["review_no"], row["hours"], p, direction(p, row["hours"])) for row, p in zip(dev, predicted)]
-    assert_same_rows(regression.trimmed_regression_predictions(spark, data_dir), expected)
+    assert_same_rows(query(spark, data_dir), dev_predictions(dev, four_models(train)[name][-1]))
 
 
 def test_log_predictions(spark, data_dir):
@@ -150,15 +168,22 @@ def test_per_product_models(spark, data_dir, tmp_path):
     assert read_current(spark, f"{tmp_path}/product_models").where("size(weights) = 5").count() == len(expected)
 
 
+def test_estimation_report(spark, data_dir):
+    train, dev = sides(data_dir)
+    expected = [
+        (name, alpha, l1_ratio, n_fit, len(dev), plain.squared_error(predict, dev), *plain.under_over(predict, dev))
+        for name, (alpha, l1_ratio, n_fit, predict) in four_models(train).items()
+    ]
+    lowest = min(expected, key=lambda row: row[5])
+    assert_same_rows(estimation_report(spark, data_dir), [(*row, row == lowest) for row in expected])
+
+
 def test_estimation_job(spark, data_dir, tmp_path):
     train, dev = plain.cut_then_drop(plain.dumped_reviews(data_dir))
-    errors = plain.grid_errors(train)
-    best = min(errors, key=lambda setting: np.mean(errors[setting]))
-    models = {name: (None, None, plain.variant(name, train)[1]) for name in ("baseline", "trimmed", "log")}
-    models["elastic_net"] = (*best, plain.elastic_net(train, *best)[1])
+    models = four_models(train)
     expected = [
         (name, alpha, l1_ratio, len(dev), plain.squared_error(predict, dev), *plain.under_over(predict, dev))
-        for name, (alpha, l1_ratio, predict) in models.items()
+        for name, (alpha, l1_ratio, _, predict) in models.items()
     ]
     assert_same_rows(estimation_job(spark, data_dir, str(tmp_path)), expected)
 
@@ -167,4 +192,4 @@ def test_estimation_job(spark, data_dir, tmp_path):
     assert [row["mse"] for row in report if row["is_lowest_mse"]] == [min(row["mse"] for row in report)]
     dev_rows = feature_table(spark.createDataFrame(made_up.arrow_table("reviews", made_up.numbered(dev))), "review_no")
     reloaded = predict_saved(dev_rows, load_models(spark, f"{tmp_path}/model")).orderBy("review_no").collect()
-    assert [row.prediction for row in reloaded] == pytest.approx(models["elastic_net"][2](dev))
+    assert [row.prediction for row in reloaded] == pytest.approx(models["elastic_net"][-1](dev))
