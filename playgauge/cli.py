@@ -15,7 +15,7 @@ from playgauge.functions.fields import LAST_OLD_YEAR
 from playgauge.jobs.all_reports import run_all
 from playgauge.jobs.census import field_census
 from playgauge.jobs.classification import run_classification
-from playgauge.jobs.conversion import convert
+from playgauge.jobs.conversion import convert_files
 from playgauge.jobs.estimation import run_estimation
 from playgauge.jobs.ingestion import BadLineError, ingest, load_whole_files
 from playgauge.jobs.prepared_json import check_schema, json_ratings
@@ -48,45 +48,71 @@ _OPTIONS = {
 
 
 class _FileCommand(NamedTuple):
-    """A command on text files. ``job`` takes their lines, the output folder and the ``options`` by name."""
+    """A command on text files. ``job`` takes the session, their path, the output folder and ``options`` by name."""
 
     job: Callable[..., DataFrame]
     summary: str
     options: Sequence[str] = ()
 
 
-def _ingest(lines: DataFrame, out_dir: str) -> DataFrame:
-    return ingest(lines, out_dir).lines.groupBy("status").count()
+def _estimate(spark: SparkSession, path: str, out_dir: str, strict: bool) -> DataFrame:
+    return run_estimation(read_lines(spark, path), out_dir, strict)
 
 
-def _convert(lines: DataFrame, out_dir: str) -> DataFrame:
-    return convert(lines, out_dir).summary()
+def _classify(spark: SparkSession, path: str, out_dir: str, strict: bool, last_old_year: int) -> DataFrame:
+    return run_classification(read_lines(spark, path), out_dir, strict, last_old_year)
 
 
-def _score(lines: DataFrame, out_dir: str, model: str, strict: bool) -> DataFrame:
-    return run_scoring(lines, out_dir, load_models(lines.sparkSession, model), strict)
+def _recommend(spark: SparkSession, path: str, out_dir: str, sample_percent: int) -> DataFrame:
+    return run_recommendation(convert_files(spark, path, f"{out_dir}/json"), out_dir, sample_percent)
 
 
-def _census(lines: DataFrame, out_dir: str) -> DataFrame:
-    return publish(field_census(lines), out_dir).orderBy("field", "kind")
+def _run_all(spark: SparkSession, path: str, out_dir: str, strict: bool, sample_percent: int) -> DataFrame:
+    return run_all(spark, lambda: read_lines(spark, path), out_dir, strict, sample_percent)
 
 
-def _check_json(lines: DataFrame, out_dir: str) -> DataFrame:
-    return publish_report(check_schema(lines), out_dir)
+def _score(spark: SparkSession, path: str, out_dir: str, model: str, strict: bool) -> DataFrame:
+    models = load_models(spark, model)
+    return run_scoring(read_lines(spark, path), out_dir, models, strict)
+
+
+def _ingest(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    return ingest(read_lines(spark, path), out_dir).lines.groupBy("status").count()
+
+
+def _load_strict(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    report = load_whole_files(read_lines(spark, path), f"{out_dir}/reviews")
+    return publish(report, f"{out_dir}/files").orderBy("loaded", "file_name")
+
+
+def _census(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    return publish(field_census(read_lines(spark, path)), out_dir).orderBy("field", "kind")
+
+
+def _convert(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    return convert_files(spark, path, out_dir).finished_files.orderBy("file_name")
+
+
+def _check_json(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    return publish_report(check_schema(read_lines(spark, path)), out_dir)
+
+
+def _load_json(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    return json_ratings(read_lines(spark, path), out_dir)
 
 
 _FILE_COMMANDS = {
-    "estimate": _FileCommand(run_estimation, "fit and compare four regressions of hours", ["strict"]),
-    "classify": _FileCommand(run_classification, "fit and test the high-hours classifier", ["strict", "last_old_year"]),
-    "recommend": _FileCommand(run_recommendation, "fit and test the factor model", ["sample_percent"]),
-    "run-all": _FileCommand(run_all, "do all three, resuming an earlier run", ["strict", "sample_percent"]),
+    "estimate": _FileCommand(_estimate, "fit and compare four regressions of hours", ["strict"]),
+    "classify": _FileCommand(_classify, "fit and test the high-hours classifier", ["strict", "last_old_year"]),
+    "recommend": _FileCommand(_recommend, "fit and test the factor model", ["sample_percent"]),
+    "run-all": _FileCommand(_run_all, "do all three, resuming an earlier run", ["strict", "sample_percent"]),
     "score": _FileCommand(_score, "apply a saved regression or classifier", ["model", "strict"]),
     "ingest": _FileCommand(_ingest, "decode into a typed table and a quarantine"),
-    "load-strict": _FileCommand(load_whole_files, "load only the files that have no bad line"),
+    "load-strict": _FileCommand(_load_strict, "load only the files that have no bad line"),
     "census": _FileCommand(_census, "count the fields and kinds of value that the dump holds"),
     "convert": _FileCommand(_convert, "convert to JSON lines, skipping files that are done"),
     "check-json": _FileCommand(_check_json, "compare files of JSON reviews with the declared schema"),
-    "load-json": _FileCommand(json_ratings, "read files of JSON reviews as typed ratings"),
+    "load-json": _FileCommand(_load_json, "read files of JSON reviews as typed ratings"),
 }
 
 
@@ -112,7 +138,7 @@ def build_parser() -> argparse.ArgumentParser:
 def _run_on_files(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     command = _FILE_COMMANDS[arguments.command]
     options = {option: getattr(arguments, option) for option in command.options}
-    return command.job(read_lines(spark, arguments.input), arguments.output, **options)
+    return command.job(spark, arguments.input, arguments.output, **options)
 
 
 def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:

@@ -16,12 +16,16 @@ def dot(left: str, right: str, size: int) -> Column:
     return F.expr(" + ".join(f"double({left}[{i}]) * double({right}[{i}])" for i in range(size)))
 
 
+def length(factors: str) -> Column:
+    """The Euclidean length of a list column, in double precision."""
+    return F.sqrt(F.aggregate(F.col(factors).cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x))
+
+
 def unit_factors(table: DataFrame) -> DataFrame:
     """``table`` with ``factors`` scaled to length 1. All-zero lists have no direction and are left out."""
-    squares = F.aggregate(F.col("factors").cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x)
     return (
         table.where(F.exists("factors", lambda x: x != 0))
-        .withColumn("_length", F.sqrt(squares))
+        .withColumn("_length", length("factors"))
         .withColumn("factors", F.zip_with("factors", F.array_repeat("_length", F.size("factors")), F.try_divide))
         .drop("_length")
     )

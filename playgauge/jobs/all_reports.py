@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,16 +22,23 @@ log = logging.getLogger(__name__)
 REPORT_COLUMNS = ["job", "experiment", "n_fit", "n_test", "mse", "accuracy", "n_over", "n_under", "train_seconds"]
 
 
-def run_all(lines: DataFrame, out_dir: str, strict: bool = False, sample_percent: int = SAMPLE_PERCENT) -> DataFrame:
+def run_all(
+    spark: SparkSession,
+    read_dump: Callable[[], DataFrame],
+    out_dir: str,
+    strict: bool = False,
+    sample_percent: int = SAMPLE_PERCENT,
+) -> DataFrame:
     """Decode, train and report below ``out_dir``, skipping what an earlier run has finished there.
 
-    A job publishes its report last, so the report marks it as finished. Use a new ``out_dir`` for a new dump.
+    ``read_dump`` returns the lines table and is not called once that has been decoded. A job publishes its
+    report last, so the report marks it as finished. Use a new ``out_dir`` for a new dump.
     """
-    spark, decoded = lines.sparkSession, f"{out_dir}/decoded"
+    decoded = f"{out_dir}/decoded"
     if versions(spark, decoded):
         dump = DecodedDump(read_current(spark, decoded))
     else:
-        dump = ingest_for_training(lines, decoded)
+        dump = ingest_for_training(read_dump(), decoded)
     if strict:
         dump.require_clean()
 
@@ -68,4 +76,5 @@ def _combined_report(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def run_all_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """From the raw dump to all three saved models and one table of their hold-out metrics."""
-    return run_all(read_table(spark, data_dir, "review_lines"), output_folder(spark, out_dir)).drop("train_seconds")
+    report = run_all(spark, lambda: read_table(spark, data_dir, "review_lines"), output_folder(spark, out_dir))
+    return report.drop("train_seconds")

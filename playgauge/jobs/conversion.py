@@ -3,6 +3,8 @@
 Files are converted in waves. Each wave is one version of the output, holding its JSON lines, its rejected
 lines and a ledger of its files; the output is the union of the finished waves. A new run converts only the
 files that no ledger names. What a stopped wave left behind lacks the marker and is never read.
+
+An output line is ``{"line_no": ..., "file_name": ..., "record": {...}}``, so a record keeps every key of its own.
 """
 
 from __future__ import annotations
@@ -14,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playgauge.operators.joins import lookup
-from playgauge.sources.dump import decode
-from playgauge.sources.json_lines import parse_json, typed_columns
+from playgauge.sources.dump import decode, list_files, read_lines
+from playgauge.sources.filesystem import matching_paths
+from playgauge.sources.json_lines import RECORD_FIELDS, typed_columns
 from playgauge.sources.literals import to_json
 from playgauge.sources.local import local_frame
 from playgauge.sources.outputs import new_version, versions
@@ -24,11 +27,9 @@ from playgauge.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-# About the most work that a stop can cost.
+# About the most work that a stop can cost, for a lines table and for text files.
 LINES_PER_WAVE = 10_000_000_000
-
-# An output line is {"line_no":..,"file_name":..,"record":{..}}, so a record keeps every key of its own.
-_RECORD_MEMBER = ',"record":'
+FILES_PER_WAVE = 20_000
 
 
 class ConvertedDump:
@@ -40,26 +41,25 @@ class ConvertedDump:
 
     @property
     def finished_files(self) -> DataFrame:
-        """The ``file_name`` of every file that is converted in full."""
-        return self._read("ledger", "parquet", "file_name string")
+        """``file_name`` and ``n_lines`` of every file that is converted in full."""
+        return self._read("ledger", "parquet", "file_name string, n_lines bigint")
 
     @property
     def records(self) -> DataFrame:
         """``line_no``, ``file_name`` and the record as ``json_line``."""
-        value = F.col("value")
-        head = F.substring_index(value, _RECORD_MEMBER, 1)
-        start = F.length(head) + len(_RECORD_MEMBER) + 1
-        origin = F.from_json(F.concat(head, F.lit("}")), "line_no bigint, file_name string")
-        parts = self._lines("records").select(
-            origin.alias("origin"), F.substring(value, start, F.length(value) - start).alias("json_line")
-        )
-        return parts.select("origin.*", "json_line")
+        stored = self._read("lines/kind=records", "json", "line_no bigint, file_name string, record string")
+        return stored.withColumnRenamed("record", "json_line")
+
+    @property
+    def reviews(self) -> DataFrame:
+        """``line_no`` and the nine declared fields of each record; a mistyped field is null."""
+        stored = self._read("lines/kind=records", "json", f"line_no bigint, record struct<{RECORD_FIELDS}>")
+        return stored.select("line_no", *typed_columns(integers_as_text=False))
 
     @property
     def rejected(self) -> DataFrame:
         """``line_no``, ``file_name``, ``reason`` and ``line`` of the skipped lines."""
-        entry = F.from_json("value", "line_no bigint, file_name string, reason string, line string")
-        return self._lines("rejected").select(entry.alias("entry")).select("entry.*")
+        return self._read("lines/kind=rejected", "json", "line_no bigint, file_name string, reason string, line string")
 
     def summary(self) -> DataFrame:
         """Per file, as found in the written output: its records, its rejects and the records' range."""
@@ -73,21 +73,17 @@ class ConvertedDump:
             F.max("line_no").alias("last_line_no"),
         )
 
-    def _lines(self, kind: str) -> DataFrame:
-        return self._read("lines", "text", "value string, kind string").where(F.col("kind") == kind)
-
     def _read(self, folder: str, file_format: str, schema: str) -> DataFrame:
-        table = local_frame(self._spark, [], schema)
-        for wave in self.waves:
-            table = table.union(self._spark.read.load(f"{wave.path}/{folder}", format=file_format, schema=schema))
-        return table
+        paths = [path for wave in self.waves for path in matching_paths(self._spark, f"{wave.path}/{folder}")]
+        if not paths:
+            return local_frame(self._spark, [], schema)
+        return self._spark.read.load(paths, format=file_format, schema=schema)
 
 
 def convert(lines: DataFrame, root: str, lines_per_wave: int = LINES_PER_WAVE) -> ConvertedDump:
     """Convert the files of a lines table that ``root`` does not hold yet. Finished output is left untouched."""
     spark = lines.sparkSession
-    files = lines.groupBy("file_name").agg(F.count("*").alias("n_lines"))
-    pending = materialize(files.join(ConvertedDump(spark, root).finished_files, "file_name", "anti"))
+    pending = materialize(_file_sizes(lines).join(ConvertedDump(spark, root).finished_files, "file_name", "anti"))
     n_files, n_lines = pending.agg(F.count("*"), F.zeroifnull(F.sum("n_lines"))).first()
     n_waves = min(n_files, math.ceil(n_lines / lines_per_wave))
     log.info("Converting %d lines of %d files in %d waves", n_lines, n_files, n_waves)
@@ -95,18 +91,45 @@ def convert(lines: DataFrame, root: str, lines_per_wave: int = LINES_PER_WAVE) -
         ledger = pending.where(F.pmod(F.xxhash64("file_name"), n_waves) == wave)
         if n_waves > 1 and ledger.isEmpty():
             continue
-        with new_version(spark, root) as folder:
-            write_json_lines(lookup(lines, ledger.select("file_name"), "file_name", "semi"), folder)
-            ledger.write.parquet(f"{folder}/ledger")
+        _publish_wave(lookup(lines, ledger.select("file_name"), "file_name", "semi"), ledger, root)
     return ConvertedDump(spark, root)
 
 
+def convert_files(spark: SparkSession, path: str, root: str, files_per_wave: int = FILES_PER_WAVE) -> ConvertedDump:
+    """Like ``convert``, for gzip or plain text files. A finished file is not even opened again.
+
+    Waves take the files in name order and go on counting lines where the last wave ended, so the line
+    numbers are those of a run that never stopped. Files that are added later get higher numbers.
+    """
+    files = materialize(list_files(spark, path))
+    while True:
+        converted = ConvertedDump(spark, root)
+        wave = files.join(converted.finished_files, "file_name", "anti").orderBy("file_name").take(files_per_wave)
+        if not wave:
+            return converted
+        n_earlier = converted.finished_files.agg(F.zeroifnull(F.sum("n_lines"))).first()[0]
+        log.info("Converting %d files from %s on, after %d lines", len(wave), wave[0].file_name, n_earlier)
+        lines = read_lines(spark, path, [row.file_name for row in wave], first_line_no=n_earlier + 1)
+        ledger = local_frame(spark, wave, files.schema).join(_file_sizes(lines), "file_name", "left").fillna(0)
+        _publish_wave(lines, ledger, root)
+
+
+def _file_sizes(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("file_name").agg(F.count("*").alias("n_lines"))
+
+
+def _publish_wave(lines: DataFrame, ledger: DataFrame, root: str) -> None:
+    with new_version(lines.sparkSession, root) as folder:
+        write_json_lines(lines, folder)
+        ledger.write.parquet(f"{folder}/ledger")
+
+
 def write_json_lines(lines: DataFrame, folder: str) -> None:
     """Write a wave's records and rejected lines side by side, decoding each line once."""
     decoded = decode(lines, lambda record: [to_json(record)], "json_line string")
     is_record = F.col("status") == "ok"
     origin = F.to_json(F.struct("line_no", "file_name"))
-    record = F.concat(F.left(origin, F.length(origin) - 1), F.lit(_RECORD_MEMBER), "json_line", F.lit("}"))
+    record = F.concat(F.left(origin, F.length(origin) - 1), F.lit(',"record":'), "json_line", F.lit("}"))
     reject = F.to_json(F.struct("line_no", "file_name", "reason", "line"))
     output = decoded.select(
         F.when(is_record, record).otherwise(reject).alias("value"),
@@ -118,10 +141,6 @@ def write_json_lines(lines: DataFrame, folder: str) -> None:
 def convert_dump_to_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Convert the raw dump to JSON lines, skipping bad lines; one row per record, read back from the output."""
     converted = convert(read_table(spark, data_dir, "review_lines"), f"{output_folder(spark, out_dir)}/json")
-    typed = parse_json(converted.records, "json_line").select(
-        "line_no", "json_line", *typed_columns(integers_as_text=False)
-    )
-    n_keys = F.size(F.from_json("json_line", "map<string, string>"))
-    return typed.select(
-        "line_no", "json_line", n_keys.alias("n_keys"), "username", F.length("text").alias("text_length")
-    )
+    parsed = converted.records.withColumn("record", F.from_json("json_line", "map<string, variant>"))
+    typed = parsed.select("line_no", "json_line", "record", *typed_columns(integers_as_text=False))
+    return typed.selectExpr("line_no", "json_line", "size(record) AS n_keys", "username", "length(text) AS text_length")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playgauge.functions.buckets import SAMPLE_PERCENT
 from playgauge.functions.fields import has_both_ids, has_log_hours, log_hours
-from playgauge.jobs.conversion import convert
+from playgauge.jobs.conversion import ConvertedDump, convert
 from playgauge.models.factors import SCORES_SCHEMA, FactorTrainer, evaluate_factors
 from playgauge.operators.splits import Holdout, sample_at_random, sample_by_hash, split_by_hash
 from playgauge.session import timed
@@ -34,17 +34,16 @@ def train_recommender(reviews: Holdout, out_dir: str, key: str = "line_no") -> D
     return publish_report(local_frame(rated.sparkSession, [(*scores, seconds)], REPORT_SCHEMA), f"{out_dir}/report")
 
 
-def run_recommendation(lines: DataFrame, out_dir: str, sample_percent: int = SAMPLE_PERCENT) -> DataFrame:
-    """Convert a lines table to JSON, unless that has been done, and train the recommender on a sample of it."""
-    records = parse_json(convert(lines, f"{out_dir}/json").records, "json_line")
-    reviews = records.select("line_no", *typed_columns(integers_as_text=False))
-    return train_recommender(sample_by_hash(reviews, "line_no", sample_percent), out_dir)
+def run_recommendation(dump: ConvertedDump, out_dir: str, sample_percent: int = SAMPLE_PERCENT) -> DataFrame:
+    """Read a converted dump with the nine declared fields, and train the recommender on a sample of it."""
+    return train_recommender(sample_by_hash(dump.reviews, "line_no", sample_percent), out_dir)
 
 
 def recommendation_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """From the raw dump to a saved factor model of a fifth of its ratings, and that model's hold-out errors."""
-    report = run_recommendation(read_table(spark, data_dir, "review_lines"), output_folder(spark, out_dir))
-    return report.drop("mean_mse", "train_seconds")
+    out_dir = output_folder(spark, out_dir)
+    dump = convert(read_table(spark, data_dir, "review_lines"), f"{out_dir}/json")
+    return run_recommendation(dump, out_dir).drop("mean_mse", "train_seconds")
 
 
 def recommendation_json_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

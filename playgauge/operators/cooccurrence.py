@@ -14,52 +14,66 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playgauge.operators.joins import lookup
+from playgauge.operators.joins import lookup, lookup_all
 from playgauge.operators.ordering import with_row_number
 from playgauge.operators.top_matches import top_matches
 from playgauge.sources.local import constant
 from playgauge.sources.scratch import materialize
 
+# About the most products of one user that a task holds together. Only users with more can be hubs.
 BASKET_SIZE = 512
+# The bits of a 64-bit mask, less the sign. Further active users are counted through baskets.
 MAX_HUBS = 63
 
 
 def top_co_reviewed(reviews: DataFrame, k: int, basket_size: int = BASKET_SIZE, max_hubs: int = MAX_HUBS) -> DataFrame:
     """Per product, the ``k`` others with the most shared users, ties by id, and their Jaccard ``overlap``."""
     pairs = materialize(reviews.select("username", "product_id").dropna().distinct())
-    active = materialize(pairs.groupBy("username").count().where(F.col("count") > basket_size))
-    hubs = [row.username for row in active.orderBy(F.desc("count"), "username").take(max_hubs)]
-    bits = constant({name: 1 << i for i, name in enumerate(hubs)}, "map<string, bigint>")
-    roles = active.select(
-        "username", F.try_element_at(bits, "username").alias("bit"), F.ceil(F.col("count") / basket_size).alias("n_baskets")
-    )
-    pairs = lookup(pairs, roles, "username", "left").fillna({"bit": 0, "n_baskets": 1})
-
+    pairs, n_hubs = _with_user_roles(pairs, basket_size, max_hubs)
     # Numbers in the order of the ids are cheaper to group by and settle ties in the same way.
     products = pairs.groupBy("product_id").agg(F.count("*").alias("n_users"), F.bit_or("bit").alias("hubs"))
     products = with_row_number(products, ["product_id"], "product")
-    others = products.toDF(*[f"other_{name}" for name in products.columns])
 
-    links = _basket_links(lookup(pairs.where("bit = 0"), products.select("product_id", "product"), "product_id"))
-    if hubs:
-        links = links.unionByName(_hub_candidates(products, len(hubs), k).withColumn("n_shared_users", F.lit(0)))
-    links = links.where(F.col("product") != F.col("other_product"))
-    shared = links.groupBy("product", "other_product").agg(F.sum("n_shared_users").alias("n_shared_users"))
-    if hubs:
-        shared = shared.join(products.select("product", "hubs"), "product")
-        shared = shared.join(others.select("other_product", "other_hubs"), "other_product")
-        shared = shared.selectExpr(
-            "product", "other_product", "n_shared_users + bit_count(hubs & other_hubs) AS n_shared_users"
-        )
-
-    # From here on a product has at most one row per partner, so no key can hold a large share of the rows.
+    # A product has at most one row per partner here, so no key can hold a large share of the rows.
+    shared = _shared_users(pairs, products, n_hubs, k)
     rank = F.row_number().over(Window.partitionBy("product").orderBy(F.desc("n_shared_users"), "other_product"))
     best = materialize(shared.withColumn("rank", rank).where(F.col("rank") <= k))
-    named = lookup(lookup(best, products, "product"), others, "other_product")
+
+    named = lookup_all(best, {"product": products, "other_product": _as_other(products)})
     overlap = F.col("n_shared_users") / (F.col("n_users") + F.col("other_n_users") - F.col("n_shared_users"))
     return named.select("product_id", "rank", "other_product_id", "n_shared_users", overlap.alias("overlap"))
 
 
+def _with_user_roles(pairs: DataFrame, basket_size: int, max_hubs: int) -> tuple[DataFrame, int]:
+    """The pairs with their user's hub ``bit``, 0 for most, and ``n_baskets``; and the number of hubs."""
+    active = materialize(pairs.groupBy("username").count().where(F.col("count") > basket_size))
+    hubs = [row.username for row in active.orderBy(F.desc("count"), "username").take(max_hubs)]
+    bit = F.try_element_at(constant({name: 1 << i for i, name in enumerate(hubs)}, "map<string, bigint>"), "username")
+    roles = active.select("username", bit.alias("bit"), F.ceil(F.col("count") / basket_size).alias("n_baskets"))
+    return lookup(pairs, roles, "username", "left").fillna({"bit": 0, "n_baskets": 1}), len(hubs)
+
+
+def _shared_users(pairs: DataFrame, products: DataFrame, n_hubs: int, k: int) -> DataFrame:
+    """``product``, ``other_product`` and their exact ``n_shared_users``, for every pair that could make a list."""
+    links = _basket_links(lookup(pairs.where("bit = 0"), products.select("product_id", "product"), "product_id"))
+    if n_hubs:
+        links = links.unionByName(_hub_candidates(products, n_hubs, k).withColumn("n_shared_users", F.lit(0)))
+    links = links.where(F.col("product") != F.col("other_product"))
+    shared = links.groupBy("product", "other_product").agg(F.sum("n_shared_users").alias("n_shared_users"))
+    if not n_hubs:
+        return shared
+    masks = products.select("product", "hubs")
+    return (
+        shared.join(masks, "product")
+        .join(_as_other(masks), "other_product")
+        .selectExpr("product", "other_product", "n_shared_users + bit_count(hubs & other_hubs) AS n_shared_users")
+    )
+
+
+def _as_other(products: DataFrame) -> DataFrame:
+    return products.toDF(*[f"other_{name}" for name in products.columns])
+
+
 def _basket_links(pairs: DataFrame) -> DataFrame:
     """One link per user and two of their products. A large collection is split into baskets, met two at a time."""
     own, other = F.pmod(F.xxhash64("product"), F.col("n_baskets")), F.col("other_basket")
@@ -90,4 +104,5 @@ def _hub_candidates(products: DataFrame, n_hubs: int, k: int) -> DataFrame:
     leaders = materialize(leaders.select(F.lpad("product", 19, "0").alias("leader"), "factors"))
     best = top_matches(masks, leaders, k + 1).where("score > 0")
     partners = best.groupBy("mask").agg(F.collect_list(F.col("leader").cast("long")).alias("partners"))
-    return lookup(linked.drop("factors"), partners, "mask").select("product", F.explode("partners").alias("other_product"))
+    with_partners = lookup(linked.drop("factors"), partners, "mask")
+    return with_partners.select("product", F.explode("partners").alias("other_product"))

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playgauge.functions.vectors import to_matrix
+from playgauge.operators.block_search import best_per_row
 from playgauge.operators.ordering import with_row_number
-from playgauge.operators.top_matches import best_per_row
 
 BLOCK_ROWS = 2_048
 _BITS_PER_FACTOR = 16

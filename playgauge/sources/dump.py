@@ -25,40 +25,53 @@ _BYTES_PER_DECODE_TASK = 256 * 1024
 _SMALL_INPUT_BYTES_PER_CORE = 32 * 1024 * 1024
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` of each file that ``read_lines`` would read. No file is opened."""
+    return _open_files(spark, path, "binaryFile").select("file_name").distinct()
+
+
+def read_lines(
+    spark: SparkSession, path: str, file_names: Sequence[str] | None = None, first_line_no: int = 1
+) -> DataFrame:
     """Text files, gzip or plain, as a lines table with each line's ``position`` in its file, from 1.
 
-    ``path`` is a file, a folder or a pattern. Lines are numbered from 1 through the files in name order.
-    A file too large for one task may come in pieces, as a folder ``file_name=<name>`` of files in name order.
-    A gzip file can only be read from its start, so the lines are first copied to a splittable table.
+    ``path`` is a file, a folder or a pattern; ``file_names`` can narrow it. Lines are numbered through the
+    files in name order. A gzip file can only be read from its start, so the lines are first copied to a
+    splittable table. A file too large for one task to unpack may come in pieces, as a folder
+    ``file_name=<name>`` of files in name order.
     """
-    text = spark.read.text(path, lineSep="\n")
-    if "file_name" in text.columns:
-        text = spark.read.schema("value string, file_name string").text(path, lineSep="\n")
-        file_name = F.coalesce("file_name", F.lit(""))
-    else:
-        file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    text = _open_files(spark, path, "text")
+    if file_names is not None:
+        text = text.where(F.col("file_name").isin(*file_names))
     # A piece is a stretch of a file that one task reads, so the ids of its lines are consecutive.
     piece = F.concat("_metadata.file_path", F.lit(" "), F.lpad(F.col("_metadata.file_block_start"), 19, "0"))
-    lines = materialize(
-        text.select(
-            file_name.alias("file_name"),
-            piece.alias("piece"),
-            F.monotonically_increasing_id().alias("id"),
-            F.col("value").alias("line"),
-        )
-    )
+    place = F.monotonically_increasing_id()
+    lines = materialize(text.select("file_name", piece.alias("piece"), place.alias("id"), F.col("value").alias("line")))
 
     pieces = lines.groupBy("file_name", "piece").agg(F.min("id").alias("first_id"), F.count("*").alias("size"))
     pieces = with_offset(pieces, ["file_name", "piece"], "size", "piece_start")
     file_start = F.min("piece_start").over(Window.partitionBy("file_name"))
     pieces = pieces.select("piece", "first_id", "piece_start", file_start.alias("file_start"))
-    line_no = F.col("id") - F.col("first_id") + F.col("piece_start") + 1
-    return lookup(_use_all_cores(lines), pieces, "piece").select(
-        line_no.alias("line_no"), "file_name", (line_no - F.col("file_start")).alias("position"), "line"
+    lines_before = F.col("id") - F.col("first_id") + F.col("piece_start")
+    return lookup(_use_all_cores(lines, "id"), pieces, "piece").select(
+        (lines_before + first_line_no).alias("line_no"),
+        "file_name",
+        (lines_before - F.col("file_start") + 1).alias("position"),
+        "line",
     )
 
 
+def _open_files(spark: SparkSession, path: str, file_format: str) -> DataFrame:
+    """A scan with the column ``file_name``, which comes from the folder if the files are in pieces."""
+    reader = spark.read.format(file_format).option("lineSep", "\n")
+    files = reader.load(path)
+    if "file_name" not in files.columns:
+        return files.withColumn("file_name", F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))))
+    # Declared as text, so that a name such as 007 is not taken for a number.
+    files = reader.schema(files.drop("file_name").schema.add("file_name", "string")).load(path)
+    return files.withColumn("file_name", F.coalesce("file_name", F.lit("")))
+
+
 def decode(lines: DataFrame, extract: Callable[[dict], Sequence], columns: str) -> DataFrame:
     """Parse each line of a lines table or stream, and add the ``columns`` that ``extract`` takes from its record.
 
@@ -90,7 +103,7 @@ def decode(lines: DataFrame, extract: Callable[[dict], Sequence], columns: str)
             values = [pa.array(column, field.type) for column, field in zip(zip(*rows), added_fields)]
             yield pa.record_batch(batch.select(kept_names).columns + values, names=kept_names + added_fields.names)
 
-    raw = _use_all_cores(lines).withColumn("line", F.col("line").cast("binary"))
+    raw = _use_all_cores(lines, "line_no").withColumn("line", F.col("line").cast("binary"))
     return raw.mapInArrow(decode_batches, StructType(kept.fields + added.fields))
 
 
@@ -99,11 +112,11 @@ def decode_reviews(lines: DataFrame) -> DataFrame:
     return decode(lines, typed_fields, REVIEW_COLUMNS)
 
 
-def _use_all_cores(lines: DataFrame) -> DataFrame:
+def _use_all_cores(lines: DataFrame, unique_key: str) -> DataFrame:
     """Spread a small input, whose few row groups would leave most cores idle. A large one is not shuffled."""
     if lines.isStreaming:
         return lines
     size, cores = estimated_bytes(lines), lines.sparkSession.sparkContext.defaultParallelism
     if not _BYTES_PER_DECODE_TASK < size < cores * _SMALL_INPUT_BYTES_PER_CORE:
         return lines
-    return lines.repartition(min(cores, 1 + size // _BYTES_PER_DECODE_TASK), "line_no")
+    return lines.repartition(min(cores, 1 + size // _BYTES_PER_DECODE_TASK), unique_key)

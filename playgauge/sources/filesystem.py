@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def folders_holding(spark: SparkSession, folder_pattern: str, file_name: str) -> list[str]:
-    """The names of the folders that match the pattern and hold a file of this name."""
-    file_system, pattern = _locate(spark, f"{folder_pattern}/{file_name}")
-    return [found.getPath().getParent().getName() for found in file_system.globStatus(pattern) or []]
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The existing files and folders that match a path or glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return [found.getPath().toString() for found in file_system.globStatus(location) or []]
 
 
 def create_empty_file(spark: SparkSession, path: str) -> None:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from playgauge.sources.tables import REVIEW_FIELDS
 
-_FIELDS = ", ".join(f"{name} variant" for name in REVIEW_FIELDS)
+# The declared fields as they are first read, into a struct named ``record``.
+RECORD_FIELDS = ", ".join(f"{name} variant" for name in REVIEW_FIELDS)
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
 
@@ -24,7 +25,7 @@ def parse_json(lines: DataFrame, column: str = "line") -> DataFrame:
     """
     checksum = F.xxhash64(column)
     wrapped = F.concat(F.lit("["), F.col(column), F.lit(',{"_checksum":'), checksum, F.lit("}]"))
-    members = F.from_json(wrapped, f"array<struct<{_FIELDS}, _checksum string>>", _OPTIONS)
+    members = F.from_json(wrapped, f"array<struct<{RECORD_FIELDS}, _checksum string>>", _OPTIONS)
     whole = (F.array_size("_members") == 2) & (F.get("_members", 1)["_checksum"] == checksum.cast("string"))
     # Behind a generator the line is parsed once; a plain column would be parsed again for every filter on it.
     parsed = lines.withColumn("_members", F.explode(F.array(members)))

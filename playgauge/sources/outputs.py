@@ -20,7 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from playgauge.session import concurrently
-from playgauge.sources.filesystem import create_empty_file, folders_holding
+from playgauge.sources.filesystem import create_empty_file, matching_paths
 from playgauge.sources.local import Schema, local_frame
 from playgauge.sources.scratch import write_table
 
@@ -38,7 +38,8 @@ class Version(NamedTuple):
 def versions(spark: SparkSession, root: str) -> list[Version]:
     """The finished versions below ``root``, oldest first."""
     found = []
-    for name in folders_holding(spark, f"{root}/v[0-9]*-*", MARKER):
+    for marker in matching_paths(spark, f"{root}/v[0-9]*-*/{MARKER}"):
+        name = marker.split("/")[-2]
         number, _, *label = name[1:].split("-", 2)
         found.append(Version(int(number), "".join(label), f"{root}/{name}"))
     return sorted(found)

@@ -12,7 +12,7 @@ from playgauge.jobs import census, conversion, prepared_json
 from playgauge.jobs.classification import run_classification
 from playgauge.jobs.estimation import run_estimation
 from playgauge.jobs.ingestion import BadLineError, ingest, ingest_dump, load_whole_files
-from playgauge.sources.dump import read_lines
+from playgauge.sources.dump import decode_reviews, read_lines
 from playgauge.sources.outputs import read_current, read_report, versions
 from playgauge.sources.tables import REVIEW_FIELDS, read_table
 from tests import brute_force as plain
@@ -53,6 +53,14 @@ def test_lines_are_numbered_through_files_in_name_order(spark, tmp_path, as_if_l
         assert_same_rows(read_lines(spark, str(tmp_path)), expected)
 
 
+def test_a_single_gzip_file_is_decoded_by_several_tasks(spark, medium_dir, tmp_path):
+    lines = [row["line"].encode() for row in table(medium_dir, "review_lines")]
+    write_gzip(tmp_path / "whole.gz", *lines)
+    decoded = decode_reviews(read_lines(spark, str(tmp_path))).select("position", F.spark_partition_id()).collect()
+    positions, tasks = zip(*decoded)
+    assert sorted(positions) == list(range(1, len(lines) + 1)) and len(set(tasks)) > 1
+
+
 def test_a_file_may_come_in_pieces(spark, tmp_path):
     write_gzip(tmp_path / "file_name=007" / "part-1.gz", b"c")
     write_gzip(tmp_path / "file_name=007" / "part-0.gz", b"a", b"b")
@@ -122,6 +130,24 @@ def test_a_stopped_conversion_resumes_without_touching_finished_files(spark, odd
     assert_same_rows(resumed.rejected.where("length(reason) > 0").select("line_no", "line"), rejected)
 
 
+@pytest.mark.parametrize("layout", ["{}", "file_name={}/part-0.gz"])
+def test_converted_files_are_not_opened_again_and_later_files_continue_the_count(spark, tmp_path, layout):
+    def file(name):
+        return tmp_path / "in" / layout.format(name)
+
+    write_gzip(file("b.gz"), b"{'page': 1}", b"{'page'")
+    write_gzip(file("c.gz"))
+    write_gzip(file("d e.gz"), b"{'page': 3}")
+    assert len(conversion.convert_files(spark, f"{tmp_path}/in", f"{tmp_path}/out", files_per_wave=1).waves) == 3
+
+    file("b.gz").write_bytes(b"no longer gzip")
+    write_gzip(file("a.gz"), b"{'page': 4}")
+    converted = conversion.convert_files(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    expected = [(number, name, f'{{"page": {number}}}') for number, name in [(1, "b.gz"), (3, "d e.gz"), (4, "a.gz")]]
+    assert_same_rows(converted.records, expected)
+    assert_same_rows(converted.finished_files, [("a.gz", 1), ("b.gz", 2), ("c.gz", 0), ("d e.gz", 1)])
+
+
 def test_field_census(spark, data_dir):
     names = {str: "text", int: "integer", float: "float", bool: "boolean", list: "list", dict: "dictionary"}
     records = [row for row in plain.dump_of(data_dir) if row["record"] is not None]

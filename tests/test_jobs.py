@@ -81,6 +81,29 @@ def test_strict_mode_fails_the_command(spark, dump_dir, tmp_path, capsys):
     assert stop.value.code == 1 and "is no record" in capsys.readouterr().err
 
 
+def test_files_are_ingested_with_a_quarantine_or_loaded_all_or_nothing(spark, sample_dir, dump_dir, tmp_path):
+    for command in ("ingest", "load-strict"):
+        main([command, "--input", dump_dir, "--output", f"{tmp_path}/{command}"])
+    dump = plain.dump_of(sample_dir)
+    bad_files = [row["file_name"] for row in dump if row["record"] is None] + ["zz_damaged.gz"]
+    quarantined = read_current(spark, f"{tmp_path}/ingest").where("status <> 'ok'")
+    assert sorted(row.file_name for row in quarantined.collect()) == sorted(bad_files)
+    refused = read_current(spark, f"{tmp_path}/load-strict/files").where("NOT loaded")
+    assert {row.file_name for row in refused.collect()} == set(bad_files)
+    loaded = read_current(spark, f"{tmp_path}/load-strict/reviews")
+    assert loaded.count() == sum(row["file_name"] not in bad_files for row in dump)
+
+
+def test_the_recommender_trains_on_files_and_reuses_their_conversion(spark, sample_dir, dump_dir, tmp_path):
+    main(["convert", "--input", dump_dir, "--output", f"{tmp_path}/json"])
+    converted = file_times(tmp_path / "json")
+    main(["recommend", "--input", dump_dir, "--output", str(tmp_path), "--sample-percent", "100"])
+    assert file_times(tmp_path / "json") == converted
+    hours = [row["record"].get("hours") for row in plain.dump_of(sample_dir) if row["record"]]
+    report = read_report(spark, f"{tmp_path}/report").first()
+    assert report.n_train + report.n_dev == sum(type(value) in (int, float) and -1 < value < np.inf for value in hours)
+
+
 def test_queries_can_be_listed_and_run(spark, sample_dir, tmp_path, capsys):
     main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(find_queries())
@@ -98,7 +121,8 @@ def test_run_all_resumes_at_the_unfinished_job(spark, sample_dir, tmp_path, monk
     finished = {name: file_times(tmp_path / name) for name in ("decoded", "estimation", "recommendation")}
     assert all(finished.values()) and not versions(spark, f"{tmp_path}/report")
 
-    report = all_reports.run_all_reports(spark, sample_dir, str(tmp_path))
+    # The dump is decoded already, so the resumed run has no need of the tables.
+    report = all_reports.run_all_reports(spark, f"{tmp_path}/no_tables", str(tmp_path))
     assert finished == {name: file_times(tmp_path / name) for name in finished}
     for job, alone, measure in [
         ("estimation", estimation.estimation_job, "mse"),

@@ -9,10 +9,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from playgauge.functions.vectors import unit_factors
 from playgauge.models.factors import saved_factor_model
+from playgauge.operators.block_search import BlockSearch, best_per_row
 from playgauge.operators.cooccurrence import top_co_reviewed
 from playgauge.operators.neighbours import approximate_neighbours
-from playgauge.operators.top_matches import best_per_row, top_matches
+from playgauge.operators.top_matches import top_matches
 from playgauge.plans import saved_factors
 from playgauge.plans.ratings_sql import CO_REVIEWED_PRODUCTS
 from playgauge.sources.outputs import read_report
@@ -63,9 +65,36 @@ def test_top_products(spark, data_dir):
     assert_same_rows(saved_factors.top_products_per_user(spark, data_dir), expected)
 
 
-def test_blocks_do_not_change_the_lists(spark, odd_dir):
+@pytest.mark.parametrize("block_rows", [12, 25])
+def test_blocks_do_not_change_the_lists(spark, odd_dir, block_rows):
     model, reviews = saved_factor_model(spark, odd_dir), read_table(spark, odd_dir, "reviews")
-    assert_same_rows(top_matches(model.users, model.products, 10, reviews, block_rows=12), top_products(odd_dir))
+    lists = top_matches(model.users, model.products, 10, reviews, block_rows=block_rows)
+    assert_same_rows(lists, top_products(odd_dir))
+
+
+def test_rounded_ties_are_settled_across_blocks(spark, odd_dir):
+    products = unit_factors(read_table(spark, odd_dir, "saved_product_factors"))
+    lists = top_matches(products, products.toDF("other", "factors"), 3, decimals=1, block_rows=9)
+    points = directions(plain.factors_of(odd_dir, "product"))
+    assert_same_rows(lists, ranked(points, points, 3, excluded=set(), decimals=1))
+
+
+def test_most_pairs_are_never_scored_when_candidates_are_many(spark, monkeypatch):
+    random, sizes, run = np.random.default_rng(5), [], BlockSearch.run
+    queries, candidates = ({str(i): random.random(10) ** 3 for i in range(n)} for n in (200, 30_000))
+    queries["no taste"] = np.zeros(10)
+
+    def counted_run(search, visits, *others):
+        sizes.append(visits.selectExpr("explode(blocks)").count() * search.block_rows)
+        return run(search, visits, *others)
+
+    def frame(key, factors):
+        return spark.createDataFrame(pa.table({key: list(factors), "factors": list(factors.values())}))
+
+    monkeypatch.setattr(BlockSearch, "run", counted_run)
+    lists = top_matches(frame("asker", queries), frame("offer", candidates), 3, block_rows=500)
+    assert_same_rows(lists, ranked(queries, candidates, 3, excluded=set()))
+    assert sum(sizes) < len(queries) * len(candidates) / 5
 
 
 def test_top_users(spark, data_dir):
