@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -42,3 +44,12 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as an Arrow column of lists."""
     height, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(height + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def symmetric(upper: np.ndarray) -> np.ndarray:
+    """The symmetric matrices whose upper triangles are listed, row by row, along the last axis."""
+    size = math.isqrt(2 * upper.shape[-1])
+    rows, columns = np.triu_indices(size)
+    matrices = np.empty((*upper.shape[:-1], size, size))
+    matrices[..., rows, columns] = matrices[..., columns, rows] = upper
+    return matrices

@@ -22,7 +22,7 @@ from playgauge.sources.json_lines import RECORD_FIELDS, typed_columns
 from playgauge.sources.literals import to_json
 from playgauge.sources.local import local_frame
 from playgauge.sources.outputs import new_version, versions
-from playgauge.sources.scratch import materialize, output_folder
+from playgauge.sources.scratch import materialize, output_folder, scratch_scope
 from playgauge.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -109,9 +109,10 @@ def convert_files(spark: SparkSession, path: str, root: str, files_per_wave: int
             return converted
         n_earlier = converted.finished_files.agg(F.zeroifnull(F.sum("n_lines"))).first()[0]
         log.info("Converting %d files from %s on, after %d lines", len(wave), wave[0].file_name, n_earlier)
-        lines = read_lines(spark, path, [row.file_name for row in wave], first_line_no=n_earlier + 1)
-        ledger = local_frame(spark, wave, files.schema).join(_file_sizes(lines), "file_name", "left").fillna(0)
-        _publish_wave(lines, ledger, root)
+        with scratch_scope(spark):
+            lines = read_lines(spark, path, [row.file_name for row in wave], first_line_no=n_earlier + 1)
+            ledger = local_frame(spark, wave, files.schema).join(_file_sizes(lines), "file_name", "left").fillna(0)
+            _publish_wave(lines, ledger, root)
 
 
 def _file_sizes(lines: DataFrame) -> DataFrame:

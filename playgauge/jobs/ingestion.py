@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from playgauge.sources.outputs import publish
 from playgauge.sources.scratch import materialize, output_folder
 from playgauge.sources.tables import REVIEW_COLUMNS, REVIEW_FIELDS, read_table
 
+log = logging.getLogger(__name__)
+
 
 class BadLineError(ValueError):
     """A strict load met a line that is no record."""
@@ -65,6 +68,8 @@ def ingest_for_training(lines: DataFrame, root: str, strict: bool = False) -> De
     dump = DecodedDump(publish(feature_table(decoded, *kept), root, partition_by=["status"]))
     if strict:
         dump.require_clean()
+    elif log.isEnabledFor(logging.INFO):
+        log.info("Decoded the dump into %s; %d lines are in its quarantine", root, dump.quarantine.count())
     return dump
 
 

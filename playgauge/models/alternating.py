@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playgauge.functions.vectors import to_lists, to_matrix
+from playgauge.functions.vectors import symmetric, to_lists, to_matrix
 from playgauge.operators.indexing import PRODUCT, USER, Axis
 from playgauge.operators.rating_matrix import RatingMatrix
 
@@ -44,7 +44,11 @@ def known_or_default(factors: str, settings: FactorSettings) -> Column:
 
 
 def normal_equations(pairs: DataFrame, axis: Axis, settings: FactorSettings) -> DataFrame:
-    """Per id, the sums that its loss depends on. ``pairs`` are pair totals with the partner's ``factors``."""
+    """Per id, the sums that its loss depends on. ``pairs`` are pair totals with the partner's ``factors``.
+
+    Over the id's ratings, ``gram`` sums the products of each two of the partner's factors, as an upper
+    triangle, and ``pull`` sums each factor times the rating.
+    """
     places = range(settings.n_factors)
     gram = ", ".join(f"sum(n * f{i} * f{j})" for i, j in zip(*np.triu_indices(settings.n_factors)))
     pull = ", ".join(f"sum(total * f{i})" for i in places)
@@ -62,11 +66,9 @@ def solve_factors(equations: DataFrame, axis: Axis, settings: FactorSettings) ->
     key, size, penalty = axis.key, settings.n_factors, settings.penalty
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, columns = np.triu_indices(size)
         for batch in batches:
-            gram = np.empty((len(batch), size, size))
-            gram[:, rows, columns] = gram[:, columns, rows] = to_matrix(batch["gram"])
-            pull, ridge = to_matrix(batch["pull"]), penalty * batch["n_ratings"].to_numpy()
+            gram, pull = symmetric(to_matrix(batch["gram"])), to_matrix(batch["pull"])
+            ridge = penalty * batch["n_ratings"].to_numpy()
             diagonal, target = ridge, pull
             if "anchor" in batch.schema.names:
                 weight = batch["anchor_weight"].to_numpy()

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from playgauge.functions.fields import FEATURES
 from playgauge.functions.metrics import classification_errors, log_loss
+from playgauge.functions.vectors import symmetric
 from playgauge.models.linear import TERMS, LinearModel, for_each_match, predict
 from playgauge.operators.moments import Moments, collect_cells_by
 from playgauge.operators.splits import Experiment
@@ -29,7 +30,6 @@ MAX_PASSES = 1_000
 SETTLED_STEP = 1e-4
 
 _PENALIZED = np.array([term != "intercept" for term in TERMS], dtype=float)
-_UPPER = np.triu_indices(len(TERMS))
 
 
 class Scores(NamedTuple):
@@ -77,7 +77,7 @@ def fit_classifiers(rows: DataFrame, experiments: Sequence[Experiment], threshol
         if all(search.done for search in searches):
             return [Classifier(search.model, *_label_counts(m)) for search, m in zip(searches, moments)]
         for model_no, loss, gradient, curvature in _derivatives(design, searches).collect():
-            searches[model_no].advance(loss, np.array(gradient), np.array(curvature))
+            searches[model_no].advance(loss, np.array(gradient), symmetric(np.array(curvature)))
     raise ArithmeticError(f"The logistic fit did not settle in {MAX_PASSES} passes")
 
 
@@ -132,7 +132,7 @@ def _derivatives(design: DataFrame, searches: Sequence[_Search]) -> DataFrame:
     )
     loss = F.sum(log_loss(F.col("score"), F.col("response")))
     gradient = ", ".join(f"sum(slope * x{i})" for i in range(len(TERMS)))
-    curvature = ", ".join(f"sum(bend * x{i} * x{j})" for i, j in zip(*_UPPER))
+    curvature = ", ".join(f"sum(bend * x{i} * x{j})" for i, j in zip(*np.triu_indices(len(TERMS))))
     return terms.groupBy("model_no").agg(loss, F.expr(f"array({gradient})"), F.expr(f"array({curvature})"))
 
 
@@ -161,7 +161,7 @@ class _Search:
             search._move_to(np.array([intercept, *weights]))
         return search
 
-    def advance(self, loss: float, gradient: np.ndarray, upper: np.ndarray) -> None:
+    def advance(self, loss: float, gradient: np.ndarray, curvature: np.ndarray) -> None:
         """Take a Newton step, or take back half of the last one if it made the loss worse."""
         point = np.array([self.model.intercept, *self.model.weights])
         loss += _PENALIZED @ point**2 / 2
@@ -169,8 +169,6 @@ class _Search:
             self._move_to((point + self.best) / 2)
             return
         self.best_loss, self.best = loss, point
-        curvature = np.zeros((len(TERMS), len(TERMS)))
-        curvature[_UPPER] = curvature.T[_UPPER] = upper
         step = np.linalg.solve(curvature + np.diag(_PENALIZED), gradient + _PENALIZED * point)
         self._move_to(point - step)
         self.done = bool(np.abs(step).max() < SETTLED_STEP)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -19,30 +20,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playgauge.functions.fields import FEATURES
+from playgauge.functions.vectors import symmetric
 
 N_FEATURES = len(FEATURES)
 _VARIABLES = (*FEATURES, "response")
-_UPPER = np.triu_indices(len(_VARIABLES))
-
-# What a cell lists, in order. The covariances use Spark's numerically stable running updates.
-_SECTIONS = (
-    ["double(count(*))"],
-    [f"sum({name}) / count(*)" for name in _VARIABLES],
-    [f"min({name})" for name in FEATURES],
-    [f"max({name})" for name in FEATURES],
-    [
-        f"var_pop({_VARIABLES[i]})" if i == j else f"covar_pop({_VARIABLES[i]}, {_VARIABLES[j]})"
-        for i, j in zip(*_UPPER)
+
+# What a cell lists, in order. The covariances, an upper triangle, use Spark's numerically stable running updates.
+_SECTIONS = {
+    "count": ["double(count(*))"],
+    "feature_mean": [f"sum({name}) / count(*)" for name in FEATURES],
+    "response_mean": ["sum(response) / count(*)"],
+    "low": [f"min({name})" for name in FEATURES],
+    "high": [f"max({name})" for name in FEATURES],
+    "covariance": [
+        f"var_pop({a})" if a == b else f"covar_pop({a}, {b})" for a, b in combinations_with_replacement(_VARIABLES, 2)
     ],
-)
-_SECTION_ENDS = np.cumsum([len(section) for section in _SECTIONS])
-_WIDTH = int(_SECTION_ENDS[-1])
+}
+_STATISTICS = [statistic for section in _SECTIONS.values() for statistic in section]
 
 
 def moment_cells(rows: DataFrame, *keys: str) -> DataFrame:
     """``keys`` and one ``cell`` per pattern of missing features, over the rows that have a ``response``."""
     missing = " + ".join(f"if({name} IS NULL, {2**i}, 0)" for i, name in enumerate(FEATURES))
-    cell = f"array({', '.join(statistic for section in _SECTIONS for statistic in section)})"
+    cell = f"array({', '.join(_STATISTICS)})"
     groups = rows.where(F.col("response").isNotNull()).groupBy(*keys, F.expr(missing).alias("_missing"))
     return groups.agg(F.expr(cell).alias("cell")).drop("_missing")
 
@@ -104,7 +104,7 @@ class Cells:
     @classmethod
     def of(cls, cells: Sequence[Sequence[float | None]]) -> Cells:
         """One group's cells, from rows of ``moment_cells``."""
-        return cls(np.array(cells, dtype=float).reshape(-1, _WIDTH))
+        return cls(np.array(cells, dtype=float).reshape(-1, len(_STATISTICS)))
 
     @classmethod
     def union(cls, parts: Sequence[Cells]) -> Cells:
@@ -115,39 +115,43 @@ class Cells:
     def per_row(cls, lists: pa.ListArray) -> Cells:
         """One group per row of an Arrow column of cell lists, padded with empty cells."""
         sizes = lists.value_lengths().to_numpy()
-        values = np.full((len(sizes), sizes.max(initial=0), _WIDTH), np.nan)
+        values = np.full((len(sizes), sizes.max(initial=0), len(_STATISTICS)), np.nan)
         flat = lists.flatten().flatten().to_numpy(zero_copy_only=False)
-        values[np.arange(values.shape[1]) < sizes[:, None]] = flat.reshape(-1, _WIDTH)
+        values[np.arange(values.shape[1]) < sizes[:, None]] = flat.reshape(-1, len(_STATISTICS))
         return cls(values)
 
     def feature_means(self) -> np.ndarray:
         """Each feature's mean over the rows that have it; NaN if none does."""
-        count, mean, *_ = np.split(self.values, _SECTION_ENDS[:-1], axis=-1)
-        mean = mean[..., :N_FEATURES]
+        count, mean = self._section("count"), self._section("feature_mean")
         present = np.where(np.isnan(mean), 0.0, count).sum(axis=-2)
         return np.nansum(count * mean, axis=-2) / np.where(present > 0, present, np.nan)
 
     def pooled(self, fills: np.ndarray | None = None) -> Moments:
         """The moments of all cells together once missing features take ``fills``, by default their means."""
         fills = np.nan_to_num(self.feature_means() if fills is None else fills)
-        count, mean, low, high, upper = np.split(self.values, _SECTION_ENDS[:-1], axis=-1)
-        count = np.nan_to_num(count)
+        per_cell_fills = fills[..., None, :]
+        count = self._section("count", missing=0.0)
         total = count.sum(axis=-2, keepdims=True)
         share = count / np.maximum(total, 1.0)
-
-        def filled(statistic: np.ndarray) -> np.ndarray:
-            return np.where(np.isnan(statistic), fills[..., None, :], statistic)
-
-        mean = np.concatenate([filled(mean[..., :N_FEATURES]), np.nan_to_num(mean[..., N_FEATURES:])], axis=-1)
+        means = [self._section("feature_mean", missing=per_cell_fills), self._section("response_mean", missing=0.0)]
+        mean = np.concatenate(means, axis=-1)
         grand_mean = (count * mean).sum(axis=-2, keepdims=True) / np.maximum(total, 1.0)
+
+        # The law of total covariance: what varies within the cells, plus how their means vary.
+        within = symmetric((share * self._section("covariance", missing=0.0)).sum(axis=-2))
         apart = mean - grand_mean
-        within = np.zeros((*mean.shape[:-2], len(_VARIABLES), len(_VARIABLES)))
-        within[..., _UPPER[0], _UPPER[1]] = within[..., _UPPER[1], _UPPER[0]] = np.nansum(share * upper, axis=-2)
+        between = np.einsum("...ci,...cj->...ij", share * apart, apart)
         return Moments(
             count=total[..., 0, 0],
             mean=grand_mean[..., 0, :],
-            covariance=within + np.einsum("...ci,...cj->...ij", share * apart, apart),
-            low=filled(low).min(axis=-2, where=count > 0, initial=np.inf),
-            high=filled(high).max(axis=-2, where=count > 0, initial=-np.inf),
+            covariance=within + between,
+            low=self._section("low", missing=per_cell_fills).min(axis=-2, where=count > 0, initial=np.inf),
+            high=self._section("high", missing=per_cell_fills).max(axis=-2, where=count > 0, initial=-np.inf),
             fills=fills,
         )
+
+    def _section(self, name: str, missing: np.ndarray | float = np.nan) -> np.ndarray:
+        """One kind of statistic for every cell, with ``missing`` where the cell has none."""
+        start = _STATISTICS.index(_SECTIONS[name][0])
+        values = self.values[..., start : start + len(_SECTIONS[name])]
+        return np.where(np.isnan(values), missing, values)

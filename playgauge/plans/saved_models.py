@@ -19,9 +19,10 @@ def _models(spark: SparkSession, data_dir: str, *targets: str) -> DataFrame:
     return read_table(spark, data_dir, "saved_models").where(F.col("target").isin(*targets))
 
 
-def _class_counts() -> list[Column]:
+def _class_counts(counted: Column | bool = True, prefix: str = "") -> list[Column]:
+    """How many of the ``counted`` rows are ``high`` and ``low`` by their model's threshold."""
     is_high = F.col("hours") > F.col("model.threshold")
-    return [F.count_if(is_high).alias("high"), F.count_if(~is_high).alias("low")]
+    return [F.count_if(is_high & counted).alias(f"{prefix}high"), F.count_if(~is_high & counted).alias(f"{prefix}low")]
 
 
 def score_saved_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -67,14 +68,23 @@ def saved_classifier_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     No pairs are formed: the high reviews at a score beat all low reviews below it and tie with those at it.
     """
     scored = predict_saved(read_features(spark, data_dir).where(has_hours()), _models(spark, data_dir, "high_hours"))
-    members = scored.withColumn("cohort", F.explode(F.array(F.lit("all"), cohort(F.col("year")))))
-    counts = members.where(F.col("cohort") != "undated").groupBy("model_name", "cohort", "score").agg(*_class_counts())
-    running = with_running_totals(counts, ["model_name", "cohort"], "score", ["low"])
-    wins = F.sum(F.col("high") * (F.col("low_so_far") - F.col("low") / 2))
-    n_high, n_low = F.sum("high"), F.sum("low")
-    return running.groupBy("model_name", "cohort").agg(
-        n_high.alias("n_high"), n_low.alias("n_low"), F.try_divide(wins, n_high.cast("double") * n_low).alias("auc")
-    )
+    cohorts = {"all": F.lit(True), **{name: cohort(F.col("year")) == name for name in ("old", "new")}}
+    counts = [count for name, member in cohorts.items() for count in _class_counts(member, prefix=f"{name}_")]
+    by_score = scored.groupBy("model_name", "score").agg(*counts)
+    running = with_running_totals(by_score, ["model_name"], "score", [f"{name}_low" for name in cohorts])
+
+    def area(name: str) -> Column:
+        high, low = F.col(f"{name}_high"), F.col(f"{name}_low")
+        wins = F.sum(high * (F.col(f"{name}_low_so_far") - low / 2))
+        return F.struct(
+            F.lit(name).alias("cohort"),
+            F.sum(high).alias("n_high"),
+            F.sum(low).alias("n_low"),
+            F.try_divide(wins, F.sum(high).cast("double") * F.sum(low)).alias("auc"),
+        )
+
+    areas = running.groupBy("model_name").agg(F.array(*map(area, cohorts)).alias("areas"))
+    return areas.select("model_name", F.inline("areas")).where("n_high + n_low > 0")
 
 
 def saved_classifier_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,13 @@ def remove_at_exit(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def remove_early(spark: SparkSession, path: str) -> None:
+    """Remove a folder now that is due to be removed at exit. Any other path is left alone."""
+    file_system, location = _locate(spark, path)
+    if file_system.cancelDeleteOnExit(location):
+        file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -4,10 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playgauge.sources.filesystem import remove_at_exit
+from playgauge.sources.filesystem import remove_at_exit, remove_early
+
+# The tables that ``materialize`` has written within the innermost ``scratch_scope`` of this thread.
+_scoped_tables: ContextVar[list[str]] = ContextVar("scoped_tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,9 +48,26 @@ def materialize(frame: DataFrame) -> DataFrame:
     path = new_folder(frame.sparkSession)
     table = write_table(frame, path)
     remove_at_exit(frame.sparkSession, path)
+    _scoped_tables.get([]).append(path)
     return table
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that are materialized within the block as soon as it ends.
+
+    Work that repeats, such as the batches of a stream, then needs no more space than one repetition.
+    """
+    paths = []
+    outer = _scoped_tables.set(paths)
+    try:
+        yield
+    finally:
+        _scoped_tables.reset(outer)
+        for path in paths:
+            remove_early(spark, path)
+
+
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write ``frame`` to a path that does not exist yet, and return the written table."""
     frame.write.parquet(path)

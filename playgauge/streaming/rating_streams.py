@@ -1,11 +1,14 @@
-"""Streams over arriving ratings: current hours, model monitoring, request outcomes and factor updates."""
+"""Streams over arriving ratings: current hours, model monitoring, request outcomes and factor updates.
+
+Each job takes streaming DataFrames from any source. The ``stream_*`` query after it feeds it the tables' files.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playgauge.functions.fields import log_hours, utc_day
+from playgauge.functions.fields import has_both_ids, log_hours, utc_day
 from playgauge.functions.metrics import regression_errors
 from playgauge.models.factors import FactorModel, saved_factor_model
 from playgauge.models.retraining import SAVED_FACTORS_WEIGHT, refresh_factors
@@ -16,6 +19,8 @@ from playgauge.sources.tables import read_stream
 from playgauge.sources.upserts import SNAPSHOT, UpsertTable, keep_greatest
 from playgauge.streaming.runner import for_each_batch, once_each
 
+PAIR = ["username", "product_id"]
+
 # A delivery answers the requests made up to this long before it was crawled.
 OUTCOME_HOURS = 168
 # Requests and deliveries meet within time slots of this length. Shorter slots spread a busy pair over more
@@ -24,16 +29,15 @@ SLOT_HOURS = 56
 _MICROS_PER_HOUR = 3_600_000_000
 
 
-def _rating_stream(spark: SparkSession, data_dir: str, *keep: Column | str) -> DataFrame:
+def _new_ratings(feed: DataFrame, *keep: Column | str) -> DataFrame:
     """The feed's ratings, each delivery once."""
-    return once_each(rating_table(read_stream(spark, data_dir, "review_feed"), "delivery_no", *keep), "delivery_no")
+    return once_each(rating_table(feed, "delivery_no", *keep), "delivery_no")
 
 
-def stream_latest_hours(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep a table of each pair's first and latest hours by crawl time; a batch writes only the changed pairs."""
-    out_dir, pair = output_folder(spark, out_dir), ["username", "product_id"]
+def track_latest_hours(feed: DataFrame, out_dir: str) -> DataFrame:
+    """Keep ``latest_hours`` current, with one row per pair, and return it. A batch writes only the changed pairs."""
     visit = F.struct("crawled_at", "delivery_no", "hours")
-    visits = _rating_stream(spark, data_dir, "crawled_at", "hours").groupBy(pair)
+    visits = _new_ratings(feed, "crawled_at", "hours").groupBy(PAIR)
     latest = visits.agg(
         F.count("*").alias("n_deliveries"),
         F.min(visit)["hours"].alias("first_hours"),
@@ -42,15 +46,20 @@ def stream_latest_hours(spark: SparkSession, data_dir: str, out_dir: str | None
     ).withColumn("log_hours", log_hours())
 
     # A pair's count rises with every change, so it tells the newest of the pair's stored rows.
-    table = UpsertTable(spark, f"{out_dir}/latest_hours", latest.schema, keep_greatest(pair, "n_deliveries"))
+    newest = keep_greatest(PAIR, "n_deliveries")
+    table = UpsertTable(feed.sparkSession, f"{out_dir}/latest_hours", latest.schema, newest)
     for_each_batch(latest, "update", table.upsert, f"{out_dir}/latest_hours_checkpoint")
     return table.read()
 
 
-def stream_daily_rating_error(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep a daily report of the saved factor model's coverage and errors. Late rows correct their own day."""
-    out_dir, model = output_folder(spark, out_dir), saved_factor_model(spark, data_dir)
-    root = f"{out_dir}/daily_rating_error"
+def stream_latest_hours(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep a table of each user and product's first and latest hours by crawl time, as the crawler revisits them."""
+    return track_latest_hours(read_stream(spark, data_dir, "review_feed"), output_folder(spark, out_dir))
+
+
+def track_daily_error(feed: DataFrame, model: FactorModel, out_dir: str) -> DataFrame:
+    """Keep ``daily_rating_error`` current, and return it. Each batch is added to the days on which it was crawled."""
+    spark, root = feed.sparkSession, f"{out_dir}/daily_rating_error"
     schema = "crawl_day date, n_ratings bigint, n_scored bigint, mse double, n_over bigint, n_under bigint"
 
     def update_report(ratings: DataFrame, batch: str) -> None:
@@ -63,33 +72,44 @@ def stream_daily_rating_error(spark: SparkSession, data_dir: str, out_dir: str |
         )
         publish_once(report.select(days.columns), root, batch)
 
-    ratings = _rating_stream(spark, data_dir, utc_day("crawled_at").alias("crawl_day"))
+    ratings = _new_ratings(feed, utc_day("crawled_at").alias("crawl_day"))
     for_each_batch(ratings, "append", update_report, f"{out_dir}/rating_error_checkpoint")
     return read_current_or_empty(spark, root, schema)
 
 
-def stream_request_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Match each request with the pair's deliveries of the following week, whichever of the two arrives first."""
-    out_dir, model = output_folder(spark, out_dir), saved_factor_model(spark, data_dir)
+def stream_daily_rating_error(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep a daily report of the saved factor model's coverage and errors. Late rows correct their own day."""
+    feed = read_stream(spark, data_dir, "review_feed")
+    return track_daily_error(feed, saved_factor_model(spark, data_dir), output_folder(spark, out_dir))
+
+
+def match_outcomes(requests: DataFrame, feed: DataFrame, model: FactorModel, out_dir: str) -> DataFrame:
+    """Append each new match of a request and a delivery to ``request_outcomes``, and return that table."""
     asked, crawled = F.col("asked"), F.col("crawled")
     deadline = asked + OUTCOME_HOURS * _MICROS_PER_HOUR
 
     def slot(micros: Column) -> Column:
         return F.floor(micros / (SLOT_HOURS * _MICROS_PER_HOUR))
 
-    requests = read_stream(spark, data_dir, "score_requests").dropna(subset=["username", "product_id"])
-    requests = requests.withColumn("asked", F.unix_micros("requested_at")).drop("requested_at")
+    requests = requests.where(has_both_ids()).select("request_no", *PAIR, F.unix_micros("requested_at").alias("asked"))
     requests = once_each(requests, "request_no").withColumn("slot", F.explode(F.sequence(slot(asked), slot(deadline))))
-    ratings = _rating_stream(spark, data_dir, F.unix_micros("crawled_at").alias("crawled"))
-    matches = requests.join(ratings.withColumn("slot", slot(crawled)), ["username", "product_id", "slot"])
+    ratings = _new_ratings(feed, F.unix_micros("crawled_at").alias("crawled")).withColumn("slot", slot(crawled))
+    matches = requests.join(ratings, [*PAIR, "slot"]).where(crawled.between(asked, deadline))
     root = f"{out_dir}/request_outcomes"
 
     def store(matched: DataFrame, batch: str) -> None:
         outcomes = model.predict(matched).withColumnRenamed("prediction", "log_prediction")
         publish_once(outcomes.select("request_no", "delivery_no", "log_hours", "log_prediction"), root, batch)
 
-    for_each_batch(matches.where(crawled.between(asked, deadline)), "append", store, f"{out_dir}/outcomes_checkpoint")
-    return read_appended(spark, root, "request_no bigint, delivery_no bigint, log_hours double, log_prediction double")
+    for_each_batch(matches, "append", store, f"{out_dir}/outcomes_checkpoint")
+    schema = "request_no bigint, delivery_no bigint, log_hours double, log_prediction double"
+    return read_appended(feed.sparkSession, root, schema)
+
+
+def stream_request_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Match each request with the pair's deliveries of the following week, whichever of the two arrives first."""
+    requests, feed = (read_stream(spark, data_dir, name) for name in ("score_requests", "review_feed"))
+    return match_outcomes(requests, feed, saved_factor_model(spark, data_dir), output_folder(spark, out_dir))
 
 
 def refreshed_factors_table(spark: SparkSession, out_dir: str) -> UpsertTable:
@@ -98,20 +118,25 @@ def refreshed_factors_table(spark: SparkSession, out_dir: str) -> UpsertTable:
     return UpsertTable(spark, f"{out_dir}/refreshed_factors", schema, keep_greatest(["axis", "id"], "n_ratings"))
 
 
+def keep_factors_current(feed: DataFrame, start: FactorModel, out_dir: str) -> DataFrame:
+    """Starting from the given model, publish new factors for the ids that each batch touches; returns all factors."""
+    table = refreshed_factors_table(feed.sparkSession, out_dir)
+    evidence = {"n_ratings": F.lit(0).cast("long"), "weight": F.lit(SAVED_FACTORS_WEIGHT)}
+    table.upsert(start.stacked().withColumns(evidence), SNAPSHOT)
+
+    def refresh(ratings: DataFrame, batch: str) -> None:
+        touched = ratings.select(F.explode(F.array(PAIR)).alias("id")).distinct()
+        table.upsert(refresh_factors(ratings, FactorModel.from_stacked(table.read(touched))).stacked(), batch)
+
+    for_each_batch(_new_ratings(feed), "append", refresh, f"{out_dir}/factor_checkpoint")
+    return table.read()
+
+
 def stream_factor_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the saved factor model current: every batch publishes new factors for the ids that it touches.
 
     One row per ``axis`` and ``id`` of the current model, with the ``n_ratings`` streamed into it so far.
     An id without any keeps its saved factors.
     """
-    out_dir = output_folder(spark, out_dir)
-    table = refreshed_factors_table(spark, out_dir)
-    start = {"n_ratings": F.lit(0).cast("long"), "weight": F.lit(SAVED_FACTORS_WEIGHT)}
-    table.upsert(saved_factor_model(spark, data_dir).stacked().withColumns(start), SNAPSHOT)
-
-    def refresh(ratings: DataFrame, batch: str) -> None:
-        touched = ratings.select(F.explode(F.array("username", "product_id")).alias("id")).distinct()
-        table.upsert(refresh_factors(ratings, FactorModel.from_stacked(table.read(touched))).stacked(), batch)
-
-    for_each_batch(_rating_stream(spark, data_dir), "append", refresh, f"{out_dir}/factor_checkpoint")
-    return table.read().select("axis", "id", "n_ratings", "factors")
+    feed, start = read_stream(spark, data_dir, "review_feed"), saved_factor_model(spark, data_dir)
+    return keep_factors_current(feed, start, output_folder(spark, out_dir)).select("axis", "id", "n_ratings", "factors")

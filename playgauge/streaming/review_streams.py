@@ -1,4 +1,7 @@
-"""Streams over arriving lines and reviews: decoding, scoring, drift and an always-current regression."""
+"""Streams over arriving lines and reviews: decoding, scoring, drift and an always-current regression.
+
+Each job takes a streaming DataFrame from any source. The ``stream_*`` query after it feeds it a table's files.
+"""
 
 from __future__ import annotations
 
@@ -18,15 +21,18 @@ from playgauge.sources.tables import read_stream, read_table
 from playgauge.streaming.runner import append_to_table, for_each_batch, once_each
 
 
-def stream_ingest_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Decode arriving dump lines; per file, what has been stored so far.
+def ingest_lines(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Append the decoded lines to ``decoded_lines``, and return that table.
 
-    Records and quarantined lines are folders of one table, stored by ``status``, so a batch commits both
-    together.
+    Records and quarantined lines are folders of one table, stored by ``status``, so a batch commits both together.
     """
-    out_dir = output_folder(spark, out_dir)
-    decoded = decode_reviews(read_stream(spark, data_dir, "review_lines"))
-    stored = append_to_table(decoded, f"{out_dir}/decoded_lines", f"{out_dir}/ingest_checkpoint", ["status"])
+    table, checkpoint = f"{out_dir}/decoded_lines", f"{out_dir}/ingest_checkpoint"
+    return append_to_table(decode_reviews(lines), table, checkpoint, partition_by=["status"])
+
+
+def stream_ingest_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Decode arriving dump lines into a typed table and a quarantine; per file, what has been stored so far."""
+    stored = ingest_lines(read_stream(spark, data_dir, "review_lines"), output_folder(spark, out_dir))
     return stored.groupBy("file_name").agg(
         F.count_if(F.col("status") == "ok").alias("n_records"),
         F.count_if(F.col("status") != "ok").alias("n_rejected"),
@@ -36,18 +42,22 @@ def stream_ingest_dump(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
-def stream_score_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Score each arriving delivery once with every saved linear model; all predictions stored so far."""
-    out_dir, feed = output_folder(spark, out_dir), read_stream(spark, data_dir, "review_feed")
+def score_deliveries(feed: DataFrame, models: DataFrame, out_dir: str) -> DataFrame:
+    """Append every model's prediction for each new delivery to ``delivery_predictions``, and return that table."""
     deliveries = once_each(feed.select("delivery_no", "username", "product_id", *feature_columns()), "delivery_no")
-    scored = predict_saved(deliveries, read_table(spark, data_dir, "saved_models"))
+    scored = predict_saved(deliveries, models)
     predictions = scored.select("delivery_no", "model_name", "username", "product_id", "prediction")
     return append_to_table(predictions, f"{out_dir}/delivery_predictions", f"{out_dir}/scoring_checkpoint")
 
 
-def stream_feature_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep daily statistics of the arriving features; ``shift`` is a mean's distance from a model's own."""
-    out_dir, feed = output_folder(spark, out_dir), read_stream(spark, data_dir, "review_feed")
+def stream_score_reviews(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score each arriving delivery once with every saved linear model; all predictions stored so far."""
+    feed, models = read_stream(spark, data_dir, "review_feed"), read_table(spark, data_dir, "saved_models")
+    return score_deliveries(feed, models, output_folder(spark, out_dir))
+
+
+def track_daily_features(feed: DataFrame, out_dir: str) -> DataFrame:
+    """Keep ``daily_feature_statistics`` current, with one row per crawl day and feature, and return it."""
     deliveries = feed.select("delivery_no", utc_day("crawled_at").alias("crawl_day"), *feature_columns())
     values = long_form(once_each(deliveries, "delivery_no"), ["crawl_day"], FEATURES, "feature")
     daily = values.groupBy("crawl_day", "feature").agg(
@@ -60,22 +70,25 @@ def stream_feature_drift(spark: SparkSession, data_dir: str, out_dir: str | None
     )
     root = f"{out_dir}/daily_feature_statistics"
     for_each_batch(daily, "complete", lambda table, _: publish(table, root), f"{out_dir}/drift_checkpoint")
+    return read_current_or_empty(feed.sparkSession, root, daily.schema)
 
-    names = F.array(*map(F.lit, FEATURES)).alias("feature")
-    scaling = read_table(spark, data_dir, "saved_models").select("model_name", names, "fills", "spreads")
-    scaling = scaling.select("model_name", F.inline(F.arrays_zip("feature", "fills", "spreads")))
-    shift = (F.col("mean_value") - F.col("fills")) / F.col("spreads")
-    compared = read_current_or_empty(spark, root, daily.schema).join(scaling, "feature")
-    return compared.select("crawl_day", "model_name", *daily.columns[1:], shift.alias("shift"))
 
+def stream_feature_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep daily statistics of the arriving features; ``shift`` is a mean's distance from a saved model's own."""
+    daily = track_daily_features(read_stream(spark, data_dir, "review_feed"), output_folder(spark, out_dir))
+    models = read_table(spark, data_dir, "saved_models").withColumn("feature", F.lit(list(FEATURES)))
+    scaling = models.select("model_name", F.inline(F.arrays_zip("feature", "fills", "spreads")))
+    shift = ((F.col("mean_value") - F.col("fills")) / F.col("spreads")).alias("shift")
+    return daily.join(scaling, "feature").select("crawl_day", "model_name", *daily.drop("crawl_day").columns, shift)
 
-def stream_regression_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the log-hours regression fitted to all deliveries so far; its current coefficients.
 
-    The state is at most 32 cells of moments. They give exactly the fit of one batch run over everything,
+def refresh_regression(feed: DataFrame, out_dir: str) -> DataFrame:
+    """After each batch, save the log-hours fit to all deliveries as ``refreshed_regression``; returns the last one.
+
+    The fit needs at most 32 cells of moments. They give exactly the result of one batch run over everything,
     including the effect of later rows on the means that fill earlier rows' nulls.
     """
-    out_dir, feed = output_folder(spark, out_dir), read_stream(spark, data_dir, "review_feed")
+    spark = feed.sparkSession
     rated = feed.where(has_log_hours()).select("delivery_no", *feature_columns(), log_hours().alias("response"))
     root, schema = f"{out_dir}/refreshed_regression", f"{MODEL_SCHEMA}, n_rows bigint"
 
@@ -86,6 +99,11 @@ def stream_regression_refresh(spark: SparkSession, data_dir: str, out_dir: str |
             publish(local_frame(spark, [(*model, int(moments.count))], schema), root)
 
     for_each_batch(moment_cells(once_each(rated, "delivery_no")), "complete", refit, f"{out_dir}/regression_checkpoint")
-    current = read_current_or_empty(spark, root, schema).collect()
-    terms = [(*term, n_rows) for *model, n_rows in current for term in LinearModel(*model).terms()]
+    return read_current_or_empty(spark, root, schema)
+
+
+def stream_regression_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep the log-hours regression fitted to all deliveries so far; its current coefficients."""
+    current = refresh_regression(read_stream(spark, data_dir, "review_feed"), output_folder(spark, out_dir))
+    terms = [(*term, n_rows) for *model, n_rows in current.collect() for term in LinearModel(*model).terms()]
     return local_frame(spark, terms, "term string, weight double, n_rows bigint")

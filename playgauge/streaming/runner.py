@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from playgauge.session import cached
+from playgauge.sources.scratch import scratch_scope
 
 # Used for a stream unless the session says otherwise.
 STATE_SETTINGS = {
@@ -52,7 +53,7 @@ def for_each_batch(stream: DataFrame, mode: str, sink: Callable[[DataFrame, str]
 
     def handle(batch: DataFrame, number: int) -> None:
         # The stream's state advances exactly once, whether the sink reads the batch often or skips it.
-        with cached(batch):
+        with cached(batch), scratch_scope(batch.sparkSession):
             batch.count()
             sink(batch, f"batch{number}")
 

@@ -11,6 +11,12 @@ from playgauge.session import build_session
 from tests import made_up
 from tests.support import LARGE_TABLE_SETTINGS, settings
 
+SESSION_SETTINGS = {
+    "spark.sql.shuffle.partitions": "4",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+}
+
 
 def pytest_addoption(parser):
     parser.addoption("--tables", action="append", help="run the table tests on this folder of tables instead")
@@ -24,7 +30,7 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g"})
+    session = build_session("local[4]", SESSION_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from playgauge.plans import feed_merge, quality, ratings, saved_factors, saved_models, splits
 from playgauge.plans.feed_merge_sql import MERGE_FEED_RATINGS
 from playgauge.sources import upserts
+from playgauge.sources.filesystem import matching_paths, remove_early
 from playgauge.sources.outputs import current_version, publish, read_current, read_report, versions
-from playgauge.sources.scratch import shared_folder
+from playgauge.sources.scratch import materialize, scratch_scope, shared_folder
 from playgauge.sources.tables import read_table
 from tests import brute_force as plain
 from tests.support import assert_matches_sql, assert_same_rows, file_times, rows_of, table
@@ -41,6 +42,18 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster({}))
 
 
+def test_a_scope_removes_its_own_working_tables_and_nothing_else(spark, tmp_path):
+    def exists(table):
+        return bool(matching_paths(spark, table.inputFiles()[0]))
+
+    earlier = materialize(spark.range(3))
+    with scratch_scope(spark):
+        working, output = materialize(earlier), publish(earlier, str(tmp_path))
+        assert exists(working)
+    remove_early(spark, str(tmp_path))
+    assert exists(earlier) and exists(output) and not exists(working)
+
+
 def test_upserts_survive_snapshots_replays_and_late_batches(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(upserts, "BATCHES_PER_SNAPSHOT", 2)
     stored = upserts.UpsertTable(spark, str(tmp_path), "id bigint, age int", upserts.keep_greatest(["id"], "age"))
