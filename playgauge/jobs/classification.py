@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from playgauge.functions.fields import LAST_OLD_YEAR
 from playgauge.jobs.ingestion import ingest_for_training
 from playgauge.models.linear import save_models
-from playgauge.models.logistic import Scores, evaluate_classifiers, fit_classifiers, majority_guess
+from playgauge.models.logistic import Classifier, Scores, evaluate_classifiers, fit_classifier, majority_guess
 from playgauge.operators.features import read_features
 from playgauge.operators.splits import Experiment, cohort_experiments, drop_then_split, label_by_median
-from playgauge.session import timed
+from playgauge.session import concurrently, timed
 from playgauge.sources.local import local_frame
 from playgauge.sources.outputs import publish_report
 from playgauge.sources.scratch import materialize, output_folder
@@ -27,26 +27,29 @@ def train_classifiers(
 ) -> DataFrame:
     """Run the four experiments; publish the main classifier as ``model`` and the ``report``.
 
-    The train median of the main split labels the cohorts too. The three logistic fits share their passes
-    and report the same time; the majority guess needs only counts that those passes yield anyway.
+    The train median of the main split labels the cohorts too. The three logistic models are fitted side by side.
     """
     spark = features.sparkSession
     holdout, threshold = label_by_median(drop_then_split(features, key))
     experiments = [Experiment("logistic", holdout.in_train, ~holdout.in_train), *cohort_experiments(last_old_year)]
 
-    classifiers, seconds = timed(lambda: fit_classifiers(holdout.rows, experiments, threshold))
-    scores = evaluate_classifiers(holdout.rows, experiments, classifiers)
+    def train(experiment: Experiment) -> tuple[Classifier, float]:
+        return timed(lambda: fit_classifier(holdout.rows.where(experiment.fit), experiment.name, threshold))
 
-    main, dev = classifiers[0], scores[0]
-    if main.fitted:
-        save_models(spark, [main.model], f"{out_dir}/model")
-    majority = majority_guess(main.n_fit, main.n_fit_high, dev.n_test, dev.n_high)[1] if dev.n_test else Scores()
+    label_counts, majority_seconds = timed(holdout.train.selectExpr("count(*)", "count_if(label = 1)").first)
+    classifiers, seconds = zip(*concurrently(spark, train, experiments))
+    if classifiers[0].fitted:
+        save_models(spark, [classifiers[0].model], f"{out_dir}/model")
 
     def line(name: str, n_fit: int, test: Scores, train_seconds: float) -> tuple:
         return name, n_fit, test.n_test, test.accuracy, test.n_over, test.n_under, threshold, train_seconds
 
-    report = [line("majority", main.n_fit, majority, 0.0)]
-    report += [line(fit.model.model_name, fit.n_fit, test, seconds) for fit, test in zip(classifiers, scores)]
+    scores = evaluate_classifiers(holdout.rows, experiments, classifiers)
+    dev = scores[0]
+    majority = majority_guess(*label_counts, dev.n_test, dev.n_high)[1] if dev.n_test else Scores()
+    report = [line("majority", label_counts[0], majority, majority_seconds)]
+    for classifier, test, train_seconds in zip(classifiers, scores, seconds):
+        report.append(line(classifier.model.model_name, classifier.n_fit, test, train_seconds))
     return publish_report(local_frame(spark, report, REPORT_SCHEMA), f"{out_dir}/report")
 
 

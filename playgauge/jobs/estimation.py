@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playgauge.jobs.ingestion import ingest_for_training
 from playgauge.models.linear import save_models
-from playgauge.models.regression import evaluate_regressions, fit_variants, search_elastic_net, variant_models
+from playgauge.models.regression import (
+    VARIANTS,
+    Fit,
+    Penalty,
+    evaluate_regressions,
+    fit_variants,
+    search_elastic_net,
+    variant_models,
+)
 from playgauge.operators.features import read_features
 from playgauge.operators.splits import split_then_drop
 from playgauge.session import concurrently, timed
@@ -20,38 +30,49 @@ REPORT_SCHEMA = (
     "n_under bigint, n_over bigint, is_lowest_mse boolean, train_seconds double"
 )
 
+EXPERIMENTS = (*VARIANTS, "elastic_net")
+
+
+class _Trained(NamedTuple):
+    name: str
+    fit: Fit
+    penalty: Penalty | None
+    seconds: float
 
-def train_estimators(features: DataFrame, out_dir: str, key: str = "line_no") -> DataFrame:
-    """Fit and compare the four regressions; publish the elastic net as ``model`` and the ``report``.
 
-    The three least-squares variants are fitted in one pass and report that pass's time.
-    """
+def train_estimators(features: DataFrame, out_dir: str, key: str = "line_no") -> DataFrame:
+    """Fit the four regressions side by side and compare them; publish the elastic net as ``model``, and ``report``."""
     spark = features.sparkSession
     holdout = split_then_drop(features, key)
+    trained = concurrently(spark, lambda experiment: _train(experiment, holdout.train, key), EXPERIMENTS)
+    models = variant_models({experiment.name: experiment.fit for experiment in trained})
+    save_models(spark, [model for model in models if model.model_name == "elastic_net"], f"{out_dir}/model")
 
-    trainings = [lambda: fit_variants(holdout.train), lambda: search_elastic_net(holdout.train, key)]
-    (fits, variant_seconds), (search, search_seconds) = concurrently(spark, timed, trainings)
-    seconds = dict.fromkeys(fits, variant_seconds) | {"elastic_net": search_seconds}
-    fits["elastic_net"] = search.fit
-    save_models(spark, [search.fit.as_model("elastic_net")], f"{out_dir}/model")
-
-    tested = evaluate_regressions(holdout.dev, variant_models(fits)).collect()
+    tested = evaluate_regressions(holdout.dev, models).collect()
     errors = {row.model_name: (row.n_test, row.mse, row.n_under, row.n_over) for row in tested}
     _, lowest = min(((row.mse, row.model_name) for row in tested if row.mse is not None), default=(None, None))
     report = [
         (
             name,
-            *(search.best if name == "elastic_net" else (None, None)),
+            *(penalty or (None, None)),
             int(fit.train.count),
             *errors.get(name, (0, None, 0, 0)),
             name == lowest if lowest else None,
-            seconds[name],
+            seconds,
         )
-        for name, fit in fits.items()
+        for name, fit, penalty, seconds in trained
     ]
     return publish_report(local_frame(spark, report, REPORT_SCHEMA), f"{out_dir}/report")
 
 
+def _train(experiment: str, train: DataFrame, key: str) -> _Trained:
+    if experiment == "elastic_net":
+        search, seconds = timed(lambda: search_elastic_net(train, key))
+        return _Trained(experiment, search.fit, search.best, seconds)
+    fits, seconds = timed(lambda: fit_variants(train, [experiment]))
+    return _Trained(experiment, fits[experiment], None, seconds)
+
+
 def run_estimation(lines: DataFrame, out_dir: str, strict: bool = False) -> DataFrame:
     """Decode a lines table and train the regressions on it. ``strict`` refuses a dump with a bad line."""
     return train_estimators(ingest_for_training(lines, f"{out_dir}/decoded", strict).records, out_dir)

@@ -17,7 +17,7 @@ from playgauge.functions.vectors import dot
 from playgauge.models.alternating import FactorSettings, solve_products, solve_users
 from playgauge.operators.indexing import AXES, PRODUCT, USER, Axis, build_index, with_numbers
 from playgauge.operators.joins import lookup_all
-from playgauge.operators.rating_matrix import rating_matrix
+from playgauge.operators.rating_matrix import RatingMatrix, rating_matrix
 from playgauge.operators.splits import Holdout
 from playgauge.session import concurrently
 from playgauge.sources.outputs import current_version, publish_together
@@ -129,13 +129,22 @@ class FactorTrainer:
         self.suits_mllib = 0 < max(heaviest) <= ratings_per_block and max(n_ids) <= _MLLIB_MAX_IDS
 
     def fit(self, settings: FactorSettings = FactorSettings()) -> FactorModel:
-        """Alternate from a seeded random start, solving products first and users last.
+        """Alternate from a seeded random start, solving products first and users last."""
+        return self.fit_all([settings])[0]
 
-        MLlib does this unless one id would overflow a block or the ids outnumber its 32-bit indexes.
+    def fit_all(self, grid: Sequence[FactorSettings]) -> list[FactorModel]:
+        """One model for each of the settings, fitted side by side to ratings that are prepared once.
+
+        MLlib does the fitting unless one id would overflow a block or the ids outnumber its 32-bit indexes.
         """
-        return self._fit_with_mllib(settings) if self.suits_mllib else self._fit_with_joins(settings)
+        if self.suits_mllib:
+            numbered = with_numbers(self.ratings, *self.indexes.values())
+            triples = materialize(numbered.select(USER.number, PRODUCT.number, "log_hours"))
+            return concurrently(self.spark, lambda settings: self._fit_with_mllib(triples, settings), grid)
+        with rating_matrix(self.ratings) as matrix:
+            return concurrently(self.spark, lambda settings: self._fit_with_joins(matrix, settings), grid)
 
-    def _fit_with_mllib(self, settings: FactorSettings) -> FactorModel:
+    def _fit_with_mllib(self, triples: DataFrame, settings: FactorSettings) -> FactorModel:
         busy_cores = min(self.spark.sparkContext.defaultParallelism, self._n_ratings // _LEAST_RATINGS_PER_BLOCK)
         n_blocks = max(math.ceil(self._n_ratings / self._ratings_per_block), busy_cores, 2)
         als = ALS(
@@ -150,7 +159,7 @@ class FactorTrainer:
             itemCol=PRODUCT.number,
             ratingCol="log_hours",
         )
-        fitted = als.fit(with_numbers(self.ratings, *self.indexes.values()))
+        fitted = als.fit(triples)
 
         def under_own_ids(axis: Axis, factors: DataFrame) -> DataFrame:
             return self.indexes[axis].join(factors.toDF(axis.number, "factors"), axis.number).drop(axis.number)
@@ -158,14 +167,14 @@ class FactorTrainer:
         users, products = under_own_ids(USER, fitted.userFactors), under_own_ids(PRODUCT, fitted.itemFactors)
         return FactorModel(users, products, settings.n_factors)
 
-    def _fit_with_joins(self, settings: FactorSettings) -> FactorModel:
+    def _fit_with_joins(self, matrix: RatingMatrix, settings: FactorSettings) -> FactorModel:
         start = F.array(*[uniform_draw(USER.key, SEED + place) for place in range(settings.n_factors)])
         users = self.indexes[USER].select(USER.key, start.alias("factors"))
-        with rating_matrix(self.ratings) as matrix:
-            for _ in range(settings.n_sweeps):
-                products = materialize(solve_products(matrix, users, settings))
-                users = solve_users(matrix, products, settings)
-            return FactorModel.from_solved(materialize(users), products, settings.n_factors)
+        # Without ratings, a single sweep yields the two empty tables.
+        for _ in range(settings.n_sweeps if matrix.n_ratings else 1):
+            products = materialize(solve_products(matrix, users, settings))
+            users = solve_users(matrix, products, settings)
+        return FactorModel.from_solved(materialize(users), products, settings.n_factors)
 
 
 def load_factor_model(spark: SparkSession, root: str) -> FactorModel:

@@ -2,7 +2,7 @@
 
 The classifier minimises summed log loss plus half the squared weights, on mean-filled, min-max scaled
 features. With six coefficients, Newton's method reaches the optimum in about five passes, and each pass
-is one Spark aggregation that serves all experiments at once. MLlib's estimator reaches the same optimum
+is one Spark aggregation that can serve many experiments at once. MLlib's estimator reaches the same optimum
 but needs dozens of passes for each experiment separately.
 """
 
@@ -64,6 +64,11 @@ def majority_guess(n_fit: int, n_fit_high: int, n_test: int, n_high: int) -> tup
     return label, Scores(n_test, n_high, None, accuracy, n_over, n_under)
 
 
+def fit_classifier(train: DataFrame, name: str, threshold: float | None) -> Classifier:
+    """The classifier for all of ``train``, whose ``label`` says whether the hours exceed ``threshold``."""
+    return fit_classifiers(train, [Experiment(name, fit=F.lit(True), test=F.lit(False))], threshold)[0]
+
+
 def fit_classifiers(rows: DataFrame, experiments: Sequence[Experiment], threshold: float | None) -> list[Classifier]:
     """One classifier per experiment. ``rows`` hold the features and ``label``, and are read once per pass."""
     members = for_each_match(rows, [experiment.fit for experiment in experiments], "model_no")

@@ -45,27 +45,28 @@ class Salting:
 
     key: str
     salts: Mapping[int, int]
+    salt_column: str = "_salt"
 
     @property
     def columns(self) -> list[str]:
         """What to join or partition on."""
-        return [self.key, "_salt"] if self.salts else [self.key]
+        return [self.key, self.salt_column] if self.salts else [self.key]
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """Salt the rows by a hash of all their columns, which a retried task reproduces."""
         if not self.salts:
             return rows
-        return rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), self._salts_of_key()))
+        return rows.withColumn(self.salt_column, F.pmod(F.hash(*rows.columns), self._salts_of_key()))
 
     def copy(self, table: DataFrame) -> DataFrame:
         """Repeat a hot key's row for every salt."""
         if not self.salts:
             return table
-        return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts_of_key() - 1)))
+        return table.withColumn(self.salt_column, F.explode(F.sequence(F.lit(0), self._salts_of_key() - 1)))
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` joined to ``table`` on the key, with no hot key left in one partition."""
-        return self.deal(rows).join(self.copy(table), self.columns, how).drop("_salt")
+        return self.deal(rows).join(self.copy(table), self.columns, how).drop(self.salt_column)
 
     def _salts_of_key(self) -> Column:
         key_hash, hot_hashes = f"xxhash64({self.key})", ", ".join(map(str, self.salts))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playgauge.models.linear import predict, save_models
-from playgauge.models.logistic import Classifier, evaluate_classifiers, fit_classifiers, majority_guess
+from playgauge.models.logistic import evaluate_classifiers, fit_classifier, fit_classifiers, majority_guess
 from playgauge.operators.features import read_features
 from playgauge.operators.splits import (
     N_FOLDS,
@@ -27,10 +27,6 @@ def _labelled(spark: SparkSession, data_dir: str) -> tuple[Holdout, float | None
     return label_by_median(drop_then_split(features, "review_no"))
 
 
-def _main_classifier(holdout: Holdout, threshold: float | None) -> Classifier:
-    return fit_classifiers(holdout.train, [Experiment("logistic", holdout.in_train, ~holdout.in_train)], threshold)[0]
-
-
 def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """How always guessing the commoner label does, on the main split and across the year cohorts."""
     holdout, _ = label_by_median(drop_then_split(read_features(spark, data_dir), "review_no"))
@@ -54,7 +50,8 @@ def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The classifier's coefficients for the scaled features; saves it. No rows if train lacks either label."""
-    classifier = _main_classifier(*_labelled(spark, data_dir))
+    holdout, threshold = _labelled(spark, data_dir)
+    classifier = fit_classifier(holdout.train, "logistic", threshold)
     if classifier.fitted:
         save_models(spark, [classifier.model], f"{output_folder(spark, out_dir)}/logistic_model")
     return local_frame(spark, classifier.model.terms() if classifier.fitted else [], "term string, weight double")
@@ -63,7 +60,7 @@ def logistic_model(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def logistic_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dev review's label, probability of high hours and predicted label."""
     holdout, threshold = _labelled(spark, data_dir)
-    classifier = _main_classifier(holdout, threshold)
+    classifier = fit_classifier(holdout.train, "logistic", threshold)
     scored = predict(holdout.dev, [classifier.model] if classifier.fitted else [])
     return scored.selectExpr("review_no", "label", "prediction AS probability", "int(prediction > 0.5) AS prediction")
 

@@ -1,6 +1,6 @@
-"""Streams over arriving ratings: current hours, model monitoring, request outcomes and factor updates.
+"""Streams over arriving ratings: current hours, model monitoring and factor updates.
 
-Each job takes streaming DataFrames from any source. The ``stream_*`` query after it feeds it the tables' files.
+Each job takes a streaming DataFrame from any source. The ``stream_*`` query after it feeds it a table's files.
 """
 
 from __future__ import annotations
@@ -8,12 +8,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playgauge.functions.fields import has_both_ids, log_hours, utc_day
+from playgauge.functions.fields import log_hours, utc_day
 from playgauge.functions.metrics import regression_errors
 from playgauge.models.factors import FactorModel, saved_factor_model
 from playgauge.models.retraining import SAVED_FACTORS_WEIGHT, refresh_factors
 from playgauge.operators.features import rating_table
-from playgauge.sources.outputs import publish_once, read_appended, read_current_or_empty
+from playgauge.sources.outputs import publish_once, read_current_or_empty
 from playgauge.sources.scratch import output_folder
 from playgauge.sources.tables import read_stream
 from playgauge.sources.upserts import SNAPSHOT, UpsertTable, keep_greatest
@@ -21,13 +21,6 @@ from playgauge.streaming.runner import for_each_batch, once_each
 
 PAIR = ["username", "product_id"]
 
-# A delivery answers the requests made up to this long before it was crawled.
-OUTCOME_HOURS = 168
-# Requests and deliveries meet within time slots of this length. Shorter slots spread a busy pair over more
-# tasks, at the price of more copies of each request.
-SLOT_HOURS = 56
-_MICROS_PER_HOUR = 3_600_000_000
-
 
 def _new_ratings(feed: DataFrame, *keep: Column | str) -> DataFrame:
     """The feed's ratings, each delivery once."""
@@ -83,35 +76,6 @@ def stream_daily_rating_error(spark: SparkSession, data_dir: str, out_dir: str |
     return track_daily_error(feed, saved_factor_model(spark, data_dir), output_folder(spark, out_dir))
 
 
-def match_outcomes(requests: DataFrame, feed: DataFrame, model: FactorModel, out_dir: str) -> DataFrame:
-    """Append each new match of a request and a delivery to ``request_outcomes``, and return that table."""
-    asked, crawled = F.col("asked"), F.col("crawled")
-    deadline = asked + OUTCOME_HOURS * _MICROS_PER_HOUR
-
-    def slot(micros: Column) -> Column:
-        return F.floor(micros / (SLOT_HOURS * _MICROS_PER_HOUR))
-
-    requests = requests.where(has_both_ids()).select("request_no", *PAIR, F.unix_micros("requested_at").alias("asked"))
-    requests = once_each(requests, "request_no").withColumn("slot", F.explode(F.sequence(slot(asked), slot(deadline))))
-    ratings = _new_ratings(feed, F.unix_micros("crawled_at").alias("crawled")).withColumn("slot", slot(crawled))
-    matches = requests.join(ratings, [*PAIR, "slot"]).where(crawled.between(asked, deadline))
-    root = f"{out_dir}/request_outcomes"
-
-    def store(matched: DataFrame, batch: str) -> None:
-        outcomes = model.predict(matched).withColumnRenamed("prediction", "log_prediction")
-        publish_once(outcomes.select("request_no", "delivery_no", "log_hours", "log_prediction"), root, batch)
-
-    for_each_batch(matches, "append", store, f"{out_dir}/outcomes_checkpoint")
-    schema = "request_no bigint, delivery_no bigint, log_hours double, log_prediction double"
-    return read_appended(feed.sparkSession, root, schema)
-
-
-def stream_request_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Match each request with the pair's deliveries of the following week, whichever of the two arrives first."""
-    requests, feed = (read_stream(spark, data_dir, name) for name in ("score_requests", "review_feed"))
-    return match_outcomes(requests, feed, saved_factor_model(spark, data_dir), output_folder(spark, out_dir))
-
-
 def refreshed_factors_table(spark: SparkSession, out_dir: str) -> UpsertTable:
     """Users and products in one table, so that a version of the model appears for both at once."""
     schema = "axis string, id string, factors array<float>, n_ratings bigint, weight double"

@@ -17,10 +17,3 @@ WITH {_RATINGS}
 SELECT crawl_day, count(*) AS n_ratings, count(prediction) AS n_scored, {errors_against("log_hours")}
 FROM ({scored_by_factors("ratings")}) GROUP BY crawl_day
 """
-
-STREAM_REQUEST_OUTCOMES = f"""
-WITH {_RATINGS}
-SELECT DISTINCT request_no, delivery_no, log_hours, prediction AS log_prediction
-FROM score_requests JOIN ({scored_by_factors("ratings")}) USING (username, product_id)
-WHERE epoch_us(crawled_at) - epoch_us(requested_at) BETWEEN 0 AND 168 * 3600000000
-"""

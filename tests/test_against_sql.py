@@ -20,7 +20,14 @@ from playgauge.plans import (
     splits,
     splits_sql,
 )
-from playgauge.streaming import rating_streams, rating_streams_sql, review_streams, review_streams_sql
+from playgauge.streaming import (
+    outcomes,
+    outcomes_sql,
+    rating_streams,
+    rating_streams_sql,
+    review_streams,
+    review_streams_sql,
+)
 from tests.support import assert_matches_sql
 
 MODULES = [
@@ -32,6 +39,7 @@ MODULES = [
     (saved_factors, saved_factors_sql),
     (saved_models, saved_models_sql),
     (splits, splits_sql),
+    (outcomes, outcomes_sql),
     (rating_streams, rating_streams_sql),
     (review_streams, review_streams_sql),
 ]

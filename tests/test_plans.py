@@ -13,6 +13,7 @@ from playgauge.operators.rating_matrix import rating_matrix
 from playgauge.operators.splits import split_then_drop
 from playgauge.plans import regression, saved_models, sketches, splits
 from playgauge.sources.tables import read_table
+from playgauge.streaming.outcomes import busy_pairs, join_outcomes
 from playgauge.streaming.runner import once_each
 from tests.support import executed_plan, settings
 
@@ -90,3 +91,17 @@ def test_one_scan_finds_the_hot_values_of_several_keys(spark):
 def test_copies_of_a_delivery_are_thinned_before_the_shuffle(spark):
     plan = final_plan(once_each(spark.range(1_000).select((F.col("id") % 3).alias("id")), "id"))
     assert "MapInArrow" in plan.split("Exchange")[1]
+
+
+def test_pairs_that_flood_either_stream_within_one_second_are_spread(spark, as_if_large, tmp_path):
+    def flooded_by(user, number, time):
+        name = f"if(id % 3 = 0, '{user}', string(id)) AS username"
+        rows = spark.range(30_000).selectExpr(f"id AS {number}", name, f"timestamp_seconds(0) AS {time}")
+        return rows.withColumn("product_id", F.lit("77"))
+
+    requests = flooded_by("1", "request_no", "requested_at")
+    ratings = flooded_by("2", "delivery_no", "crawled_at").withColumn("log_hours", F.lit(1.0))
+    with settings(spark, {"spark.sql.shuffle.partitions": "20"}):
+        matches = join_outcomes(requests, ratings, busy_pairs(requests, ratings, str(tmp_path)))
+        sizes = [row["count"] for row in matches.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 40_000 and max(sizes) < 2 * 40_000 / 20

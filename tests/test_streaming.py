@@ -5,7 +5,14 @@ import pytest
 
 from playgauge.models.factors import FactorModel
 from playgauge.sources.outputs import versions
-from playgauge.streaming import rating_streams, rating_streams_sql, review_streams, review_streams_sql
+from playgauge.streaming import (
+    outcomes,
+    outcomes_sql,
+    rating_streams,
+    rating_streams_sql,
+    review_streams,
+    review_streams_sql,
+)
 from tests import brute_force as plain
 from tests import made_up
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
@@ -35,7 +42,7 @@ def run_with_a_crash(spark, query, tmp_path):
         (review_streams.stream_feature_drift, review_streams_sql.STREAM_FEATURE_DRIFT),
         (rating_streams.stream_latest_hours, rating_streams_sql.STREAM_LATEST_HOURS),
         (rating_streams.stream_daily_rating_error, rating_streams_sql.STREAM_DAILY_RATING_ERROR),
-        (rating_streams.stream_request_outcomes, rating_streams_sql.STREAM_REQUEST_OUTCOMES),
+        (outcomes.stream_request_outcomes, outcomes_sql.STREAM_REQUEST_OUTCOMES),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
