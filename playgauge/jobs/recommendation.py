@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playgauge.functions.buckets import SAMPLE_PERCENT
 from playgauge.functions.fields import has_both_ids, has_log_hours, log_hours
@@ -26,8 +27,9 @@ def train_recommender(reviews: Holdout, out_dir: str, key: str = "line_no") -> D
     their side's size but are neither fitted nor scored.
     """
     # Indexing, fitting and scoring all read the ratings, so the source is parsed and sampled only once.
-    rated = reviews.rows.where(has_log_hours()).select(key, "username", "product_id", log_hours().alias("log_hours"))
-    ratings = Holdout(materialize(rated), reviews.in_train)
+    columns = [key, "username", "product_id", log_hours().alias("log_hours"), reviews.in_train.alias("in_train")]
+    rated = materialize(reviews.rows.where(has_log_hours()).select(columns))
+    ratings = Holdout(rated, F.col("in_train"))
     trainer = FactorTrainer(ratings.train.where(has_both_ids()))
     model, seconds = timed(trainer.fit)
     scores = evaluate_factors(model.save(f"{out_dir}/model", trainer.indexes), ratings)

@@ -76,8 +76,6 @@ class Salting:
 
 def plan_salting(rows: DataFrame, keys: Sequence[str], fraction: float = PROBE_FRACTION) -> dict[str, Salting]:
     """A salting for each of the columns ``keys``, from one scan that counts their values in a fraction of ``rows``."""
-    if not keys:
-        return {}
     spark = rows.sparkSession
     least_share = hot_share(spark)
     hashes = F.posexplode(F.array(*map(F.xxhash64, keys))).alias("key_no", "key_hash")
@@ -96,14 +94,22 @@ def plan_salting(rows: DataFrame, keys: Sequence[str], fraction: float = PROBE_F
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """``rows`` joined to ``table``, which holds each key at most once; inner, left, semi or anti.
 
-    A table of checked size is broadcast. A larger one is joined by a shuffle with the hot keys salted.
+    A table of checked size is broadcast. If instead the rows are that few, as in a micro-batch, their keys are
+    broadcast to thin the table. Otherwise both sides are shuffled, with the hot keys salted.
     """
     return lookup_all(rows, {key: table}, how)
 
 
 def lookup_all(rows: DataFrame, tables: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
     """One ``lookup`` for each key and its table. All hot keys are found first, so no join is run twice."""
-    saltings = plan_salting(rows, [key for key, table in tables.items() if not fits_broadcast(table)])
+    large = [key for key, table in tables.items() if not fits_broadcast(table)]
+    saltings = plan_salting(rows, large) if large and not fits_broadcast(rows) else {}
+    joined = rows
     for key, table in tables.items():
-        rows = saltings[key].join(rows, table, how) if key in saltings else rows.join(F.broadcast(table), key, how)
-    return rows
+        if key in saltings:
+            joined = saltings[key].join(joined, table, how)
+        elif key in large:
+            joined = joined.join(table.join(F.broadcast(rows.select(key).distinct()), key, "semi"), key, how)
+        else:
+            joined = joined.join(F.broadcast(table), key, how)
+    return joined

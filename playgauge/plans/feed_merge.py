@@ -42,17 +42,18 @@ def start_table(table: UpsertTable, reviews: DataFrame) -> None:
 def merge_deliveries(table: UpsertTable, feed: DataFrame, days_per_batch: int = DAYS_PER_BATCH) -> None:
     """Upsert the usable deliveries in batches of whole UTC days of receipt.
 
-    A batch is labelled with its days and its size. It is skipped if it is stored already, and merged anew
-    if the feed has since grown within those days.
+    A batch is labelled with its first day, its size and a checksum of its deliveries. It is skipped if it is
+    stored already, and merged anew if the feed now holds anything else for those days.
     """
     day = utc_day("received_at")
     first_day = F.date_sub(day, F.pmod(F.unix_date(day), days_per_batch))
     usable = feed.where(has_hours() & has_both_ids()).withColumn("reviewed", F.lit(False))
     micros = F.unix_micros("received_at")
-    batches = usable.groupBy(first_day).agg(F.count("*"), F.min(micros), F.max(micros))
-    for start, size, earliest, latest in sorted(batches.collect()):
-        received = F.col("received_at").between(*(F.timestamp_micros(F.lit(end)) for end in (earliest, latest)))
-        table.upsert(_newest_per_pair(usable.where(received)), f"{start}_{days_per_batch}days_{size}rows")
+    batches = usable.groupBy(first_day).agg(F.count("*"), F.sum(F.hash("delivery_no")), F.min(micros), F.max(micros))
+    for start, size, checksum, earliest, latest in sorted(batches.collect()):
+        # Stated as a range of instants, the batch's days reach the scan.
+        received = F.col("received_at").between(F.timestamp_micros(F.lit(earliest)), F.timestamp_micros(F.lit(latest)))
+        table.upsert(_newest_per_pair(usable.where(received)), f"{start}_{size}rows_{checksum:x}")
 
 
 def merge_feed_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -61,6 +62,7 @@ def merge_feed_ratings(spark: SparkSession, data_dir: str, out_dir: str | None =
     table = current_hours_table(spark, f"{out_dir}/current_hours")
     start_table(table, read_table(spark, data_dir, "reviews"))
     merge_deliveries(table, feed)
+    table.compact()
     unusable = feed.where(F.col("hours").isNull() | ~(has_hours() & has_both_ids()))
     publish(unusable.distinct(), f"{out_dir}/unusable_deliveries")
 

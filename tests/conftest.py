@@ -30,7 +30,8 @@ def pytest_generate_tests(metafunc):
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", SESSION_SETTINGS)
+    """Four cores, and a second attempt for a failed task, as a cluster would give it."""
+    session = build_session("local[4, 2]", SESSION_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

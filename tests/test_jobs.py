@@ -1,6 +1,8 @@
 """The jobs as an operator runs them: from gzip files, on the command line, and again after a stop."""
 
 import gzip
+import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -111,6 +113,11 @@ def test_queries_can_be_listed_and_run(spark, sample_dir, tmp_path, capsys):
     assert_same_rows(*(read_current(spark, f"{tmp_path}/{name}") for name in ("results/user_index", "user_index")))
 
 
+def test_the_readme_describes_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert sorted(re.findall(r"^- `(\w+)`: ", readme, re.MULTILINE)) == sorted(find_queries())
+
+
 def test_run_all_resumes_at_the_unfinished_job(spark, sample_dir, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError

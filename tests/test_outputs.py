@@ -14,6 +14,7 @@ from playgauge.sources.outputs import current_version, publish, read_current, re
 from playgauge.sources.scratch import materialize, scratch_scope, shared_folder
 from playgauge.sources.tables import read_table
 from tests import brute_force as plain
+from tests import made_up
 from tests.support import assert_matches_sql, assert_same_rows, file_times, rows_of, table
 
 
@@ -84,6 +85,15 @@ def test_merge_order_batch_size_and_replays_do_not_matter(spark, odd_dir, tmp_pa
     assert_same_rows(read_current(spark, f"{tmp_path}/unusable_deliveries").select("delivery_no"), unusable)
 
 
+def test_another_batch_of_the_same_day_and_size_is_not_taken_for_a_replay(spark, tmp_path):
+    stored = feed_merge.current_hours_table(spark, str(tmp_path))
+    for number, name in enumerate(["ann", "bo"]):
+        times = dict(crawled_at=made_up.START, received_at=made_up.START)
+        feed = made_up.arrow_table("review_feed", [made_up.review(username=name, delivery_no=number, **times)])
+        feed_merge.merge_deliveries(stored, spark.createDataFrame(feed))
+    assert_same_rows(stored.read().select("username", "delivery_no"), [("ann", 0), ("bo", 1)])
+
+
 def test_extending_the_indexes_again_adds_nothing(spark, odd_dir, tmp_path):
     first, second = (ratings.extend_id_indexes(spark, odd_dir, str(tmp_path)) for _ in range(2))
     assert first.where("is_new").count() > 0

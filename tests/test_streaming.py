@@ -15,7 +15,7 @@ from playgauge.streaming import (
 )
 from tests import brute_force as plain
 from tests import made_up
-from tests.support import assert_matches_sql, assert_same_rows, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, table
 
 STREAMED = ("review_lines", "review_feed", "score_requests")
 
@@ -100,6 +100,17 @@ def test_factor_refresh_moves_only_touched_ids_and_lowers_the_error(spark, data_
     assert_factors_follow_the_feed(rating_streams.stream_factor_refresh(spark, data_dir), data_dir)
 
 
+def test_refreshed_factors_predict_held_out_deliveries_better(spark, medium_dir, tmp_path):
+    seen, held_out = plain.hash_split(plain.deliveries_of(medium_dir), "delivery_no")
+    saved = {name: table(medium_dir, name) for name in ("saved_user_factors", "saved_product_factors")}
+    rows = rating_streams.stream_factor_refresh(spark, made_up.write_tables(tmp_path, review_feed=seen, **saved))
+    refreshed = {(row.axis, row.id): np.array(row.factors) for row in rows.collect()}
+    old = {axis: plain.factors_of(medium_dir, axis) for axis in ("user", "product")}
+    new = {axis: {name: refreshed[axis, name] for name in factors} for axis, factors in old.items()}
+    before, after = (plain.factor_errors(plain.ratings_of(held_out), *model.values()) for model in (old, new))
+    assert np.mean(after**2) < 0.8 * np.mean(before**2)
+
+
 def test_factor_refresh_takes_each_batch_once_after_a_crash(spark, odd_dir, tmp_path):
     assert_factors_follow_the_feed(run_with_a_crash(spark, rating_streams.stream_factor_refresh, tmp_path), odd_dir)
     labels = [version.label for version in versions(spark, f"{tmp_path}/out/refreshed_factors")]
