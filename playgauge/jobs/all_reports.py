@@ -75,6 +75,9 @@ def _combined_report(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def run_all_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """From the raw dump to all three saved models and one table of their hold-out metrics."""
+    """From the raw dump to all three saved models and one table of their hold-out metrics.
+
+    The dump is decoded once for all jobs. After a stop, the same ``out_dir`` resumes at the unfinished ones.
+    """
     report = run_all(spark, lambda: read_table(spark, data_dir, "review_lines"), output_folder(spark, out_dir))
     return report.drop("train_seconds")

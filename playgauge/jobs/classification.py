@@ -62,7 +62,12 @@ def run_classification(
 
 
 def classification_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """From the raw dump to a saved high-hours classifier, its baseline and two cohort experiments."""
+    """From the raw dump to a saved high-hours classifier, its baseline and two cohort experiments.
+
+    ``n_over`` counts low reviews taken for high ones and ``n_under`` the reverse. The cohort experiments show
+    whether a model fitted to one period can be trusted in another. Measures are null if an experiment has nothing
+    to test, or only one class to learn from.
+    """
     report = run_classification(read_table(spark, data_dir, "review_lines"), output_folder(spark, out_dir))
     return report.drop("threshold", "train_seconds")
 

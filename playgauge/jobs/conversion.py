@@ -140,7 +140,11 @@ def write_json_lines(lines: DataFrame, folder: str) -> None:
 
 
 def convert_dump_to_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Convert the raw dump to JSON lines, skipping bad lines; one row per record, read back from the output."""
+    """Convert the raw dump to JSON lines, skipping bad lines; one row per record, read back from the output.
+
+    Nothing is typed or dropped on the way, so tools that only read JSON see every field. ``n_keys``, ``username``
+    and ``text_length`` are taken from the written JSON and show that it reads back as meant.
+    """
     converted = convert(read_table(spark, data_dir, "review_lines"), f"{output_folder(spark, out_dir)}/json")
     parsed = converted.records.withColumn("record", F.from_json("json_line", "map<string, variant>"))
     typed = parsed.select("line_no", "json_line", "record", *typed_columns(integers_as_text=False))

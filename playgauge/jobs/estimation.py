@@ -79,7 +79,12 @@ def run_estimation(lines: DataFrame, out_dir: str, strict: bool = False) -> Data
 
 
 def estimation_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """From the raw dump to the hold-out errors of four regressions of hours and a saved elastic net."""
+    """From the raw dump to the hold-out errors of four regressions of hours and a saved elastic net.
+
+    Hours have a long tail, and the experiments try three ways of coping with it against the plain fit: leave the
+    tail out, take logarithms, or penalise the weights. All are tested in hours on the same dev rows. ``alpha`` and
+    ``l1_ratio`` are the elastic net's chosen setting.
+    """
     report = run_estimation(read_table(spark, data_dir, "review_lines"), output_folder(spark, out_dir))
     return report.select("experiment", "alpha", "l1_ratio", "n_dev", "mse", "n_under", "n_over")
 

@@ -90,6 +90,10 @@ def load_whole_files(lines: DataFrame, root: str) -> DataFrame:
 
 
 def ingest_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Decode the raw dump into a typed table stored by year and a quarantine; one row per line, read back."""
+    """Decode the raw dump into a typed table stored by year and a quarantine; one row per line, read back.
+
+    Decoding is the costly step, so other work should start from this table. ``status`` is 'ok', 'blank' or
+    'rejected'; only 'ok' lines have fields. Reviews without a valid date are kept, under a null year.
+    """
     dump = ingest(read_table(spark, data_dir, "review_lines"), f"{output_folder(spark, out_dir)}/reviews")
     return dump.lines.select("line_no", "status", *REVIEW_FIELDS, "year")

@@ -42,7 +42,11 @@ def run_recommendation(dump: ConvertedDump, out_dir: str, sample_percent: int =
 
 
 def recommendation_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """From the raw dump to a saved factor model of a fifth of its ratings, and that model's hold-out errors."""
+    """From the raw dump to a saved factor model of a fifth of its ratings, and that model's hold-out errors.
+
+    The dump is converted to JSON first, and a later run with the same ``out_dir`` reuses that. Errors are in log
+    hours and cover the ``n_scored`` dev ratings whose user and product were both fitted.
+    """
     out_dir = output_folder(spark, out_dir)
     dump = convert(read_table(spark, data_dir, "review_lines"), f"{out_dir}/json")
     return run_recommendation(dump, out_dir).drop("mean_mse", "train_seconds")

@@ -28,7 +28,10 @@ def _labelled(spark: SparkSession, data_dir: str) -> tuple[Holdout, float | None
 
 
 def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How always guessing the commoner label does, on the main split and across the year cohorts."""
+    """How always guessing the commoner label does, on the main split and across the year cohorts.
+
+    This is the accuracy that a classifier has to beat before it can be said to have learned anything.
+    """
     holdout, _ = label_by_median(drop_then_split(read_features(spark, data_dir), "review_no"))
     experiments = [Experiment("main", holdout.in_train, ~holdout.in_train), *cohort_experiments()]
     high = F.col("label") == 1
@@ -66,7 +69,10 @@ def logistic_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logistic_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The classifier's log loss and accuracy on each of five consecutive train folds when fitted to the others."""
+    """The classifier's log loss and accuracy on each of five consecutive train folds when fitted to the others.
+
+    Folds that disagree point to a dump whose character changes along its length.
+    """
     holdout, threshold = _labelled(spark, data_dir)
     train = holdout.train.withColumn("fold", consecutive_folds(holdout.train, "review_no").number)
     experiments = [Experiment(f"fold_{i}", F.col("fold") != i, F.col("fold") == i) for i in range(N_FOLDS)]
@@ -76,7 +82,11 @@ def logistic_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logistic_year_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each year, how a classifier fitted to all earlier years does on it."""
+    """For each year, how a classifier fitted to all earlier years does on it.
+
+    This is how the model would have fared if it had been retrained at every new year. A year is left out while its
+    predecessors hold only one class.
+    """
     holdout, threshold = _labelled(spark, data_dir)
     year = F.col("year")
     # A valid date has a four-digit year, which bounds this list.

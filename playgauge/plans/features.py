@@ -18,7 +18,11 @@ from playgauge.sources.scratch import materialize, output_folder
 
 
 def review_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The features, year and targets of every review, stored by year and without the text."""
+    """The features, year and targets of every review, stored by year and without the text.
+
+    Nothing is filled in or dropped. The table is a small part of the reviews' size, so repeated experiments are
+    cheaper on it.
+    """
     return publish(read_features(spark, data_dir), f"{output_folder(spark, out_dir)}/features", partition_by=["year"])
 
 
@@ -28,7 +32,11 @@ def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pearson's correlation for each pair among the features, hours and log hours, over the rows with both."""
+    """Pearson's correlation for each pair among the features, hours and log hours, over the rows with both.
+
+    Features that move together make a linear model's weights hard to read. The correlation is null where either
+    variable is constant.
+    """
     pairs = list(combinations((*FEATURES, "hours", "log_hours"), 2))
     values = ", ".join(f"struct({i} AS pair, {a} AS a, {b} AS b)" for i, (a, b) in enumerate(pairs))
     stacked = read_features(spark, data_dir).selectExpr(f"inline(array({values}))").dropna()

@@ -57,7 +57,12 @@ def merge_deliveries(table: UpsertTable, feed: DataFrame, days_per_batch: int =
 
 
 def merge_feed_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each pair's current hours after merging the feed into the reviews; unusable deliveries are set aside."""
+    """Each pair's current hours after merging the feed into the reviews; unusable deliveries are set aside.
+
+    Retraining needs one up-to-date row per user and product. The delivery crawled last wins even if its hours are
+    lower, whenever it was received. ``outcome`` is 'kept' for a pair that only the reviews have, 'inserted' for one
+    that only the feed has, and 'updated' otherwise.
+    """
     out_dir, feed = output_folder(spark, out_dir), read_table(spark, data_dir, "review_feed")
     table = current_hours_table(spark, f"{out_dir}/current_hours")
     start_table(table, read_table(spark, data_dir, "reviews"))

@@ -23,7 +23,11 @@ def validation_rules() -> dict[str, Column]:
 
 
 def review_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Per rule, the reviews that would stop a training job or drop out of it; they are set aside too."""
+    """Per rule, the reviews that would stop a training job or drop out of it; they are set aside too.
+
+    A review can fail several rules. The row 'any' counts it once, and ``failed_reviews`` holds it once with the
+    list of its rules.
+    """
     reviews, rules = read_table(spark, data_dir, "reviews"), validation_rules()
     failed_rules = F.array_compact(F.array(*[F.when(fails, rule) for rule, fails in rules.items()]))
     failing = reviews.where(F.greatest(*rules.values())).withColumn("failed_rules", failed_rules)
@@ -44,6 +48,9 @@ def review_validation(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def year_prefix_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reviews per year as read from the date's first four characters, and how many of those dates are invalid."""
+    """Reviews per year as read from the date's first four characters, and how many of those dates are invalid.
+
+    Reading only the prefix is a tempting shortcut; this shows how many impossible dates it would let through.
+    """
     years = read_table(spark, data_dir, "reviews").groupBy(prefix_year().alias("prefix_year"))
     return years.agg(F.count("*").alias("n_reviews"), F.count_if(valid_year().isNull()).alias("n_invalid_dates"))

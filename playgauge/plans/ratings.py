@@ -32,7 +32,10 @@ def _rated_reviews(spark: SparkSession, data_dir: str) -> Holdout:
 
 
 def user_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """A dense number for each train user, the most active first; saves the index."""
+    """A dense number for each train user, the most active first; saves the index.
+
+    MLlib's factorisation takes numbers, not names. Equally active users are numbered in name order.
+    """
     index = build_index(_rated_reviews(spark, data_dir).train, USER)
     return publish(index, f"{output_folder(spark, out_dir)}/user_index")
 
@@ -78,7 +81,11 @@ def extend_id_indexes(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def cold_start_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many dev reviews a factor model could score, and which id is unknown or missing in the others."""
+    """How many dev reviews a factor model could score, and which id is unknown or missing in the others.
+
+    A factor model's error covers only the 'scored' reviews, so this says how much of the dev set that error speaks
+    for.
+    """
     holdout = _rated_reviews(spark, data_dir)
 
     def known_ids(axis: Axis) -> tuple[str, DataFrame]:
@@ -103,7 +110,11 @@ def cold_start_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_matrix_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How sparse and skewed the ratings are: users and products in power-of-two bands of their rating counts."""
+    """How sparse and skewed the ratings are: users and products in power-of-two bands of their rating counts.
+
+    Factors of ids in the lowest bands rest on very little. ``n_pairs`` falls short of ``n_ratings`` where users
+    rate a product repeatedly.
+    """
     pairs = pair_totals(read_ratings(spark, data_dir)).withColumnsRenamed({axis.key: axis.name for axis in AXES})
     ids = long_form(pairs, ["n", "total"], [axis.name for axis in AXES], "axis").groupBy("axis", "value")
     ids = ids.agg(F.sum("n").alias("n"), F.count("*").alias("n_pairs"), F.sum("total").alias("total"))
@@ -116,7 +127,11 @@ def rating_matrix_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_bias_baseline(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The errors of the mean plus user and product offsets after each sweep; saves the final offsets."""
+    """The errors of the mean plus user and product offsets after each sweep; saves the final offsets.
+
+    A factor model is worth its cost only if it beats this. ``round_no`` 0 is the mean alone. Unlike factors,
+    offsets can score every dev rating.
+    """
     holdout = split_by_hash(read_ratings(spark, data_dir), "review_no")
     model = fit_offsets(holdout.train)
     model.save(f"{output_folder(spark, out_dir)}/offsets")
@@ -133,5 +148,9 @@ def rating_bias_baseline(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def co_reviewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each product, the ten that share the most users with it: neighbours that need no model."""
+    """For each product, the ten that share the most users with it: neighbours that need no model.
+
+    They serve as a check on the factor model's neighbours. ``overlap`` is the shared users' part of all users of
+    either product.
+    """
     return top_co_reviewed(read_table(spark, data_dir, "reviews"), k=10)

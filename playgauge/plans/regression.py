@@ -41,7 +41,10 @@ def _holdout(spark: SparkSession, data_dir: str, *keep: str) -> Holdout:
 
 
 def least_squares_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The coefficients and fill values of the plain linear regression of hours; saves the model."""
+    """The coefficients and fill values of the plain linear regression of hours; saves the model.
+
+    Weights are in hours per unit of the unscaled feature. A constant or empty feature has weight 0.
+    """
     cells = collect_cells(_holdout(spark, data_dir).train.withColumn("response", F.col("hours")))
     model = least_squares(cells.pooled()).as_model("baseline")
     save_models(spark, [model], f"{output_folder(spark, out_dir)}/least_squares_model")
@@ -69,7 +72,11 @@ def trimmed_regression_predictions(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def log_regression_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each dev review's hours as predicted by a regression on log hours."""
+    """Each dev review's hours as predicted by a regression on log hours.
+
+    Fitting logarithms keeps the long tail from steering the weights. ``prediction`` turns the model's output back
+    into hours without any correction, so it tends to run low.
+    """
     scored = _dev_predictions(spark, data_dir, "log")
     return scored.select("review_no", "hours", F.col("score").alias("log_prediction"), "prediction", "direction")
 
@@ -87,7 +94,10 @@ def reload_and_score_feed(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def elastic_net_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The error of nine elastic-net settings on each of five consecutive folds, with the best one marked."""
+    """The error of nine elastic-net settings on each of five consecutive folds, with the best one marked.
+
+    ``mean_mse`` averages a setting's folds. Equal means go to the weaker penalty.
+    """
     search = search_elastic_net(_holdout(spark, data_dir).train, "review_no")
     rows = []
     for penalty, errors in search.errors.items():
@@ -107,7 +117,10 @@ def elastic_net_predictions(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def elastic_net_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The elastic net's standardised coefficients under each of the nine settings."""
+    """The elastic net's standardised coefficients under each of the nine settings.
+
+    The order in which weights reach exactly 0 as the penalty grows shows which features carry the model.
+    """
     moments = collect_cells(_holdout(spark, data_dir).train.withColumn("response", F.col("hours"))).pooled()
     rows = [
         (*penalty, *term)
@@ -118,7 +131,11 @@ def elastic_net_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regression_cohort_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The errors of the three least-squares variants when fitted to one year cohort and tested on the other."""
+    """The errors of the three least-squares variants when fitted to one year cohort and tested on the other.
+
+    Errors well above those of the ordinary hold-out mean that the relation has changed over the years. ``mse`` is
+    in hours for every variant.
+    """
     rows = materialize(read_features(spark, data_dir).where(has_hours()).drop("review_no"))
 
     def run(experiment: Experiment) -> list[tuple]:
@@ -137,7 +154,10 @@ def regression_cohort_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log-hours regression's errors with all features, without each one in turn, and without any."""
+    """The log-hours regression's errors with all features, without each one in turn, and without any.
+
+    A feature matters as much as the error rises when it is ``dropped``. Errors are in log hours.
+    """
     holdout = _holdout(spark, data_dir).where(has_log_hours())
     cells = collect_cells_by(holdout.rows.withColumns({"side": holdout.side, "response": F.col("log_hours")}), "side")
     train, dev = cells["train"], cells["dev"]
@@ -150,7 +170,10 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def per_product_elastic_net(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """One elastic net per product, compared on dev with that product's mean; saves all models as one table."""
+    """One elastic net per product, compared on dev with that product's mean; saves all models as one table.
+
+    A ``dev_mse`` below ``mean_dev_mse`` means that the features say something beyond which game it is.
+    """
     holdout = _holdout(spark, data_dir, "product_id").where(F.col("product_id").isNotNull())
     models = elastic_net_per_group(holdout, "product_id", PER_PRODUCT_PENALTY)
     models = publish(models, f"{output_folder(spark, out_dir)}/product_models")

@@ -29,7 +29,11 @@ AUDIENCE_SIZE = 100
 
 
 def score_requested_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Predicted hours for each request whose ids the model knows; writes them and how many were dropped."""
+    """Predicted hours for each request whose ids the model knows; writes them and how many were dropped.
+
+    Retries of a request count once. Dropped requests are stored beside the scored ones, so that they can be served
+    in another way.
+    """
     out_dir = output_folder(spark, out_dir)
     requests = read_table(spark, data_dir, "score_requests").drop("requested_at").distinct()
     scored = saved_factor_model(spark, data_dir).predict(requests)
@@ -46,7 +50,10 @@ def score_requested_pairs(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def factor_errors_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved model's coverage and errors by power-of-ten bands of user and product rating counts."""
+    """The saved model's coverage and errors by power-of-ten bands of user and product rating counts.
+
+    One overall error hides that a model can serve heavy users and popular games well and everyone else badly.
+    """
     ratings, model = read_ratings(spark, data_dir), saved_factor_model(spark, data_dir)
 
     def band_and_factors(axis: Axis) -> DataFrame:
@@ -71,13 +78,20 @@ def top_products_per_user(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def top_users_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every saved product, the hundred users who have not reviewed it with the most predicted hours."""
+    """For every saved product, the hundred users who have not reviewed it with the most predicted hours.
+
+    These are the people to tell about the game. ``score`` is the predicted log hours; ties go by name.
+    """
     model = saved_factor_model(spark, data_dir)
     return top_matches(model.products, model.users, AUDIENCE_SIZE, excluded=read_table(spark, data_dir, "reviews"))
 
 
 def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's ten nearest products by the exact cosine of their saved factors."""
+    """Each product's ten nearest products by the exact cosine of their saved factors.
+
+    Cosines that agree to nine decimals tie and go by id. A product whose factors are all zero has no direction and
+    takes no part.
+    """
     products = unit_factors(read_table(spark, data_dir, "saved_product_factors"))
     others = products.withColumnRenamed("product_id", "other_product_id")
     itself = products.withColumn("other_product_id", F.col("product_id"))
@@ -86,7 +100,11 @@ def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten users of similar taste for every saved user; a few are not among the true ten nearest."""
+    """Ten users of similar taste for every saved user; a few are not among the true ten nearest.
+
+    Comparing all users with each other is out of reach. ``similarity`` is always the true cosine of the two users'
+    factors.
+    """
     return approximate_neighbours(read_table(spark, data_dir, "saved_user_factors"), "username", LIST_LENGTH)
 
 

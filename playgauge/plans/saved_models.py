@@ -26,7 +26,11 @@ def _class_counts(counted: Column | bool = True, prefix: str = "") -> list[Colum
 
 
 def score_saved_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every saved model's prediction for every review, stored by model."""
+    """Every saved model's prediction for every review, stored by model.
+
+    ``prediction`` is in hours for a regression and is the probability of high hours for a classifier, which also
+    gives a ``predicted_label``.
+    """
     scored = predict_saved(read_features(spark, data_dir), read_table(spark, data_dir, "saved_models"))
     # The name is also kept inside the files, because a folder name cannot tell an empty one from null.
     predictions = scored.select("review_no", "model_name", "prediction", predicted_label())
@@ -35,7 +39,10 @@ def score_saved_models(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def select_best_estimator(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The saved regressions' errors on newly crawled reviews; publishes the best one as ``current_model``."""
+    """The saved regressions' errors on newly crawled reviews; publishes the best one as ``current_model``.
+
+    All are compared in hours, whatever they were fitted to, and a delivery that was sent again counts once.
+    """
     out_dir, models = output_folder(spark, out_dir), _models(spark, data_dir, *REGRESSION_TARGETS)
     feed = read_table(spark, data_dir, "review_feed").where(has_hours())
     scored = predict_saved(feed.select("delivery_no", "hours", *feature_columns()).distinct(), models)

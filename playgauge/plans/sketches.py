@@ -37,7 +37,10 @@ def _in_scopes(reviews: DataFrame, value: Column) -> DataFrame:
 
 
 def approx_hours_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of the median and 90th percentile of hours: overall, per year and per product."""
+    """Estimates of the median and 90th percentile of hours: overall, per year and per product.
+
+    These are the label and outlier thresholds. One pass shows how well a single value of each suits all groups.
+    """
     hours = _in_scopes(_read_reviews(spark, data_dir).where(has_hours()), F.col("hours"))
     quantiles = F.percentile_approx("value", [0.5, OUTLIER_QUANTILE], QUANTILE_ACCURACY)
     return hours.groupBy("scope", "group_id").agg(
@@ -46,7 +49,10 @@ def approx_hours_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of the number of distinct usernames: overall, per year and per product."""
+    """Estimates of the number of distinct usernames: overall, per year and per product.
+
+    They tell in advance how large a user index and a factor table will be.
+    """
     reviews = _read_reviews(spark, data_dir).where(F.col("username").isNotNull())
     # The sketch would skip the empty name, so it is given hashes.
     users = _in_scopes(reviews, F.xxhash64("username"))

@@ -36,7 +36,11 @@ def positional_split(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def split_order_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the hold-out set differs when reviews without hours are dropped after the cut or before it."""
+    """How the hold-out set differs when reviews without hours are dropped after the cut or before it.
+
+    The regressions do the former and the classifier the latter, so their dev sets are not the same. ``n_moved``
+    counts the reviews that the other method puts on the other side.
+    """
     reviews = read_table(spark, data_dir, "reviews")
     cut_first, drop_first = concurrently(
         spark, lambda split: split(reviews, "review_no"), [split_then_drop, drop_then_split]
@@ -59,7 +63,10 @@ def split_order_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contiguous_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each train review's place among five unshuffled cross-validation folds."""
+    """Each train review's place among five unshuffled cross-validation folds.
+
+    Folds follow the order of the dump, like the hold-out itself, and the first ones take any rows left over.
+    """
     train = split_then_drop(read_table(spark, data_dir, "reviews"), "review_no").train
     folds = consecutive_folds(train, "review_no")
     size = constant(folds.sizes, "array<bigint>")[F.col("fold")]
@@ -88,13 +95,20 @@ def random_sample_split(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def median_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each review's label: 1 if its hours exceed the exact train median, else 0."""
+    """Each review's label: 1 if its hours exceed the exact train median, else 0.
+
+    The dev rows have no say in the ``threshold``, and hours equal to it count as low.
+    """
     holdout, threshold = label_by_median(drop_then_split(read_table(spark, data_dir, "reviews"), "review_no"))
     return holdout.rows.select("review_no", holdout.side, F.lit(threshold).cast("double").alias("threshold"), "label")
 
 
 def outlier_trim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The train reviews up to the exact 90th percentile of their hours, and all dev reviews."""
+    """The train reviews up to the exact 90th percentile of their hours, and all dev reviews.
+
+    A few extreme players would dominate a squared error. The dev set stays whole, so that a model fitted without
+    them is still tested on them.
+    """
     holdout = split_then_drop(read_table(spark, data_dir, "reviews"), "review_no")
     threshold = F.lit(outlier_threshold(holdout.train)).cast("double")
     kept = holdout.rows.where(~holdout.in_train | (F.col("hours") <= threshold))
@@ -102,7 +116,11 @@ def outlier_trim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def year_cohort_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Size, reach, median hours and class balance of the old, new and undated reviews; stores them by cohort."""
+    """Size, reach, median hours and class balance of the old, new and undated reviews; stores them by cohort.
+
+    ``share_high`` uses the one train median for all cohorts, so it shows how far the classes shift between the
+    periods that the cohort experiments compare.
+    """
     holdout, _ = label_by_median(drop_then_split(read_table(spark, data_dir, "reviews"), "review_no"))
     labelled = holdout.rows.select("*", holdout.side, cohort(valid_year()).alias("cohort"))
     labelled = publish(labelled, f"{output_folder(spark, out_dir)}/labelled_reviews", partition_by=["cohort"])
