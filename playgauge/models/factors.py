@@ -26,7 +26,8 @@ from playgauge.sources.tables import read_table
 
 # MLlib works on blocks of about this many ratings and keeps all ratings of one id in one block.
 RATINGS_PER_BLOCK = 4_000_000
-_LEAST_RATINGS_PER_BLOCK = 10_000
+# Every user block writes to every product block, so more blocks only pay while such a pair shares this many.
+_LEAST_RATINGS_PER_BLOCK_PAIR = 2_000
 _MLLIB_MAX_IDS = 2**31
 
 
@@ -145,7 +146,8 @@ class FactorTrainer:
             return concurrently(self.spark, lambda settings: self._fit_with_joins(matrix, settings), grid)
 
     def _fit_with_mllib(self, triples: DataFrame, settings: FactorSettings) -> FactorModel:
-        busy_cores = min(self.spark.sparkContext.defaultParallelism, self._n_ratings // _LEAST_RATINGS_PER_BLOCK)
+        worthwhile_blocks = math.isqrt(self._n_ratings // _LEAST_RATINGS_PER_BLOCK_PAIR)
+        busy_cores = min(self.spark.sparkContext.defaultParallelism, worthwhile_blocks)
         n_blocks = max(math.ceil(self._n_ratings / self._ratings_per_block), busy_cores, 2)
         als = ALS(
             rank=settings.n_factors,

@@ -5,17 +5,19 @@ A *lines* table has ``line_no`` (unique; the order of the whole dump), ``file_na
 
 from __future__ import annotations
 
+import re
 import warnings
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from playgauge.operators.joins import estimated_bytes, lookup
 from playgauge.operators.ordering import with_offset
+from playgauge.sources.filesystem import matching_paths
 from playgauge.sources.literals import parse_record, typed_fields
 from playgauge.sources.scratch import materialize
 from playgauge.sources.tables import REVIEW_COLUMNS
@@ -35,10 +37,10 @@ def read_lines(
 ) -> DataFrame:
     """Text files, gzip or plain, as a lines table with each line's ``position`` in its file, from 1.
 
-    ``path`` is a file, a folder or a pattern; ``file_names`` can narrow it. Lines are numbered through the
-    files in name order. A gzip file can only be read from its start, so the lines are first copied to a
-    splittable table. A file too large for one task to unpack may come in pieces, as a folder
-    ``file_name=<name>`` of files in name order.
+    ``path`` is a file, a folder or a pattern. Files are named relative to it, and ``file_names`` can choose
+    among them. Lines are numbered through the files in name order. A gzip file can only be read from its
+    start, so the lines are first copied to a splittable table. A file too large for one task to unpack may
+    come in pieces, as a folder ``file_name=<name>`` of files in name order.
     """
     text = _open_files(spark, path, "text")
     if file_names is not None:
@@ -66,12 +68,20 @@ def _open_files(spark: SparkSession, path: str, file_format: str) -> DataFrame:
     reader = spark.read.format(file_format).option("lineSep", "\n")
     files = reader.load(path)
     if "file_name" not in files.columns:
-        return files.withColumn("file_name", F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))))
+        return files.withColumn("file_name", _relative_name(spark, path))
     # Declared as text, so that a name such as 007 is not taken for a number.
     files = reader.schema(files.drop("file_name").schema.add("file_name", "string")).load(path)
     return files.withColumn("file_name", F.coalesce("file_name", F.lit("")))
 
 
+def _relative_name(spark: SparkSession, path: str) -> Column:
+    """A file's path below the last folder of ``path`` that is no pattern, so that names in two folders differ."""
+    fixed_part = re.sub(r"[^/]*[*?\[{].*", "", path) or "."
+    depth = len(re.findall("[^/]+", matching_paths(spark, fixed_part)[0]))
+    encoded = F.regexp_replace("_metadata.file_path", f"^([^/]+/+){{1,{depth}}}", "")
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
 def decode(lines: DataFrame, extract: Callable[[dict], Sequence], columns: str) -> DataFrame:
     """Parse each line of a lines table or stream, and add the ``columns`` that ``extract`` takes from its record.
 

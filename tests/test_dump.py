@@ -12,7 +12,7 @@ from playgauge.jobs import census, conversion, prepared_json
 from playgauge.jobs.classification import run_classification
 from playgauge.jobs.estimation import run_estimation
 from playgauge.jobs.ingestion import BadLineError, ingest, ingest_dump, load_whole_files
-from playgauge.sources.dump import decode_reviews, read_lines
+from playgauge.sources.dump import decode_reviews, list_files, read_lines
 from playgauge.sources.outputs import read_current, read_report, versions
 from playgauge.sources.tables import REVIEW_FIELDS, read_table
 from tests import brute_force as plain
@@ -53,6 +53,16 @@ def test_lines_are_numbered_through_files_in_name_order(spark, tmp_path, as_if_l
         assert_same_rows(read_lines(spark, str(tmp_path)), expected)
 
 
+def test_files_of_the_same_name_in_two_folders_stay_apart(spark, tmp_path):
+    write_gzip(tmp_path / "mon" / "b.gz", b"first")
+    write_gzip(tmp_path / "tue" / "a.gz", b"second")
+    write_gzip(tmp_path / "tue" / "b.gz", b"third")
+    expected = [(1, "mon/b.gz", 1, "first"), (2, "tue/a.gz", 1, "second"), (3, "tue/b.gz", 1, "third")]
+    assert_same_rows(read_lines(spark, f"{tmp_path}/*/*.gz"), expected)
+    assert_same_rows(read_lines(spark, f"file://{tmp_path}/tue/b.gz"), [(1, "b.gz", 1, "third")])
+    assert_same_rows(list_files(spark, f"{tmp_path}/tue/"), [("a.gz",), ("b.gz",)])
+
+
 def test_a_single_gzip_file_is_decoded_by_several_tasks(spark, medium_dir, tmp_path):
     lines = [row["line"].encode() for row in table(medium_dir, "review_lines")]
     write_gzip(tmp_path / "whole.gz", *lines)
