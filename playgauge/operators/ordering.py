@@ -13,6 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playgauge.session import shuffle_partitions
 from playgauge.sources.local import constant
 from playgauge.sources.scratch import materialize
 
@@ -52,8 +53,12 @@ def with_running_totals(frame: DataFrame, groups: Sequence[str], order: str, cou
         *[F.zeroifnull(F.sum(count).over(earlier_ranges)).alias(f"{count}_so_far") for count in counts],
         *[F.sum(count).over(whole_group).alias(f"{count}_total") for count in counts],
     )
-    so_far = {f"{count}_so_far": F.col(f"{count}_so_far") + F.sum(count).over(own_range) for count in counts}
-    return ranged.join(offsets, [*groups, "_range"]).withColumns(so_far).drop("_range")
+    # The window alone would hash the ranges, and several of them would meet in one task.
+    apart = ranged.repartitionById(shuffle_partitions(frame.sparkSession), F.col("_range"))
+    within = {f"_{count}_within": F.sum(count).over(own_range) for count in counts}
+    so_far = {f"{count}_so_far": F.col(f"{count}_so_far") + F.col(f"_{count}_within") for count in counts}
+    joined = apart.withColumns(within).join(materialize(offsets), [*groups, "_range"])
+    return joined.withColumns(so_far).drop("_range", *within)
 
 
 def _in_ranges(frame: DataFrame, order: Sequence[str]) -> DataFrame:

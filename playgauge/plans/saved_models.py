@@ -105,7 +105,8 @@ def saved_classifier_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     exceeded = F.greatest(nearest - (F.col("prediction") <= nearest / 100).cast("int"), F.lit(0)).cast("int")
     counts = scored.groupBy("model_name", exceeded.alias("cutoff_percent")).agg(*_class_counts())
     cutoffs = models.select("model_name", F.explode(F.sequence(F.lit(0), F.lit(99))).alias("cutoff_percent"))
-    counts = cutoffs.join(counts, ["model_name", "cutoff_percent"], "left").fillna(0, ["high", "low"])
+    # A left join would make the optimizer score every review once more, just to check that its key is not null.
+    counts = cutoffs.join(counts, ["model_name", "cutoff_percent"], "full").fillna(0, ["high", "low"])
 
     model = Window.partitionBy("model_name")
     flagged = model.orderBy(F.desc("cutoff_percent"))

@@ -9,6 +9,7 @@ from playgauge.functions.fields import has_hours
 from playgauge.models.alternating import FactorSettings, solve_products, solve_users
 from playgauge.operators.features import read_ratings
 from playgauge.operators.joins import plan_salting
+from playgauge.operators.ordering import with_running_totals
 from playgauge.operators.rating_matrix import rating_matrix
 from playgauge.operators.splits import split_then_drop
 from playgauge.plans import regression, saved_models, sketches, splits
@@ -64,6 +65,19 @@ def test_groups_are_reduced_before_their_only_shuffle(spark, sample_dir, query):
     assert plan.count("Exchange") == 1 and "partial_" in plan.split("Exchange")[1]
 
 
+def test_cutoffs_score_each_review_once(spark, sample_dir):
+    assert final_plan(saved_models.saved_classifier_cutoffs(spark, sample_dir)).count(".intercept") == 1
+
+
+def test_running_totals_give_each_range_a_task_of_its_own(spark):
+    rows = spark.range(8_000).selectExpr("'all' AS group", "id", "1 AS n")
+    many_partitions = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, many_partitions):
+        running = with_running_totals(rows, ["group"], "id", ["n"])
+        assert len(re.findall(r"\bExchange", final_plan(running))) == 1
+        assert running.where("n_so_far = id + 1").select(F.spark_partition_id()).distinct().count() == 16
+
+
 def test_a_sweep_moves_factors_and_partial_sums_but_no_ratings(spark, medium_dir):
     with rating_matrix(read_ratings(spark, medium_dir)) as matrix:
         # A cached table reveals its partitioning once it has been computed.
