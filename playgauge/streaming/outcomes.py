@@ -7,10 +7,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playgauge.functions.buckets import uniform_draw
 from playgauge.functions.fields import has_both_ids
 from playgauge.models.factors import FactorModel, saved_factor_model
 from playgauge.operators.features import rating_table
-from playgauge.operators.joins import Salting, plan_salting
+from playgauge.operators.joins import PROBE_FRACTION, Salting, plan_salting
 from playgauge.session import concurrently
 from playgauge.sources.local import local_frame
 from playgauge.sources.outputs import publish, publish_once, read_appended, read_current, versions
@@ -22,6 +23,7 @@ from playgauge.streaming.runner import for_each_batch, once_each
 OUTCOME_HOURS = 168
 _OUTCOME_MICROS = OUTCOME_HOURS * 3_600_000_000
 
+_IDS = ("username", "product_id")
 OUTCOME_SCHEMA = "request_no bigint, delivery_no bigint, log_hours double, log_prediction double"
 _SALTS_SCHEMA = "requests map<bigint, int>, deliveries map<bigint, int>"
 
@@ -41,12 +43,16 @@ def busy_pairs(past_requests: DataFrame, past_feed: DataFrame, out_dir: str) ->
     spark, root = past_feed.sparkSession, f"{out_dir}/busy_pairs"
 
     def salts_of(table: DataFrame) -> dict[int, int]:
-        return plan_salting(_with_pair(table), ["pair"])["pair"].salts
+        # Copies never reach the join, so a flood of retries must not make its pair look busy.
+        number = table.columns[0]
+        probe = _with_pair(table).where(uniform_draw(number) < PROBE_FRACTION).distinct()
+        return plan_salting(probe, ["pair"], fraction=1.0)["pair"].salts
 
     if versions(spark, root):
         salts = read_current(spark, root, _SALTS_SCHEMA).first()
     else:
-        salts = concurrently(spark, salts_of, [past_requests, past_feed])
+        numbered = [past_requests.select("request_no", *_IDS), past_feed.select("delivery_no", *_IDS)]
+        salts = concurrently(spark, salts_of, numbered)
         publish(local_frame(spark, [salts], _SALTS_SCHEMA), root)
     return BusyPairs(Salting("pair", salts[0], "request_salt"), Salting("pair", salts[1], "delivery_salt"))
 
@@ -96,5 +102,4 @@ def stream_request_outcomes(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def _with_pair(rows: DataFrame) -> DataFrame:
     """The rows that have both ids, with these as the single key ``pair``."""
-    ids = ("username", "product_id")
-    return rows.where(has_both_ids()).withColumn("pair", F.struct(*ids)).drop(*ids)
+    return rows.where(has_both_ids()).withColumn("pair", F.struct(*_IDS)).drop(*_IDS)

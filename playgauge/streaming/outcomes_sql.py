@@ -3,8 +3,9 @@
 from playgauge.plans.common_sql import DELIVERIES, IS_RATING, scored_by_factors
 
 STREAM_REQUEST_OUTCOMES = f"""
-WITH {DELIVERIES}, ratings AS (SELECT * FROM deliveries WHERE {IS_RATING})
-SELECT DISTINCT request_no, delivery_no, log_hours, prediction AS log_prediction
-FROM score_requests JOIN ({scored_by_factors("ratings")}) USING (username, product_id)
+WITH {DELIVERIES}, ratings AS (SELECT * FROM deliveries WHERE {IS_RATING}),
+requests AS (SELECT DISTINCT * FROM score_requests)
+SELECT request_no, delivery_no, log_hours, prediction AS log_prediction
+FROM requests JOIN ({scored_by_factors("ratings")}) USING (username, product_id)
 WHERE epoch_us(crawled_at) - epoch_us(requested_at) BETWEEN 0 AND 168 * 3600000000
 """

@@ -119,3 +119,12 @@ def test_pairs_that_flood_either_stream_within_one_second_are_spread(spark, as_i
         matches = join_outcomes(requests, ratings, busy_pairs(requests, ratings, str(tmp_path)))
         sizes = [row["count"] for row in matches.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 40_000 and max(sizes) < 2 * 40_000 / 20
+
+
+def test_retries_do_not_make_a_pair_busy_and_the_salts_outlast_a_restart(spark, tmp_path):
+    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 'guest', string(id)) AS username", "'77' AS product_id")
+    retried = rows.withColumn("request_no", F.expr("if(username = 'guest', 0, id)"))
+    feed = rows.withColumnRenamed("id", "delivery_no")
+    busy = busy_pairs(retried, feed, str(tmp_path))
+    assert (len(busy.requests.salts), len(busy.deliveries.salts)) == (0, 1)
+    assert busy_pairs(retried, feed.where("username <> 'guest'"), str(tmp_path)) == busy
