@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from playgauge.sources.filesystem import remove_at_exit, remove_early
 
 # The tables that ``materialize`` has written within the innermost ``scratch_scope`` of this thread.
 _scoped_tables: ContextVar[list[str]] = ContextVar("scoped_tables")
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,22 +48,39 @@ def materialize(frame: DataFrame) -> DataFrame:
     by column and tells the optimizer its true size.
     """
     path = new_folder(frame.sparkSession)
-    table = write_table(frame, path)
-    remove_at_exit(frame.sparkSession, path)
-    _scoped_tables.get([]).append(path)
+    try:
+        table = write_table(frame, path)
+    finally:
+        remove_at_exit(frame.sparkSession, path)
+        _scoped_tables.get([]).append(path)
+    _table_paths[table] = path
     return table
 
 
+def release(*tables: DataFrame) -> None:
+    """Remove materialized tables that nothing will read again. Any other DataFrame is left alone."""
+    for table in tables:
+        if table in _table_paths:
+            remove_early(table.sparkSession, _table_paths.pop(table))
+
+
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the tables that are materialized within the block as soon as it ends.
 
-    Work that repeats, such as the batches of a stream, then needs no more space than one repetition.
+    Work that repeats, such as the batches of a stream, then needs no more space than one repetition. The
+    block gets a function that lets a table, such as its result, live on in the enclosing scope.
     """
-    paths = []
+    paths, outer_paths = [], _scoped_tables.get([])
+
+    def keep(table: DataFrame) -> DataFrame:
+        paths.remove(_table_paths[table])
+        outer_paths.append(_table_paths[table])
+        return table
+
     outer = _scoped_tables.set(paths)
     try:
-        yield
+        yield keep
     finally:
         _scoped_tables.reset(outer)
         for path in paths:
