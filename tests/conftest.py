@@ -36,14 +36,26 @@ def spark():
     return session
 
 
+def tables_named(name: str) -> str:
+    """A folder below ``TEST_DATA_DIR``, unless the name is an absolute path."""
+    if not Path(name).is_absolute() and not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytest.ExitCode.USAGE_ERROR)
+    return name if Path(name).is_absolute() else str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return tables_named("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return tables_named("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return tables_named("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -64,4 +76,4 @@ def data_dir(request, spark):
         with settings(spark, {**LARGE_TABLE_SETTINGS, "spark.sql.session.timeZone": "Pacific/Auckland"}):
             yield request.getfixturevalue("odd_dir")
     else:
-        yield str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+        yield tables_named(request.param)
