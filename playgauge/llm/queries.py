@@ -10,6 +10,7 @@ from playgauge.llm.corpus import or_empty, read_corpus_table, store, tokenizer_f
 from playgauge.llm.exact_repeats import remove_exact_repeats
 from playgauge.llm.licences import scan_licences
 from playgauge.llm.near_duplicates import near_duplicate_classes
+from playgauge.llm.neighbour_graph import nearest_neighbours
 from playgauge.llm.packing import pack
 from playgauge.llm.passages import remove_repeated_passages
 from playgauge.llm.sentence_pieces import encode
@@ -18,6 +19,14 @@ from playgauge.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score
 PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_VOCABULARY = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
+QUERY_SPACING = 20
+N_NEIGHBOURS = 20
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the largest inner product that a graph search finds."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, F.col("vec_id") % QUERY_SPACING == 0, N_NEIGHBOURS)
 
 
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
