@@ -9,7 +9,7 @@ from playgauge.llm.corpus import KEY, attach, document_key, let, or_empty, store
 from playgauge.sources.scratch import scratch_scope
 
 MAX_SHARE = 0.05
-MIN_PAGES = 5
+MIN_PAGES = 3
 
 # The HTML elements that begin a new line, and the commonest character references. The ampersand must come last.
 BLOCK_TAGS = (
@@ -68,7 +68,7 @@ def drop_boilerplate(
 
 def host_of(url: Column) -> Column:
     """The lower-case host of a URL without user, port, final dot or a leading ``www.``; null if there is none."""
-    pattern = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:\s]*[^/?#:\s.])"
+    pattern = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?+(?:[^/?#@]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:\s]*[^/?#:\s.])"
     return F.nullif(F.regexp_extract(F.lower(url), pattern, 1), F.lit(""))
 
 

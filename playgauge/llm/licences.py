@@ -48,8 +48,8 @@ def scan_licences(
         .join(F.broadcast(index), "bigram")
         .where(2 * F.least("size", "template_size") / both_sizes >= min_dice)
     )
-    shared = candidates.groupBy(*KEY, "part_no", "size", "template", "template_size", "licence").count()
-    matches = shared.withColumn("dice", 2 * F.col("count") / both_sizes).where(F.col("dice") >= min_dice)
+    pairs = candidates.groupBy(*KEY, "part_no", "size", "template", "template_size", "licence")
+    matches = pairs.agg((2 * F.count_distinct("bigram") / both_sizes).alias("dice")).where(F.col("dice") >= min_dice)
 
     ranked = F.struct(-F.col("dice"), -F.col("template_size"), "licence", "dice")
     per_part = matches.groupBy(*KEY, "part_no").agg(F.min(ranked).alias("best"))

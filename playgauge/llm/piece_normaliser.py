@@ -68,7 +68,7 @@ class Normaliser:
         data = np.frombuffer(text, np.uint8)
         starts = np.flatnonzero((data & 0xC0) != 0x80)
         lengths = np.diff(starts, append=len(data))
-        if not len(self.trie):
+        if not len(self.trie) and not self.protected:
             return data, np.repeat(starts, lengths), len(text) - len(text.lstrip(b" "))
 
         taken, replacement = self._longest_rules(data, starts)
@@ -91,6 +91,8 @@ class Normaliser:
     def _longest_rules(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Walk the trie from all ``starts`` at once: the bytes that the longest rule takes, and its replacement."""
         taken, replacement = np.zeros(len(starts), np.int64), np.full(len(starts), -1)
+        if not len(self.trie):
+            return taken, replacement
         walkers, nodes, depth = np.arange(len(starts)), np.full(len(starts), _child_offset(self.trie[0])), 0
         while len(walkers):
             places = starts[walkers] + depth
