@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from playgauge.llm.arrays import list_array, run_bounds, slices, whole_groups
 from playgauge.llm.components import connected_components
-from playgauge.llm.corpus import KEY, attach, join_table, store, texts, texts_of, unpack, with_repeated_key
+from playgauge.llm.corpus import KEY, NULL_ID, attach, join_table, store, texts, texts_of, unpack, with_repeated_key
 from playgauge.llm.probminhash import (
     ROUNDING,
     Bag,
@@ -56,7 +56,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     ids and repeated rows count.
     """
     return attach(docs, _roots(docs, similarity)).select(
-        "row.doc_id", F.col("root.id").alias("class_id"), (F.col("root") == F.struct(*KEY)).alias("kept")
+        "row.doc_id",
+        F.nullif(F.col("root.id"), F.lit(NULL_ID)).alias("class_id"),
+        (F.col("root") == F.struct(*KEY)).alias("kept"),
     )
 
 

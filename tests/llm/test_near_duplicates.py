@@ -87,8 +87,8 @@ def test_registers_agree_with_the_probability_jaccard(seed):
 
 def test_a_tile_connects_what_all_its_pairs_connect():
     bags, everyone = [random_bag(seed, 8, 11) for seed in range(40)], np.arange(40)
-    similar = [(i, j) for i, j in combinations(everyone, 2) if probability_jaccard(bags[i], bags[j]) >= 0.72]
-    links = list(connecting_links(bags, everyone, everyone, everyone, 0.72))
+    similar = [(i, j) for i, j in combinations(everyone, 2) if probability_jaccard(bags[i], bags[j]) >= 0.64]
+    links = list(connecting_links(bags, everyone, everyone, everyone, 0.64))
     assert roots_of(40, links) == roots_of(40, similar) and 3 < len(links) == 40 - len(set(roots_of(40, links)))
 
 

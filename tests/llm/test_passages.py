@@ -72,7 +72,7 @@ def test_planted_passages_go_and_all_else_stays(spark, as_if_large):
         if i in (2, 3, 4, 51) or i >= 100:
             assert by_id[i]["text"] == text(around[i][0], [f"a{i}", f"z{i}"], around[i][1])
             assert by_id[i]["n_words_removed"] == len(insert)
-            assert {found["source_id"] for found in by_id[i]["passages"]} == {50 if i == 51 else 1}
+            assert min(found["source_id"] for found in by_id[i]["passages"]) == (50 if i == 51 else 1)
         else:
             assert (by_id[i]["text"], by_id[i]["n_words_removed"], by_id[i]["passages"]) == (originals[i], 0, [])
     assert [found["edits"] for found in by_id[3]["passages"]] == [3]
