@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playgauge.functions.buckets import SAMPLE_PERCENT
 from playgauge.functions.fields import has_both_ids, has_log_hours, log_hours
 from playgauge.jobs.conversion import ConvertedDump, convert
-from playgauge.models.factors import SCORES_SCHEMA, FactorTrainer, evaluate_factors
+from playgauge.models.factors import SCORES_SCHEMA, evaluate_factors, fit_factors
 from playgauge.operators.splits import Holdout, sample_at_random, sample_by_hash, split_by_hash
 from playgauge.session import timed
 from playgauge.sources.json_lines import parse_json, typed_columns
@@ -26,13 +26,12 @@ def train_recommender(reviews: Holdout, out_dir: str, key: str = "line_no") -> D
     The errors are those of the model as loaded from its saved files. Ratings that lack an id count towards
     their side's size but are neither fitted nor scored.
     """
-    # Indexing, fitting and scoring all read the ratings, so the source is parsed and sampled only once.
+    # Fitting and scoring both read the ratings, so the source is parsed and sampled only once.
     columns = [key, "username", "product_id", log_hours().alias("log_hours"), reviews.in_train.alias("in_train")]
     rated = materialize(reviews.rows.where(has_log_hours()).select(columns))
     ratings = Holdout(rated, F.col("in_train"))
-    trainer = FactorTrainer(ratings.train.where(has_both_ids()))
-    model, seconds = timed(trainer.fit)
-    scores = evaluate_factors(model.save(f"{out_dir}/model", trainer.indexes), ratings)
+    model, seconds = timed(lambda: fit_factors(ratings.train.where(has_both_ids())))
+    scores = evaluate_factors(model.save(f"{out_dir}/model"), ratings)
     return publish_report(local_frame(rated.sparkSession, [(*scores, seconds)], REPORT_SCHEMA), f"{out_dir}/report")
 
 

@@ -1,8 +1,7 @@
-"""Non-negative alternating least squares as DataFrame joins and sums.
+"""The equations of non-negative alternating least squares, and their solution.
 
-This covers what MLlib's ALS cannot do: start from given factors, solve one side only, and split an id
-whose ratings are too many for one task. Spark sums each id's normal equations, partially before any
-shuffle; NumPy then solves these small systems a batch at a time.
+With one side's factors held fixed, an id's loss depends on a few sums over its ratings. Spark forms these,
+partially before any shuffle; NumPy then solves the small systems a batch at a time. ``sweeps`` repeats this.
 
 The loss is the sum over ratings of ``(value - u.v)^2 + penalty * (|u|^2 + |v|^2)``.
 """
@@ -18,8 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playgauge.functions.vectors import symmetric, to_lists, to_matrix
-from playgauge.operators.indexing import PRODUCT, USER, Axis
-from playgauge.operators.rating_matrix import RatingMatrix
+from playgauge.operators.indexing import Axis
 
 
 class FactorSettings(NamedTuple):
@@ -33,6 +31,10 @@ class FactorSettings(NamedTuple):
 # What every factor of a product starts from when a saved model lacks the product.
 UNKNOWN_FACTOR = 0.5
 
+SOLVED_COLUMNS = (
+    "n_ratings bigint, factors array<double>, squared_error double, own_penalty double, partner_penalty double"
+)
+
 # Exchanging all wrong variables at once may cycle; after this many tries they are exchanged one at a time.
 _FULL_EXCHANGES = 12
 
@@ -63,34 +65,16 @@ def solve_factors(equations: DataFrame, axis: Axis, settings: FactorSettings) ->
     The parts are ``squared_error``, ``own_penalty`` and ``partner_penalty``. If ``equations`` also has the
     columns ``anchor`` and ``anchor_weight``, ``anchor_weight * |factors - anchor|^2`` is minimised with them.
     """
-    key, size, penalty = axis.key, settings.n_factors, settings.penalty
+    key, penalty = axis.key, settings.penalty
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            gram, pull = symmetric(to_matrix(batch["gram"])), to_matrix(batch["pull"])
-            ridge = penalty * batch["n_ratings"].to_numpy()
-            diagonal, target = ridge, pull
-            if "anchor" in batch.schema.names:
-                weight = batch["anchor_weight"].to_numpy()
-                diagonal, target = ridge + weight, pull + weight[:, None] * to_matrix(batch["anchor"])
-            factors = solve_non_negative(gram + diagonal[:, None, None] * np.eye(size), target)
-            explained = (factors * (2 * pull - np.einsum("nij,nj->ni", gram, factors))).sum(axis=1)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    key: batch[key],
-                    "n_ratings": batch["n_ratings"],
-                    "factors": to_lists(factors),
-                    "squared_error": batch["squares"].to_numpy() - explained,
-                    "own_penalty": ridge * (factors**2).sum(axis=1),
-                    "partner_penalty": penalty * np.trace(gram, axis1=1, axis2=2),
-                }
-            )
-
-    return equations.mapInArrow(
-        solve,
-        f"{key} string, n_ratings bigint, factors array<double>, "
-        "squared_error double, own_penalty double, partner_penalty double",
-    )
+            sums = batch["n_ratings"].to_numpy(), batch["squares"].to_numpy(), *map(to_matrix, batch.select(["gram", "pull"]))
+            anchored = "anchor" in batch.schema.names
+            anchors = (to_matrix(batch["anchor"]), batch["anchor_weight"].to_numpy()) if anchored else ()
+            yield solve_equations(*sums, penalty, *anchors).add_column(0, key, batch[key])
+
+    return equations.mapInArrow(solve, f"{key} string, {SOLVED_COLUMNS}")
 
 
 def best_factors(pairs: DataFrame, axis: Axis, settings: FactorSettings) -> DataFrame:
@@ -98,14 +82,31 @@ def best_factors(pairs: DataFrame, axis: Axis, settings: FactorSettings) -> Data
     return solve_factors(normal_equations(pairs, axis, settings), axis, settings)
 
 
-def solve_users(matrix: RatingMatrix, products: DataFrame, settings: FactorSettings) -> DataFrame:
-    """One half of a sweep: the best user factors for the given product factors."""
-    return best_factors(matrix.with_products(products.select(PRODUCT.key, "factors")), USER, settings)
-
-
-def solve_products(matrix: RatingMatrix, users: DataFrame, settings: FactorSettings) -> DataFrame:
-    """The other half: the best product factors for the given user factors."""
-    return best_factors(matrix.with_users(users.select(USER.key, "factors")), PRODUCT, settings)
+def solve_equations(
+    n_ratings: np.ndarray,
+    squares: np.ndarray,
+    upper_gram: np.ndarray,
+    pull: np.ndarray,
+    penalty: float,
+    anchor: np.ndarray | None = None,
+    anchor_weight: np.ndarray | None = None,
+) -> pa.RecordBatch:
+    """The ``SOLVED_COLUMNS`` of each id, from its sums as ``normal_equations`` describes them."""
+    gram, ridge = symmetric(upper_gram), penalty * n_ratings
+    diagonal, target = ridge, pull
+    if anchor is not None:
+        diagonal, target = ridge + anchor_weight, pull + anchor_weight[:, None] * anchor
+    factors = solve_non_negative(gram + diagonal[:, None, None] * np.eye(pull.shape[1]), target)
+    explained = (factors * (2 * pull - np.einsum("nij,nj->ni", gram, factors))).sum(axis=1)
+    return pa.record_batch(
+        {
+            "n_ratings": n_ratings,
+            "factors": to_lists(factors),
+            "squared_error": squares - explained,
+            "own_penalty": ridge * (factors**2).sum(axis=1),
+            "partner_penalty": penalty * np.trace(gram, axis1=1, axis2=2),
+        }
+    )
 
 
 def solve_non_negative(systems: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -130,5 +131,5 @@ def solve_non_negative(systems: np.ndarray, targets: np.ndarray) -> np.ndarray:
         free[unsolved] ^= wrong
         unsolved = unsolved[wrong.any(axis=1)]
         if not len(unsolved):
-            break
-    return np.maximum(solutions, 0.0)
+            return np.maximum(solutions, 0.0)
+    raise ArithmeticError(f"{len(unsolved)} systems of non-negative least squares did not settle.")

@@ -2,33 +2,29 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playgauge.functions.buckets import SEED, uniform_draw
 from playgauge.functions.metrics import mean_squared_error, regression_errors
 from playgauge.functions.vectors import dot
-from playgauge.models.alternating import FactorSettings, solve_products, solve_users
-from playgauge.operators.indexing import AXES, PRODUCT, USER, Axis, build_index, with_numbers
+from playgauge.models.alternating import FactorSettings
+from playgauge.models.sweeps import PAIRS_PER_BLOCK, factor_table, sweeper
+from playgauge.operators.indexing import AXES, PRODUCT, USER, Axis, number_ids
 from playgauge.operators.joins import lookup_all
-from playgauge.operators.rating_matrix import RatingMatrix, rating_matrix
 from playgauge.operators.splits import Holdout
 from playgauge.session import concurrently
+from playgauge.sources.local import constant
 from playgauge.sources.outputs import current_version, publish_together
-from playgauge.sources.scratch import materialize
+from playgauge.sources.scratch import materialize, release, scratch_scope
 from playgauge.sources.tables import read_table
 
-# MLlib works on blocks of about this many ratings and keeps all ratings of one id in one block.
-RATINGS_PER_BLOCK = 4_000_000
-# Every user block writes to every product block, so more blocks only pay while such a pair shares this many.
-_LEAST_RATINGS_PER_BLOCK_PAIR = 2_000
-_MLLIB_MAX_IDS = 2**31
+# The product factors are written down after this many sweeps, which bounds the work that a lost executor repeats.
+SWEEPS_PER_CHECKPOINT = 5
 
 
 @dataclass(frozen=True)
@@ -47,7 +43,7 @@ class FactorModel:
 
     @classmethod
     def from_solved(cls, users: DataFrame, products: DataFrame, n_factors: int) -> FactorModel:
-        """The results of ``solve_users`` and ``solve_products`` as a model, which holds single-precision factors."""
+        """Two tables of solved factors as a model, which holds single-precision factors."""
         factors = F.col("factors").cast("array<float>")
         return cls(
             users.select(USER.key, "n_ratings", factors), products.select(PRODUCT.key, "n_ratings", factors), n_factors
@@ -65,11 +61,6 @@ class FactorModel:
         )
         return users.unionByName(products)
 
-    def materialized(self) -> FactorModel:
-        """The same model on stored tables, which is cheaper to apply than one fresh from its fit."""
-        tables = concurrently(self.users.sparkSession, materialize, [self.users, self.products])
-        return FactorModel(*tables, self.n_factors)
-
     def predict(self, pairs: DataFrame, also: Sequence[str] = ()) -> DataFrame:
         """``pairs`` with the predicted log hours as ``prediction``, which is null if either id is unknown.
 
@@ -82,11 +73,14 @@ class FactorModel:
         prediction = dot("_user", "_product", self.n_factors)
         return lookup_all(pairs, tables, "left").withColumn("prediction", prediction).drop("_user", "_product")
 
-    def save(self, root: str, indexes: Mapping[Axis, DataFrame] | None = None) -> FactorModel:
-        """Publish both factor tables and any ``indexes`` as one version; returns the model as read from it."""
+    def save(self, root: str) -> FactorModel:
+        """Publish the factors and the index of each axis of a fitted model as one version; returns it as read back."""
+
+        def index(axis: Axis) -> tuple[str, DataFrame]:
+            return f"{axis.name}_index", number_ids(self.table(axis).select(axis.key, "n_ratings"), axis)
+
         tables = {f"{axis.name}_factors": self.table(axis) for axis in AXES}
-        tables |= {f"{axis.name}_index": index for axis, index in (indexes or {}).items()}
-        written = publish_together(tables, root)
+        written = publish_together(tables | dict(concurrently(self.users.sparkSession, index, AXES)), root)
         return FactorModel(written["user_factors"], written["product_factors"], self.n_factors)
 
 
@@ -112,71 +106,35 @@ SCORES_SCHEMA = (
 )
 
 
-class FactorTrainer:
-    """Fits factor models to a rating table, whose ids it indexes once for all of them."""
-
-    def __init__(self, ratings: DataFrame, ratings_per_block: int = RATINGS_PER_BLOCK):
-        self.spark = ratings.sparkSession
-        self.ratings = ratings
-        self._ratings_per_block = ratings_per_block
-
-        def index_with_sizes(axis: Axis) -> tuple:
-            index = build_index(ratings, axis)
-            return index, *index.agg(F.count("*"), F.sum("n_ratings"), F.max("n_ratings")).fillna(0).first()
-
-        indexes, n_ids, n_ratings, heaviest = zip(*concurrently(self.spark, index_with_sizes, AXES))
-        self.indexes = dict(zip(AXES, indexes))
-        self._n_ratings = max(n_ratings)
-        self.suits_mllib = 0 < max(heaviest) <= ratings_per_block and max(n_ids) <= _MLLIB_MAX_IDS
-
-    def fit(self, settings: FactorSettings = FactorSettings()) -> FactorModel:
-        """Alternate from a seeded random start, solving products first and users last."""
-        return self.fit_all([settings])[0]
-
-    def fit_all(self, grid: Sequence[FactorSettings]) -> list[FactorModel]:
-        """One model for each of the settings, fitted side by side to ratings that are prepared once.
-
-        MLlib does the fitting unless one id would overflow a block or the ids outnumber its 32-bit indexes.
-        """
-        if self.suits_mllib:
-            numbered = with_numbers(self.ratings, *self.indexes.values())
-            triples = materialize(numbered.select(USER.number, PRODUCT.number, "log_hours"))
-            return concurrently(self.spark, lambda settings: self._fit_with_mllib(triples, settings), grid)
-        with rating_matrix(self.ratings) as matrix:
-            return concurrently(self.spark, lambda settings: self._fit_with_joins(matrix, settings), grid)
-
-    def _fit_with_mllib(self, triples: DataFrame, settings: FactorSettings) -> FactorModel:
-        worthwhile_blocks = math.isqrt(self._n_ratings // _LEAST_RATINGS_PER_BLOCK_PAIR)
-        busy_cores = min(self.spark.sparkContext.defaultParallelism, worthwhile_blocks)
-        n_blocks = max(math.ceil(self._n_ratings / self._ratings_per_block), busy_cores, 2)
-        als = ALS(
-            rank=settings.n_factors,
-            regParam=settings.penalty,
-            maxIter=settings.n_sweeps,
-            nonnegative=True,
-            seed=SEED,
-            numUserBlocks=n_blocks,
-            numItemBlocks=n_blocks,
-            userCol=USER.number,
-            itemCol=PRODUCT.number,
-            ratingCol="log_hours",
-        )
-        fitted = als.fit(triples)
-
-        def under_own_ids(axis: Axis, factors: DataFrame) -> DataFrame:
-            return self.indexes[axis].join(factors.toDF(axis.number, "factors"), axis.number).drop(axis.number)
+def fit_factors(ratings: DataFrame, settings: FactorSettings = FactorSettings()) -> FactorModel:
+    """Fit a model to a rating table. Users start from a hash of their name; each sweep solves products, then users."""
+    return fit_factor_grid(ratings, [settings])[0]
 
-        users, products = under_own_ids(USER, fitted.userFactors), under_own_ids(PRODUCT, fitted.itemFactors)
-        return FactorModel(users, products, settings.n_factors)
 
-    def _fit_with_joins(self, matrix: RatingMatrix, settings: FactorSettings) -> FactorModel:
-        start = F.array(*[uniform_draw(USER.key, SEED + place) for place in range(settings.n_factors)])
-        users = self.indexes[USER].select(USER.key, start.alias("factors"))
+def fit_factor_grid(
+    ratings: DataFrame, grid: Sequence[FactorSettings], pairs_per_block: int = PAIRS_PER_BLOCK
+) -> list[FactorModel]:
+    """One model for each of the settings, which must agree in ``n_sweeps``. All share each pass over the ratings."""
+    (n_sweeps,) = {settings.n_sweeps for settings in grid}
+    sizes = [settings.n_factors for settings in grid]
+    draws = F.array(*[uniform_draw("id", SEED + place) for place in range(max(sizes))])
+    start = F.slice(draws, 1, constant(sizes, "array<int>")[F.col("model")])
+    with sweeper(ratings, grid, pairs_per_block) as blocks:
+        products = blocks.address(USER).withColumn("factors", start)
         # Without ratings, a single sweep yields the two empty tables.
-        for _ in range(settings.n_sweeps if matrix.n_ratings else 1):
-            products = materialize(solve_products(matrix, users, settings))
-            users = solve_users(matrix, products, settings)
-        return FactorModel.from_solved(materialize(users), products, settings.n_factors)
+        steps = [blocks.solve_products] + [blocks.sweep] * (n_sweeps - 1 if blocks.n_pairs else 0)
+        for first in range(0, len(steps), SWEEPS_PER_CHECKPOINT):
+            with scratch_scope(ratings.sparkSession) as keep:
+                previous = products
+                for step in steps[first : first + SWEEPS_PER_CHECKPOINT]:
+                    products = step(products)
+                products = keep(materialize(products))
+            release(previous)
+        users = materialize(blocks.solve_users(products))
+    return [
+        FactorModel.from_solved(factor_table(users, USER, model), factor_table(products, PRODUCT, model), size)
+        for model, size in enumerate(sizes)
+    ]
 
 
 def load_factor_model(spark: SparkSession, root: str) -> FactorModel:

@@ -100,8 +100,8 @@ def elastic_net(moments: Moments, penalty: Penalty) -> Fit:
             unexplained = pull[..., j] - (correlation[..., j, :] * weights).sum(axis=-1) + weights[..., j]
             weights[..., j] = (unexplained - np.clip(unexplained, -l1, l1)) / (1 + l2)
         if (np.abs(weights - before) <= settled).all():
-            break
-    return Fit(moments, moments.mean[..., -1], moments.mean[..., :-1], moments.deviation, weights)
+            return Fit(moments, moments.mean[..., -1], moments.mean[..., :-1], moments.deviation, weights)
+    raise ArithmeticError(f"The elastic net with {penalty} did not settle in {MAX_SWEEPS} sweeps.")
 
 
 def fit_variants(train: DataFrame, variants: Sequence[str] = VARIANTS) -> dict[str, Fit]:

@@ -13,16 +13,15 @@ from playgauge.models.alternating import (
     known_or_default,
     normal_equations,
     solve_factors,
-    solve_products,
-    solve_users,
 )
 from playgauge.models.factors import FactorModel
+from playgauge.models.sweeps import factor_table, sweeper
 from playgauge.operators.indexing import PRODUCT, USER, Axis
 from playgauge.operators.joins import lookup
-from playgauge.operators.rating_matrix import pair_totals, rating_matrix
+from playgauge.operators.rating_matrix import pair_totals
 from playgauge.sources.local import local_frame
-from playgauge.sources.outputs import publish, versions
-from playgauge.sources.scratch import materialize
+from playgauge.sources.outputs import publish, read_current, versions
+from playgauge.sources.scratch import materialize, scratch_scope
 
 # In a refresh, an id's saved factors weigh as much as this many new ratings.
 SAVED_FACTORS_WEIGHT = 5.0
@@ -34,24 +33,44 @@ def warm_start(
     """Retrain from the product factors ``start``; the ``loss`` and ``mse`` after each sweep, by ``round_no``.
 
     Each sweep solves users, then products. Its product factors are published under ``<root>/sweeps`` and are
-    all that a stopped run needs to continue. The finished model is published as ``<root>/model``.
+    all that a stopped run needs to continue. The finished model is published as ``<root>/model``. Raises
+    ValueError if ``root`` holds a run on other ratings, from another start or with other settings.
     """
     spark, sweeps_root, model_root = ratings.sparkSession, f"{root}/sweeps", f"{root}/model"
+    _claim(f"{root}/inputs", ratings, start, settings)
     sweeps = [spark.read.parquet(version.path) for version in versions(spark, sweeps_root)]
-    with rating_matrix(ratings) as matrix:
-        if matrix.n_ratings:
-            rated = matrix.pairs.select(PRODUCT.key).distinct().join(start, PRODUCT.key, "left")
-            first = materialize(rated.withColumn("factors", known_or_default("factors", settings)))
+    with sweeper(ratings, [settings]) as blocks:
+        if blocks.n_pairs:
+            addresses = materialize(blocks.address(PRODUCT))
 
-            def users_of(sweep: int) -> DataFrame:
-                return solve_users(matrix, sweeps[sweep - 1] if sweep else first, settings)
+            def products_before(sweep: int) -> DataFrame:
+                table = (sweeps[sweep - 1] if sweep else start).select(F.col(PRODUCT.key).alias("id"), "factors")
+                return lookup(addresses, table, "id", "left").withColumn("factors", known_or_default("factors", settings))
 
             for sweep in range(len(sweeps), settings.n_sweeps):
-                sweeps.append(publish(solve_products(matrix, users_of(sweep), settings), sweeps_root))
-            FactorModel.from_solved(users_of(len(sweeps) - 1), sweeps[-1], settings.n_factors).save(model_root)
+                with scratch_scope(spark):
+                    sweeps.append(publish(factor_table(blocks.sweep(products_before(sweep)), PRODUCT), sweeps_root))
+            users = materialize(factor_table(blocks.solve_users(products_before(len(sweeps) - 1)), USER))
+            FactorModel.from_solved(users, sweeps[-1], settings.n_factors).save(model_root)
     return _losses(spark, sweeps)
 
 
+def _claim(root: str, ratings: DataFrame, start: DataFrame, settings: FactorSettings) -> None:
+    """Record checksums of what a run works on, or compare them with those of the run that it continues."""
+
+    def checksum(table: DataFrame, *columns: str) -> str:
+        return str(tuple(table.agg(F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38, 0)"))).first()))
+
+    spark, schema = ratings.sparkSession, "ratings string, start string, settings string"
+    inputs = checksum(ratings, USER.key, PRODUCT.key, "log_hours"), checksum(start, PRODUCT.key, "factors"), str(settings)
+    if not versions(spark, root):
+        publish(local_frame(spark, [inputs], schema), root)
+        return
+    recorded = read_current(spark, root, schema).first().asDict()
+    if changed := [name for name, value in zip(recorded, inputs) if recorded[name] != value]:
+        raise ValueError(f"{root} belongs to a run with other {' and '.join(changed)}. Use a new output folder.")
+
+
 def _losses(spark: SparkSession, sweeps: Sequence[DataFrame]) -> DataFrame:
     """The products are solved last, so the loss parts stored with them add up to the sweep's whole loss."""
     loss = (F.col("squared_error") + F.col("own_penalty") + F.col("partner_penalty")).alias("loss")

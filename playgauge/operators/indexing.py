@@ -35,13 +35,13 @@ def count_ids(rows: DataFrame, axis: Axis) -> DataFrame:
 
 def build_index(rows: DataFrame, axis: Axis) -> DataFrame:
     """Each non-null id with ``n_ratings`` and its number, from 0."""
-    return _numbered(count_ids(rows, axis), axis, start=0)
+    return number_ids(count_ids(rows, axis), axis)
 
 
 def extend_index(index: DataFrame, rows: DataFrame, axis: Axis) -> DataFrame:
     """``index`` followed by the ids of ``rows`` that it lacks, which ``is_new`` marks. No old number changes."""
     new_ids = count_ids(rows, axis).join(index, axis.key, "anti")
-    added = _numbered(new_ids, axis, start=index.count())
+    added = number_ids(new_ids, axis, start=index.count())
     return index.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
 
 
@@ -52,5 +52,6 @@ def with_numbers(rows: DataFrame, user_index: DataFrame, product_index: DataFram
     return rows
 
 
-def _numbered(counts: DataFrame, axis: Axis, start: int) -> DataFrame:
+def number_ids(counts: DataFrame, axis: Axis, start: int = 0) -> DataFrame:
+    """Ids and their ``n_ratings`` with their numbers."""
     return with_row_number(counts, [F.desc("n_ratings"), axis.key], axis.number, start)

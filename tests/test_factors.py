@@ -1,5 +1,7 @@
 """The factor models keep the laws of their loss, and their reports follow from their saved files."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -8,15 +10,16 @@ from pyspark.errors import PySparkException
 
 from playgauge.jobs.prepared_json import load_json_ratings
 from playgauge.jobs.recommendation import recommendation_full_report, recommendation_job, recommendation_json_report
-from playgauge.models import retraining
+from playgauge.models import alternating, retraining, sweeps
 from playgauge.models.alternating import FactorSettings, solve_non_negative
-from playgauge.models.factors import FactorTrainer, load_factor_model, saved_factor_model
+from playgauge.models.factors import evaluate_factors, fit_factor_grid, load_factor_model, saved_factor_model
 from playgauge.operators.features import read_ratings
-from playgauge.operators.splits import random_side
+from playgauge.operators.splits import random_side, split_by_hash
 from playgauge.plans import factorization
 from playgauge.sources.outputs import current_version, read_current, versions
 from tests import brute_force as plain
-from tests.support import assert_same_rows, file_times, rows_of
+from tests import support
+from tests.support import LARGE_TABLE_SETTINGS, assert_same_rows, file_times, rows_of
 
 
 def ratings_in(data_dir):
@@ -65,10 +68,21 @@ def test_exported_factors(spark, data_dir, tmp_path):
     assert sorted(row.user_index for row in index.collect()) == list(range(len(users)))
 
 
-def test_an_id_too_large_for_one_block_is_fitted_with_joins(spark, odd_dir, as_if_large):
-    trainer = FactorTrainer(read_ratings(spark, odd_dir), ratings_per_block=100)
-    assert not trainer.suits_mllib
-    assert_users_are_optimal(ratings_in(odd_dir), *as_dicts(trainer.fit(FactorSettings(n_sweeps=3))))
+def test_an_unsettled_system_is_an_error(monkeypatch):
+    monkeypatch.setattr(alternating, "_FULL_EXCHANGES", -3)
+    with pytest.raises(ArithmeticError):
+        solve_non_negative(np.array([[[1.0, 0.9], [0.9, 1.0]]]), np.array([[1.0, 0.1]]))
+
+
+def test_partitions_blocks_split_users_and_other_models_do_not_change_a_model(spark, odd_dir):
+    holdout, wanted = split_by_hash(read_ratings(spark, odd_dir), "review_no"), FactorSettings(n_sweeps=6)
+    [alone] = fit_factor_grid(holdout.train, [wanted])
+    with support.settings(spark, {**LARGE_TABLE_SETTINGS, "spark.sql.shuffle.partitions": "3"}):
+        _, spread = fit_factor_grid(holdout.train, [FactorSettings(3, 1.0, 6), wanted], pairs_per_block=160)
+        scores = evaluate_factors(spread, holdout)
+    assert_same_rows(spread.stacked(), alone.stacked(), tolerance=1e-6)
+    assert scores == pytest.approx(evaluate_factors(alone, holdout))
+    assert_users_are_optimal(plain.hash_split(ratings_in(odd_dir))[0], *as_dicts(spread))
 
 
 def test_full_report_follows_from_the_saved_model(spark, data_dir, tmp_path):
@@ -116,8 +130,10 @@ def test_held_out_predictions_carry_signal(spark, medium_dir, tmp_path):
     assert np.mean((predicted - actual) ** 2) < np.mean(actual**2) / 2
 
 
-def test_grid_search_saves_the_best_model(spark, sample_dir, tmp_path):
-    rows = factorization.factor_grid_search(spark, sample_dir, str(tmp_path)).collect()
+def test_grid_search_prepares_the_ratings_once_and_saves_the_best_model(spark, sample_dir, tmp_path):
+    with mock.patch.object(sweeps, "pair_totals", wraps=sweeps.pair_totals) as prepare:
+        rows = factorization.factor_grid_search(spark, sample_dir, str(tmp_path)).collect()
+    assert prepare.call_count == 1
     grid = {(row.n_factors, row.penalty): row for row in rows}
     assert len(grid) == 9 and all(grid[size, 1.0].train_mse > grid[size, 0.1].train_mse for size in (5, 10, 20))
     [best] = [row for row in rows if row.is_best]
@@ -155,24 +171,38 @@ def test_warm_start(spark, data_dir):
 
 def test_warm_start_continues_after_a_stop(spark, odd_dir, tmp_path, monkeypatch):
     arguments = read_ratings(spark, odd_dir), saved_factor_model(spark, odd_dir).products, str(tmp_path)
-    solve, sweeps = retraining.solve_products, f"{tmp_path}/sweeps"
+    solve, folder = retraining.factor_table, f"{tmp_path}/sweeps"
 
     def fail_in_second_sweep(*inputs):
         solved = solve(*inputs)
-        return solved.where("assert_true(product_id <> '77') IS NULL") if versions(spark, sweeps) else solved
+        return solved.where("assert_true(product_id <> '77') IS NULL") if versions(spark, folder) else solved
 
     with monkeypatch.context() as patch, pytest.raises(PySparkException):
-        patch.setattr(retraining, "solve_products", fail_in_second_sweep)
+        patch.setattr(retraining, "factor_table", fail_in_second_sweep)
         retraining.warm_start(*arguments, FactorSettings(n_sweeps=3))
-    assert len(versions(spark, sweeps)) == 1 and not versions(spark, f"{tmp_path}/model")
+    assert len(versions(spark, folder)) == 1 and not versions(spark, f"{tmp_path}/model")
 
-    finished, trace = file_times(current_version(spark, sweeps)), list(warm_start_trace(odd_dir, 3))
+    finished, trace = file_times(current_version(spark, folder)), list(warm_start_trace(odd_dir, 3))
     assert_same_rows(retraining.warm_start(*arguments, FactorSettings(n_sweeps=3)), trace, tolerance=1e-7)
-    assert finished.items() <= file_times(tmp_path).items() and len(versions(spark, sweeps)) == 3
+    assert finished.items() <= file_times(tmp_path).items() and len(versions(spark, folder)) == 3
     saved = as_dicts(load_factor_model(spark, f"{tmp_path}/model"))
     assert plain.factor_loss(ratings_in(odd_dir), *saved) == pytest.approx(trace[-1][1])
 
 
+def test_warm_start_refuses_to_continue_with_other_inputs(spark, odd_dir, tmp_path):
+    ratings, start, once = read_ratings(spark, odd_dir), saved_factor_model(spark, odd_dir).products, FactorSettings(n_sweeps=1)
+    retraining.warm_start(ratings, start, str(tmp_path), once)
+    written = file_times(tmp_path)
+    for changed, (*tables, other_settings) in {
+        "ratings": (ratings.withColumn("log_hours", ratings.log_hours + 1), start, once),
+        "start": (ratings, start.limit(1), once),
+        "settings": (ratings, start, once._replace(penalty=1.0)),
+    }.items():
+        with pytest.raises(ValueError, match=f"with other {changed}\\."):
+            retraining.warm_start(*tables, str(tmp_path), other_settings)
+    assert file_times(tmp_path) == written
+
+
 def test_fold_in(spark, data_dir, tmp_path):
     users, products = plain.factors_of(data_dir, "user"), plain.factors_of(data_dir, "product")
     ratings = plain.ratings_of(plain.deliveries_of(data_dir))

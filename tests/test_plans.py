@@ -6,13 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from playgauge.functions.fields import has_hours
-from playgauge.models.alternating import FactorSettings, solve_products, solve_users
+from playgauge.models.alternating import FactorSettings
+from playgauge.models.sweeps import sweeper
 from playgauge.operators.features import read_ratings
+from playgauge.operators.indexing import PRODUCT
 from playgauge.operators.joins import plan_salting
 from playgauge.operators.ordering import with_running_totals
 from playgauge.operators.rating_matrix import rating_matrix
 from playgauge.operators.splits import split_then_drop
 from playgauge.plans import regression, saved_models, sketches, splits
+from playgauge.sources.scratch import materialize
 from playgauge.sources.tables import read_table
 from playgauge.streaming.outcomes import busy_pairs, join_outcomes
 from playgauge.streaming.runner import once_each
@@ -31,7 +34,7 @@ def shuffle_keys(frame) -> list[str]:
         if cached_from is not None and depth > cached_from:
             continue
         cached_from = depth if "InMemoryRelation" in line else None
-        keys += re.findall(r"Exchange \w+\((\w+)#", line) if "Broadcast" not in line else []
+        keys += re.findall(r"Exchange (?:\w+\()+(\w+)#", line) if "Broadcast" not in line else []
     return keys
 
 
@@ -79,12 +82,9 @@ def test_running_totals_give_each_range_a_task_of_its_own(spark):
 
 
 def test_a_sweep_moves_factors_and_partial_sums_but_no_ratings(spark, medium_dir):
-    with rating_matrix(read_ratings(spark, medium_dir)) as matrix:
-        # A cached table reveals its partitioning once it has been computed.
-        matrix.by_user.pairs.count()
-        users = solve_users(matrix, read_table(spark, medium_dir, "saved_product_factors"), FactorSettings())
-        assert shuffle_keys(users) == []
-        assert shuffle_keys(solve_products(matrix, users, FactorSettings())) == ["product_id", "username"]
+    with sweeper(read_ratings(spark, medium_dir), [FactorSettings()], pairs_per_block=4_000) as blocks:
+        start = materialize(blocks.address(PRODUCT).withColumn("factors", F.array_repeat(F.lit(0.5), 10)))
+        assert shuffle_keys(blocks.sweep(blocks.sweep(start))) == ["id", "block", "id", "block"]
 
 
 def test_a_user_with_a_third_of_the_pairs_is_spread_over_the_partitions(spark):
@@ -93,6 +93,8 @@ def test_a_user_with_a_third_of_the_pairs_is_spread_over_the_partitions(spark):
     )
     with settings(spark, {"spark.sql.shuffle.partitions": "18"}), rating_matrix(ratings) as matrix:
         sizes = matrix.by_user.pairs.groupBy(F.spark_partition_id()).count().collect()
+    with sweeper(ratings, [FactorSettings()], pairs_per_block=500) as blocks:
+        sizes += blocks.pairs.groupBy(F.spark_partition_id()).count().collect()
     assert max(row["count"] for row in sizes) < 800
 
 
