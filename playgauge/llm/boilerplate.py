@@ -88,4 +88,4 @@ def _lines(text: Column) -> Column:
 
 
 def _line_hash(line: Column) -> Column:
-    return let(F.btrim(line, F.lit(" \t\r\f\v ")), lambda trimmed: F.when(trimmed != "", F.xxhash64(trimmed)))
+    return let(F.btrim(line, F.lit(" \t\r\f\v\u00a0")), lambda trimmed: F.when(trimmed != "", F.xxhash64(trimmed)))

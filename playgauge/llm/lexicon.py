@@ -79,7 +79,7 @@ def _outline(text: str) -> str:
 def _plain_character(found: re.Match) -> str:
     character = found[0]
     category = unicodedata.category(character)
-    if category == "Cf" or "̀" <= character <= "ͯ":
+    if category == "Cf" or "\u0300" <= character <= "\u036f":
         return ""
     return character.translate(_HOMOGLYPHS) if category[0] in "LMN" else " "
 

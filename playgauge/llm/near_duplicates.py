@@ -51,6 +51,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     Two texts are linked if the probability Jaccard of their word shingles, weighted by count, reaches the
     threshold. A class is what links connect; its earliest document is kept and gives it its id.
 
+    Equal texts take part once. Texts that share a band are verified against one pivot, which settles a group of
+    close copies in linear time. Only those that fail there are also compared with the rest of their group, in
+    tiles of bounded size, so no link is lost and no group meets in one task.
+
     A text shorter than a shingle is one shingle, and one without words, as a null or empty one, is linked only
     to equal texts. Texts of any length are read whole. Other columns are ignored, and ``corpus`` says how null
     ids and repeated rows count.
@@ -78,7 +82,7 @@ def _roots(docs: DataFrame, similarity: Similarity) -> DataFrame:
         bags = store(_shingle_bags(texts_of(docs, store(members.select("node.*").distinct())), similarity))
 
         followers = store(_with_pivots(members))
-        to_pivots = store(_verify(followers.select("node", "pivot").distinct(), bags, similarity.threshold))
+        to_pivots = store(_verify(followers.select("node", "pivot"), bags, similarity.threshold))
         among_rest = _compare_in_tiles(_unsettled(followers, to_pivots, similarity), bags, similarity.threshold)
         roots = connected_components(to_pivots.union(among_rest))
 
@@ -119,11 +123,14 @@ def _read_bags(column: pa.Array) -> list[Bag]:
 
 
 def _with_pivots(members: DataFrame) -> DataFrame:
-    """The members of each bucket but its ``pivot``: the text that shares most with others, likely the original."""
+    """Each text with the ``pivot`` of each of its buckets: the member that shares most, likely the original.
+
+    The followers of a pivot include all who share a bucket, and mostly the same ones in every band.
+    """
     reach = F.sum("n_rows").over(Window.partitionBy("node"))
     ranked = members.select("key", F.struct((-reach).alias("rank"), "node").alias("ranked"))
     pivots = store(ranked.groupBy("key").agg(F.min("ranked")["node"].alias("pivot")))
-    return join_table(members.drop("n_rows"), pivots, "key").where("node != pivot")
+    return join_table(members, pivots, "key").where("node != pivot").select("node", "size", "pivot").distinct()
 
 
 def _verify(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
@@ -137,22 +144,22 @@ def _verify(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
 
 
 def _unsettled(followers: DataFrame, to_pivots: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of the buckets that the links to pivots do not connect, dealt into blocks.
+    """The followers of each pivot, dealt into blocks, unless the links to pivots connect them all.
 
-    Those linked to their bucket's pivot fill the last blocks, which need not be compared with each other.
+    Those linked to the pivot fill the last blocks, which need not be compared with each other.
     """
     linked = join_table(followers, to_pivots.withColumn("inside", F.lit(True)), ["node", "pivot"], "left")
     anchored = join_table(linked, to_pivots.groupBy("node").agg(F.min("pivot").alias("anchor")), "node", "left")
     label = F.when(F.col("inside"), F.col("pivot")).otherwise(F.coalesce("anchor", "node"))
     inside = F.col("inside").isNotNull()
-    labelled = store(anchored.select("key", "node", "size", "inside", label.alias("label")))
+    labelled = store(anchored.select("pivot", "node", "size", "inside", label.alias("label")))
 
     def n_blocks(chosen: Column) -> Column:
         by_shingles = F.sum(F.when(chosen, F.col("size")).otherwise(0)) / similarity.block_shingles
         needed = F.ceil(F.greatest(F.count_if(chosen) / similarity.block_documents, by_shingles))
         return F.least(needed, F.count_if(chosen))
 
-    buckets = labelled.groupBy("key").agg(
+    groups = labelled.groupBy("pivot").agg(
         (F.min("label") != F.max("label")).alias("open"),
         n_blocks(~inside).alias("n_outer"),
         n_blocks(inside).alias("n_inner"),
@@ -160,13 +167,13 @@ def _unsettled(followers: DataFrame, to_pivots: DataFrame, similarity: Similarit
     inner_block = F.col("n_outer") + F.pmod(F.xxhash64("node"), "n_inner")
     block = F.when(inside, inner_block).otherwise(F.pmod(F.xxhash64("node"), "n_outer"))
     n_partners = F.col("n_outer") + F.when(inside, 0).otherwise(F.col("n_inner"))
-    return join_table(labelled, store(buckets.where("open")), "key").select(
-        "key", "node", "label", block.alias("block"), n_partners.alias("n_partners")
+    return join_table(labelled, store(groups.where("open")), "pivot").select(
+        "pivot", "node", "label", block.alias("block"), n_partners.alias("n_partners")
     )
 
 
 def _compare_in_tiles(blocks: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
-    """Compare each bucket block against block. A tile returns no more links than it has members."""
+    """Compare each pivot's followers block against block. A tile returns no more links than it has members."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "tile", "bag", SLICE_BYTES):
@@ -182,7 +189,7 @@ def _compare_in_tiles(blocks: DataFrame, bags: DataFrame, threshold: float) -> D
     partners = F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1))
     copies = join_table(blocks, bags, "node").withColumn("partner", partners)
     tiles = copies.select(
-        F.xxhash64("key", F.least("block", "partner"), F.greatest("block", "partner")).alias("tile"),
+        F.xxhash64("pivot", F.least("block", "partner"), F.greatest("block", "partner")).alias("tile"),
         (F.col("block") - F.col("partner")).alias("side"),
         F.col("label").cast("string"),
         "node",

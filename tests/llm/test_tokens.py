@@ -21,7 +21,7 @@ from playgauge.llm.sentence_pieces import decode, encode
 from tests.llm.corpora import frame, odd_rows
 from tests.support import assert_same_rows, rows_of, table
 
-FRAGMENTS = [*"   \n\t\0a1.é▁ﬁ①㈱½¨ 　​́😀中", "ｶﾞ", "각", "'s", "word", "<s>", "<|endoftext|>"]
+FRAGMENTS = [*"   \n\t\0a1.é▁ﬁ①㈱½¨ \u3000\u200b\u0301😀中", "ｶﾞ", "각", "'s", "word", "<s>", "<|endoftext|>"]
 TRICKY = ["".join(random.Random(seed).choices(FRAGMENTS, k=seed % 12)) for seed in range(600)]
 
 

@@ -21,7 +21,7 @@ WEIGHTS = {"idiot*": 0.5, "idiot": 1.0, "loser": 0.25, "trash": 1.0, "go away":
     [
         ("ІDІОТ", "idiot"),
         ("ｉｄｉｏｔ 𝐢𝐝𝐢𝐨𝐭", "idiot idiot"),
-        ("id​iot i̶diot", "idiot idiot"),
+        ("id\u200biot i\u0336diot", "idiot idiot"),
         ("7r45h tra$h tr@sh $cum id!0t worthle$$", "trash trash trash scum idiot worthless"),
         ("@idiot idiot! idiot$$$ 455 $5", "idiot idiot idiot 455 5"),
         ("  Réé,—\n«x»", "réé x"),
