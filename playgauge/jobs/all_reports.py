@@ -38,7 +38,7 @@ def run_all(
     if versions(spark, decoded):
         dump = DecodedDump(read_current(spark, decoded))
     else:
-        dump = ingest_for_training(read_dump(), decoded)
+        dump = ingest_for_training(read_dump(), decoded, strict)
     if strict:
         dump.require_clean()
 

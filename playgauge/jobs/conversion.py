@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playgauge.operators.joins import lookup
-from playgauge.sources.dump import decode, list_files, read_lines
+from playgauge.sources.dump import decode, list_files, read_files
 from playgauge.sources.filesystem import matching_paths
 from playgauge.sources.json_lines import RECORD_FIELDS, typed_columns
 from playgauge.sources.literals import to_json
@@ -47,8 +47,10 @@ class ConvertedDump:
     @property
     def records(self) -> DataFrame:
         """``line_no``, ``file_name`` and the record as ``json_line``."""
-        stored = self._read("lines/kind=records", "json", "line_no bigint, file_name string, record string")
-        return stored.withColumnRenamed("record", "json_line")
+        origin, record = (F.regexp_extract("value", r'(?s)\A(.*?),"record":(.*)\}\z', part) for part in (1, 2))
+        stored = self._read("lines/kind=records", "text", "value string")
+        origin = F.from_json(F.concat(origin, F.lit("}")), "line_no bigint, file_name string")
+        return stored.select(origin.alias("origin"), record.alias("json_line")).select("origin.*", "json_line")
 
     @property
     def reviews(self) -> DataFrame:
@@ -77,7 +79,8 @@ class ConvertedDump:
         paths = [path for wave in self.waves for path in matching_paths(self._spark, f"{wave.path}/{folder}")]
         if not paths:
             return local_frame(self._spark, [], schema)
-        return self._spark.read.load(paths, format=file_format, schema=schema)
+        # Without a named encoding, the JSON reader rejects a whole line for a key with a lone UTF-16 half.
+        return self._spark.read.load(paths, format=file_format, schema=schema, encoding="UTF-8")
 
 
 def convert(lines: DataFrame, root: str, lines_per_wave: int = LINES_PER_WAVE) -> ConvertedDump:
@@ -101,17 +104,18 @@ def convert_files(spark: SparkSession, path: str, root: str, files_per_wave: int
     Waves take the files in name order and go on counting lines where the last wave ended, so the line
     numbers are those of a run that never stopped. Files that are added later get higher numbers.
     """
-    files = materialize(list_files(spark, path))
+    files = list_files(spark, path)
+    names = materialize(local_frame(spark, zip(files), "file_name string"))
     while True:
         converted = ConvertedDump(spark, root)
-        wave = files.join(converted.finished_files, "file_name", "anti").orderBy("file_name").take(files_per_wave)
+        wave = names.join(converted.finished_files, "file_name", "anti").orderBy("file_name").take(files_per_wave)
         if not wave:
             return converted
         n_earlier = converted.finished_files.agg(F.zeroifnull(F.sum("n_lines"))).first()[0]
         log.info("Converting %d files from %s on, after %d lines", len(wave), wave[0].file_name, n_earlier)
         with scratch_scope(spark):
-            lines = read_lines(spark, path, [row.file_name for row in wave], first_line_no=n_earlier + 1)
-            ledger = local_frame(spark, wave, files.schema).join(_file_sizes(lines), "file_name", "left").fillna(0)
+            lines = read_files(spark, {name: files[name] for (name,) in wave}, first_line_no=n_earlier + 1)
+            ledger = local_frame(spark, wave, names.schema).join(_file_sizes(lines), "file_name", "left").fillna(0)
             _publish_wave(lines, ledger, root)
 
 

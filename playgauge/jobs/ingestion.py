@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,17 +13,27 @@ from pyspark.sql import functions as F
 from playgauge.functions.fields import valid_year
 from playgauge.operators.features import feature_table
 from playgauge.operators.joins import lookup
-from playgauge.sources.dump import decode, decode_reviews
+from playgauge.sources.dump import Files, InputError, decode, decode_reviews, read_files
 from playgauge.sources.literals import typed_fields
-from playgauge.sources.outputs import publish
-from playgauge.sources.scratch import materialize, output_folder
+from playgauge.sources.local import local_frame
+from playgauge.sources.outputs import new_version, publish
+from playgauge.sources.scratch import materialize, output_folder, release, scratch_scope
 from playgauge.sources.tables import REVIEW_COLUMNS, REVIEW_FIELDS, read_table
 
 log = logging.getLogger(__name__)
 
+# A strict load decodes this many lines first, and then this many times as much in each wave as in the last.
+FIRST_WAVE_LINES = 1_000
+WAVE_GROWTH = 16
 
-class BadLineError(ValueError):
-    """A strict load met a line that is no record."""
+
+class BadLineError(InputError):
+    """A strict load met a line that is no record. Only lines that were read from files have a ``position``."""
+
+    def __init__(self, line_no: int, file_name: str, reason: str, position: int | None = None):
+        place = f"line {position} of" if position else "in"
+        super().__init__(f"Line {line_no} of the dump, {place} {file_name}, is no record: {reason}")
+        self.line_no, self.file_name, self.position = line_no, file_name, position
 
 
 @dataclass(frozen=True)
@@ -42,9 +54,10 @@ class DecodedDump:
 
     def require_clean(self) -> None:
         """Raise BadLineError naming the first quarantined line, if there is one."""
-        bad = self.quarantine.drop("line").orderBy("line_no").first()
+        known = [name for name in ("line_no", "file_name", "reason", "position") if name in self.lines.columns]
+        bad = self.lines.where(F.col("status") != "ok").select(known).orderBy("line_no").first()
         if bad:
-            raise BadLineError(f"Line {bad.line_no} of the dump, in {bad.file_name}, is no record: {bad.reason}")
+            raise BadLineError(*bad)
 
 
 def ingest(lines: DataFrame, root: str) -> DecodedDump:
@@ -57,36 +70,79 @@ def ingest_for_training(lines: DataFrame, root: str, strict: bool = False) -> De
     """Publish what the training jobs need of each record: its ids and its row of the feature table.
 
     The text is reduced to its word count on the way, so later passes read a small part of the dump's bytes.
-    With ``strict``, a bad line stops the job before anything is trained.
+    With ``strict``, the first bad line stops the job before the rest of the dump is decoded.
     """
+    if strict:
+        return _publish_strictly(lines.sparkSession, [lines], _decode_for_training, root)
+    dump = DecodedDump(publish(_decode_for_training(lines), root, partition_by=["status"]))
+    if log.isEnabledFor(logging.INFO):
+        log.info("Decoded the dump into %s; %d lines are in its quarantine", root, dump.quarantine.count())
+    return dump
+
+
+def _decode_for_training(lines: DataFrame) -> DataFrame:
     decoded = decode(
         lines,
         lambda record: (*typed_fields(record), isinstance(record.get("hours"), str)),
         f"{REVIEW_COLUMNS}, hours_is_text boolean",
     )
-    kept = ["line_no", "file_name", "status", "reason", "line", "username", "product_id", "hours_is_text"]
-    dump = DecodedDump(publish(feature_table(decoded, *kept), root, partition_by=["status"]))
-    if strict:
-        dump.require_clean()
-    elif log.isEnabledFor(logging.INFO):
-        log.info("Decoded the dump into %s; %d lines are in its quarantine", root, dump.quarantine.count())
-    return dump
+    kept = [*lines.columns, "status", "reason", "username", "product_id", "hours_is_text"]
+    return feature_table(decoded, *kept)
 
 
-def load_whole_files(lines: DataFrame, root: str) -> DataFrame:
-    """Publish the records of the files that have no bad line, and report on every file.
+def load_whole_dump(spark: SparkSession, files: Files, root: str) -> DataFrame:
+    """Publish and return the record of every line, or raise BadLineError for the first line that is none.
 
-    ``lines`` come from ``read_lines``. A single bad line refuses its file and is named by its position.
+    A load that stops publishes nothing, so an older table stays current. Files are opened in growing waves, too.
     """
-    decoded = materialize(decode_reviews(lines).drop("line", "reason"))
-    first_bad = F.min(F.when(F.col("status") != "ok", F.col("position")))
-    files = decoded.groupBy("file_name").agg(
-        F.count("*").alias("n_lines"), first_bad.isNull().alias("loaded"), first_bad.alias("first_bad_position")
-    )
-    files = materialize(files)
-    accepted = lookup(decoded.drop("status"), files.where("loaded").select("file_name"), "file_name", "semi")
+
+    def waves() -> Iterator[DataFrame]:
+        remaining, size, n_lines = iter(files.items()), 1, 0
+        while (wave := dict(islice(remaining, size))) or size == 1:
+            lines = read_files(spark, wave, n_lines + 1, mark_damage=True)
+            size, n_lines = size * WAVE_GROWTH, n_lines + lines.count()
+            yield lines
+
+    with scratch_scope(spark):
+        return _publish_strictly(spark, waves(), decode_reviews, root).records
+
+
+def _publish_strictly(
+    spark: SparkSession, parts: Iterable[DataFrame], decoder: Callable[[DataFrame], DataFrame], root: str
+) -> DecodedDump:
+    """Decode consecutive lines tables in growing waves, so that a bad line costs in proportion to what precedes it."""
+    size = FIRST_WAVE_LINES
+    with new_version(spark, root) as folder:
+        for lines in parts:
+            stored = spark.read.schema(decoder(lines).schema)
+            start, last, n_lines = lines.agg(F.min("line_no"), F.max("line_no"), F.count("*")).fillna(0).first()
+            spacing = (last - start) // max(n_lines, 1) + 1
+            while start <= last:
+                end = min(start + size * spacing - 1, last)
+                decoder(lines.where(F.col("line_no").between(start, end))).write.parquet(folder, "append", "status")
+                DecodedDump(stored.parquet(folder)).require_clean()
+                start, size = end + 1, size * WAVE_GROWTH if end < last else size + n_lines * WAVE_GROWTH
+    return DecodedDump(stored.parquet(folder))
+
+
+def load_whole_files(spark: SparkSession, files: Files, root: str) -> DataFrame:
+    """Publish the records of the files that have no bad line, and report on every file, also an empty one.
+
+    A single bad line refuses its file and is named by its position, as is the place where a file breaks off.
+    """
+    # A file's fate is known only after its last line, so its records wait in a table. The raw text need not.
+    with scratch_scope(spark) as keep:
+        lines = read_files(spark, files, mark_damage=True).withColumn("present", F.col("line").isNotNull())
+        decoded = keep(materialize(decode_reviews(lines).drop("line", "reason")))
+    first_bad = F.min(F.when(F.col("status") != "ok", F.col("position"))).alias("first_bad_position")
+    verdicts = materialize(decoded.groupBy("file_name").agg(F.count_if("present").alias("n_lines"), first_bad))
+    loaded = F.col("first_bad_position").isNull().alias("loaded")
+    accepted = lookup(decoded.drop("status", "present"), verdicts.where(loaded).select("file_name"), "file_name", "semi")
     written = publish(accepted, root).groupBy("file_name").agg(F.count("*").alias("n_loaded"))
-    return files.join(written, "file_name", "left").fillna(0, ["n_loaded"])
+    release(decoded)
+    report = local_frame(spark, zip(files), "file_name string").join(verdicts, "file_name", "left")
+    report = report.join(written, "file_name", "left").fillna(0, ["n_lines", "n_loaded"])
+    return report.select("file_name", "n_lines", loaded, "first_bad_position", "n_loaded")
 
 
 def ingest_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,9 @@ from __future__ import annotations
 
 import re
 import warnings
-from collections.abc import Callable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,43 +19,72 @@ from pyspark.sql.types import StructType
 
 from playgauge.operators.joins import estimated_bytes, lookup
 from playgauge.operators.ordering import with_offset
-from playgauge.sources.filesystem import matching_paths
+from playgauge.sources.filesystem import files_below, matching_paths
 from playgauge.sources.literals import parse_record, typed_fields
-from playgauge.sources.scratch import materialize
+from playgauge.sources.local import local_frame
 from playgauge.sources.tables import REVIEW_COLUMNS
+from playgauge.sources.text_files import copy_lines
 
 # Decoding costs far more than reading, so a small input is worth a task for each of this many stored bytes.
 _BYTES_PER_DECODE_TASK = 256 * 1024
 _SMALL_INPUT_BYTES_PER_CORE = 32 * 1024 * 1024
 
+# Each file's name, with the paths of its pieces.
+Files = Mapping[str, Sequence[str]]
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name`` of each file that ``read_lines`` would read. No file is opened."""
-    return _open_files(spark, path, "binaryFile").select("file_name").distinct()
+_PIECES_FOLDER = re.compile(r"file_name=(?:__HIVE_DEFAULT_PARTITION__)?([^/]*)/[^/]+")
+_HIDDEN = re.compile(r"(^|/)[_.]|\._COPYING_$")
 
 
-def read_lines(
-    spark: SparkSession, path: str, file_names: Sequence[str] | None = None, first_line_no: int = 1
-) -> DataFrame:
+class InputError(ValueError):
+    """The input cannot be loaded as it is."""
+
+
+def list_files(spark: SparkSession, path: str) -> Files:
+    """The files at any depth below a file, folder or pattern, in order of their names, which are relative to it.
+
+    A file too large for one task to unpack may come in pieces, as a folder ``file_name=<name>`` of files in name
+    order. Raises InputError if there is no file, or if one has a name that Spark would pass over in silence.
+    Only empty markers such as ``_SUCCESS`` and checksums may have such names.
+    """
+    found = list(files_below(spark, path))
+    fixed_part = re.sub(r"[^/]*[*?\[{].*", "", path) or "."
+    base = matching_paths(spark, fixed_part)[0].rstrip("/") if found else ""
+    files, hidden = defaultdict(list), []
+    for location, size in found:
+        name = location[len(base) + 1 :] or location.rpartition("/")[2]
+        if not _HIDDEN.search(name):
+            in_pieces = _PIECES_FOLDER.fullmatch(name)
+            files[unquote(in_pieces[1]) if in_pieces else name].append(location)
+        elif size and not name.endswith((".crc", "_SUCCESS")):
+            hidden.append(name)
+    if hidden:
+        raise InputError(f"{path} holds hidden or unfinished files, which cannot be read: {', '.join(sorted(hidden))}")
+    if not files:
+        raise InputError(f"There is no file in {path}")
+    return dict(sorted(files.items()))
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``read_files`` for all files below ``path``."""
+    return read_files(spark, list_files(spark, path))
+
+
+def read_files(spark: SparkSession, files: Files, first_line_no: int = 1, mark_damage: bool = False) -> DataFrame:
     """Text files, gzip or plain, as a lines table with each line's ``position`` in its file, from 1.
 
-    ``path`` is a file, a folder or a pattern. Files are named relative to it, and ``file_names`` can choose
-    among them. Lines are numbered through the files in name order. A gzip file can only be read from its
-    start, so the lines are first copied to a splittable table. A file too large for one task to unpack may
-    come in pieces, as a folder ``file_name=<name>`` of files in name order.
+    Lines are numbered through the files in name order. A file that breaks off fails the job by name, or with
+    ``mark_damage`` gets a null line where it does.
     """
-    text = _open_files(spark, path, "text")
-    if file_names is not None:
-        text = text.where(F.col("file_name").isin(*file_names))
-    # A piece is a stretch of a file that one task reads, so the ids of its lines are consecutive.
-    piece = F.concat("_metadata.file_path", F.lit(" "), F.lpad(F.col("_metadata.file_block_start"), 19, "0"))
-    place = F.monotonically_increasing_id()
-    lines = materialize(text.select("file_name", piece.alias("piece"), place.alias("id"), F.col("value").alias("line")))
-
-    pieces = lines.groupBy("file_name", "piece").agg(F.min("id").alias("first_id"), F.count("*").alias("size"))
+    lines = copy_lines(spark, [path for pieces in files.values() for path in pieces], mark_damage)
+    names = local_frame(spark, [(path, name) for name in files for path in files[name]], "path string, file_name string")
+    pieces = lines.groupBy("piece").agg(F.min("id").alias("first_id"), F.count("*").alias("size"))
+    named = pieces.join(names, F.col("piece.path") == F.col("path"), "left")
+    unlisted = F.raise_error(F.concat(F.lit("Read a file that was not listed: "), "piece.path"))
+    pieces = named.withColumn("file_name", F.coalesce("file_name", unlisted))
     pieces = with_offset(pieces, ["file_name", "piece"], "size", "piece_start")
     file_start = F.min("piece_start").over(Window.partitionBy("file_name"))
-    pieces = pieces.select("piece", "first_id", "piece_start", file_start.alias("file_start"))
+    pieces = pieces.select("piece", "file_name", "first_id", "piece_start", file_start.alias("file_start"))
     lines_before = F.col("id") - F.col("first_id") + F.col("piece_start")
     return lookup(_use_all_cores(lines, "id"), pieces, "piece").select(
         (lines_before + first_line_no).alias("line_no"),
@@ -63,25 +94,6 @@ def read_lines(
     )
 
 
-def _open_files(spark: SparkSession, path: str, file_format: str) -> DataFrame:
-    """A scan with the column ``file_name``, which comes from the folder if the files are in pieces."""
-    reader = spark.read.format(file_format).option("lineSep", "\n")
-    files = reader.load(path)
-    if "file_name" not in files.columns:
-        return files.withColumn("file_name", _relative_name(spark, path))
-    # Declared as text, so that a name such as 007 is not taken for a number.
-    files = reader.schema(files.drop("file_name").schema.add("file_name", "string")).load(path)
-    return files.withColumn("file_name", F.coalesce("file_name", F.lit("")))
-
-
-def _relative_name(spark: SparkSession, path: str) -> Column:
-    """A file's path below the last folder of ``path`` that is no pattern, so that names in two folders differ."""
-    fixed_part = re.sub(r"[^/]*[*?\[{].*", "", path) or "."
-    depth = len(re.findall("[^/]+", matching_paths(spark, fixed_part)[0]))
-    encoded = F.regexp_replace("_metadata.file_path", f"^([^/]+/+){{1,{depth}}}", "")
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-
-
 def decode(lines: DataFrame, extract: Callable[[dict], Sequence], columns: str) -> DataFrame:
     """Parse each line of a lines table or stream, and add the ``columns`` that ``extract`` takes from its record.
 
@@ -98,7 +110,9 @@ def decode(lines: DataFrame, extract: Callable[[dict], Sequence], columns: str)
         except ValueError as error:
             return ("rejected" if line.strip() else "blank", str(error), line, *no_values)
 
-    def decode_bytes(line: bytes) -> tuple:
+    def decode_bytes(line: bytes | None) -> tuple:
+        if line is None:
+            return ("rejected", "the file is damaged", "", *no_values)
         try:
             return decode_line(line.decode())
         except UnicodeDecodeError:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -11,6 +13,18 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [found.getPath().toString() for found in file_system.globStatus(location) or []]
 
 
+def files_below(spark: SparkSession, pattern: str) -> Iterator[tuple[str, int]]:
+    """The path and size of each file that matches the pattern or lies, at any depth, in a folder that does."""
+    file_system, location = _locate(spark, pattern)
+    pending = list(file_system.globStatus(location) or [])
+    while pending:
+        found = pending.pop()
+        if found.isDirectory():
+            pending += file_system.listStatus(found.getPath())
+        else:
+            yield found.getPath().toString(), found.getLen()
+
+
 def create_empty_file(spark: SparkSession, path: str) -> None:
     """Fails if the file exists."""
     file_system, location = _locate(spark, path)
