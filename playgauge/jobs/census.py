@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playgauge.sources.dump import decode
-from playgauge.sources.literals import KINDS
+from playgauge.sources.literals import KINDS, storable
 from playgauge.sources.local import constant
 from playgauge.sources.scratch import materialize
 from playgauge.sources.tables import read_table
@@ -21,8 +21,8 @@ def field_census(lines: DataFrame) -> DataFrame:
     """
 
     def shape(record: dict) -> tuple[list[str], list[str]]:
-        fields = sorted(record)
-        return fields, [KINDS[type(record[field])] for field in fields]
+        kinds = {storable(field): KINDS[type(record[field])] for field in sorted(record)}
+        return list(kinds), list(kinds.values())
 
     records = decode(lines, shape, "fields array<string>, kinds array<string>").where(F.col("status") == "ok")
     shapes = records.groupBy("fields", "kinds").agg(

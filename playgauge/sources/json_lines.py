@@ -15,18 +15,22 @@ from playgauge.sources.tables import REVIEW_FIELDS
 # The declared fields as they are first read, into a struct named ``record``.
 RECORD_FIELDS = ", ".join(f"{name} variant" for name in REVIEW_FIELDS)
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
-def parse_json(lines: DataFrame, column: str = "line") -> DataFrame:
+def parse_json(lines: DataFrame) -> DataFrame:
     """``lines`` with ``record``, a struct of the declared fields that is null unless the line is one whole object.
 
     The line is parsed as the first member of a wrapper whose second member is a checksum of the line.
     Only a line that ends exactly where its object does leaves that checksum in the second place.
     """
-    checksum = F.xxhash64(column)
-    wrapped = F.concat(F.lit("["), F.col(column), F.lit(',{"_checksum":'), checksum, F.lit("}]"))
+    line, checksum = F.col("line"), F.xxhash64("line")
+    wrapped = F.concat(F.lit("["), line, F.lit(',{"_checksum":'), checksum, F.lit("}]"))
     members = F.from_json(wrapped, f"array<struct<{RECORD_FIELDS}, _checksum string>>", _OPTIONS)
     whole = (F.array_size("_members") == 2) & (F.get("_members", 1)["_checksum"] == checksum.cast("string"))
+    # Besides NaN, Infinity and -Infinity, Spark's parser takes three more spellings that no JSON writer uses.
+    suspect = line.contains("INF") | line.contains("+Infinity")
+    whole &= ~(suspect & F.regexp_replace(line, _JSON_STRING, "").rlike(r"INF|\+Infinity"))
     # Behind a generator the line is parsed once; a plain column would be parsed again for every filter on it.
     parsed = lines.withColumn("_members", F.explode(F.array(members)))
     return parsed.withColumn("record", F.when(whole, F.get("_members", 0))).drop("_members")
@@ -38,8 +42,9 @@ def is_readable() -> Column:
 
 
 def is_missing(field: str) -> Column:
-    """Absent or null."""
-    return F.coalesce(_json_type(field), F.lit("VOID")) == "VOID"
+    """Absent or null. A nested object that repeats a key cannot be a variant, but is there all the same."""
+    unparsed = F.when(F.col("line").rlike(r"(?s)\{.*\{"), _source_text(field))
+    return F.coalesce(_json_type(field) == "VOID", unparsed.isNull())
 
 
 def is_string(field: str) -> Column:
@@ -64,8 +69,12 @@ def typed_columns(integers_as_text: bool = True) -> list[Column]:
     """
 
     def text(field: str) -> Column:
-        accepted = _json_type(field).isin("STRING", "BIGINT") if integers_as_text else is_string(field)
-        return F.when(accepted, _value(field, "string"))
+        if not integers_as_text:
+            return F.when(is_string(field), _value(field, "string"))
+        # Beyond 64 bits, a variant no longer tells an integer from a number with a point.
+        long_integer = F.regexp_substr(_source_text(field), F.lit(r"\A-?[0-9]+\z"))
+        plain = F.when(_json_type(field).isin("STRING", "BIGINT"), _value(field, "string"))
+        return plain.when(is_number(field), long_integer)
 
     def flag(field: str) -> Column:
         number = _value(field, "int")
@@ -84,5 +93,10 @@ def _json_type(field: str) -> Column:
     return F.expr(f"schema_of_variant(record.{field})")
 
 
+def _source_text(field: str) -> Column:
+    """A field's value as the line spells it. This parses the line again, so it is kept for rare cases."""
+    return F.from_json("line", f"{field} string", _OPTIONS)[field]
+
+
 def _value(field: str, data_type: str) -> Column:
     return F.expr(f"try_cast(record.{field} AS {data_type})")

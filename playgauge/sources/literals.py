@@ -29,6 +29,7 @@ _ESCAPE = r"""\\[\\'"nrtxuU]"""
 _STRING = "|".join(rf"{quote}(?:[^{quote}\\\0\r\n]++|{_ESCAPE})*+{quote}" for quote in "'\"")
 _WORD = r"True|False|None|-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?"
 _FLAT_ITEM = re.compile(rf"u?'(\w+)': (?:u?({_STRING})|({_WORD}))(?:, |\}}\Z)")
+_JSON_STRING_OR_INFINITY = re.compile(r'("(?:[^"\\]++|\\.)*+")|Infinity')
 _SURROGATE = re.compile(r"[\ud800-\udfff]")
 
 
@@ -94,10 +95,15 @@ def _plain_value(node: ast.expr | None) -> object:
 
 
 def _whole_characters(text: str) -> str:
-    """Join characters that were escaped as two UTF-16 halves. A lone half has no UTF-8 form and becomes U+FFFD."""
+    """Join characters that were escaped as two UTF-16 halves. A lone half stays."""
     if text.isascii() or not _SURROGATE.search(text):
         return text
-    return text.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
+    return text.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "surrogatepass")
+
+
+def storable(text: str) -> str:
+    """The text as a column can hold it: a lone UTF-16 half has no UTF-8 form and becomes U+FFFD."""
+    return text if text.isascii() else _SURROGATE.sub("\ufffd", text)
 
 
 def typed_fields(record: dict) -> list:
@@ -115,7 +121,7 @@ def _finite_number(value: object) -> float | None:
 
 
 _READERS = {
-    "string": lambda value: value if type(value) is str else None,
+    "string": lambda value: storable(value) if type(value) is str else None,
     "boolean": lambda value: value if type(value) is bool else None,
     "int": lambda value: value if type(value) is int and -(2**31) <= value < 2**31 else None,
     "double": _finite_number,
@@ -123,5 +129,9 @@ _READERS = {
 
 
 def to_json(record: dict) -> str:
-    """The record as JSON. Non-ASCII characters are escaped, so no reader takes one for a line break."""
-    return json.dumps(record)
+    """The record as JSON. Non-ASCII characters are escaped, so no reader takes one for a line break.
+
+    JSON has no word for infinity, so a number that overflowed is written as one that overflows again.
+    """
+    text = json.dumps(record)
+    return _JSON_STRING_OR_INFINITY.sub(lambda found: found[1] or "1e999", text) if "Infinity" in text else text

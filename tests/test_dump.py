@@ -8,14 +8,15 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from playgauge.jobs import census, conversion, prepared_json
+from playgauge.jobs import census, conversion, ingestion, prepared_json
 from playgauge.jobs.classification import run_classification
 from playgauge.jobs.estimation import run_estimation
-from playgauge.jobs.ingestion import BadLineError, ingest, ingest_dump, load_whole_files
-from playgauge.sources.dump import decode_reviews, list_files, read_lines
+from playgauge.jobs.ingestion import BadLineError, ingest, ingest_dump, load_whole_dump, load_whole_files
+from playgauge.sources.dump import InputError, decode_reviews, list_files, read_lines
 from playgauge.sources.outputs import read_current, read_report, versions
 from playgauge.sources.tables import REVIEW_FIELDS, read_table
 from tests import brute_force as plain
+from tests import made_up
 from tests.support import assert_same_rows, file_times, rows_of, settings, table
 
 
@@ -60,7 +61,22 @@ def test_files_of_the_same_name_in_two_folders_stay_apart(spark, tmp_path):
     expected = [(1, "mon/b.gz", 1, "first"), (2, "tue/a.gz", 1, "second"), (3, "tue/b.gz", 1, "third")]
     assert_same_rows(read_lines(spark, f"{tmp_path}/*/*.gz"), expected)
     assert_same_rows(read_lines(spark, f"file://{tmp_path}/tue/b.gz"), [(1, "b.gz", 1, "third")])
-    assert_same_rows(list_files(spark, f"{tmp_path}/tue/"), [("a.gz",), ("b.gz",)])
+    assert list(list_files(spark, f"{tmp_path}/tue/")) == ["a.gz", "b.gz"]
+
+
+def test_no_file_is_passed_over_in_silence(spark, tmp_path):
+    (tmp_path / "_SUCCESS").touch()
+    for path in (tmp_path, tmp_path / "absent", tmp_path / "*.gz"):
+        with pytest.raises(InputError, match="no file"):
+            read_lines(spark, str(path))
+    names = ["a.gz", "day=1/[b]{1}*.gz", "sub/deeper/c.gz"]
+    for name in names:
+        write_gzip(tmp_path / name, b"x")
+    assert_same_rows(read_lines(spark, str(tmp_path)), [(1 + i, name, 1, "x") for i, name in enumerate(names)])
+    write_gzip(tmp_path / "_d.gz", b"x")
+    write_gzip(tmp_path / "sub" / ".e.gz", b"x")
+    with pytest.raises(InputError, match="_d.gz, sub/.e.gz"):
+        read_lines(spark, str(tmp_path))
 
 
 def test_a_single_gzip_file_is_decoded_by_several_tasks(spark, medium_dir, tmp_path):
@@ -83,12 +99,41 @@ def test_one_bad_line_refuses_only_its_own_file(spark, tmp_path, as_if_large):
     write_gzip(tmp_path / "in" / "clean.gz", b"{'hours': 1.5}", b"{}")
     write_gzip(tmp_path / "in" / "cut.gz", b"{'hours': 2}", b"{'hours", b"")
     write_gzip(tmp_path / "in" / "latin.gz", b"{'text': 'caf\xe9'}")
-    report = load_whole_files(read_lines(spark, f"{tmp_path}/in"), f"{tmp_path}/out")
+    report = load_whole_files(spark, list_files(spark, f"{tmp_path}/in"), f"{tmp_path}/out")
     assert_same_rows(report, [("clean.gz", 2, True, None, 2), ("cut.gz", 3, False, 2, 0), ("latin.gz", 1, False, 1, 0)])
     written = read_current(spark, f"{tmp_path}/out").select("file_name", "position", "hours")
     assert_same_rows(written, [("clean.gz", 1, 1.5), ("clean.gz", 2, None)])
 
 
+def test_empty_files_have_a_row_and_damaged_ones_refuse_only_themselves(spark, tmp_path):
+    write_gzip(tmp_path / "in" / "clean.gz", b"{}")
+    write_gzip(tmp_path / "in" / "empty.gz")
+    (tmp_path / "in" / "no bytes.gz").touch()
+    (tmp_path / "in" / "cut off.gz").write_bytes(gzip.compress(b"{}\n" * 3)[:-6])
+    (tmp_path / "in" / "not gzip.gz").write_bytes(b"{}\n" * 9)
+    report = load_whole_files(spark, list_files(spark, f"{tmp_path}/in"), f"{tmp_path}/out")
+    expected = [("clean.gz", 1, True, None, 1), ("empty.gz", 0, True, None, 0), ("no bytes.gz", 0, True, None, 0)]
+    assert_same_rows(report, [*expected, ("cut off.gz", 3, False, 4, 0), ("not gzip.gz", 0, False, 1, 0)])
+    with pytest.raises(Exception, match="cut%20off.gz"):
+        read_lines(spark, f"{tmp_path}/in/c*")
+
+
+def test_a_strict_load_stops_early_and_leaves_the_older_table(spark, tmp_path, monkeypatch):
+    def load():
+        return load_whole_dump(spark, list_files(spark, f"{tmp_path}/in"), f"{tmp_path}/out")
+
+    monkeypatch.setattr(ingestion, "FIRST_WAVE_LINES", 2)
+    write_gzip(tmp_path / "in" / "a.gz", b"{}")
+    write_gzip(tmp_path / "in" / "c.gz", *[b"{'page': 1}"] * 999)
+    assert load().select("line_no").distinct().count() == 1000
+
+    write_gzip(tmp_path / "in" / "b.gz", b"{}", b"", b"{")
+    with pytest.raises(BadLineError, match="Line 3 of the dump, line 2 of b.gz, is no record: blank line"):
+        load()
+    [unfinished] = tmp_path.glob("out/v000002-*")
+    assert read_current(spark, f"{tmp_path}/out").count() == 1000 and spark.read.parquet(str(unfinished)).count() < 50
+
+
 @pytest.mark.parametrize("job", [run_estimation, run_classification])
 def test_strict_jobs_stop_at_the_first_bad_line(spark, odd_dir, tmp_path, job):
     first = next(row for row in plain.dump_of(odd_dir) if row["record"] is None)
@@ -112,6 +157,15 @@ def test_json_lines_decode_to_exactly_the_records(spark, data_dir, tmp_path):
     assert file_times(tmp_path) == before
 
 
+def test_overflowing_numbers_and_lone_halves_survive_as_strict_json(spark, tmp_path):
+    line = r"{'hours': 1e999, 'n': [-1e999], 'text': '\ud800x', '\udc00': 'say \"Infinity\"'}"
+    tables = made_up.write_tables(tmp_path, review_lines=[dict(line_no=1, file_name="a", line=line)])
+    written = conversion.convert_dump_to_json(spark, tables).first()
+    assert json.loads(written.json_line, parse_constant=pytest.fail) == plain.record_of(line)
+    assert (written.n_keys, written.text_length) == (4, 2)
+    assert ingest_dump(spark, tables).first().text == "\ufffdx" and census.dump_field_census(spark, tables).count() == 4
+
+
 def test_a_stopped_conversion_resumes_without_touching_finished_files(spark, odd_dir, tmp_path, monkeypatch):
     lines, root = read_table(spark, odd_dir, "review_lines"), str(tmp_path)
     write = conversion.write_json_lines
@@ -198,6 +252,16 @@ def test_json_ratings(spark, data_dir, tmp_path):
     assert (report.n_rated, report.n_unreadable) == (len(expected), list(objects.values()).count(None))
 
 
+def test_json_values_at_the_edge(spark, tmp_path):
+    lines = [f'{{"hours": 1, "product_id": {number}}}' for number in (2**63, -(10**45), "5.0", "1e30")]
+    lines += ['{"hours":8,"page":-INF}', '{"hours":+INF}', '{"hours":1,"page":-Infinity,"product_id":"\\" -INF"}']
+    lines += ['{"hours":1,"text":{"a":1,"a":2},"product_id":"7"}']
+    tables = made_up.write_tables(tmp_path, review_json=[dict(line_no=i, line=line) for i, line in enumerate(lines)])
+    expected = [(0, str(2**63)), (1, str(-(10**45))), (2, None), (3, None), (6, '" -INF'), (7, "7")]
+    assert_same_rows(prepared_json.load_json_ratings(spark, tables).select("line_no", "product_id"), expected)
+    assert_same_rows(prepared_json.json_schema_check(spark, tables).where("field = 'text'"), [("text", 0, 5, 1, 7, 2)])
+
+
 def test_json_schema_check(spark, data_dir):
     objects = json_objects(data_dir)
     readable = {line_no: record for line_no, record in objects.items() if record is not None}

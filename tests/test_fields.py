@@ -90,7 +90,7 @@ def test_the_shortcut_for_flat_records_never_changes_the_result(items, ending):
     [
         (r"""{u'a': u'v\xe9r', "b": "it's", 'a ': +1e3,}""", {"a": "v\xe9r", "b": "it's", "a ": 1000.0}),
         ("{'hours': 1, 'hours': 2}", {"hours": 2}),
-        (r"{'text': u'\ud83e\udd8a \ud83e'}", {"text": "\U0001f98a \ufffd"}),
+        (r"{'text': u'\ud83e\udd8a \ud83e'}", {"text": "\U0001f98a \ud83e"}),
         ("{'text': 'None, True # }'}", {"text": "None, True # }"}),
     ],
 )
