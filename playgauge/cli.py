@@ -17,20 +17,22 @@ from playgauge.jobs.census import field_census
 from playgauge.jobs.classification import run_classification
 from playgauge.jobs.conversion import convert_files
 from playgauge.jobs.estimation import run_estimation
-from playgauge.jobs.ingestion import BadLineError, ingest, load_whole_files
+from playgauge.jobs.ingestion import ingest, load_whole_dump, load_whole_files
 from playgauge.jobs.prepared_json import check_schema, json_ratings
 from playgauge.jobs.recommendation import run_recommendation
 from playgauge.jobs.scoring import run_scoring
+from playgauge.jobs.serving import answer_requests, list_top_products
+from playgauge.models.factors import load_factor_model
 from playgauge.models.linear import load_models
 from playgauge.session import build_session
-from playgauge.sources.dump import read_lines
+from playgauge.sources.dump import InputError, list_files, read_lines
 from playgauge.sources.outputs import publish, publish_report
 
 SHOWN_ROWS = 50
 
 _OPTIONS = {
     "strict": dict(action="store_true", help="stop at a line that is no record instead of quarantining it"),
-    "model": dict(required=True, help="the 'model' folder that 'estimate' or 'classify' wrote"),
+    "model": dict(required=True, help="the folder of a saved model, such as <output>/model of a training job"),
     "last_old_year": dict(
         type=int,
         metavar="YEAR",
@@ -48,11 +50,12 @@ _OPTIONS = {
 
 
 class _FileCommand(NamedTuple):
-    """A command on text files. ``job`` takes the session, their path, the output folder and ``options`` by name."""
+    """A command on files. ``job`` takes the session, their path, the output folder and ``options`` by name."""
 
     job: Callable[..., DataFrame]
     summary: str
     options: Sequence[str] = ()
+    takes: str = "gzip or plain text files: a file, folder or pattern"
 
 
 def _estimate(spark: SparkSession, path: str, out_dir: str, strict: bool) -> DataFrame:
@@ -73,15 +76,29 @@ def _run_all(spark: SparkSession, path: str, out_dir: str, strict: bool, sample_
 
 def _score(spark: SparkSession, path: str, out_dir: str, model: str, strict: bool) -> DataFrame:
     models = load_models(spark, model)
+    if models.isEmpty():
+        raise InputError(f"{model} holds no fitted regression or classifier")
     return run_scoring(read_lines(spark, path), out_dir, models, strict)
 
 
+def _score_pairs(spark: SparkSession, path: str, out_dir: str, model: str) -> DataFrame:
+    return answer_requests(load_factor_model(spark, model), spark.read.parquet(path), out_dir)
+
+
+def _top_products(spark: SparkSession, path: str, out_dir: str, model: str) -> DataFrame:
+    return list_top_products(load_factor_model(spark, model), spark.read.parquet(path), out_dir)
+
+
+def _load(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    return load_whole_dump(spark, list_files(spark, path), out_dir).groupBy("file_name").count().orderBy("file_name")
+
+
 def _ingest(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
     return ingest(read_lines(spark, path), out_dir).lines.groupBy("status").count()
 
 
 def _load_strict(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
-    report = load_whole_files(read_lines(spark, path), f"{out_dir}/reviews")
+    report = load_whole_files(spark, list_files(spark, path), f"{out_dir}/reviews")
     return publish(report, f"{out_dir}/files").orderBy("loaded", "file_name")
 
 
@@ -107,6 +124,19 @@ _FILE_COMMANDS = {
     "recommend": _FileCommand(_recommend, "fit and test the factor model", ["sample_percent"]),
     "run-all": _FileCommand(_run_all, "do all three, resuming an earlier run", ["strict", "sample_percent"]),
     "score": _FileCommand(_score, "apply a saved regression or classifier", ["model", "strict"]),
+    "score-pairs": _FileCommand(
+        _score_pairs,
+        "predict hours for pairs of user and game with a saved factor model",
+        ["model"],
+        "a Parquet table of request_no, username and product_id",
+    ),
+    "top-products": _FileCommand(
+        _top_products,
+        "list each user's ten best games with a saved factor model",
+        ["model"],
+        "a Parquet table of the username and product_id pairs to leave out, such as the reviews",
+    ),
+    "load": _FileCommand(_load, "load every line, or stop at the first bad one and load nothing"),
     "ingest": _FileCommand(_ingest, "decode into a typed table and a quarantine"),
     "load-strict": _FileCommand(_load_strict, "load only the files that have no bad line"),
     "census": _FileCommand(_census, "count the fields and kinds of value that the dump holds"),
@@ -117,12 +147,12 @@ _FILE_COMMANDS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job on text files, plus ``query`` and ``list``."""
+    """One subcommand per job on files, plus ``query`` and ``list``."""
     parser = argparse.ArgumentParser(prog="playgauge", description="Play-time analytics for crawled game reviews.")
     commands = parser.add_subparsers(dest="command", required=True)
-    for name, (_, summary, options) in _FILE_COMMANDS.items():
+    for name, (_, summary, options, takes) in _FILE_COMMANDS.items():
         command = commands.add_parser(name, help=summary, description=summary)
-        command.add_argument("--input", required=True, help="gzip or plain text files: a file, folder or pattern")
+        command.add_argument("--input", required=True, help=takes)
         command.add_argument("--output", required=True, help="folder for tables, models and reports")
         for option in options:
             command.add_argument(f"--{option.replace('_', '-')}", **_OPTIONS[option])
@@ -148,7 +178,7 @@ def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command and show the start of its result. Exits with status 1 if a strict job meets a bad line."""
+    """Run one command and show the start of its result. Exits with status 1 if the input cannot be used."""
     parser = build_parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
@@ -160,5 +190,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     run = _run_query if arguments.command == "query" else _run_on_files
     try:
         run(build_session(), arguments).show(SHOWN_ROWS, truncate=60)
-    except BadLineError as error:
+    except (InputError, FileNotFoundError) as error:
         parser.exit(1, f"{error}\n")

@@ -38,8 +38,7 @@ def train_classifiers(
 
     label_counts, majority_seconds = timed(holdout.train.selectExpr("count(*)", "count_if(label = 1)").first)
     classifiers, seconds = zip(*concurrently(spark, train, experiments))
-    if classifiers[0].fitted:
-        save_models(spark, [classifiers[0].model], f"{out_dir}/model")
+    save_models(spark, classifiers[0].as_saved(), f"{out_dir}/model")
 
     def line(name: str, n_fit: int, test: Scores, train_seconds: float) -> tuple:
         return name, n_fit, test.n_test, test.accuracy, test.n_over, test.n_under, threshold, train_seconds

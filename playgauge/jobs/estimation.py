@@ -30,8 +30,6 @@ REPORT_SCHEMA = (
     "n_under bigint, n_over bigint, is_lowest_mse boolean, train_seconds double"
 )
 
-EXPERIMENTS = (*VARIANTS, "elastic_net")
-
 
 class _Trained(NamedTuple):
     name: str
@@ -41,10 +39,14 @@ class _Trained(NamedTuple):
 
 
 def train_estimators(features: DataFrame, out_dir: str, key: str = "line_no") -> DataFrame:
-    """Fit the four regressions side by side and compare them; publish the elastic net as ``model``, and ``report``."""
+    """Fit the four regressions and compare them; publish the elastic net as ``model``, and ``report``."""
     spark = features.sparkSession
     holdout = split_then_drop(features, key)
-    trained = concurrently(spark, lambda experiment: _train(experiment, holdout.train, key), EXPERIMENTS)
+    fitters = [lambda: fit_variants(holdout.train), lambda: search_elastic_net(holdout.train, key)]
+    (fits, shared_seconds), (search, search_seconds) = concurrently(spark, timed, fitters)
+    # The three least-squares fits come from one pass, whose time each of them reports.
+    trained = [_Trained(name, fits[name], None, shared_seconds) for name in VARIANTS]
+    trained.append(_Trained("elastic_net", search.fit, search.best, search_seconds))
     models = variant_models({experiment.name: experiment.fit for experiment in trained})
     save_models(spark, [model for model in models if model.model_name == "elastic_net"], f"{out_dir}/model")
 
@@ -65,14 +67,6 @@ def train_estimators(features: DataFrame, out_dir: str, key: str = "line_no") ->
     return publish_report(local_frame(spark, report, REPORT_SCHEMA), f"{out_dir}/report")
 
 
-def _train(experiment: str, train: DataFrame, key: str) -> _Trained:
-    if experiment == "elastic_net":
-        search, seconds = timed(lambda: search_elastic_net(train, key))
-        return _Trained(experiment, search.fit, search.best, seconds)
-    fits, seconds = timed(lambda: fit_variants(train, [experiment]))
-    return _Trained(experiment, fits[experiment], None, seconds)
-
-
 def run_estimation(lines: DataFrame, out_dir: str, strict: bool = False) -> DataFrame:
     """Decode a lines table and train the regressions on it. ``strict`` refuses a dump with a bad line."""
     return train_estimators(ingest_for_training(lines, f"{out_dir}/decoded", strict).records, out_dir)

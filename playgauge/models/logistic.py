@@ -55,6 +55,10 @@ class Classifier(NamedTuple):
         """Whether there were both classes to learn from."""
         return self.model.intercept is not None
 
+    def as_saved(self) -> list[LinearModel]:
+        """The model, or none if it could not be fitted. Saving none still keeps an older model from being used."""
+        return [self.model] if self.fitted else []
+
 
 def majority_guess(n_fit: int, n_fit_high: int, n_test: int, n_high: int) -> tuple[int, Scores]:
     """The commoner fitted label, 0 on a tie, and how always guessing it does on the test rows."""

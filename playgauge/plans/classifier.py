@@ -55,8 +55,7 @@ def logistic_model(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """The classifier's coefficients for the scaled features; saves it. No rows if train lacks either label."""
     holdout, threshold = _labelled(spark, data_dir)
     classifier = fit_classifier(holdout.train, "logistic", threshold)
-    if classifier.fitted:
-        save_models(spark, [classifier.model], f"{output_folder(spark, out_dir)}/logistic_model")
+    save_models(spark, classifier.as_saved(), f"{output_folder(spark, out_dir)}/logistic_model")
     return local_frame(spark, classifier.model.terms() if classifier.fitted else [], "term string, weight double")
 
 
@@ -64,7 +63,7 @@ def logistic_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dev review's label, probability of high hours and predicted label."""
     holdout, threshold = _labelled(spark, data_dir)
     classifier = fit_classifier(holdout.train, "logistic", threshold)
-    scored = predict(holdout.dev, [classifier.model] if classifier.fitted else [])
+    scored = predict(holdout.dev, classifier.as_saved())
     return scored.selectExpr("review_no", "label", "prediction AS probability", "int(prediction > 0.5) AS prediction")
 
 

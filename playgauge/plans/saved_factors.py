@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playgauge.functions.buckets import power_of_ten_band
-from playgauge.functions.fields import has_both_ids, hours_from_log
+from playgauge.functions.fields import has_both_ids
 from playgauge.functions.metrics import regression_errors
 from playgauge.functions.vectors import unit_factors
+from playgauge.jobs.serving import LIST_LENGTH, answer_requests, list_top_products
 from playgauge.models.factors import FactorModel, saved_factor_model
 from playgauge.operators.features import read_ratings
 from playgauge.operators.indexing import AXES, Axis, count_ids
@@ -20,33 +21,17 @@ from playgauge.operators.neighbours import approximate_neighbours
 from playgauge.operators.top_matches import top_matches
 from playgauge.session import concurrently
 from playgauge.sources.local import constant
-from playgauge.sources.outputs import publish, publish_report
+from playgauge.sources.outputs import publish_report
 from playgauge.sources.scratch import materialize, output_folder
 from playgauge.sources.tables import read_table
 
-LIST_LENGTH = 10
 AUDIENCE_SIZE = 100
 
 
 def score_requested_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Predicted hours for each request whose ids the model knows; writes them and how many were dropped.
-
-    Retries of a request count once. Dropped requests are stored beside the scored ones, so that they can be served
-    in another way.
-    """
-    out_dir = output_folder(spark, out_dir)
-    requests = read_table(spark, data_dir, "score_requests").drop("requested_at").distinct()
-    scored = saved_factor_model(spark, data_dir).predict(requests)
-    answers = scored.select(
-        *requests.columns,
-        F.col("prediction").alias("log_prediction"),
-        hours_from_log(F.col("prediction")).alias("predicted_hours"),
-        F.when(F.col("prediction").isNull(), "dropped").otherwise("scored").alias("status"),
-    )
-    answers = publish(answers, f"{out_dir}/pair_predictions", partition_by=["status"])
-    counts = [F.count_if(F.col("status") == status).alias(f"n_{status}") for status in ("scored", "dropped")]
-    publish_report(answers.agg(*counts), f"{out_dir}/pair_predictions_report")
-    return answers.where(F.col("status") == "scored").drop("status")
+    """Predicted hours for each request whose ids the model knows; writes them and how many were dropped."""
+    requests = read_table(spark, data_dir, "score_requests")
+    return answer_requests(saved_factor_model(spark, data_dir), requests, output_folder(spark, out_dir))
 
 
 def factor_errors_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,10 +56,8 @@ def factor_errors_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products_per_user(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """For every saved user, the ten products they have not reviewed with the most predicted hours; saves them."""
-    model = saved_factor_model(spark, data_dir)
-    lists = top_matches(model.users, model.products, LIST_LENGTH, excluded=read_table(spark, data_dir, "reviews"))
-    lists = lists.withColumn("predicted_hours", hours_from_log(F.col("score")))
-    return publish(lists, f"{output_folder(spark, out_dir)}/top_products")
+    reviews = read_table(spark, data_dir, "reviews")
+    return list_top_products(saved_factor_model(spark, data_dir), reviews, output_folder(spark, out_dir))
 
 
 def top_users_per_product(spark: SparkSession, data_dir: str) -> DataFrame:

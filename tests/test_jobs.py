@@ -10,9 +10,13 @@ import pytest
 from playgauge.catalog import find_queries
 from playgauge.cli import main
 from playgauge.jobs import all_reports, census, classification, estimation, prepared_json, recommendation, scoring
+from playgauge.models.factors import load_factor_model
 from playgauge.sources.outputs import read_current, read_report, versions
 from tests import brute_force as plain
+from tests import made_up
 from tests.support import assert_same_rows, file_times, rows_of, table
+from tests.test_factors import as_dicts
+from tests.test_top_lists import pairs_in, ranked
 
 
 @pytest.fixture(scope="module")
@@ -77,10 +81,11 @@ def test_json_text_files_are_checked_and_loaded_like_the_table(spark, odd_dir, t
     assert_same_rows(written.select(ratings.columns), ratings)
 
 
-def test_strict_mode_fails_the_command(spark, dump_dir, tmp_path, capsys):
+@pytest.mark.parametrize("command", [["classify", "--strict"], ["load"]])
+def test_strict_mode_fails_the_command(spark, dump_dir, tmp_path, capsys, command):
     with pytest.raises(SystemExit) as stop:
-        main(["classify", "--input", dump_dir, "--output", str(tmp_path), "--strict"])
-    assert stop.value.code == 1 and "is no record" in capsys.readouterr().err
+        main([*command, "--input", dump_dir, "--output", str(tmp_path)])
+    assert stop.value.code == 1 and re.search(r"line \d+ of .*gz, is no record", capsys.readouterr().err)
 
 
 def test_files_are_ingested_with_a_quarantine_or_loaded_all_or_nothing(spark, sample_dir, dump_dir, tmp_path):
@@ -106,6 +111,30 @@ def test_the_recommender_trains_on_files_and_reuses_their_conversion(spark, samp
     assert report.n_train + report.n_dev == sum(type(value) in (int, float) and -1 < value < np.inf for value in hours)
 
 
+def test_a_trained_recommender_answers_from_its_folder_alone(spark, sample_dir, dump_dir, tmp_path):
+    main(["recommend", "--input", dump_dir, "--output", f"{tmp_path}/fit"])
+    for command, name in (("score-pairs", "score_requests"), ("top-products", "reviews")):
+        paths = ["--input", f"{sample_dir}/{name}.parquet", "--output", str(tmp_path), "--model", f"{tmp_path}/fit/model"]
+        main([command, *paths])
+    users, products = as_dicts(load_factor_model(spark, f"{tmp_path}/fit/model"))
+    asked = {(row["request_no"], row["username"], row["product_id"]) for row in table(sample_dir, "score_requests")}
+    expected = [(no, users[user] @ products[game]) for no, user, game in asked if user in users and game in products]
+    answers = read_current(spark, f"{tmp_path}/pair_predictions").select("request_no", "log_prediction")
+    assert_same_rows(answers.dropna(), expected)
+    lists = read_current(spark, f"{tmp_path}/top_products").drop("predicted_hours")
+    assert_same_rows(lists, ranked(users, products, 10, pairs_in(sample_dir, "reviews")))
+
+
+def test_a_run_with_one_class_leaves_no_older_classifier_in_use(spark, sample_dir, dump_dir, tmp_path, capsys):
+    alike = made_up.write_tables(tmp_path / "tables", reviews=made_up.numbered([made_up.review()] * 10))
+    for tables, n_models in ((sample_dir, 1), (alike, 0)):
+        classification.classification_report(spark, tables, f"{tmp_path}/fit")
+        assert read_current(spark, f"{tmp_path}/fit/model").count() == n_models
+    with pytest.raises(SystemExit):
+        main(["score", "--input", dump_dir, "--output", f"{tmp_path}/scored", "--model", f"{tmp_path}/fit/model"])
+    assert "no fitted" in capsys.readouterr().err
+
+
 def test_queries_can_be_listed_and_run(spark, sample_dir, tmp_path, capsys):
     main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(find_queries())
