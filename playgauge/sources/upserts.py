@@ -1,19 +1,26 @@
-"""A stored table that takes upserts at a cost that grows with the batch, not with the table."""
+"""A stored table that takes upserts at a cost that grows with the batch, not with the table.
+
+Batches are folded into an older version only once they are as large as it. A row is thus rewritten about once
+for each doubling of what has come after it, and a large table is not rewritten for a few small batches.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playgauge.operators.joins import estimated_bytes
 from playgauge.sources.local import Schema
 from playgauge.sources.outputs import Version, new_version, publish_once, read_versions, versions
 
 SNAPSHOT = "snapshot"
-# After this many batches they are folded into a snapshot, which bounds what a reader has to merge.
-BATCHES_PER_SNAPSHOT = 16
+# Followed by a number, this labels a version that replaces all versions from that number on.
+SINCE = "since"
+# With more versions than this for a reader to merge, the newer ones are folded.
+MAX_LIVE_VERSIONS = 16
 
 
 def keep_greatest(keys: list[str], order: str) -> Callable[[DataFrame], DataFrame]:
@@ -31,34 +38,57 @@ class UpsertTable:
     """The newest snapshot below ``root`` together with the batches published after it.
 
     ``merge`` reduces rows to one per key. It must not depend on their order or on repeats; a batch can
-    then come late or twice, and a batch that was cut off is simply not seen.
+    then come late or twice, and a batch that was cut off is simply not seen. Rows are stored in the order of
+    ``sort_by``, so that a read with a condition on that column skips the pages that cannot match.
     """
 
     spark: SparkSession
     root: str
     schema: Schema
     merge: Callable[[DataFrame], DataFrame]
+    sort_by: str | None = None
 
     def upsert(self, batch: DataFrame, label: str) -> None:
         """Store ``batch``, which has one row per key, unless a batch with this label is stored already."""
-        publish_once(batch, self.root, label)
-        if len(self._live()) > BATCHES_PER_SNAPSHOT:
-            self.compact()
+        publish_once(self._in_order(batch), self.root, label)
+        live = self._live()
+        if len(live) > MAX_LIVE_VERSIONS:
+            sizes = [estimated_bytes(read_versions(self.spark, [version], self.schema)) for version in live]
+            outgrown = (i for i in range(len(live)) if sizes[i] <= sum(sizes[i + 1 :]))
+            self._fold(live, next(outgrown, len(live) - 2))
 
     def compact(self) -> None:
         """Store the merged table as a snapshot, unless there is nothing to merge."""
-        if len(self._live()) > 1:
-            with new_version(self.spark, self.root, SNAPSHOT) as path:
-                self.read().write.parquet(path)
+        if len(live := self._live()) > 1:
+            self._fold(live, 0)
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The merged table. Given some ``keys``, only the rows that match them are merged and returned."""
+    def read(self, keys: DataFrame | None = None, within: Column | None = None) -> DataFrame:
+        """The merged table, or just its rows that match some ``keys`` and whose keys meet a condition."""
         live = self._live()
         rows = read_versions(self.spark, live, self.schema)
+        if within is not None:
+            rows = rows.where(within)
         if keys is not None:
             rows = rows.join(keys, keys.columns, "semi").select(rows.columns)
         return self.merge(rows).select(rows.columns) if len(live) > 1 else rows
 
+    def _fold(self, live: list[Version], first: int) -> None:
+        rows = read_versions(self.spark, live[first:], self.schema)
+        with new_version(self.spark, self.root, f"{SINCE}{_first_covered(live[first])}" if first else SNAPSHOT) as path:
+            self._in_order(self.merge(rows).select(rows.columns)).write.parquet(path)
+
+    def _in_order(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(self.sort_by) if self.sort_by else rows
+
     def _live(self) -> list[Version]:
-        stored = versions(self.spark, self.root)
-        return stored[max((i for i, version in enumerate(stored) if version.label == SNAPSHOT), default=0) :]
+        live = []
+        for version in versions(self.spark, self.root):
+            live = [*(older for older in live if older.number < _first_covered(version)), version]
+        return live
+
+
+def _first_covered(version: Version) -> int:
+    """The number of the oldest version whose rows this one holds."""
+    if version.label == SNAPSHOT:
+        return 0
+    return int(version.label.removeprefix(SINCE)) if version.label.startswith(SINCE) else version.number

@@ -1,22 +1,22 @@
-"""Match prediction requests with what their users went on to play: a join of two streams."""
+"""Match prediction requests with what their users went on to play: a join of two streams.
 
-from __future__ import annotations
+A stateful stream join would fix its partitioning for good, and a pair that floods later would land in one
+partition. Both sides are therefore kept as tables, and each batch is joined to them with salts of its own.
+"""
 
-from typing import NamedTuple
+from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playgauge.functions.buckets import uniform_draw
 from playgauge.functions.fields import has_both_ids
 from playgauge.models.factors import FactorModel, saved_factor_model
 from playgauge.operators.features import rating_table
-from playgauge.operators.joins import PROBE_FRACTION, Salting, plan_salting
+from playgauge.operators.joins import Salting, plan_salting
 from playgauge.session import concurrently
-from playgauge.sources.local import local_frame
-from playgauge.sources.outputs import publish, publish_once, read_appended, read_current, versions
-from playgauge.sources.scratch import output_folder
-from playgauge.sources.tables import read_stream, read_table
+from playgauge.sources.outputs import publish_once, read_appended, read_versions, versions
+from playgauge.sources.scratch import materialize, output_folder
+from playgauge.sources.tables import read_stream
 from playgauge.streaming.runner import for_each_batch, once_each
 
 # A delivery answers the requests made up to this long before it was crawled.
@@ -25,79 +25,62 @@ _OUTCOME_MICROS = OUTCOME_HOURS * 3_600_000_000
 
 _IDS = ("username", "product_id")
 OUTCOME_SCHEMA = "request_no bigint, delivery_no bigint, log_hours double, log_prediction double"
-_SALTS_SCHEMA = "requests map<bigint, int>, deliveries map<bigint, int>"
-
-
-class BusyPairs(NamedTuple):
-    """The pairs of user and product that flood either stream, and into how many pieces the join cuts each."""
-
-    requests: Salting
-    deliveries: Salting
-
-
-def busy_pairs(past_requests: DataFrame, past_feed: DataFrame, out_dir: str) -> BusyPairs:
-    """Find the busy pairs in stored tables, or load those found when the stream in ``out_dir`` first ran.
-
-    The join's state is keyed by the salts, so they have to stay the same for the life of its checkpoint.
-    """
-    spark, root = past_feed.sparkSession, f"{out_dir}/busy_pairs"
-
-    def salts_of(table: DataFrame) -> dict[int, int]:
-        # Copies never reach the join, so a flood of retries must not make its pair look busy.
-        number = table.columns[0]
-        probe = _with_pair(table).where(uniform_draw(number) < PROBE_FRACTION).distinct()
-        return plan_salting(probe, ["pair"], fraction=1.0)["pair"].salts
 
-    if versions(spark, root):
-        salts = read_current(spark, root, _SALTS_SCHEMA).first()
-    else:
-        numbered = [past_requests.select("request_no", *_IDS), past_feed.select("delivery_no", *_IDS)]
-        salts = concurrently(spark, salts_of, numbered)
-        publish(local_frame(spark, [salts], _SALTS_SCHEMA), root)
-    return BusyPairs(Salting("pair", salts[0], "request_salt"), Salting("pair", salts[1], "delivery_salt"))
 
+def join_outcomes(requests: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Each request with its pair's ratings of the following week. Both tables are free of copies.
 
-def join_outcomes(requests: DataFrame, ratings: DataFrame, busy: BusyPairs) -> DataFrame:
-    """Each request with its pair's ratings of the following week. Both inputs are free of copies.
-
-    Rows meet in slots of a week, so a request is compared with the ratings of two slots only. For a busy
-    pair, the flooded side is dealt over several salts and the other side is copied to each.
+    Rows meet in slots of a week, so a request is compared with the ratings of two slots only. For a pair that
+    floods one side, that side is dealt over several salts and the other side is copied to each.
     """
+    requests = _with_pair(requests.select("request_no", "requested_at", *_IDS))
+    ratings = _with_pair(ratings.select("delivery_no", "crawled_at", "log_hours", *_IDS))
+    salts = concurrently(ratings.sparkSession, lambda side: plan_salting(side, ["pair"])["pair"].salts, [requests, ratings])
+    by_request, by_delivery = Salting("pair", salts[0], "request_salt"), Salting("pair", salts[1], "delivery_salt")
+
+    requests = by_delivery.copy(by_request.deal(requests))
+    requests = requests.withColumn("slot", F.explode(F.array(_slot("requested_at"), _slot("requested_at") + 1)))
+    ratings = by_request.copy(by_delivery.deal(ratings)).withColumn("slot", _slot("crawled_at"))
     asked, crawled = F.unix_micros("requested_at"), F.unix_micros("crawled_at")
-
-    def slot(micros: Column) -> Column:
-        return F.floor(micros / _OUTCOME_MICROS)
-
-    requests = busy.deliveries.copy(busy.requests.deal(_with_pair(requests)))
-    requests = requests.withColumn("slot", F.explode(F.array(slot(asked), slot(asked) + 1)))
-    ratings = busy.requests.copy(busy.deliveries.deal(_with_pair(ratings))).withColumn("slot", slot(crawled))
-    keys = sorted({"slot", *busy.requests.columns, *busy.deliveries.columns})
+    keys = sorted({"slot", *by_request.columns, *by_delivery.columns})
     matches = requests.join(ratings, keys).where(crawled.between(asked, asked + _OUTCOME_MICROS))
     return matches.select("request_no", "delivery_no", "pair.*", "log_hours")
 
 
-def track_outcomes(
-    requests: DataFrame, feed: DataFrame, model: FactorModel, busy: BusyPairs, out_dir: str
-) -> DataFrame:
+def track_outcomes(requests: DataFrame, feed: DataFrame, model: FactorModel, out_dir: str) -> DataFrame:
     """Append each new match of two streams to ``request_outcomes``, with the model's prediction; returns that table."""
-    root = f"{out_dir}/request_outcomes"
+    spark, root, events_root = feed.sparkSession, f"{out_dir}/request_outcomes", f"{out_dir}/outcome_events"
     new_requests = once_each(requests.where(has_both_ids()), "request_no")
     new_ratings = once_each(rating_table(feed, "delivery_no", "crawled_at"), "delivery_no")
-
-    def store(matches: DataFrame, batch: str) -> None:
-        outcomes = model.predict(matches).withColumnRenamed("prediction", "log_prediction")
+    events = new_requests.unionByName(new_ratings, allowMissingColumns=True)
+    events = events.withColumn("slot", _slot(F.coalesce("requested_at", "crawled_at")))
+    is_request, is_rating = F.col("requested_at").isNotNull(), F.col("crawled_at").isNotNull()
+
+    def store(new: DataFrame, batch: str) -> None:
+        publish_once(new.sortWithinPartitions("slot"), events_root, batch)
+        asked, rated = new.where(is_request), new.where(is_rating)
+        if earlier := [version for version in versions(spark, events_root) if version.label != batch]:
+            first, last = new.agg(F.min("slot") - 1, F.max("slot") + 1).first()
+            near = read_versions(spark, earlier, events.schema).where(F.col("slot").between(first, last))
+            matches = join_outcomes(asked, rated.union(near.where(is_rating)))
+            matches = matches.union(join_outcomes(near.where(is_request), rated))
+        else:
+            matches = join_outcomes(asked, rated)
+        outcomes = model.predict(materialize(matches)).withColumnRenamed("prediction", "log_prediction")
         publish_once(outcomes.select("request_no", "delivery_no", "log_hours", "log_prediction"), root, batch)
 
-    for_each_batch(join_outcomes(new_requests, new_ratings, busy), "append", store, f"{out_dir}/outcomes_checkpoint")
-    return read_appended(feed.sparkSession, root, OUTCOME_SCHEMA)
+    for_each_batch(events, "append", store, f"{out_dir}/outcomes_checkpoint")
+    return read_appended(spark, root, OUTCOME_SCHEMA)
 
 
 def stream_request_outcomes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Match each request with the pair's deliveries of the following week, whichever of the two arrives first."""
-    out_dir, tables = output_folder(spark, out_dir), ("score_requests", "review_feed")
-    busy = busy_pairs(*[read_table(spark, data_dir, name) for name in tables], out_dir)
-    requests, feed = (read_stream(spark, data_dir, name) for name in tables)
-    return track_outcomes(requests, feed, saved_factor_model(spark, data_dir), busy, out_dir)
+    requests, feed = (read_stream(spark, data_dir, name) for name in ("score_requests", "review_feed"))
+    return track_outcomes(requests, feed, saved_factor_model(spark, data_dir), output_folder(spark, out_dir))
+
+
+def _slot(instant: Column | str) -> Column:
+    return F.floor(F.unix_micros(instant) / _OUTCOME_MICROS)
 
 
 def _with_pair(rows: DataFrame) -> DataFrame:

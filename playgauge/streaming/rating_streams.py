@@ -14,12 +14,14 @@ from playgauge.models.factors import FactorModel, saved_factor_model
 from playgauge.models.retraining import SAVED_FACTORS_WEIGHT, refresh_factors
 from playgauge.operators.features import rating_table
 from playgauge.sources.outputs import publish_once, read_current_or_empty
-from playgauge.sources.scratch import output_folder
+from playgauge.sources.scratch import materialize, output_folder
 from playgauge.sources.tables import read_stream
 from playgauge.sources.upserts import SNAPSHOT, UpsertTable, keep_greatest
 from playgauge.streaming.runner import for_each_batch, once_each
 
 PAIR = ["username", "product_id"]
+# The refreshed factors are stored by this many buckets of ids, and a batch reads only the buckets that it touches.
+FACTOR_BUCKETS = 4_096
 
 
 def _new_ratings(feed: DataFrame, *keep: Column | str) -> DataFrame:
@@ -78,22 +80,34 @@ def stream_daily_rating_error(spark: SparkSession, data_dir: str, out_dir: str |
 
 def refreshed_factors_table(spark: SparkSession, out_dir: str) -> UpsertTable:
     """Users and products in one table, so that a version of the model appears for both at once."""
-    schema = "axis string, id string, factors array<float>, n_ratings bigint, weight double"
-    return UpsertTable(spark, f"{out_dir}/refreshed_factors", schema, keep_greatest(["axis", "id"], "n_ratings"))
+    schema = "axis string, id string, factors array<float>, n_ratings bigint, weight double, bucket int"
+    newest = keep_greatest(["axis", "id"], "n_ratings")
+    return UpsertTable(spark, f"{out_dir}/refreshed_factors", schema, newest, sort_by="bucket")
+
+
+def read_touched(table: UpsertTable, ratings: DataFrame) -> DataFrame:
+    """The stored factors of the users and products in ``ratings``, from one scan of their buckets."""
+    touched = _with_bucket(ratings.select(F.explode(F.array(PAIR)).alias("id")).distinct())
+    (buckets,) = touched.agg(F.collect_set("bucket")).first()
+    return table.read(touched, F.expr(f"bucket IN ({', '.join(map(str, [-1, *buckets]))})"))
+
+
+def _with_bucket(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("bucket", F.pmod(F.hash("id"), F.lit(FACTOR_BUCKETS)))
 
 
 def keep_factors_current(feed: DataFrame, start: FactorModel, out_dir: str) -> DataFrame:
     """Starting from the given model, publish new factors for the ids that each batch touches; returns all factors."""
     table = refreshed_factors_table(feed.sparkSession, out_dir)
     evidence = {"n_ratings": F.lit(0).cast("long"), "weight": F.lit(SAVED_FACTORS_WEIGHT)}
-    table.upsert(start.stacked().withColumns(evidence), SNAPSHOT)
+    table.upsert(_with_bucket(start.stacked().withColumns(evidence)), SNAPSHOT)
 
     def refresh(ratings: DataFrame, batch: str) -> None:
-        touched = ratings.select(F.explode(F.array(PAIR)).alias("id")).distinct()
-        table.upsert(refresh_factors(ratings, FactorModel.from_stacked(table.read(touched))).stacked(), batch)
+        present = FactorModel.from_stacked(materialize(read_touched(table, ratings)))
+        table.upsert(_with_bucket(refresh_factors(ratings, present).stacked()), batch)
 
     for_each_batch(_new_ratings(feed), "append", refresh, f"{out_dir}/factor_checkpoint")
-    return table.read()
+    return table.read().drop("bucket")
 
 
 def stream_factor_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from playgauge.plans.feed_merge_sql import MERGE_FEED_RATINGS
 from playgauge.sources import upserts
 from playgauge.sources.filesystem import matching_paths, remove_early
 from playgauge.sources.outputs import current_version, publish, read_current, read_report, versions
-from playgauge.sources.scratch import materialize, scratch_scope, shared_folder
+from playgauge.sources.scratch import materialize, release, scratch_scope, shared_folder
 from playgauge.sources.tables import read_table
 from tests import brute_force as plain
 from tests import made_up
@@ -48,15 +48,17 @@ def test_a_scope_removes_its_own_working_tables_and_nothing_else(spark, tmp_path
         return bool(matching_paths(spark, table.inputFiles()[0]))
 
     earlier = materialize(spark.range(3))
-    with scratch_scope(spark):
-        working, output = materialize(earlier), publish(earlier, str(tmp_path))
+    with scratch_scope(spark) as keep:
+        working, output, kept = materialize(earlier), publish(earlier, str(tmp_path)), keep(materialize(earlier))
         assert exists(working)
     remove_early(spark, str(tmp_path))
-    assert exists(earlier) and exists(output) and not exists(working)
+    assert exists(earlier) and exists(output) and exists(kept) and not exists(working)
+    release(kept, output)
+    assert exists(output) and not exists(kept)
 
 
 def test_upserts_survive_snapshots_replays_and_late_batches(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(upserts, "BATCHES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(upserts, "MAX_LIVE_VERSIONS", 2)
     stored = upserts.UpsertTable(spark, str(tmp_path), "id bigint, age int", upserts.keep_greatest(["id"], "age"))
     assert stored.read().count() == 0
     for age in (1, 4, 2, 4, 3):
@@ -66,6 +68,16 @@ def test_upserts_survive_snapshots_replays_and_late_batches(spark, tmp_path, mon
     assert_same_rows(stored.read(spark.range(4, 9)), [(4, 4), (5, 4)])
 
 
+def test_small_batches_are_folded_without_rewriting_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "MAX_LIVE_VERSIONS", 2)
+    stored = upserts.UpsertTable(spark, str(tmp_path), "id bigint, age int", upserts.keep_greatest(["id"], "age"))
+    stored.upsert(spark.range(50_000).withColumn("age", F.lit(0)), upserts.SNAPSHOT)
+    for age in range(1, 5):
+        stored.upsert(spark.range(age, age + 2).withColumn("age", F.lit(age)), f"age{age}")
+    assert spark.read.parquet(f"{tmp_path}/*").count() < 50_030 and stored.read().count() == 50_000
+    assert_same_rows(stored.read().where("age > 0"), [(1, 1), (2, 2), (3, 3), (4, 4), (5, 4)])
+
+
 def test_merge_order_batch_size_and_replays_do_not_matter(spark, odd_dir, tmp_path):
     feed = read_table(spark, odd_dir, "review_feed")
     stored = feed_merge.current_hours_table(spark, f"{tmp_path}/current_hours")

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from playgauge.models.factors import FactorModel
 from playgauge.sources.outputs import versions
@@ -15,7 +16,7 @@ from playgauge.streaming import (
 )
 from tests import brute_force as plain
 from tests import made_up
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, table
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, settings, table
 
 STREAMED = ("review_lines", "review_feed", "score_requests")
 
@@ -50,6 +51,26 @@ def test_restarts_neither_lose_nor_double_rows(spark, odd_dir, tmp_path, query,
     assert_matches_sql(run_with_a_crash(spark, query, tmp_path), odd_dir, statement)
 
 
+def test_a_pair_that_floods_only_after_the_first_run_is_spread(spark, as_if_large, tmp_path, monkeypatch):
+    def requests(numbers, name):
+        return [dict(request_no=i, requested_at=made_up.START, username=name(i), product_id="10") for i in numbers]
+
+    def materialize_and_measure(matches):
+        sizes[:] = [count for _, count in matches.groupBy(F.spark_partition_id()).count().collect()]
+        return materialize(matches)
+
+    sizes, materialize = [], outcomes.materialize
+    monkeypatch.setattr(outcomes, "materialize", materialize_and_measure)
+    feed = [made_up.review(username=str(i), delivery_no=i, crawled_at=made_up.START) for i in range(50)]
+    data_dir = made_up.write_tables(tmp_path / "tables", review_feed=feed, score_requests=requests(range(50), str))
+    with settings(spark, {"spark.sql.shuffle.partitions": "6", "spark.sql.execution.arrow.maxRecordsPerBatch": "999"}):
+        outcomes.stream_request_outcomes(spark, data_dir, f"{tmp_path}/out")
+        made_up.add_file(data_dir, "score_requests", requests(range(50, 12_050), lambda _: "7"))
+        result = outcomes.stream_request_outcomes(spark, data_dir, f"{tmp_path}/out")
+    assert_matches_sql(result, data_dir, outcomes_sql.STREAM_REQUEST_OUTCOMES)
+    assert sum(sizes) == 12_000 and max(sizes) < 2 * 12_000 / 6
+
+
 def file_totals(data_dir):
     dump = plain.dump_of(data_dir)
     for name in {row["file_name"] for row in dump}:
