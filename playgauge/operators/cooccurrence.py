@@ -1,9 +1,9 @@
 """Exact top lists of products by shared users, without multiplying out the most active users.
 
 A user with d products links d^2 pairs, so one shared name such as "guest" could outweigh everyone else.
-The most active users are therefore *hubs*: each is one bit in a mask per product, and the hubs that two
-products share are the bits that their masks share. Everybody else is counted through baskets of bounded
-size, summed before the shuffle.
+Every user for whom that would cost more than a bit in a mask per product is therefore a *hub*, and the hubs
+that two products share are the bits that their masks share. Everybody else is counted through baskets of
+bounded size, summed before the shuffle.
 
 Nothing is lost. A partner linked through hubs alone can make a product's list only if it is also among
 that product's best by hubs alone, and those few are found once per distinct mask.
@@ -11,28 +11,31 @@ that product's best by hubs alone, and those few are found once per distinct mas
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playgauge.operators.block_search import BLOCK_ROWS
 from playgauge.operators.joins import lookup, lookup_all
 from playgauge.operators.ordering import with_row_number
 from playgauge.operators.top_matches import top_matches
-from playgauge.sources.local import constant
 from playgauge.sources.scratch import materialize
 
 # About the most products of one user that a task holds together. Only users with more can be hubs.
 BASKET_SIZE = 512
-# The bits of a 64-bit mask, less the sign. Further active users are counted through baskets.
-MAX_HUBS = 63
+# A pair that is listed as a row costs about as much as this many multiplications in a comparison of masks.
+LINK_COST = 256
 
 
-def top_co_reviewed(reviews: DataFrame, k: int, basket_size: int = BASKET_SIZE, max_hubs: int = MAX_HUBS) -> DataFrame:
+def top_co_reviewed(reviews: DataFrame, k: int, basket_size: int = BASKET_SIZE, link_cost: float = LINK_COST) -> DataFrame:
     """Per product, the ``k`` others with the most shared users, ties by id, and their Jaccard ``overlap``."""
     pairs = materialize(reviews.select("username", "product_id").dropna().distinct())
-    pairs, n_hubs = _with_user_roles(pairs, basket_size, max_hubs)
     # Numbers in the order of the ids are cheaper to group by and settle ties in the same way.
-    products = pairs.groupBy("product_id").agg(F.count("*").alias("n_users"), F.bit_or("bit").alias("hubs"))
-    products = with_row_number(products, ["product_id"], "product")
+    products = with_row_number(pairs.groupBy("product_id").agg(F.count("*").alias("n_users")), ["product_id"], "product")
+    pairs, n_hubs = _with_user_roles(pairs, basket_size, products.count() / math.sqrt(link_cost))
+    if n_hubs:
+        products = materialize(products.join(_masks(pairs, n_hubs), "product_id", "left"))
 
     # A product has at most one row per partner here, so no key can hold a large share of the rows.
     shared = _shared_users(pairs, products, n_hubs, k)
@@ -44,18 +47,26 @@ def top_co_reviewed(reviews: DataFrame, k: int, basket_size: int = BASKET_SIZE,
     return named.select("product_id", "rank", "other_product_id", "n_shared_users", overlap.alias("overlap"))
 
 
-def _with_user_roles(pairs: DataFrame, basket_size: int, max_hubs: int) -> tuple[DataFrame, int]:
-    """The pairs with their user's hub ``bit``, 0 for most, and ``n_baskets``; and the number of hubs."""
-    active = materialize(pairs.groupBy("username").count().where(F.col("count") > basket_size))
-    hubs = [row.username for row in active.orderBy(F.desc("count"), "username").take(max_hubs)]
-    bit = F.try_element_at(constant({name: 1 << i for i, name in enumerate(hubs)}, "map<string, bigint>"), "username")
-    roles = active.select("username", bit.alias("bit"), F.ceil(F.col("count") / basket_size).alias("n_baskets"))
-    return lookup(pairs, roles, "username", "left").fillna({"bit": 0, "n_baskets": 1}), len(hubs)
+def _with_user_roles(pairs: DataFrame, basket_size: int, hub_size: float) -> tuple[DataFrame, int]:
+    """The pairs with their user's ``hub`` number, null for most, and ``n_baskets``; and the number of hubs."""
+    sizes = pairs.groupBy("username").count().where(F.col("count") > basket_size)
+    active = with_row_number(sizes, [F.desc("count"), "username"], "place")
+    hub = F.when(F.col("count") > hub_size, F.col("place"))
+    roles = active.select("username", hub.alias("hub"), F.ceil(F.col("count") / basket_size).alias("n_baskets"))
+    return lookup(pairs, roles, "username", "left").fillna({"n_baskets": 1}), roles.dropna().count()
+
+
+def _masks(pairs: DataFrame, n_hubs: int) -> DataFrame:
+    """For each product that a hub has reviewed, its ``hubs`` as the bits of a list of 64-bit words."""
+    words = pairs.dropna().groupBy("product_id", F.expr("int(hub div 64) AS word"))
+    words = words.agg(F.expr("bit_or(shiftleft(1L, int(hub % 64))) AS bits"))
+    by_word = words.groupBy("product_id").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("bits"))
+    return by_word.selectExpr("product_id", f"transform(sequence(0, {(n_hubs - 1) // 64}), w -> nvl(bits[w], 0L)) AS hubs")
 
 
 def _shared_users(pairs: DataFrame, products: DataFrame, n_hubs: int, k: int) -> DataFrame:
     """``product``, ``other_product`` and their exact ``n_shared_users``, for every pair that could make a list."""
-    links = _basket_links(lookup(pairs.where("bit = 0"), products.select("product_id", "product"), "product_id"))
+    links = _basket_links(lookup(pairs.where("hub IS NULL"), products.select("product_id", "product"), "product_id"))
     if n_hubs:
         links = links.unionByName(_hub_candidates(products, n_hubs, k).withColumn("n_shared_users", F.lit(0)))
     links = links.where(F.col("product") != F.col("other_product"))
@@ -63,10 +74,11 @@ def _shared_users(pairs: DataFrame, products: DataFrame, n_hubs: int, k: int) ->
     if not n_hubs:
         return shared
     masks = products.select("product", "hubs")
+    shared_hubs = "aggregate(zip_with(hubs, other_hubs, (a, b) -> bit_count(a & b)), 0, (total, n) -> total + n)"
     return (
         shared.join(masks, "product")
         .join(_as_other(masks), "other_product")
-        .selectExpr("product", "other_product", "n_shared_users + bit_count(hubs & other_hubs) AS n_shared_users")
+        .selectExpr("product", "other_product", f"n_shared_users + nvl({shared_hubs}, 0) AS n_shared_users")
     )
 
 
@@ -92,17 +104,17 @@ def _basket_links(pairs: DataFrame) -> DataFrame:
 
 def _hub_candidates(products: DataFrame, n_hubs: int, k: int) -> DataFrame:
     """Each product with its ``k + 1`` best partners by shared hubs; the product itself may be one of them."""
-    linked = products.where("hubs <> 0").select(
+    linked = products.where("hubs IS NOT NULL").select(
         "product",
         F.col("hubs").cast("string").alias("mask"),
-        F.expr(f"transform(sequence(0, {n_hubs - 1}), i -> float(getbit(hubs, i)))").alias("factors"),
+        F.expr(f"transform(sequence(0, {n_hubs - 1}), i -> float(getbit(hubs[i div 64], i % 64)))").alias("factors"),
     )
     masks = materialize(linked.drop("product").distinct())
     # Products with one mask tie against everything, so only the first few of each can be among the best.
     place = F.row_number().over(Window.partitionBy("mask").orderBy("product"))
     leaders = linked.withColumn("place", place).where(F.col("place") <= k + 1)
     leaders = materialize(leaders.select(F.lpad("product", 19, "0").alias("leader"), "factors"))
-    best = top_matches(masks, leaders, k + 1).where("score > 0")
+    best = top_matches(masks, leaders, k + 1, block_rows=math.ceil(BLOCK_ROWS / math.ceil(n_hubs / 64))).where("score > 0")
     partners = best.groupBy("mask").agg(F.collect_list(F.col("leader").cast("long")).alias("partners"))
     with_partners = lookup(linked.drop("factors"), partners, "mask")
     return with_partners.select("product", F.explode("partners").alias("other_product"))

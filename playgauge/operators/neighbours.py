@@ -16,57 +16,81 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playgauge.functions.vectors import to_matrix
+from playgauge.functions.vectors import to_matrix, unit_factors
 from playgauge.operators.block_search import best_per_row
 from playgauge.operators.ordering import with_row_number
+from playgauge.operators.top_matches import top_matches
+from playgauge.sources.local import local_frame
+from playgauge.sources.scratch import materialize, release, scratch_scope
 
 BLOCK_ROWS = 2_048
+# Curves are added until this share of the neighbours of so many rows, drawn by hash, are true ones.
+MIN_RECALL = 0.97
+N_PROBES = 500
+_FIRST_CURVES = 6
 _BITS_PER_FACTOR = 16
 _ROWS_IN_MEMORY = 256
-
-
-def curves_for(n_blocks: int) -> int:
-    """Curves enough to find about 97% of the ten true neighbours among evenly spread ten-factor lists."""
-    return 1 if n_blocks == 1 else 3 + math.ceil(0.6 * math.log2(n_blocks))
+_FINDS_SCHEMA = "id string, near array<struct<dissimilarity double, other string>>"
 
 
 def approximate_neighbours(table: DataFrame, key: str, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``k`` other rows for each row of ``table``: ``key``, ``rank``, ``other_<key>`` and their true cosine.
 
     ``table`` has a unique text ``key`` and ``factors``. All-zero lists have no direction and take no part.
+    Raises ArithmeticError if further curves no longer raise a recall that is below ``MIN_RECALL``.
     """
     vectors = table.where(F.exists("factors", lambda x: x != 0)).select(F.col(key).alias("id"), "factors")
-    n = vectors.count()
-    n_blocks = max(math.ceil(n / block_rows), 1)
-    n_curves = curves_for(n_blocks)
+    n, floors = vectors.count(), materialize(_true_floors(vectors, k))
+    lists, curves, recall = local_frame(table.sparkSession, [], _FINDS_SCHEMA), range(_FIRST_CURVES), -1.0
+    while recall < MIN_RECALL:
+        previous, before = lists, recall
+        with scratch_scope(table.sparkSession) as keep:
+            lists = keep(materialize(_best_finds(lists.union(_finds_on(curves, vectors, n, k, block_rows)), k)))
+        release(previous)
+        judged = lists.join(F.broadcast(floors), "id").select("floor", F.inline("near"))
+        (recall,) = judged.agg(F.avg((-F.col("dissimilarity") >= F.col("floor")).cast("int"))).fillna(1.0).first()
+        if recall <= before:
+            raise ArithmeticError(f"Recall stays at {recall:.3f} with {curves.stop} curves; use larger blocks.")
+        curves = range(curves.stop, curves.stop * 3 // 2)
+
+    return lists.select("id", F.posexplode("near").alias("place", "find")).select(
+        F.col("id").alias(key),
+        (F.col("place") + 1).alias("rank"),
+        F.col("find.other").alias(f"other_{key}"),
+        (0.0 - F.col("find.dissimilarity")).alias("similarity"),
+    )
+
+
+def _true_floors(vectors: DataFrame, k: int) -> DataFrame:
+    """For ``N_PROBES`` rows, the cosine that a true neighbour reaches. Each row is also its own best match."""
+    units = unit_factors(vectors)
+    probes = materialize(units.orderBy(F.xxhash64("id"), "id").limit(N_PROBES))
+    exact = top_matches(probes, units.withColumnRenamed("id", "other"), k + 1)
+    return exact.groupBy("id").agg((F.min("score") - 1e-6).alias("floor"))
+
+
+def _finds_on(curves: range, vectors: DataFrame, n: int, k: int, block_rows: int) -> DataFrame:
+    """For each of the ``n`` rows and each curve, the row's ``k`` nearest within its block."""
 
     def place_on_curves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = _unit_rows(batch["factors"])
-            for curve in range(n_curves):
+            for curve in curves:
                 placed = batch.append_column("curve", pa.array(np.full(len(batch), curve, np.int32)))
                 yield placed.append_column("place", _z_order(points, seed=curve))
 
     schema = f"id string, factors {vectors.schema['factors'].dataType.simpleString()}, curve int, place binary"
     placed = with_row_number(vectors.mapInArrow(place_on_curves, schema), ["curve", "place", "id"], "position")
-    block = F.floor(F.try_mod("position", F.lit(n)) / (max(n, 1) / n_blocks))
-    found = (
-        placed.select("curve", block.alias("block"), "id", "factors")
-        .groupBy("curve", "block")
-        .applyInArrow(
-            lambda rows: _search_block(rows, k), "id string, near array<struct<dissimilarity double, other string>>"
-        )
-    )
+    block = F.floor(F.try_mod("position", F.lit(n)) / (max(n, 1) / max(math.ceil(n / block_rows), 1)))
+    blocks = placed.select("curve", block.alias("block"), "id", "factors").groupBy("curve", "block")
+    return blocks.applyInArrow(lambda rows: _search_block(rows, k), _FINDS_SCHEMA)
 
-    # A row has k finds per curve, and sorting puts repeated finds next to each other.
+
+def _best_finds(found: DataFrame, k: int) -> DataFrame:
+    """One list per row. Sorting puts repeated finds next to each other."""
     merged = found.groupBy("id").agg(F.sort_array(F.flatten(F.collect_list("near"))).alias("near"))
     distinct = F.filter("near", lambda find, i: ~find["other"].eqNullSafe(F.get("near", i - 1)["other"]))
-    return merged.select("id", F.posexplode(F.slice(distinct, 1, k)).alias("place", "find")).select(
-        F.col("id").alias(key),
-        (F.col("place") + 1).alias("rank"),
-        F.col("find.other").alias(f"other_{key}"),
-        (0.0 - F.col("find.dissimilarity")).alias("similarity"),
-    )
+    return merged.select("id", F.slice(distinct, 1, k).alias("near"))
 
 
 def _unit_rows(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -1,33 +1,26 @@
-"""Quick estimates from mergeable sketches, whose size does not depend on the size of a group."""
+"""Quick estimates from summaries that are merged in two levels, so that no task grows with a group or the table."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playgauge.functions.fields import has_hours, valid_year
-from playgauge.operators.indexing import AXES, Axis
+from playgauge.operators.indexing import AXES, Axis, count_ids
+from playgauge.operators.ordering import with_running_totals
 from playgauge.operators.splits import OUTLIER_QUANTILE
-from playgauge.session import shuffle_partitions
 from playgauge.sources.tables import read_table
 
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 1_000
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 REGISTER_BITS = 14
+# The sketches of this many splits of the scan are merged first.
+SKETCHES_PER_MERGE = 1_024
 # Ids with at least this share of the reviews are reported.
 FREQUENT_SHARE = 0.002
 
 
-def _read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reviews in as many partitions as the cluster works on at once, without a shuffle.
-
-    Each partition sends its sketch of a group to one task, so their number must not grow with the table.
-    """
-    n_partitions = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
-    return read_table(spark, data_dir, "reviews").coalesce(n_partitions)
-
-
 def _in_scopes(reviews: DataFrame, value: Column) -> DataFrame:
     """Each review's ``value`` under the whole table, its year and its product, where it has them."""
     year = F.when(valid_year().isNotNull(), F.substring("date", 1, 4))
@@ -40,11 +33,18 @@ def approx_hours_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the median and 90th percentile of hours: overall, per year and per product.
 
     These are the label and outlier thresholds. One pass shows how well a single value of each suits all groups.
+    Each task counts its values, and the estimate is the least value that the share of rows reaches.
     """
-    hours = _in_scopes(_read_reviews(spark, data_dir).where(has_hours()), F.col("hours"))
-    quantiles = F.percentile_approx("value", [0.5, OUTLIER_QUANTILE], QUANTILE_ACCURACY)
-    return hours.groupBy("scope", "group_id").agg(
-        F.count("*").alias("n_reviews"), quantiles[0].alias("median_hours"), quantiles[1].alias("p90_hours")
+    hours = _in_scopes(read_table(spark, data_dir, "reviews").where(has_hours()), F.col("hours"))
+    counts = with_running_totals(hours.groupBy(hours.columns).count(), ["scope", "group_id"], "value", ["count"])
+
+    def quantile(share: float) -> Column:
+        return F.min(F.when(F.col("count_so_far") >= share * F.col("count_total"), F.col("value")))
+
+    return counts.groupBy("scope", "group_id").agg(
+        F.sum("count").alias("n_reviews"),
+        quantile(0.5).alias("median_hours"),
+        quantile(OUTLIER_QUANTILE).alias("p90_hours"),
     )
 
 
@@ -53,28 +53,32 @@ def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     They tell in advance how large a user index and a factor table will be.
     """
-    reviews = _read_reviews(spark, data_dir).where(F.col("username").isNotNull())
+    reviews = read_table(spark, data_dir, "reviews").where(F.col("username").isNotNull())
     # The sketch would skip the empty name, so it is given hashes.
     users = _in_scopes(reviews, F.xxhash64("username"))
-    n_users = F.hll_sketch_estimate(F.hll_sketch_agg("value", REGISTER_BITS))
-    return users.groupBy("scope", "group_id").agg(F.count("*").alias("n_reviews"), n_users.alias("n_users"))
+    parts = users.withColumn("part", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
+    sketches = parts.groupBy("scope", "group_id", "part").agg(
+        F.count("*").alias("n_reviews"), F.hll_sketch_agg("value", REGISTER_BITS).alias("sketch")
+    )
+    n_users = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    return sketches.groupBy("scope", "group_id").agg(F.sum("n_reviews").alias("n_reviews"), n_users.alias("n_users"))
 
 
 def approx_frequent_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usernames and products that hold at least 0.2% of the reviews.
 
-    A frequent-items sketch names at most 1,000 suspects per axis and a second scan counts just those,
-    so the long tail of ids is never shuffled.
+    Each task counts its ids, so a frequent one sends one row per task. Only the 500 largest counts can qualify.
     """
-    reviews = _read_reviews(spark, data_dir)
-
-    def suspect_counts(axis: Axis) -> DataFrame:
-        ids = reviews.select(F.col(axis.key).alias("seen")).dropna()
-        suspects = ids.freqItems(["seen"], FREQUENT_SHARE / 2).select(F.explode("seen_freqItems").alias("id"))
-        # All other ids are counted together under null, which completes the total.
-        marked = ids.join(F.broadcast(suspects), F.col("seen") == F.col("id"), "left")
-        return marked.groupBy(F.lit(axis.name).alias("axis"), "id").agg(F.count("*").alias("n_reviews"))
-
-    users, products = map(suspect_counts, AXES)
-    counts = users.union(products).withColumn("n_total", F.sum("n_reviews").over(Window.partitionBy("axis")))
-    return counts.where(F.col("id").isNotNull() & (F.col("n_reviews") / F.col("n_total") >= FREQUENT_SHARE))
+    reviews = read_table(spark, data_dir, "reviews")
+
+    def frequent(axis: Axis, n_total: int) -> DataFrame:
+        largest = count_ids(reviews, axis).orderBy(F.desc("n_ratings")).limit(math.floor(1 / FREQUENT_SHARE))
+        return largest.where(F.col("n_ratings") / n_total >= FREQUENT_SHARE).select(
+            F.lit(axis.name).alias("axis"),
+            F.col(axis.key).alias("id"),
+            F.col("n_ratings").alias("n_reviews"),
+            F.lit(n_total).cast("long").alias("n_total"),
+        )
+
+    users, products = map(frequent, AXES, reviews.agg(*[F.count(axis.key) for axis in AXES]).first())
+    return users.union(products)

@@ -1,6 +1,7 @@
 """The plans have the properties that large tables depend on: pruned scans, no needless shuffles, even tasks."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ from playgauge.operators.splits import split_then_drop
 from playgauge.plans import regression, saved_models, sketches, splits
 from playgauge.sources.scratch import materialize
 from playgauge.sources.tables import read_table
-from playgauge.streaming.outcomes import busy_pairs, join_outcomes
+from playgauge.streaming.outcomes import join_outcomes
+from playgauge.streaming.rating_streams import read_touched, refreshed_factors_table, stream_factor_refresh
 from playgauge.streaming.runner import once_each
 from tests.support import executed_plan, settings
 
@@ -59,13 +61,19 @@ def test_predicting_is_one_scan_without_python(spark, sample_dir):
     assert not re.search("Exchange|Join|Python|Arrow", plan)
 
 
+def test_groups_are_reduced_before_their_only_shuffle(spark, sample_dir):
+    plan = final_plan(saved_models.saved_model_errors_by_product(spark, sample_dir))
+    assert plan.count("Exchange") == 1 and "partial_" in plan.split("Exchange")[1]
+
+
 @pytest.mark.parametrize(
-    "query",
-    [saved_models.saved_model_errors_by_product, sketches.approx_hours_thresholds, sketches.approx_distinct_reviewers],
+    "query", [sketches.approx_hours_thresholds, sketches.approx_distinct_reviewers, sketches.approx_frequent_ids]
 )
-def test_groups_are_reduced_before_their_only_shuffle(spark, sample_dir, query):
-    plan = final_plan(query(spark, sample_dir))
-    assert plan.count("Exchange") == 1 and "partial_" in plan.split("Exchange")[1]
+def test_estimates_keep_the_scans_splits_and_reduce_before_they_shuffle(spark, sample_dir, query):
+    with mock.patch.object(sketches, "with_running_totals", wraps=with_running_totals) as second_level:
+        result = query(spark, sample_dir)
+    plan = final_plan(second_level.call_args.args[0] if second_level.called else result)
+    assert not re.search(r"Coalesce \d", plan) and "partial_" in plan.split("FileScan")[0].split("Exchange")[-1]
 
 
 def test_cutoffs_score_each_review_once(spark, sample_dir):
@@ -109,7 +117,7 @@ def test_copies_of_a_delivery_are_thinned_before_the_shuffle(spark):
     assert "MapInArrow" in plan.split("Exchange")[1]
 
 
-def test_pairs_that_flood_either_stream_within_one_second_are_spread(spark, as_if_large, tmp_path):
+def test_pairs_that_flood_either_stream_within_one_second_are_spread(spark, as_if_large):
     def flooded_by(user, number, time):
         name = f"if(id % 3 = 0, '{user}', string(id)) AS username"
         rows = spark.range(30_000).selectExpr(f"id AS {number}", name, f"timestamp_seconds(0) AS {time}")
@@ -118,15 +126,13 @@ def test_pairs_that_flood_either_stream_within_one_second_are_spread(spark, as_i
     requests = flooded_by("1", "request_no", "requested_at")
     ratings = flooded_by("2", "delivery_no", "crawled_at").withColumn("log_hours", F.lit(1.0))
     with settings(spark, {"spark.sql.shuffle.partitions": "20"}):
-        matches = join_outcomes(requests, ratings, busy_pairs(requests, ratings, str(tmp_path)))
+        matches = join_outcomes(requests, ratings)
         sizes = [row["count"] for row in matches.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 40_000 and max(sizes) < 2 * 40_000 / 20
 
 
-def test_retries_do_not_make_a_pair_busy_and_the_salts_outlast_a_restart(spark, tmp_path):
-    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 'guest', string(id)) AS username", "'77' AS product_id")
-    retried = rows.withColumn("request_no", F.expr("if(username = 'guest', 0, id)"))
-    feed = rows.withColumnRenamed("id", "delivery_no")
-    busy = busy_pairs(retried, feed, str(tmp_path))
-    assert (len(busy.requests.salts), len(busy.deliveries.salts)) == (0, 1)
-    assert busy_pairs(retried, feed.where("username <> 'guest'"), str(tmp_path)) == busy
+def test_a_refresh_scans_only_the_buckets_that_it_touches(spark, sample_dir, tmp_path):
+    stream_factor_refresh(spark, sample_dir, str(tmp_path))
+    one_rating = materialize(read_ratings(spark, sample_dir).limit(1))
+    plan = final_plan(read_touched(refreshed_factors_table(spark, str(tmp_path)), one_rating))
+    assert len(re.findall(r"FileScan parquet \[axis", plan)) == plan.count("PushedFilters: [In(bucket") == 1

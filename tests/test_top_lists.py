@@ -2,15 +2,18 @@
 
 import math
 from collections import defaultdict
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from playgauge.functions.vectors import unit_factors
 from playgauge.models.factors import saved_factor_model
+from playgauge.operators import cooccurrence
 from playgauge.operators.block_search import BlockSearch, best_per_row
 from playgauge.operators.cooccurrence import top_co_reviewed
 from playgauge.operators.neighbours import approximate_neighbours
@@ -126,12 +129,21 @@ def test_ranking_quality(spark, data_dir, tmp_path):
     assert report.ndcg_at_10 == pytest.approx(np.mean([row[-1] for row in expected]))
 
 
-@pytest.mark.parametrize(("basket_size", "max_hubs"), [(20, 63), (1, 63), (2, 3), (3, 0)])
-def test_hubs_and_baskets_do_not_change_the_shared_user_lists(spark, odd_dir, basket_size, max_hubs):
-    result = top_co_reviewed(read_table(spark, odd_dir, "reviews"), 10, basket_size, max_hubs)
+@pytest.mark.parametrize(("basket_size", "link_cost"), [(20, 256), (2, 25), (3, 0.5)])
+def test_hubs_and_baskets_do_not_change_the_shared_user_lists(spark, odd_dir, basket_size, link_cost):
+    result = top_co_reviewed(read_table(spark, odd_dir, "reviews"), 10, basket_size, link_cost)
     assert_matches_sql(result, odd_dir, CO_REVIEWED_PRODUCTS)
 
 
+def test_no_heavy_user_is_multiplied_out_however_many_there_are(spark, odd_dir):
+    reviews = read_table(spark, odd_dir, "reviews")
+    sizes = reviews.dropna(subset="username").groupBy("username").agg(F.count_distinct("product_id").alias("n"))
+    assert sizes.where("n > 1").count() > 64
+    with mock.patch.object(cooccurrence, "_basket_links", wraps=cooccurrence._basket_links) as links:
+        assert_matches_sql(top_co_reviewed(reviews, 10, basket_size=1, link_cost=1e9), odd_dir, CO_REVIEWED_PRODUCTS)
+    assert links.call_args.args[0].count() == sizes.where("n = 1").count()
+
+
 def recall_of(rows, factors):
     """Checks the shape and the cosines of neighbour lists; the share of entries among the true ten nearest."""
     points, lists = directions(factors), defaultdict(list)
@@ -162,3 +174,11 @@ def test_neighbours_among_few_users_and_among_many_with_a_third_equal(spark, n):
     users = spark.createDataFrame(pa.table({"username": names, "factors": list(matrix)}))
     rows = rows_of(approximate_neighbours(users, "username", 10))
     assert recall_of(rows, dict(zip(names, matrix.astype(float)))) > 0.95
+
+
+def test_curves_are_added_until_small_blocks_of_clustered_users_reach_the_floor(spark):
+    random = np.random.default_rng(4)
+    matrix = random.random((6, 10))[random.integers(0, 6, 2_000)] + 0.05 * random.random((2_000, 10))
+    names = [f"user{i}" for i in range(len(matrix))]
+    users = spark.createDataFrame(pa.table({"username": names, "factors": list(matrix)}))
+    assert recall_of(rows_of(approximate_neighbours(users, "username", 10, block_rows=32)), dict(zip(names, matrix))) > 0.93
