@@ -66,4 +66,4 @@ def in_corpus_order(docs) -> list[tuple]:
 
 
 def words_of(body: str | None) -> list[str]:
-    return re.findall(r"[\u3040-\u9fff]|[a-z0-9À-\u1fff\u2080-⿿\ua000-\U0010ffff]+", (body or "").lower())
+    return re.findall(r"[\u3040-\u9fff]|[a-z0-9\xc0-\u1fff\u2080-\u2fff\ua000-\U0010ffff]+", (body or "").lower())
