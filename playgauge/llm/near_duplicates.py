@@ -94,7 +94,8 @@ def _roots(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _sketch(rows: DataFrame, similarity: Similarity) -> DataFrame:
-    width, n_bands, n_registers = similarity.shingle_words, similarity.n_bands, similarity.n_bands * similarity.band_size
+    width, n_bands = similarity.shingle_words, similarity.n_bands
+    n_registers = n_bands * similarity.band_size
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SLICE_BYTES):

@@ -73,7 +73,8 @@ def nearest_neighbours(
     if commonest is None:
         return local_frame(spark, [], RESULT_SCHEMA)
     with scratch_scope(spark) as keep:
-        by_id = usable.where(F.size("embedding") == commonest.size).groupBy(F.col("vec_id").cast("long").alias("vec_id"))
+        alike = usable.where(F.size("embedding") == commonest.size)
+        by_id = alike.groupBy(F.col("vec_id").cast("long").alias("vec_id"))
         rows = store(by_id.agg(F.min("embedding").alias("vector")))
         graph = build_graph(rows, commonest.size, settings)
         return keep(store(search_graph(graph, rows.where(is_query), k, settings)))
@@ -161,7 +162,8 @@ def _step(beams: DataFrame, links: DataFrame, vectors: VectorBlocks, width: int,
 def _links_both_ways(beams: DataFrame, degree: int, n_nodes: int) -> DataFrame:
     """Each node's neighbours, its best reverse ones, and the next node, which keeps every node within reach."""
     edges = beams.select("owner", F.inline("beam")).where("owner != node")
-    backward = _best_per("node", edges, ["cost", "owner"], degree).groupBy("node").agg(F.collect_list("owner").alias("back"))
+    best_edges = _best_per("node", edges, ["cost", "owner"], degree)
+    backward = best_edges.groupBy("node").agg(F.collect_list("owner").alias("back"))
     forward = beams.select(F.col("owner").alias("node"), F.col("beam.node").alias("forth"))
     both = F.concat("forth", F.coalesce("back", F.array()), F.array((F.col("node") + 1) % n_nodes))
     return join_table(forward, backward, "node", "left").select("node", F.array_distinct(both).alias("links"))

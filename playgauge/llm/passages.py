@@ -127,7 +127,7 @@ def _promising_pairs(matches: DataFrame, matching: Matching) -> DataFrame:
 
 def _shared_stretches(shared: DataFrame, matching: Matching) -> DataFrame:
     """Per document, the spans in which every window has a shared seed. An exact repeat can lie nowhere else."""
-    windows = shared.select(*KEY, (F.col("start") - matching.window + 1).alias("start"), (F.col("start") + 1).alias("end"))
+    windows = shared.withColumns({"start": F.col("start") - matching.window + 1, "end": F.col("start") + 1})
     spans = merge_spans(windows, KEY).withColumns(
         {"start": F.greatest("start", F.lit(0)), "end": F.col("end") + matching.window + matching.seed_words - 2}
     )
@@ -153,7 +153,8 @@ def _chain_and_align(pairs: DataFrame, words: DataFrame, matching: Matching) ->
         seeds = [((seed >> 32) - x, (seed & 0xFFFFFFFF) - y) for seed in sorted(pair["seeds"])]
         for start, end, source_start, source_end, edits in aligned_passages(text, source, seeds, k, min_identity):
             if end - start >= min_words:
-                yield pair["id"], pair["tag"], x + start, x + end, pair["source_id"], y + source_start, y + source_end, edits
+                in_source = pair["source_id"], y + source_start, y + source_end
+                yield pair["id"], pair["tag"], x + start, x + end, *in_source, edits
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "words", SLICE_BYTES):
@@ -181,7 +182,7 @@ def _remaining_runs(stretches: DataFrame, aligned: DataFrame, words: DataFrame,
         for start, end in row["stretches"]:
             is_open[start : end - width + 1] = True
         starts = np.flatnonzero(is_open & sliding(np.maximum, stays, width))
-        return gram_hashes(mix(codes.astype(np.uint64)), width)[starts] if len(starts) else starts.view(np.uint64), starts
+        return gram_hashes(mix(codes.astype(np.uint64)), width)[starts], starts
 
     def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "words", SLICE_BYTES):

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from playgauge.llm.arrays import bounds_of, ranges
+from playgauge.llm.arrays import ranges
 
 # Field numbers of the published model format: the model, a piece, the trainer's and the normaliser's settings.
 PIECES, TRAINER, NORMALISER = 1, 2, 3

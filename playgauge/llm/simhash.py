@@ -84,7 +84,8 @@ def near_fingerprints(rows: DataFrame, radius: int = RADIUS, max_bucket: int = M
 
         members = reduce(DataFrame.union, buckets)
         pairs = members.join(members.withColumnRenamed("fingerprint", "other"), "key").where("fingerprint < other")
-        measured = pairs.select("fingerprint", "other", distance(F.col("fingerprint"), F.col("other")).alias("distance"))
+        apart = distance(F.col("fingerprint"), F.col("other"))
+        measured = pairs.select("fingerprint", "other", apart.alias("distance"))
         return keep(store(measured.where(F.col("distance") <= radius).distinct()))
 
 

@@ -51,7 +51,8 @@ def test_hosts(spark):
 
 def test_visible_text(spark):
     cases = [
-        ('<title>T</title><script>s="</p>"</script><!-- <p>no --><P>a <b>b</b><br>1 &lt; 2 &amp;lt;', "T\na b\n1 < 2 &lt;"),
+        ('<title>T</title><script>s="</p>"</script><!-- <p>no --><P>a <b>b</b>', "T\na b"),
+        ("1 &lt; 2<br/> &amp;lt;", "1 < 2\n&lt;"),
         ("x < y<style>never closed", "x < y"),
         (None, None),
     ]

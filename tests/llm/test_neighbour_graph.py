@@ -40,7 +40,7 @@ def test_descent_finds_neighbours_and_narrow_beams_widen_until_recall_is_reached
     points = draw.normal(size=(12, 12))[draw.integers(0, 12, 1500)] * 0.5 + draw.normal(size=(1500, 12))
     points[1000:] = points[7]
     vectors, queries = dict(enumerate(points)), list(range(0, 1500, 20))
-    rows = local_frame(spark, [(i, point.tolist()) for i, point in vectors.items()], "vec_id long, vector array<double>")
+    rows = local_frame(spark, enumerate(points.tolist()), "vec_id long, vector array<double>")
     settings = GraphSettings(degree=6, fan_out=3, beam_width=1, min_recall=0.98, block_values=5000)
     graph = build_graph(rows, 12, settings)
     assert (graph.n_nodes, graph.vectors.n_blocks, graph.members.count()) == (1000, 3, 1500)

@@ -39,7 +39,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, medium_dir):
 def test_the_sample_is_packed_without_gaps(spark, sample_dir):
     pieces = corpus_pipeline.run(spark, sample_dir)
     sizes = [size for _, size in sorted(pieces.groupBy("sequence_id").agg(F.sum("length")).collect())]
-    assert set(sizes[:-1]) == {2048} and 0.6 < pieces.where("start = 0").count() / len(table(sample_dir, "documents")) < 1
+    assert set(sizes[:-1]) == {2048}
+    assert 0.6 < pieces.where("start = 0").count() / len(table(sample_dir, "documents")) < 1
 
 
 @pytest.mark.parametrize(

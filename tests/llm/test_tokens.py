@@ -119,7 +119,8 @@ def test_pieces_of_the_sample_documents(spark, sample_dir):
     filled, taken = defaultdict(int), defaultdict(int)
     for piece in packed_pieces(spark, sample_dir).orderBy("sequence_id", "offset").collect():
         own = ids[piece.doc_id]
-        assert (piece.offset, piece.start, piece.doc_tokens) == (filled[piece.sequence_id], taken[piece.doc_id], len(own))
+        assert (piece.offset, piece.start) == (filled[piece.sequence_id], taken[piece.doc_id])
+        assert piece.doc_tokens == len(own)
         assert piece.ids_crc32 == zlib.crc32(own[piece.start : piece.start + piece.length])
         filled[piece.sequence_id] += piece.length
         taken[piece.doc_id] += piece.length

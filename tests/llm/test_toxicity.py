@@ -83,5 +83,6 @@ def test_held_out_accuracy_on_the_sample(spark, medium_dir):
 def test_held_out_labels_do_not_reach_the_model(spark, medium_dir, tmp_path):
     read_corpus_table(spark, medium_dir, "documents").write.parquet(f"{tmp_path}/documents.parquet")
     flipped = F.expr("if(crc32(string(doc_id)) % 3 = 1, 1 - toxic, toxic)")
-    read_corpus_table(spark, medium_dir, "labels").withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = read_corpus_table(spark, medium_dir, "labels").withColumn("toxic", flipped)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
     assert toxicity_model(spark, str(tmp_path)) == toxicity_model(spark, medium_dir)
