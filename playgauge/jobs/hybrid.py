@@ -20,7 +20,8 @@ from playgauge.sources.tables import read_table
 
 def predict_hybrid(features: DataFrame, regression: DataFrame, factors: FactorModel) -> DataFrame:
     """A feature table with both ids, plus ``source``, ``regression_prediction`` and ``prediction`` in log hours."""
-    regressed = predict_saved(features, regression).select(*features.columns, F.col("score").alias("regression_prediction"))
+    score = F.col("score").alias("regression_prediction")
+    regressed = predict_saved(features, regression).select(*features.columns, score)
     return factors.predict(regressed).select(
         *features.columns,
         F.when(F.col("prediction").isNull(), "regression").otherwise("factors").alias("source"),
@@ -31,14 +32,14 @@ def predict_hybrid(features: DataFrame, regression: DataFrame, factors: FactorMo
 
 def compare_models(predictions: DataFrame) -> DataFrame:
     """The errors of 'factors' and 'regression' on the rows that both can score, and of 'combined' on all rows."""
-    both = F.col("source") == "factors"
+    both, actual = F.col("source") == "factors", F.col("log_hours")
     judged = {
         "factors": F.when(both, F.col("prediction")),
         "regression": F.when(both, F.col("regression_prediction")),
         "combined": F.col("prediction"),
     }
     lines = [
-        F.struct(F.lit(name).alias("model"), F.count(guess).alias("n_test"), *regression_errors(guess, F.col("log_hours")))
+        F.struct(F.lit(name).alias("model"), F.count(guess).alias("n_test"), *regression_errors(guess, actual))
         for name, guess in judged.items()
     ]
     return predictions.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))

@@ -137,8 +137,8 @@ def load_whole_files(spark: SparkSession, files: Files, root: str) -> DataFrame:
     first_bad = F.min(F.when(F.col("status") != "ok", F.col("position"))).alias("first_bad_position")
     verdicts = materialize(decoded.groupBy("file_name").agg(F.count_if("present").alias("n_lines"), first_bad))
     loaded = F.col("first_bad_position").isNull().alias("loaded")
-    accepted = lookup(decoded.drop("status", "present"), verdicts.where(loaded).select("file_name"), "file_name", "semi")
-    written = publish(accepted, root).groupBy("file_name").agg(F.count("*").alias("n_loaded"))
+    accepted = lookup(decoded, verdicts.where(loaded).select("file_name"), "file_name", "semi")
+    written = publish(accepted.drop("status", "present"), root).groupBy("file_name").agg(F.count("*").alias("n_loaded"))
     release(decoded)
     report = local_frame(spark, zip(files), "file_name string").join(verdicts, "file_name", "left")
     report = report.join(written, "file_name", "left").fillna(0, ["n_lines", "n_loaded"])

@@ -69,7 +69,8 @@ def solve_factors(equations: DataFrame, axis: Axis, settings: FactorSettings) ->
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums = batch["n_ratings"].to_numpy(), batch["squares"].to_numpy(), *map(to_matrix, batch.select(["gram", "pull"]))
+            sums = [batch[name].to_numpy() for name in ("n_ratings", "squares")]
+            sums += [to_matrix(batch[name]) for name in ("gram", "pull")]
             anchored = "anchor" in batch.schema.names
             anchors = (to_matrix(batch["anchor"]), batch["anchor_weight"].to_numpy()) if anchored else ()
             yield solve_equations(*sums, penalty, *anchors).add_column(0, key, batch[key])

@@ -45,7 +45,8 @@ def warm_start(
 
             def products_before(sweep: int) -> DataFrame:
                 table = (sweeps[sweep - 1] if sweep else start).select(F.col(PRODUCT.key).alias("id"), "factors")
-                return lookup(addresses, table, "id", "left").withColumn("factors", known_or_default("factors", settings))
+                known = lookup(addresses, table, "id", "left")
+                return known.withColumn("factors", known_or_default("factors", settings))
 
             for sweep in range(len(sweeps), settings.n_sweeps):
                 with scratch_scope(spark):
@@ -62,7 +63,8 @@ def _claim(root: str, ratings: DataFrame, start: DataFrame, settings: FactorSett
         return str(tuple(table.agg(F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38, 0)"))).first()))
 
     spark, schema = ratings.sparkSession, "ratings string, start string, settings string"
-    inputs = checksum(ratings, USER.key, PRODUCT.key, "log_hours"), checksum(start, PRODUCT.key, "factors"), str(settings)
+    of_ratings = checksum(ratings, USER.key, PRODUCT.key, "log_hours")
+    inputs = of_ratings, checksum(start, PRODUCT.key, "factors"), str(settings)
     if not versions(spark, root):
         publish(local_frame(spark, [inputs], schema), root)
         return

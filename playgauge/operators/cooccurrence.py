@@ -28,11 +28,14 @@ BASKET_SIZE = 512
 LINK_COST = 256
 
 
-def top_co_reviewed(reviews: DataFrame, k: int, basket_size: int = BASKET_SIZE, link_cost: float = LINK_COST) -> DataFrame:
+def top_co_reviewed(
+    reviews: DataFrame, k: int, basket_size: int = BASKET_SIZE, link_cost: float = LINK_COST
+) -> DataFrame:
     """Per product, the ``k`` others with the most shared users, ties by id, and their Jaccard ``overlap``."""
     pairs = materialize(reviews.select("username", "product_id").dropna().distinct())
     # Numbers in the order of the ids are cheaper to group by and settle ties in the same way.
-    products = with_row_number(pairs.groupBy("product_id").agg(F.count("*").alias("n_users")), ["product_id"], "product")
+    products = pairs.groupBy("product_id").agg(F.count("*").alias("n_users"))
+    products = with_row_number(products, ["product_id"], "product")
     pairs, n_hubs = _with_user_roles(pairs, basket_size, products.count() / math.sqrt(link_cost))
     if n_hubs:
         products = materialize(products.join(_masks(pairs, n_hubs), "product_id", "left"))
@@ -60,8 +63,9 @@ def _masks(pairs: DataFrame, n_hubs: int) -> DataFrame:
     """For each product that a hub has reviewed, its ``hubs`` as the bits of a list of 64-bit words."""
     words = pairs.dropna().groupBy("product_id", F.expr("int(hub div 64) AS word"))
     words = words.agg(F.expr("bit_or(shiftleft(1L, int(hub % 64))) AS bits"))
-    by_word = words.groupBy("product_id").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("bits"))
-    return by_word.selectExpr("product_id", f"transform(sequence(0, {(n_hubs - 1) // 64}), w -> nvl(bits[w], 0L)) AS hubs")
+    bits = F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("bits")
+    in_order = f"transform(sequence(0, {(n_hubs - 1) // 64}), word -> nvl(bits[word], 0L)) AS hubs"
+    return words.groupBy("product_id").agg(bits).selectExpr("product_id", in_order)
 
 
 def _shared_users(pairs: DataFrame, products: DataFrame, n_hubs: int, k: int) -> DataFrame:
@@ -114,7 +118,8 @@ def _hub_candidates(products: DataFrame, n_hubs: int, k: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("mask").orderBy("product"))
     leaders = linked.withColumn("place", place).where(F.col("place") <= k + 1)
     leaders = materialize(leaders.select(F.lpad("product", 19, "0").alias("leader"), "factors"))
-    best = top_matches(masks, leaders, k + 1, block_rows=math.ceil(BLOCK_ROWS / math.ceil(n_hubs / 64))).where("score > 0")
+    block_rows = math.ceil(BLOCK_ROWS / math.ceil(n_hubs / 64))
+    best = top_matches(masks, leaders, k + 1, block_rows=block_rows).where("score > 0")
     partners = best.groupBy("mask").agg(F.collect_list(F.col("leader").cast("long")).alias("partners"))
     with_partners = lookup(linked.drop("factors"), partners, "mask")
     return with_partners.select("product", F.explode("partners").alias("other_product"))

@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -77,7 +77,8 @@ def read_files(spark: SparkSession, files: Files, first_line_no: int = 1, mark_d
     ``mark_damage`` gets a null line where it does.
     """
     lines = copy_lines(spark, [path for pieces in files.values() for path in pieces], mark_damage)
-    names = local_frame(spark, [(path, name) for name in files for path in files[name]], "path string, file_name string")
+    listed = [(path, name) for name, paths in files.items() for path in paths]
+    names = local_frame(spark, listed, "path string, file_name string")
     pieces = lines.groupBy("piece").agg(F.min("id").alias("first_id"), F.count("*").alias("size"))
     named = pieces.join(names, F.col("piece.path") == F.col("path"), "left")
     unlisted = F.raise_error(F.concat(F.lit("Read a file that was not listed: "), "piece.path"))

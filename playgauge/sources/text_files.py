@@ -64,7 +64,8 @@ def _broken_gzip_files(spark: SparkSession, paths: Collection[str]) -> set[str]:
             yield batch.select(["path"]).filter([is_broken(content) for content in batch["content"]])
 
     files = _open(spark, paths, "binaryFile", pathGlobFilter="*.gz").where(F.col("length") <= _MAX_TESTED_BYTES)
-    return {path for (path,) in files.select(_own_path().alias("path"), "content").mapInArrow(test, "path string").collect()}
+    broken = files.select(_own_path().alias("path"), "content").mapInArrow(test, "path string")
+    return {path for (path,) in broken.collect()}
 
 
 def _open(spark: SparkSession, paths: Collection[str], file_format: str, **options) -> DataFrame:

@@ -35,7 +35,8 @@ def join_outcomes(requests: DataFrame, ratings: DataFrame) -> DataFrame:
     """
     requests = _with_pair(requests.select("request_no", "requested_at", *_IDS))
     ratings = _with_pair(ratings.select("delivery_no", "crawled_at", "log_hours", *_IDS))
-    salts = concurrently(ratings.sparkSession, lambda side: plan_salting(side, ["pair"])["pair"].salts, [requests, ratings])
+    spark = ratings.sparkSession
+    salts = concurrently(spark, lambda side: plan_salting(side, ["pair"])["pair"].salts, [requests, ratings])
     by_request, by_delivery = Salting("pair", salts[0], "request_salt"), Salting("pair", salts[1], "delivery_salt")
 
     requests = by_delivery.copy(by_request.deal(requests))

@@ -39,7 +39,8 @@ def spark():
 def tables_named(name: str) -> str:
     """A folder below ``TEST_DATA_DIR``, unless the name is an absolute path."""
     if not Path(name).is_absolute() and not os.environ.get("TEST_DATA_DIR"):
-        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytest.ExitCode.USAGE_ERROR)
+        advice = "Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1."
+        pytest.exit(advice, pytest.ExitCode.USAGE_ERROR)
     return name if Path(name).is_absolute() else str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 

@@ -37,8 +37,16 @@ def ten_ratings(tmp_path_factory):
     """The first five numbers hash to train and the others to dev."""
     rows = reviews(
         "review_no username product_id hours",
-        *[(1, "ann", "a", 1.0), (3, "ann", "a", 7.0), (6, "ann", "b", 3.0), (7, "bo", "a", 63.0), (8, None, "c", 1.0)],
-        *[(2, "bo", "b", 15.0), (4, "cy", "a", 1.0), (5, "ann", "c", 3.0), (15, "cy", "d", 7.0), (17, "ann", None, 0.0)],
+        (1, "ann", "a", 1.0),
+        (3, "ann", "a", 7.0),
+        (6, "ann", "b", 3.0),
+        (7, "bo", "a", 63.0),
+        (8, None, "c", 1.0),
+        (2, "bo", "b", 15.0),
+        (4, "cy", "a", 1.0),
+        (5, "ann", "c", 3.0),
+        (15, "cy", "d", 7.0),
+        (17, "ann", None, 0.0),
     )
     return made_up.write_tables(tmp_path_factory.mktemp("ten"), reviews=rows)
 

@@ -190,7 +190,8 @@ def test_warm_start_continues_after_a_stop(spark, odd_dir, tmp_path, monkeypatch
 
 
 def test_warm_start_refuses_to_continue_with_other_inputs(spark, odd_dir, tmp_path):
-    ratings, start, once = read_ratings(spark, odd_dir), saved_factor_model(spark, odd_dir).products, FactorSettings(n_sweeps=1)
+    ratings, start = read_ratings(spark, odd_dir), saved_factor_model(spark, odd_dir).products
+    once = FactorSettings(n_sweeps=1)
     retraining.warm_start(ratings, start, str(tmp_path), once)
     written = file_times(tmp_path)
     for changed, (*tables, other_settings) in {

@@ -114,8 +114,8 @@ def test_the_recommender_trains_on_files_and_reuses_their_conversion(spark, samp
 def test_a_trained_recommender_answers_from_its_folder_alone(spark, sample_dir, dump_dir, tmp_path):
     main(["recommend", "--input", dump_dir, "--output", f"{tmp_path}/fit"])
     for command, name in (("score-pairs", "score_requests"), ("top-products", "reviews")):
-        paths = ["--input", f"{sample_dir}/{name}.parquet", "--output", str(tmp_path), "--model", f"{tmp_path}/fit/model"]
-        main([command, *paths])
+        paths = ["--input", f"{sample_dir}/{name}.parquet", "--output", str(tmp_path)]
+        main([command, *paths, "--model", f"{tmp_path}/fit/model"])
     users, products = as_dicts(load_factor_model(spark, f"{tmp_path}/fit/model"))
     asked = {(row["request_no"], row["username"], row["product_id"]) for row in table(sample_dir, "score_requests")}
     expected = [(no, users[user] @ products[game]) for no, user, game in asked if user in users and game in products]

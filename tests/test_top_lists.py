@@ -181,4 +181,5 @@ def test_curves_are_added_until_small_blocks_of_clustered_users_reach_the_floor(
     matrix = random.random((6, 10))[random.integers(0, 6, 2_000)] + 0.05 * random.random((2_000, 10))
     names = [f"user{i}" for i in range(len(matrix))]
     users = spark.createDataFrame(pa.table({"username": names, "factors": list(matrix)}))
-    assert recall_of(rows_of(approximate_neighbours(users, "username", 10, block_rows=32)), dict(zip(names, matrix))) > 0.93
+    rows = rows_of(approximate_neighbours(users, "username", 10, block_rows=32))
+    assert recall_of(rows, dict(zip(names, matrix))) > 0.93
