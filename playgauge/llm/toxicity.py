@@ -169,15 +169,18 @@ def _suspect_terms(examples: DataFrame) -> list[Row]:
 
 
 def _entry_weights(terms: list[Row]) -> dict[str, float]:
-    """Weigh each term by how sure and how precise it is. A stem is judged on the uses that no longer entry has."""
-    weights, covered = {}, {}
+    """Weigh each term by how sure and how precise it is, words first and then ever shorter stems.
+
+    A stem is judged on the uses that no longer entry has, and is left out if one of those has all its toxic uses.
+    """
+    weights, covered, widest = {}, {}, {}
     for term, toxic, clean, log_odds in sorted(terms, key=lambda row: (row.term.endswith(STEM), -len(row.term))):
         rest = np.array([toxic, clean]) - covered.get(term, 0)
         precision = (rest[0] + toxic / (toxic + clean + 1)) / (rest.sum() + 1)
-        if precision > 0.5:
+        if precision > 0.5 and toxic > widest.get(term, 0):
             weights[term] = float(precision / (1 + np.exp(-log_odds)))
             for stem in {term.rstrip(STEM)[:n] + STEM for n in STEM_LENGTHS} - {term}:
-                covered[stem] = covered.get(stem, 0) + rest
+                covered[stem], widest[stem] = covered.get(stem, 0) + rest, max(widest.get(stem, 0), toxic)
     return weights
 
 
