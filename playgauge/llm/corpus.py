@@ -19,6 +19,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playgauge.sources.local import constant
 from playgauge.sources.scratch import materialize
 
 KEY = ["id", "tag"]
@@ -63,9 +64,14 @@ def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return join_table(texts(docs).dropDuplicates(KEY), wanted, KEY)
 
 
+def keyed(docs: DataFrame, *also: Column) -> DataFrame:
+    """``id``, ``tag`` and all input columns as the struct ``row``."""
+    return docs.select(*document_key(*also), F.struct("*").alias("row"))
+
+
 def attach(docs: DataFrame, findings: DataFrame, *also: Column) -> DataFrame:
-    """Every input row, as the struct ``row``, beside its document's row of ``findings`` or nulls."""
-    return join_table(docs.select(*document_key(*also), F.struct("*").alias("row")), findings, KEY, "left")
+    """Every ``keyed`` row beside its document's row of ``findings``, or nulls."""
+    return join_table(keyed(docs, *also), findings, KEY, "left")
 
 
 def unpack(attached: DataFrame, **results: Column) -> DataFrame:
@@ -108,6 +114,11 @@ def merge_spans(spans: DataFrame, by: Sequence[str]) -> DataFrame:
     return runs.agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("run")
 
 
+def literal_table(spark: SparkSession, rows: list[dict], columns: str) -> DataFrame:
+    """A few rows as a table that is part of the plan."""
+    return spark.range(1, numPartitions=1).select(F.inline(constant(rows, f"array<struct<{columns}>>")))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, even where a lambda uses it for each element of an array."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playgauge.llm.corpus import KEY, document_key, join_table, let, texts
+from playgauge.llm.corpus import KEY, document_key, join_table, let, literal_table, texts
 from playgauge.llm.licence_templates import TEMPLATES
-from playgauge.sources.local import local_frame
 
 MIN_DICE = 0.8
 # The templates' bigrams are broadcast, so their size is bounded. The whole SPDX list stays well below this.
@@ -37,8 +36,8 @@ def scan_licences(
         raise ValueError("min_dice must be above 0 and at most 1.")
     if sum(len(wording) for _, wording in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"The templates may hold {MAX_TEMPLATE_CHARACTERS} characters in all.")
-    numbered = [(number, *template) for number, template in enumerate(templates)]
-    wordings = local_frame(docs.sparkSession, numbered, "template int, licence string, wording string")
+    numbered = [dict(template=i, licence=licence, wording=wording) for i, (licence, wording) in enumerate(templates)]
+    wordings = literal_table(docs.sparkSession, numbered, "template int, licence string, wording string")
     index = _by_bigram(wordings.select("template", "licence", _normalise("wording").alias("part")), "template_size")
 
     parts = texts(docs).select(*KEY, F.posexplode(let(_normalise("text"), _parts)).alias("part_no", "part"))

@@ -13,7 +13,18 @@ from pyspark.sql import functions as F
 
 from playgauge.llm.arrays import list_array, run_bounds, slices, whole_groups
 from playgauge.llm.components import connected_components
-from playgauge.llm.corpus import KEY, NULL_ID, attach, join_table, store, texts, texts_of, unpack, with_repeated_key
+from playgauge.llm.corpus import (
+    KEY,
+    NULL_ID,
+    attach,
+    join_table,
+    keyed,
+    store,
+    texts,
+    texts_of,
+    unpack,
+    with_repeated_key,
+)
 from playgauge.llm.probminhash import (
     ROUNDING,
     Bag,
@@ -68,8 +79,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One unchanged row of ``docs`` for each class: that of its earliest document."""
-    kept = attach(docs, _roots(docs, similarity)).where(F.col("root") == F.struct(*KEY))
-    return unpack(kept.dropDuplicates(KEY))
+    kept = _roots(docs, similarity).where(F.col("root") == F.struct(*KEY))
+    return unpack(join_table(keyed(docs).dropDuplicates(KEY), kept, KEY))
 
 
 def _roots(docs: DataFrame, similarity: Similarity) -> DataFrame:

@@ -59,7 +59,7 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
     with scratch_scope(docs.sparkSession) as keep:
         shared = store(with_repeated_key(_winnowed_seeds(texts(docs), matching)))
         pairs = store(_promising_pairs(_to_earliest(shared), matching))
-        stretches = store(_shared_stretches(shared, matching))
+        stretches = store(_shared_stretches(shared, matching)).where("size(stretches) > 0")
         release(shared)
         involved = pairs.select(*KEY).union(pairs.select("source_id", "source_tag")).union(stretches.select(*KEY))
         words = store(_word_codes(texts_of(docs, store(involved.distinct()))))
@@ -127,12 +127,16 @@ def _promising_pairs(matches: DataFrame, matching: Matching) -> DataFrame:
 
 def _shared_stretches(shared: DataFrame, matching: Matching) -> DataFrame:
     """Per document, the spans in which every window has a shared seed. An exact repeat can lie nowhere else."""
-    windows = shared.withColumns({"start": F.col("start") - matching.window + 1, "end": F.col("start") + 1})
-    spans = merge_spans(windows, KEY).withColumns(
-        {"start": F.greatest("start", F.lit(0)), "end": F.col("end") + matching.window + matching.seed_words - 2}
-    )
-    long_enough = spans.where(F.col("end") - F.col("start") >= matching.min_words)
-    return long_enough.groupBy(*KEY).agg(F.collect_list(F.array("start", "end")).alias("stretches"))
+    window, starts = matching.window, F.col("starts")
+    firsts = F.filter(starts, lambda start, i: F.coalesce(start - F.get(starts, i - 1) > window, F.lit(True)))
+    lasts = F.filter(starts, lambda start, i: F.coalesce(F.get(starts, i + 1) - start > window, F.lit(True)))
+
+    def around(first: Column, last: Column) -> Column:
+        return F.array(F.greatest(first - window + 1, F.lit(0)), last + matching.seed_words + window - 1)
+
+    stretches = F.filter(F.zip_with(firsts, lasts, around), lambda span: span[1] - span[0] >= matching.min_words)
+    by_document = shared.groupBy(*KEY).agg(F.sort_array(F.collect_set("start")).alias("starts"))
+    return by_document.select(*KEY, stretches.alias("stretches"))
 
 
 def _word_codes(rows: DataFrame) -> DataFrame:

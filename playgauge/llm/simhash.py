@@ -11,8 +11,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playgauge.llm.corpus import KEY, document_key, join_table, let, or_empty, store, texts, with_repeated_key
-from playgauge.sources.local import local_frame
+from playgauge.llm.corpus import (
+    KEY,
+    document_key,
+    join_table,
+    let,
+    literal_table,
+    or_empty,
+    store,
+    texts,
+    with_repeated_key,
+)
 from playgauge.sources.scratch import scratch_scope
 
 BITS = 64
@@ -73,8 +82,8 @@ def near_fingerprints(rows: DataFrame, radius: int = RADIUS, max_bucket: int = M
         crowded = distinct.withColumn("mask", F.explode(F.array(*[F.lit(mask).cast("long") for mask in masks])))
         buckets = []
         while masks:
-            steps = [(mask, wider) for mask in masks for wider in _wider_masks(mask, radius)]
-            tables = crowded.join(local_frame(spark, steps, "mask long, wider long"), "mask")
+            steps = [dict(mask=mask, wider=wider) for mask in masks for wider in _wider_masks(mask, radius)]
+            tables = crowded.join(literal_table(spark, steps, "mask long, wider long"), "mask")
             key = F.struct("wider", F.col("fingerprint").bitwiseAND(F.col("wider")).alias("front"))
             shared = store(with_repeated_key(tables.select("fingerprint", key.alias("key"))))
             buckets.append(shared.where(F.col("n_rows") <= max_bucket).drop("n_rows"))
