@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playgauge.llm.boilerplate import drop_boilerplate, host_of, visible_text
-from playgauge.llm.corpus import or_empty, read_corpus_table, store, tokenizer_file
+from playgauge.llm.corpus import join_table, or_empty, read_corpus_table, store, tokenizer_file
 from playgauge.llm.exact_repeats import remove_exact_repeats
 from playgauge.llm.licences import scan_licences
 from playgauge.llm.near_duplicates import near_duplicate_classes
@@ -14,6 +14,7 @@ from playgauge.llm.neighbour_graph import nearest_neighbours
 from playgauge.llm.packing import pack
 from playgauge.llm.passages import remove_repeated_passages
 from playgauge.llm.sentence_pieces import encode
+from playgauge.llm.simhash import count_near, fingerprint_documents
 from playgauge.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -54,6 +55,13 @@ def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_boilerplate(store(pages), F.col("host")).withColumnRenamed("doc_id", "page_id")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash, and the number of other documents whose own differs from it in three bits at most."""
+    fingerprints = store(fingerprint_documents(read_corpus_table(spark, data_dir, "documents")))
+    counted = join_table(fingerprints, store(count_near(fingerprints)), "fingerprint")
+    return counted.select("doc_id", "fingerprint", "n_near")
+
+
 def exact_repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many bytes repeat 100 bytes of earlier text, and a digest of the others."""
     return remove_exact_repeats(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")).select(

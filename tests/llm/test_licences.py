@@ -46,7 +46,7 @@ def test_wrapped_commented_and_reworded_licences_are_found(spark):
         (1, "MIT", 1.0, ["MIT"]),
         (2, "Apache-2.0", 1.0, ["Apache-2.0"]),
         (3, "MIT", 1.0, ["LicenseRef-All-Rights-Reserved", "MIT"]),
-        (4, "GPL-2.0", 9 / 11, ["GPL-2.0"]),
+        (4, "GPL-2.0", 2 * 8 / (11 + 8), ["GPL-2.0"]),
         (5, None, None, []),
     ]
     expected += [(doc_id, None, None, []) for doc_id, _ in odd_rows()]

@@ -1,4 +1,6 @@
-"""The stages together, and every query on empty tables."""
+"""The stages together, retried tasks, the command line, and empty tables."""
+
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -6,9 +8,12 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from playgauge.llm import queries
+from playgauge.llm.__main__ import main
 from playgauge.llm.corpus import read_corpus_table, store
+from playgauge.sources.outputs import read_current
 from tests.llm.corpora import edited, frame, odd_rows, prose, text
-from tests.support import table
+from tests.support import assert_same_rows, table
+from tests.test_retries import unreliable
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -43,12 +48,29 @@ def test_the_sample_is_packed_without_gaps(spark, sample_dir):
     assert 0.6 < pieces.where("start = 0").count() / len(table(sample_dir, "documents")) < 1
 
 
+def test_tasks_that_die_and_return_their_rows_in_another_order_still_pack_each_token_once(spark, as_if_large):
+    docs = frame(spark, [(i, text(prose(i, 50 + i))) for i in range(150)])
+    pieces = queries.pack_documents(unreliable(docs.select("doc_id", "text")))
+    spans = sorted(pieces.selectExpr("sequence_id * 2048 + offset", "length").collect())
+    assert [start for start, _ in spans] == [0, *(start + length for start, length in spans[:-1])]
+    expected = queries.pack_documents(docs).where("start = 0").select("doc_id", "doc_tokens")
+    assert_same_rows(pieces.groupBy("doc_id").sum("length"), expected)
+
+
+def test_the_command_line_publishes_a_result(spark, sample_dir, tmp_path):
+    main(["document_fingerprints", "--tables", sample_dir, "--output", str(tmp_path)])
+    n_near = dict(read_current(spark, f"{tmp_path}/document_fingerprints").select("doc_id", "n_near").collect())
+    copies = Counter(row["text"] for row in table(sample_dir, "documents"))
+    assert all(n_near[row["doc_id"]] >= copies[row["text"]] - 1 for row in table(sample_dir, "documents"))
+
+
 @pytest.mark.parametrize(
     "query",
     [
         corpus_pipeline.run,
         queries.embedding_neighbours,
         queries.document_licences,
+        queries.document_fingerprints,
         queries.toxicity_scores,
         queries.pages_without_boilerplate,
         queries.exact_repeat_report,
