@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from playgauge.sources.tables import REVIEW_COLUMNS, REVIEW_FIELDS, read_table
 
 log = logging.getLogger(__name__)
 
-# A strict load decodes this many lines first, and then this many times as much in each wave as in the last.
+# A strict load decodes this many lines first, and then in each wave this many times what it has passed.
 FIRST_WAVE_LINES = 1_000
 WAVE_GROWTH = 16
 
@@ -97,10 +96,12 @@ def load_whole_dump(spark: SparkSession, files: Files, root: str) -> DataFrame:
     """
 
     def waves() -> Iterator[DataFrame]:
-        remaining, size, n_lines = iter(files.items()), 1, 0
-        while (wave := dict(islice(remaining, size))) or size == 1:
+        names, n_opened, n_lines = list(files), 0, 0
+        while n_opened < max(len(names), 1):
+            first, n_opened = n_opened, max(n_opened * WAVE_GROWTH, 1)
+            wave = {name: files[name] for name in names[first:n_opened]}
             lines = read_files(spark, wave, n_lines + 1, mark_damage=True)
-            size, n_lines = size * WAVE_GROWTH, n_lines + lines.count()
+            n_lines += lines.count()
             yield lines
 
     with scratch_scope(spark):
@@ -111,17 +112,17 @@ def _publish_strictly(
     spark: SparkSession, parts: Iterable[DataFrame], decoder: Callable[[DataFrame], DataFrame], root: str
 ) -> DecodedDump:
     """Decode consecutive lines tables in growing waves, so that a bad line costs in proportion to what precedes it."""
-    size = FIRST_WAVE_LINES
+    n_passed = 0
     with new_version(spark, root) as folder:
         for lines in parts:
             stored = spark.read.schema(decoder(lines).schema)
             start, last, n_lines = lines.agg(F.min("line_no"), F.max("line_no"), F.count("*")).fillna(0).first()
             spacing = (last - start) // max(n_lines, 1) + 1
             while start <= last:
-                end = min(start + size * spacing - 1, last)
+                end = min(start + max(FIRST_WAVE_LINES, n_passed * WAVE_GROWTH) * spacing - 1, last)
                 decoder(lines.where(F.col("line_no").between(start, end))).write.parquet(folder, "append", "status")
                 DecodedDump(stored.parquet(folder)).require_clean()
-                start, size = end + 1, size * WAVE_GROWTH if end < last else size + n_lines * WAVE_GROWTH
+                start, n_passed = end + 1, n_passed + (end - start) // spacing + 1
     return DecodedDump(stored.parquet(folder))
 
 

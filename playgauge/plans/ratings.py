@@ -34,7 +34,7 @@ def _rated_reviews(spark: SparkSession, data_dir: str) -> Holdout:
 def user_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A dense number for each train user, the most active first; saves the index.
 
-    MLlib's factorisation takes numbers, not names. Equally active users are numbered in name order.
+    Matrix libraries take numbers, not names. Equally active users are numbered in name order.
     """
     index = build_index(_rated_reviews(spark, data_dir).train, USER)
     return publish(index, f"{output_folder(spark, out_dir)}/user_index")

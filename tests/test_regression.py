@@ -193,3 +193,9 @@ def test_estimation_job(spark, data_dir, tmp_path):
     dev_rows = feature_table(spark.createDataFrame(made_up.arrow_table("reviews", made_up.numbered(dev))), "review_no")
     reloaded = predict_saved(dev_rows, load_models(spark, f"{tmp_path}/model")).orderBy("review_no").collect()
     assert [row.prediction for row in reloaded] == pytest.approx(models["elastic_net"][-1](dev))
+
+
+def test_an_elastic_net_that_does_not_settle_is_an_error(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("playgauge.models.regression.MAX_SWEEPS", 1)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        regression.elastic_net_weights(spark, odd_dir)
