@@ -71,7 +71,8 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
         findings = keep(store(listed))
 
     text = F.col("row.text")
-    cut = F.arrow_udf(_cut, "text string, n_words long")
+    # The flag keeps the optimizer from copying the call into a later filter and running it twice.
+    cut = F.arrow_udf(_cut, "text string, n_words long").asNondeterministic()
     result = cut(F.when(F.col("passages").isNotNull(), text), "passages.start", "passages.end")
     return unpack(
         attach(docs, findings).withColumn("cut", result),
