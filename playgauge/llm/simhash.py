@@ -29,6 +29,9 @@ TERM_WORDS = 5
 RADIUS = 3
 MAX_BUCKET = 256
 
+# Votes are first added in the sixteen 4-bit lanes of a long, for as many terms as cannot overflow its sign.
+_LANE_BITS, _LANE_ONES, _TERMS_PER_BALLOT = 4, 0x1111111111111111, 7
+
 
 def fingerprint_documents(docs: DataFrame, term_words: int = TERM_WORDS) -> DataFrame:
     """``doc_id`` and ``fingerprint`` for every row. Other columns are ignored; ``corpus`` covers odd ids."""
@@ -49,10 +52,23 @@ def simhash(rows: DataFrame, keys: Sequence[str], term_words: int = TERM_WORDS)
         starts = F.sequence(F.lit(1), F.greatest(F.size(words) - term_words + 1, F.lit(1)))
         return F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, term_words)))
 
+    def ballots(hashes: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(hashes), F.lit(_TERMS_PER_BALLOT))
+        return F.transform(starts, lambda start: F.slice(hashes, start, _TERMS_PER_BALLOT))
+
+    def lanes(shift: int) -> str:
+        votes = (f"(shiftright(nvl(get(ballot, {i}), 0L), {shift}) & {_LANE_ONES}L)" for i in range(_TERMS_PER_BALLOT))
+        return f"{' + '.join(votes)} AS lanes{shift}"
+
+    def outcome(bit: int) -> str:
+        votes = f"sum(shiftright(lanes{bit % _LANE_BITS}, {bit - bit % _LANE_BITS}) & {2**_LANE_BITS - 1})"
+        return f"if(2 * {votes} > sum(n_terms), shiftleft(1L, {bit}), 0L)"
+
     spaced = F.regexp_replace(F.lower(or_empty("text")), r"[^a-z \p{L}\p{M}\p{N}]+", " ")
-    terms = rows.select(*keys, F.explode(let(F.array_remove(F.split(spaced, " "), ""), term_hashes)).alias("term"))
-    bits = (f"if(2 * sum(shiftright(term, {bit}) & 1) > count(*), shiftleft(1L, {bit}), 0L)" for bit in range(BITS))
-    return terms.groupBy(*keys).agg(F.expr(" | ".join(bits)).alias("fingerprint"))
+    hashes = let(F.array_remove(F.split(spaced, " "), ""), term_hashes)
+    cast = rows.select(*keys, F.explode(let(hashes, ballots)).alias("ballot"))
+    tallies = cast.selectExpr(*keys, "size(ballot) AS n_terms", *map(lanes, range(_LANE_BITS)))
+    return tallies.groupBy(*keys).agg(F.expr(" | ".join(map(outcome, range(BITS)))).alias("fingerprint"))
 
 
 def distance(one: Column, other: Column) -> Column:
