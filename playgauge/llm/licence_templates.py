@@ -49,6 +49,20 @@ GNU_GRANT = """This program is free software: you can redistribute it and/or mod
 your option) any later version."""
 MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
 MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+BSD_GRANT = """Redistribution and use in source and binary forms, with or without modification, are permitted
+provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright
+notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the
+above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
+materials provided with the distribution."""
+BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors may be used to
+endorse or promote products derived from this software without specific prior written permission."""
+BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT,
+INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
+SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY
+THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN
+ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
 TEMPLATES = [
     *(
@@ -60,6 +74,9 @@ TEMPLATES = [
     ("AGPL-3.0", GNU_GRANT.format(kind="Affero General", version="3")),
     ("Apache-2.0", APACHE_GRANT),
     ("Apache-2.0", f"{APACHE_GRANT} {APACHE_TERMS}"),
+    ("BSD-2-Clause", f"{BSD_GRANT} {BSD_DISCLAIMER}"),
+    ("BSD-3-Clause", BSD_THIRD_CLAUSE),
+    ("BSD-3-Clause", f"{BSD_GRANT} {BSD_THIRD_CLAUSE} {BSD_DISCLAIMER}"),
     ("GPL-2.0", GNU_GRANT.format(kind="General", version="2")),
     ("GPL-3.0", GNU_GRANT.format(kind="General", version="3")),
     ("ISC", ISC_GRANT),

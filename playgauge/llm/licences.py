@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playgauge.llm.corpus import KEY, document_key, join_table, let, literal_table, texts
@@ -58,6 +58,19 @@ def scan_licences(
     )
 
 
+def read_templates(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
+    """Templates for ``scan_licences`` from the UTF-8 files ``<licence>.txt`` in a folder, such as the SPDX list's.
+
+    Their size is checked before any is read. Other files are ignored.
+    """
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.txt", recursiveFileLookup=True)
+    (n_bytes,) = files.agg(F.sum("length")).first()
+    if not n_bytes or n_bytes > MAX_TEMPLATE_CHARACTERS:
+        raise ValueError(f"The .txt files in {folder} must hold 1 to {MAX_TEMPLATE_CHARACTERS} bytes in all.")
+    named = files.select(F.regexp_extract("path", r"([^/]*)\.txt$", 1), F.col("content").cast("string"))
+    return sorted(map(tuple, named.collect()))
+
+
 def _normalise(text: str) -> Column:
     """Lower-case words, with only spaces and line feeds between them."""
     lowered = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))

@@ -5,8 +5,16 @@ import textwrap
 
 import pytest
 
-from playgauge.llm.licence_templates import APACHE_GRANT, MIT_GRANT, MIT_TERMS, TEMPLATES
-from playgauge.llm.licences import scan_licences
+from playgauge.llm.licence_templates import (
+    APACHE_GRANT,
+    BSD_DISCLAIMER,
+    BSD_GRANT,
+    BSD_THIRD_CLAUSE,
+    MIT_GRANT,
+    MIT_TERMS,
+    TEMPLATES,
+)
+from playgauge.llm.licences import read_templates, scan_licences
 from playgauge.llm.queries import document_licences
 from tests.llm.corpora import frame, odd_rows, prose, text
 from tests.support import assert_same_rows, executed_plan, table
@@ -53,6 +61,26 @@ def test_wrapped_commented_and_reworded_licences_are_found(spark):
     assert_same_rows(scan_licences(frame(spark, rows + rows[3:4] + odd_rows())), expected + expected[3:4])
 
 
+def test_bsd_licence_files_are_told_apart_by_their_third_clause(spark):
+    own_clause = BSD_THIRD_CLAUSE.replace("the copyright holder", "A Firm")
+    files = {2: [BSD_GRANT, BSD_DISCLAIMER], 3: [BSD_GRANT, own_clause, BSD_DISCLAIMER]}
+    rows = [(n, "\n\n".join(["Copyright (c) 2020, A Firm", *paragraphs])) for n, paragraphs in files.items()]
+    found = scan_licences(frame(spark, rows)).select("doc_id", "licences")
+    assert_same_rows(found, [(2, ["BSD-2-Clause"]), (3, ["BSD-3-Clause"])])
+
+
+def test_templates_are_read_from_a_folder(spark, tmp_path):
+    (tmp_path / "README.md").write_text("No template.")
+    with pytest.raises(ValueError):
+        read_templates(spark, str(tmp_path))
+    # A licence made up for the test.
+    wording = "Anyone may copy this café menu\non any day but Sunday."
+    (tmp_path / "Menu-1.0.txt").write_text(wording, encoding="utf-8")
+    templates = read_templates(spark, str(tmp_path))
+    assert templates == [("Menu-1.0", wording)]
+    assert scan_licences(frame(spark, [(1, wording.upper())]), templates).first().licence == "Menu-1.0"
+
+
 def test_the_size_bounds_keep_a_match_that_just_reaches_the_threshold(spark):
     rows = [(n_words, text([f"w{i}" for i in range(n_words)])) for n_words in (4, 5, 10, 11)]
     result = scan_licences(frame(spark, rows), [("own", "w0 w1 w2 w3 w4 w5 w6")])
