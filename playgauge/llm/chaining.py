@@ -14,19 +14,34 @@ Passage = tuple[int, int, int, int, int]
 GAP_COST = 0.1
 # An alignment is given up after this many edits that no matches have made up for.
 MAX_UNPAID_EDITS = 6
+# The flank of an alignment is followed until its edits outnumber its matches by this many.
+MAX_FLANK_DEFICIT = 20
 
 
 def aligned_passages(
-    text: Sequence[int], source: Sequence[int], seeds: Iterable[tuple[int, int]], k: int, min_identity: float
+    text: Sequence[int],
+    source: Sequence[int],
+    seeds: Iterable[tuple[int, int]],
+    k: int,
+    min_identity: float,
+    min_words: int = 0,
 ) -> Iterator[Passage]:
     """The alignments around the chains of ``seeds``, which are pairs of starts of equal ``k``-mers, in order."""
     edit_cost = 1 / (1 - min_identity)
     covered = bytearray(len(text))
-    for chain in chains(merge_seeds(text, source, seeds, k)):
-        if any(covered.find(0, x, x + length) >= 0 for x, _, length in chain):
-            for passage in _align_chain(text, source, chain, edit_cost):
-                start, end, _, _, edits = passage
-                if edits * edit_cost <= end - start + 1e-9:
+    waiting = list(chains(merge_seeds(text, source, seeds, k)))[::-1]
+    while waiting:
+        chain = waiting.pop()
+        if all(covered.find(0, x, x + length) < 0 for x, _, length in chain):
+            continue
+        for core in _align_chain(text, source, chain, edit_cost):
+            start, end, _, _, edits = core
+            if edits * edit_cost > end - start + 1e-9:
+                # The whole has too many edits, but a part of it may not.
+                waiting += [[anchor] for anchor in chain if len(chain) > 1 and start <= anchor[0] < end]
+            elif covered.find(0, start, end) >= 0:
+                start, end, *_ = passage = _widen(text, source, core, edit_cost, min_words)
+                if end - start >= min_words:
                     covered[start:end] = b"\1" * (end - start)
                     yield passage
 
@@ -142,3 +157,42 @@ def _extend(
                         following[moved] = reach
         front, edits = following, edits + 1
     return best
+
+
+def _widen(text: Sequence[int], source: Sequence[int], core: Passage, edit_cost: float, min_words: int) -> Passage:
+    """Spend the edits that ``core`` has to spare on its flanks: first to reach ``min_words``, then where they pay."""
+    start, end, source_start, source_end, edits = core
+    lefts = _flanks(text[:start][::-1], source[:source_start][::-1])
+    rights = _flanks(text[end:], source[source_end:])
+    options = []
+    for back_x, back_y, back_edits in lefts:
+        for on_x, on_y, on_edits in rights:
+            length, total = end - start + back_x + on_x, edits + back_edits + on_edits
+            if total * edit_cost <= length + 1e-9:
+                passage = start - back_x, end + on_x, source_start - back_y, source_end + on_y, total
+                score = max(back_x, back_y) + max(on_x, on_y) - 2 * total
+                options.append((length >= min_words, score, -total, passage))
+    return max(options)[-1]
+
+
+def _flanks(text: Sequence[int], source: Sequence[int]) -> list[tuple[int, int, int]]:
+    """For each number of edits, the longest alignment of prefixes that ends in a match and is half matches or more."""
+    flanks, front, edits, best_score = [(0, 0, 0)], {0: 0}, 0, 0
+    n_text, n_source = len(text), len(source)
+    while front:
+        following, longest = {}, None
+        for diagonal, first in front.items():
+            i = first
+            while i < n_text and i + diagonal < n_source and text[i] == source[i + diagonal]:
+                i += 1
+            score = (i + diagonal if diagonal > 0 else i) - 2 * edits
+            if i > first and score >= 0 and (not longest or i > longest[0]):
+                longest, best_score = (i, i + diagonal, edits), max(best_score, score)
+            if score > best_score - MAX_FLANK_DEFICIT:
+                for moved, reach in ((diagonal, i + 1), (diagonal - 1, i + 1), (diagonal + 1, i)):
+                    if reach <= n_text and reach + moved <= n_source and reach > following.get(moved, -1):
+                        following[moved] = reach
+        if longest:
+            flanks.append(longest)
+        front, edits = following, edits + 1
+    return flanks

@@ -3,51 +3,35 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playgauge.llm.arrays import binary_array, gram_hashes, mix, ranges, run_bounds, slices, sliding
+from playgauge.llm.arrays import gram_hashes, list_array, mix, run_bounds, slices, sliding
 from playgauge.llm.chaining import aligned_passages
-from playgauge.llm.corpus import KEY, attach, join_table, merge_spans, store, texts, texts_of, unpack, with_repeated_key
-from playgauge.llm.words import word_hashes, word_spans
-from playgauge.sources.scratch import release, scratch_scope
+from playgauge.llm.corpus import KEY, attach, join_table, merge_spans, store, texts, unpack, with_repeated_key
+from playgauge.llm.seeds import WORD_BYTES, Matching, Shared, map_shared_seeds, numbered_words
+from playgauge.llm.words import word_spans
+from playgauge.sources.scratch import scratch_scope
 
 SLICE_BYTES = 1 << 18
-WORD_BYTES = 4
 
-_PAIR = [*KEY, "source_id", "source_tag"]
-_SEEDS = "id long, tag long, key long, start int"
+_PAIR = ["doc", "source"]
+_FOUND = [*_PAIR, "start", "end", "source_start", "source_end", "edits"]
 _PASSAGE = ["start", "end", "source_id", "source_start", "source_end", "edits"]
-
-
-@dataclass(frozen=True)
-class Matching:
-    """What counts as a repeated passage, and how it is seeded.
-
-    A passage has at least ``min_words`` and needs at most ``1 - min_identity`` edits per word to equal its
-    source. Of every ``window`` consecutive runs of ``seed_words``, the one with the least hash is a seed.
-    """
-
-    min_words: int = 50
-    min_identity: float = 0.8
-    seed_words: int = 6
-    window: int = 12
-
-    def __post_init__(self):
-        if not 0 < self.min_identity < 1 or self.seed_words + self.window - 1 > self.min_words:
-            raise ValueError("min_identity must lie between 0 and 1, and a window of seeds must fit in min_words.")
+_LEADS = "doc long, pairs array<struct<source long, seeds array<long>>>, stretches array<struct<start long, end long>>"
 
 
 def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, the ``passages`` themselves and ``n_words_removed``.
 
-    Each seed is joined to its earliest occurrence, so a passage in n documents costs n matches and not n². The
-    matches of a document with one source are chained and aligned. A passage is a span of words with its
-    ``source_id``, the span there, and the number of ``edits``.
+    A passage shares a seed with its source wherever its edits lie. Each seed is joined to its earliest occurrence,
+    so a passage in n documents costs n matches and not n². The matches of a document with one source are chained
+    and aligned, however few they are. A passage is a span of words with its ``source_id``, the span there, and
+    the number of ``edits``. It begins and ends with words that the source has too.
 
     The earliest occurrences of a passage's seeds may lie in documents that hold only scraps of it. A second,
     exact pass therefore takes every remaining run of ``min_words`` whose seeds are all shared. Afterwards no such
@@ -57,18 +41,16 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
     whole. See ``corpus`` for null ids, repeated rows and other columns.
     """
     with scratch_scope(docs.sparkSession) as keep:
-        shared = store(with_repeated_key(_winnowed_seeds(texts(docs), matching)))
-        pairs = store(_promising_pairs(_to_earliest(shared), matching))
-        stretches = store(_shared_stretches(shared, matching)).where("size(stretches) > 0")
-        release(shared)
-        involved = pairs.select(*KEY).union(pairs.select("source_id", "source_tag")).union(stretches.select(*KEY))
-        words = store(_word_codes(texts_of(docs, store(involved.distinct()))))
-
-        aligned = store(_chain_and_align(pairs, words, matching))
-        leftovers = store(with_repeated_key(_remaining_runs(stretches, aligned, words, matching.min_words)))
+        words = numbered_words(texts(docs))
+        leads = map_shared_seeds(words, matching, partial(_leads, matching=matching), _LEADS)
+        aligned = store(_chain_and_align(leads.select("doc", F.inline("pairs")), words, matching))
+
+        runs = store(_remaining_runs(leads, aligned, words, matching.min_words))
+        leftovers = store(with_repeated_key(runs))
         found = aligned.unionByName(_exact_passages(_to_earliest(leftovers), matching.min_words))
-        listed = found.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct(*_PASSAGE))).alias("passages"))
-        findings = keep(store(listed))
+        named = join_table(found, words.selectExpr("doc AS source", "id AS source_id"), "source")
+        listed = named.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct(*_PASSAGE))).alias("passages"))
+        findings = keep(store(join_table(listed, words.select("doc", *KEY), "doc").drop("doc")))
 
     text = F.col("row.text")
     # The flag keeps the optimizer from copying the call into a later filter and running it twice.
@@ -82,101 +64,97 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
     )
 
 
-def _winnowed_seeds(rows: DataFrame, matching: Matching) -> DataFrame:
-    k, window, min_words = matching.seed_words, matching.window, matching.min_words * matching.min_identity
-
-    def winnow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", SLICE_BYTES):
-            words, bounds = word_hashes(batch["text"])
-            hashes = gram_hashes(np.append(words, np.zeros(k + window, np.uint64)), k)
-            n_windows = np.where(np.diff(bounds) >= min_words, np.diff(bounds) - k - window + 2, 0).clip(0)
-            within_text = ranges(bounds[:-1], n_windows)
-            least = np.zeros(len(words) + window - 1, np.uint64)
-            least[within_text + window - 1] = sliding(np.minimum, hashes, window)[within_text]
-            seeds = np.flatnonzero(sliding(np.maximum, least, window) == hashes[: len(words)])
-            owners = np.searchsorted(bounds, seeds, "right") - 1
-            yield _seed_rows(batch, owners, hashes[seeds], seeds - bounds[owners])
-
-    return rows.mapInArrow(winnow, _SEEDS)
-
-
-def _seed_rows(batch: pa.RecordBatch, owners: np.ndarray, hashes: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
-    columns = [*batch.select(KEY).take(owners), hashes.view(np.int64), starts.astype(np.int32)]
-    return pa.record_batch(columns, [*KEY, "key", "start"])
+def _leads(shared: Shared, matching: Matching) -> pa.Table:
+    """What the repeated seeds say about each document, as lists in one row."""
+    docs = np.unique(shared.doc)
 
+    def by_document(owners: np.ndarray, fields: dict) -> pa.Array:
+        bounds = np.append(np.searchsorted(owners, docs), len(owners))
+        return list_array(pa.StructArray.from_arrays(list(fields.values()), list(fields)), bounds)
 
-def _to_earliest(seeds: DataFrame) -> DataFrame:
-    """The seeds that occur in an earlier document, each with its earliest occurrence as the source."""
-    source = F.struct(*[F.col(name).alias(f"source_{name}") for name in (*KEY, "start")])
-    earliest = store(seeds.groupBy("key").agg(F.min(source).alias("source")).select("key", "source.*"))
-    return join_table(seeds, earliest, "key").where("id != source_id OR tag != source_tag")
-
-
-def _promising_pairs(matches: DataFrame, matching: Matching) -> DataFrame:
-    """The matches of each document and source, if they span a third of a passage, and the words around them."""
-    margin = 2 * matching.min_words
-    pairs = matches.groupBy(*_PAIR).agg(
-        F.collect_set(F.shiftleft(F.col("start").cast("long"), 32) + F.col("source_start")).alias("seeds"),
-        (F.max("start") - F.min("start") + matching.seed_words).alias("span"),
-        F.greatest(F.min("start") - margin, F.lit(0)).alias("from"),
-        (F.max("start") + margin).alias("to"),
-        F.greatest(F.min("source_start") - margin, F.lit(0)).alias("source_from"),
-        (F.max("source_start") + margin).alias("source_to"),
-    )
-    return pairs.where(3 * F.col("span") >= matching.min_words).drop("span")
+    lists = {"pairs": _earliest_pairs, "stretches": _shared_stretches}
+    return pa.table({"doc": docs, **{name: by_document(*find(shared, matching)) for name, find in lists.items()}})
 
 
-def _shared_stretches(shared: DataFrame, matching: Matching) -> DataFrame:
-    """Per document, the spans in which every window has a shared seed. An exact repeat can lie nowhere else."""
-    window, starts = matching.window, F.col("starts")
-    firsts = F.filter(starts, lambda start, i: F.coalesce(start - F.get(starts, i - 1) > window, F.lit(True)))
-    lasts = F.filter(starts, lambda start, i: F.coalesce(F.get(starts, i + 1) - start > window, F.lit(True)))
+def _earliest_pairs(shared: Shared, matching: Matching) -> tuple[np.ndarray, dict]:
+    """Each document's sources and the starts of the seeds' tails in both. Its ends stand for an unbroken run."""
+    head, _ = matching.seed_shape
+    doc, place, _, source, source_place = (column[shared.source < shared.doc] for column in shared)
+    x, y = (place + 1) // 2 + head, (source_place + 1) // 2 + head
+    order = np.lexsort((y - x, source, doc))
+    goes_on = (np.diff(np.stack([doc, source, y - x])[:, order]) == 0).all(0) & (np.diff(x[order]) <= 1)
+    is_end = np.ones(len(order), bool)
+    is_end[1:-1] = ~(goes_on[1:] & goes_on[:-1])
+    ends = order[is_end]
+    bounds = np.union1d(run_bounds(doc[ends]), run_bounds(source[ends]))
+    firsts = ends[bounds[:-1]]
+    return doc[firsts], {"source": source[firsts], "seeds": list_array((x[ends] << 32) + y[ends], bounds)}
 
-    def around(first: Column, last: Column) -> Column:
-        return F.array(F.greatest(first - window + 1, F.lit(0)), last + matching.seed_words + window - 1)
 
-    stretches = F.filter(F.zip_with(firsts, lasts, around), lambda span: span[1] - span[0] >= matching.min_words)
-    by_document = shared.groupBy(*KEY).agg(F.sort_array(F.collect_set("start")).alias("starts"))
-    return by_document.select(*KEY, stretches.alias("stretches"))
+def _shared_stretches(shared: Shared, matching: Matching) -> tuple[np.ndarray, dict]:
+    """The spans in which every plain seed is repeated. An exact repeat can lie nowhere else."""
+    plain = shared.place % 2 == 0
+    doc, starts = shared.doc[plain], shared.place[plain] // 2
+    bounds = np.union1d(run_bounds(doc), run_bounds(starts - np.arange(len(starts))))
+    start, end = starts[bounds[:-1]], starts[bounds[1:] - 1] + sum(matching.seed_shape)
+    long = end - start >= matching.min_words
+    return doc[bounds[:-1]][long], {"start": start[long], "end": end[long]}
 
 
-def _word_codes(rows: DataFrame) -> DataFrame:
-    def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", SLICE_BYTES):
-            hashes, bounds = word_hashes(batch["text"])
-            yield batch.select(KEY).append_column("words", binary_array(hashes.astype("<u4"), bounds))
-
-    return rows.mapInArrow(encode_words, "id long, tag long, words binary")
+def _to_earliest(seeds: DataFrame) -> DataFrame:
+    """The seeds that occur in an earlier document, each with its earliest occurrence as the source."""
+    source = F.struct(F.col("doc").alias("source"), F.col("start").alias("source_start"))
+    earliest = store(seeds.groupBy("key").agg(F.min(source).alias("first")).select("key", "first.*"))
+    return join_table(seeds, earliest, "key").where("source < doc")
 
 
 def _chain_and_align(pairs: DataFrame, words: DataFrame, matching: Matching) -> DataFrame:
-    k, min_words, min_identity = matching.seed_words, matching.min_words, matching.min_identity
+    (_, k), min_words, min_identity = matching.seed_shape, matching.min_words, matching.min_identity
+    margin = 2 * min_words
+    # An edit spoils two bigrams at most, so every passage shares this many with its source.
+    min_bigrams = min_words * (2 * min_identity - 1) - 1 - 1e-9
 
     def passages_of(pair: dict) -> Iterator[tuple[int, ...]]:
+        if _n_shared_bigrams(pair["words"], pair["source_words"]) < min_bigrams:
+            return
         text, source = (np.frombuffer(pair[side], "<u4").tolist() for side in ("words", "source_words"))
         x, y = pair["from"], pair["source_from"]
         seeds = [((seed >> 32) - x, (seed & 0xFFFFFFFF) - y) for seed in sorted(pair["seeds"])]
-        for start, end, source_start, source_end, edits in aligned_passages(text, source, seeds, k, min_identity):
-            if end - start >= min_words:
-                in_source = pair["source_id"], y + source_start, y + source_end
-                yield pair["id"], pair["tag"], x + start, x + end, *in_source, edits
+        for start, end, *in_source, edits in aligned_passages(text, source, seeds, k, min_identity, min_words):
+            yield pair["doc"], pair["source"], x + start, x + end, y + in_source[0], y + in_source[1], edits
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "words", SLICE_BYTES):
             if found := [passage for pair in batch.to_pylist() for passage in passages_of(pair)]:
-                yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*found)], [*KEY, *_PASSAGE])
+                yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*found)], _FOUND)
+
+    def with_excerpt(rows: DataFrame, owner: str, side: str, starts: Column) -> DataFrame:
+        start, end = F.greatest(F.array_min(starts) - margin, F.lit(0)), F.array_max(starts) + margin
+        excerpt = F.substring("whole", start * WORD_BYTES + 1, (end - start) * WORD_BYTES)
+        joined = join_table(rows, words.select("doc", "words").toDF(owner, "whole"), owner)
+        return joined.withColumns({f"{side}from": start, f"{side}words": excerpt}).drop("whole")
+
+    with_text = with_excerpt(pairs, "doc", "", F.transform("seeds", lambda seed: F.shiftright(seed, 32)))
+    loaded = with_excerpt(with_text, "source", "source_", F.transform("seeds", lambda seed: seed % (1 << 32)))
+    return loaded.mapInArrow(align, ", ".join(f"{name} long" for name in _FOUND))
+
+
+def _n_shared_bigrams(words: bytes, source_words: bytes) -> int:
+    """At how many places of ``words`` a bigram starts that the source has too."""
+    own, other = (
+        np.sort(np.ndarray(len(codes) // WORD_BYTES - 1, "<u8", codes, strides=(WORD_BYTES,)))
+        for codes in (words, source_words)
+    )
+    return np.count_nonzero(other.take(other.searchsorted(own), mode="clip") == own)
 
-    def excerpt(side: str) -> Column:
-        start, end = F.col(f"{side}from"), F.col(f"{side}to")
-        return F.substring(f"{side}words", start * WORD_BYTES + 1, (end - start) * WORD_BYTES)
 
-    with_text = join_table(pairs, words, KEY).withColumn("words", excerpt(""))
-    with_source = join_table(with_text, words.toDF("source_id", "source_tag", "source_words"), _PAIR[2:])
-    loaded = with_source.withColumn("source_words", excerpt("source_"))
-    return loaded.mapInArrow(align, ", ".join(f"{name} long" for name in (*KEY, *_PASSAGE)))
+def _with_removed(rows: DataFrame, aligned: DataFrame) -> DataFrame:
+    """``rows`` with the spans that are ``removed`` from their document so far, or null."""
+    removed = aligned.groupBy("doc").agg(F.collect_set(F.array("start", "end")).alias("removed"))
+    return join_table(rows, removed, "doc", "left")
 
 
-def _remaining_runs(stretches: DataFrame, aligned: DataFrame, words: DataFrame, width: int) -> DataFrame:
+def _remaining_runs(leads: DataFrame, aligned: DataFrame, words: DataFrame, width: int) -> DataFrame:
     """As seeds, all runs of ``width`` words within shared stretches that no passages cover in full."""
 
     def runs_of(row: dict) -> tuple[np.ndarray, np.ndarray]:
@@ -184,26 +162,27 @@ def _remaining_runs(stretches: DataFrame, aligned: DataFrame, words: DataFrame,
         stays, is_open = np.ones(len(codes), bool), np.zeros(max(len(codes) - width + 1, 0), bool)
         for start, end in row["removed"] or ():
             stays[start:end] = False
-        for start, end in row["stretches"]:
-            is_open[start : end - width + 1] = True
+        for stretch in row["stretches"]:
+            is_open[stretch["start"] : stretch["end"] - width + 1] = True
         starts = np.flatnonzero(is_open & sliding(np.maximum, stays, width))
-        return gram_hashes(mix(codes.astype(np.uint64)), width)[starts], starts
+        return gram_hashes(mix(codes.astype(np.uint64)), width)[starts].view(np.int64), starts
 
     def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "words", SLICE_BYTES):
             hashes, starts = zip(*map(runs_of, batch.to_pylist()))
-            owners = np.repeat(np.arange(len(batch)), [len(row) for row in starts])
-            yield _seed_rows(batch, owners, np.concatenate(hashes), np.concatenate(starts))
+            owners = np.repeat(batch["doc"].to_numpy(), [len(row) for row in starts])
+            yield pa.record_batch([owners, np.concatenate(hashes), np.concatenate(starts)], ["doc", "key", "start"])
 
-    removed = aligned.groupBy(*KEY).agg(F.collect_list(F.array("start", "end")).alias("removed"))
-    return join_table(join_table(words, stretches, KEY), removed, KEY, "left").mapInArrow(list_runs, _SEEDS)
+    stretches = leads.select("doc", "stretches").where("size(stretches) > 0")
+    loaded = _with_removed(join_table(words.select("doc", "words"), stretches, "doc"), aligned)
+    return loaded.mapInArrow(list_runs, "doc long, key long, start long")
 
 
 def _exact_passages(matches: DataFrame, width: int) -> DataFrame:
     shift = F.col("source_start") - F.col("start")
     runs = merge_spans(matches.withColumns({"shift": shift, "end": F.col("start") + width}), [*_PAIR, "shift"])
     in_source = {f"source_{name}": F.col(name) + F.col("shift") for name in ("start", "end")}
-    return runs.withColumns({**in_source, "edits": F.lit(0)}).select(*KEY, *_PASSAGE)
+    return runs.withColumns({**in_source, "edits": F.lit(0)}).select(*_FOUND)
 
 
 def _cut(originals: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:

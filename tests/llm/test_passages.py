@@ -83,6 +83,38 @@ def test_planted_passages_go_and_all_else_stays(spark, as_if_large):
     assert sorted(odd, key=repr) == sorted(expected, key=repr)
 
 
+def changed(words, places, mark):
+    """``words`` with made-up ones at ``places``."""
+    return [f"{mark}x{i}" if i in places else word for i, word in enumerate(words)]
+
+
+def words_removed(spark, inserts):
+    """The number of words cut from each insert, when it stands amid words that no other document has."""
+    rows = [(i, text([f"a{i}x{j}" for j in range(30)], insert, [f"z{i}"])) for i, insert in enumerate(inserts)]
+    result = rows_of(remove_repeated_passages(frame(spark, rows)))
+    return [row["n_words_removed"] for row in sorted(result, key=lambda row: row["doc_id"])]
+
+
+def test_short_passages_go_wherever_their_edits_lie(spark):
+    draw, cases = random.Random(0), []
+    for size in (50, 60, 80, 100):
+        cases += [(size, range(2, size, step)) for step in (5, 7, 10)]
+        cases += [(size, draw.sample(range(5, size - 5), size // share)) for share in (5, 7, 10) for _ in range(10)]
+        cases += [(size, range(2 * size // 5, 3 * size // 5))]
+    sources = [prose(f"case {i}", size) for i, (size, _) in enumerate(cases)]
+    copies = [changed(sources[i], places, f"c{i}") for i, (_, places) in enumerate(cases)]
+    longer, shorter = prose("dropped", 72), prose("added", 48)
+    sources += [longer, shorter]
+    copies += [[word for i, word in enumerate(longer) if i % 6 != 3]]
+    copies += [[new for i, word in enumerate(shorter) for new in ([word, f"added{i}"] if i % 4 == 1 else [word])]]
+    expected = [len(copy) for copy in copies]
+    # One equal word behind the last edit may be chance, so both stay unless the passage needs them.
+    expected[cases.index((60, range(2, 60, 7)))] -= 2
+    # A passage ends with an equal word, and the last word of this copy is changed.
+    expected[cases.index((80, range(2, 80, 7)))] -= 1
+    assert words_removed(spark, sources + copies) == [0] * len(sources) + expected
+
+
 def test_on_the_sample_every_cut_is_a_repeat_and_no_repeat_stays(spark, medium_dir):
     words = {row["doc_id"]: words_of(row["text"]) for row in table(medium_dir, "documents")}
     holders, n_fuzzy = defaultdict(set), 0
