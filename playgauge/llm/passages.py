@@ -3,26 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playgauge.llm.arrays import gram_hashes, list_array, mix, run_bounds, slices, sliding
+from playgauge.llm.arrays import bounds_of, gram_hashes, list_array, mix, run_bounds, slices, sliding
 from playgauge.llm.chaining import aligned_passages
 from playgauge.llm.corpus import KEY, attach, join_table, merge_spans, store, texts, unpack, with_repeated_key
 from playgauge.llm.seeds import WORD_BYTES, Matching, Shared, map_shared_seeds, numbered_words
 from playgauge.llm.words import word_spans
-from playgauge.sources.scratch import scratch_scope
+from playgauge.sources.scratch import release, scratch_scope
 
 SLICE_BYTES = 1 << 18
+# With each pass, a seed that is still in its text meets this many times as many of its holders.
+HOLDER_GROWTH = 16
+# Many pairs are aligned in several waves, so that the excerpts of only one are on disk at a time.
+WAVE_PAIRS, MAX_WAVES = 80_000, 4
 
 _PAIR = ["doc", "source"]
 _FOUND = [*_PAIR, "start", "end", "source_start", "source_end", "edits"]
 _PASSAGE = ["start", "end", "source_id", "source_start", "source_end", "edits"]
-_LEADS = "doc long, pairs array<struct<source long, seeds array<long>>>, stretches array<struct<start long, end long>>"
+_LEADS = """doc long, pairs array<struct<source long, seeds array<long>>>, stretches array<struct<start long, end long>>,
+    ends array<struct<first long, first_place long, start long, tail long, n_rows long, seeks boolean>>"""
 
 
 def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -33,8 +38,9 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
     and aligned, however few they are. A passage is a span of words with its ``source_id``, the span there, and
     the number of ``edits``. It begins and ends with words that the source has too.
 
-    The earliest occurrences of a passage's seeds may lie in documents that hold only scraps of it. A second,
-    exact pass therefore takes every remaining run of ``min_words`` whose seeds are all shared. Afterwards no such
+    The earliest occurrences of a passage's seeds may lie in documents that hold only scraps of it. Where shared
+    seeds span ``min_words``, they therefore go on to their other holders until they are cut or have met them all.
+    Last, an exact pass takes every remaining run of ``min_words`` whose seeds are all shared. Afterwards no such
     run of the input stands, even in part, in more than one document.
 
     Repeats within one document stay. Null, empty and short texts stay as they are, and long ones are read
@@ -43,7 +49,8 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching()) -
     with scratch_scope(docs.sparkSession) as keep:
         words = numbered_words(texts(docs))
         leads = map_shared_seeds(words, matching, partial(_leads, matching=matching), _LEADS)
-        aligned = store(_chain_and_align(leads.select("doc", F.inline("pairs")), words, matching))
+        aligned = _align_in_waves(leads.select("doc", F.inline("pairs")), words, matching)
+        aligned = _with_other_holders(aligned, leads, words, matching)
 
         runs = store(_remaining_runs(leads, aligned, words, matching.min_words))
         leftovers = store(with_repeated_key(runs))
@@ -72,7 +79,7 @@ def _leads(shared: Shared, matching: Matching) -> pa.Table:
         bounds = np.append(np.searchsorted(owners, docs), len(owners))
         return list_array(pa.StructArray.from_arrays(list(fields.values()), list(fields)), bounds)
 
-    lists = {"pairs": _earliest_pairs, "stretches": _shared_stretches}
+    lists = {"pairs": _earliest_pairs, "stretches": _shared_stretches, "ends": _rarer_ends}
     return pa.table({"doc": docs, **{name: by_document(*find(shared, matching)) for name, find in lists.items()}})
 
 
@@ -101,6 +108,64 @@ def _shared_stretches(shared: Shared, matching: Matching) -> tuple[np.ndarray, d
     return doc[bounds[:-1]][long], {"start": start[long], "end": end[long]}
 
 
+def _rarer_ends(shared: Shared, matching: Matching) -> tuple[np.ndarray, dict]:
+    """The seeds with further holders that can be the rarer of two which span a passage, named by their ``first``.
+
+    A source that has both is found through the rarer one, so the holders of a short common line need not all meet.
+    A source may be shorter than its passage; a seed ``seeks`` one only if the span is long enough for a passage.
+    """
+    head, tail = matching.seed_shape
+    doc, place, n_rows, first, first_place = (column[shared.n_rows > 2] for column in shared)
+    reach, starts, bounds = int(2 * matching.min_words / matching.min_identity), place // 2, run_bounds(doc)
+    # The documents are laid end to end, too far apart for one to reach into the next.
+    offsets = bounds_of(starts[bounds[1:] - 1] + reach + 1) + reach
+    at, counts = starts + np.repeat(offsets[:-1], np.diff(bounds)), np.zeros(offsets[-1] + 1, np.uint32)
+    np.maximum.at(counts, at, n_rows.astype(np.uint32))
+
+    def spans(n_words: int) -> np.ndarray:
+        least = max(n_words - head - tail - 1, 0)
+        commonest = sliding(np.maximum, counts, reach - least + 1)
+        return np.maximum(commonest[at - reach], commonest[at + least]) >= n_rows
+
+    holds, seeks = spans(int(matching.min_words * matching.min_identity)), spans(matching.min_words) & (first < doc)
+    fields = dict(first=first, first_place=first_place, start=starts, tail=(place + 1) // 2 + head, n_rows=n_rows)
+    return doc[holds], {name: values[holds] for name, values in {**fields, "seeks": seeks}.items()}
+
+
+def _with_other_holders(aligned: DataFrame, leads: DataFrame, words: DataFrame, matching: Matching) -> DataFrame:
+    """``aligned`` and the passages that its uncut seeds have in common with their other earlier holders.
+
+    Each pass deals a seed's holders into more groups and tries the earliest of each; the last one tries them all.
+    """
+    key, n_groups = ["first", "first_place"], 1
+    holders = leads.select(F.col("doc").alias("source"), F.inline("ends"))
+
+    def is_open(seed: Column) -> Column:
+        end = seed["tail"] + matching.seed_shape[1]
+        is_cut = F.exists("removed", lambda span: (span[0] <= seed["start"]) & (end <= span[1]))
+        return seed["seeks"] & (seed["n_rows"] > n_groups) & ~F.coalesce(is_cut, F.lit(False))
+
+    waiting = leads.select("doc", "ends").where("size(ends) > 0")
+    while True:
+        uncut = _with_removed(waiting, aligned).select("doc", F.filter("ends", is_open).alias("ends"))
+        waiting = store(uncut.where("size(ends) > 0"))
+        if waiting.isEmpty():
+            return aligned
+        n_groups *= HOLDER_GROWTH
+        seeds = waiting.select("doc", F.inline("ends"))
+        held = join_table(holders.drop("start", "seeks"), store(seeds.select(key).distinct()), key)
+        lot = F.xxhash64("source", "tail")
+        group = F.when(F.col("n_rows") > n_groups, F.pmod(lot, F.lit(n_groups))).otherwise(lot)
+        earliest = held.groupBy(*key, group).agg(F.min(F.struct("source", "tail")).alias("holder"))
+        sources = store(earliest.select(*key, "holder.source", F.col("holder.tail").alias("source_tail")))
+        matches = join_table(seeds, sources, key).where("source < doc")
+        starts = F.collect_set(F.shiftleft("tail", 32) + F.col("source_tail"))
+        pairs = store(matches.groupBy(*_PAIR).agg(starts.alias("seeds")))
+        aligned = aligned.union(_align_in_waves(pairs, words, matching))
+        waiting = store(join_table(waiting, pairs.select("doc").distinct(), "doc"))
+        release(sources, pairs)
+
+
 def _to_earliest(seeds: DataFrame) -> DataFrame:
     """The seeds that occur in an earlier document, each with its earliest occurrence as the source."""
     source = F.struct(F.col("doc").alias("source"), F.col("start").alias("source_start"))
@@ -108,6 +173,12 @@ def _to_earliest(seeds: DataFrame) -> DataFrame:
     return join_table(seeds, earliest, "key").where("source < doc")
 
 
+def _align_in_waves(pairs: DataFrame, words: DataFrame, matching: Matching) -> DataFrame:
+    n_waves = min(pairs.count() // WAVE_PAIRS + 1, MAX_WAVES)
+    waves = (pairs.where(F.pmod(F.xxhash64("doc"), F.lit(n_waves)) == wave) for wave in range(n_waves))
+    return reduce(DataFrame.union, [store(_chain_and_align(wave, words, matching)) for wave in waves])
+
+
 def _chain_and_align(pairs: DataFrame, words: DataFrame, matching: Matching) -> DataFrame:
     (_, k), min_words, min_identity = matching.seed_shape, matching.min_words, matching.min_identity
     margin = 2 * min_words
@@ -140,12 +211,13 @@ def _chain_and_align(pairs: DataFrame, words: DataFrame, matching: Matching) ->
 
 
 def _n_shared_bigrams(words: bytes, source_words: bytes) -> int:
-    """At how many places of ``words`` a bigram starts that the source has too."""
+    """How many bigrams of ``words`` can each be given an equal one of the source."""
     own, other = (
         np.sort(np.ndarray(len(codes) // WORD_BYTES - 1, "<u8", codes, strides=(WORD_BYTES,)))
         for codes in (words, source_words)
     )
-    return np.count_nonzero(other.take(other.searchsorted(own), mode="clip") == own)
+    n_equal_before = np.arange(len(own)) - own.searchsorted(own)
+    return np.count_nonzero(n_equal_before < other.searchsorted(own, "right") - other.searchsorted(own))
 
 
 def _with_removed(rows: DataFrame, aligned: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -24,8 +25,8 @@ from playgauge.sources.scratch import release
 BLOCK_BYTES = 1 << 20
 WORD_BYTES = 4
 SHARD_WORDS = 1 << 18
-# The seeds are shuffled in this many parts, one after the other, so that only one part is on disk at a time.
-WAVES = 6
+# The seeds are shuffled in up to this many waves, so that only one is on disk at a time.
+MAX_WAVES = 6
 
 # A seed is named by the row of its document in a block, and its place: twice its start, plus one if it skips.
 _OWN = [("row", "<u2"), ("place", "<i4"), ("n_rows", "<u4")]
@@ -98,7 +99,7 @@ def map_shared_seeds(words: DataFrame, matching: Matching, use: Callable[[Shared
         if not len(parcels):
             return use(Shared(*[np.zeros(0, np.int64)] * len(Shared._fields)))
         keys, rows, places = _seeds(block.sort_by("doc").combine_chunks().to_batches()[0], shape)
-        answers = flat_bytes(parcels["parcel"].combine_chunks())[0].view(_ANSWER)
+        answers = np.concatenate([_unpacked(parcel) for parcel in parcels["parcel"].to_pylist()]).view(_ANSWER)
         asked = keys[np.searchsorted((rows << 32) + places, (answers["row"].astype(int) << 32) + answers["place"])]
         order = np.argsort(asked)
         nearest = order[np.searchsorted(asked[order], keys) % len(order)]
@@ -107,8 +108,10 @@ def map_shared_seeds(words: DataFrame, matching: Matching, use: Callable[[Shared
         return use(Shared(block["block"][0].as_py() + rows[repeated], places[repeated], *found))
 
     (n_bytes,) = words.agg(F.sum(F.length("words"))).first()
-    n_shards = (n_bytes or 0) // (WORD_BYTES * SHARD_WORDS * WAVES) + 1
-    postings = (_postings(words, shape, wave, n_shards) for wave in range(WAVES))
+    n_shards = (n_bytes or 0) // (WORD_BYTES * SHARD_WORDS) + 1
+    n_waves = min(n_shards, MAX_WAVES)
+    bounds = [n_shards * wave // n_waves for wave in range(n_waves + 1)]
+    postings = (_postings(words, shape, range(*wave), n_shards) for wave in pairwise(bounds))
     waves = [store(wave.groupBy("shard").applyInArrow(_answers, "block long, parcel binary")) for wave in postings]
     blocks = words.drop(*KEY).groupBy("block").cogroup(reduce(DataFrame.union, waves).groupBy("block"))
     result = store(blocks.applyInArrow(read_answers, schema))
@@ -129,17 +132,18 @@ def _seeds(block: pa.RecordBatch, shape: tuple[int, int]) -> tuple[np.ndarray, n
     return keys[slots], rows, slots - np.repeat(2 * bounds[:-1], counts)
 
 
-def _postings(words: DataFrame, shape: tuple[int, int], wave: int, n_shards: int) -> DataFrame:
-    """For each block and shard, a parcel of the wave's distinct seeds with their first occurrences and counts."""
+def _postings(words: DataFrame, shape: tuple[int, int], wave: range, n_shards: int) -> DataFrame:
+    """For each block and shard of the wave, a parcel of distinct seeds with their first occurrences and counts."""
 
     def parcels_of(block: pa.RecordBatch) -> pa.RecordBatch:
         keys, rows, places = _seeds(block, shape)
-        chosen = np.flatnonzero((keys >> 32) * WAVES >> 32 == wave)
+        shards = ((keys >> 32) * n_shards >> 32).view(np.int64)
+        chosen = np.flatnonzero((wave.start <= shards) & (shards < wave.stop))
         chosen = chosen[np.argsort(keys[chosen])]
         groups = run_bounds(keys[chosen])
         first = np.minimum.reduceat(chosen, groups[:-1])
         postings = np.rec.fromarrays([keys[first], rows[first], places[first], np.diff(groups)], _POSTING)
-        shards = ((keys[first] >> 32) * (WAVES * n_shards) >> 32).astype(int)
+        shards = shards[first]
         bounds = run_bounds(shards)
         columns = [shards[bounds[:-1]], pa.repeat(block["block"][0], len(bounds) - 1), binary_array(postings, bounds)]
         return pa.record_batch(columns, ["shard", "block", "parcel"])
@@ -175,4 +179,16 @@ def _answers(shard: pa.Table) -> pa.Table:
     answers = np.rec.fromarrays([postings["row"], postings["place"], n_rows, source_place, source], _ANSWER)
     back = np.argsort(repeated)
     bounds = run_bounds(blocks[back])
-    return pa.table([blocks[back[bounds[:-1]]], binary_array(answers.take(back), bounds)], ["block", "parcel"])
+    rows = np.asarray(answers).view(np.uint8).reshape(-1, _ANSWER.itemsize)[back]
+    parcels = pa.array([_packed(rows[start:end]) for start, end in pairwise(bounds)], pa.binary())
+    return pa.table([blocks[back[bounds[:-1]]], parcels], ["block", "parcel"])
+
+
+def _packed(rows: np.ndarray) -> bytes:
+    """The number of answers and their bytes, compressed by column, as most columns hardly vary."""
+    return len(rows).to_bytes(4) + pa.compress(rows.T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(parcel: bytes) -> np.ndarray:
+    columns = pa.decompress(parcel[4:], int.from_bytes(parcel[:4]) * _ANSWER.itemsize, "zstd", asbytes=True)
+    return np.frombuffer(columns, np.uint8).reshape(_ANSWER.itemsize, -1).T.ravel()

@@ -115,6 +115,15 @@ def test_short_passages_go_wherever_their_edits_lie(spark):
     assert words_removed(spark, sources + copies) == [0] * len(sources) + expected
 
 
+def test_an_edited_copy_finds_its_source_behind_many_holders_of_scraps(spark):
+    inserts, expected = [], []
+    for n_scraps in (1, 40):
+        passage = prose(f"scraps {n_scraps}", 80)
+        inserts += [passage[:45], passage[35:]] * n_scraps + [passage, changed(passage, (20, 40, 60), "c")]
+        expected += [0, 0] * n_scraps + [0, 80]
+    assert words_removed(spark, inserts) == expected
+
+
 def test_on_the_sample_every_cut_is_a_repeat_and_no_repeat_stays(spark, medium_dir):
     words = {row["doc_id"]: words_of(row["text"]) for row in table(medium_dir, "documents")}
     holders, n_fuzzy = defaultdict(set), 0
