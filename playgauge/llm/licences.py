@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playgauge.llm.corpus import KEY, document_key, join_table, let, literal_table, texts
+from playgauge.llm.corpus import KEY, document_key, join_table, let, literal_table, store, texts
 from playgauge.llm.licence_templates import TEMPLATES
 
 MIN_DICE = 0.8
@@ -16,6 +16,7 @@ MAX_TEMPLATE_CHARACTERS = 16_000_000
 
 # A dated copyright statement, up to the end of its sentence or line. Holder and year are no part of a licence.
 _COPYRIGHT = r"(?:copyright|©|\(c\))[ (c)©]{0,8}\d{4}[^.\n]{0,80}"
+_SENTENCE_END = r"[.!?][\"'”’)\]]*(?=[\s\h])|[。！？]"
 
 
 def scan_licences(
@@ -23,10 +24,11 @@ def scan_licences(
 ) -> DataFrame:
     """Per row: ``doc_id``, its best ``licence`` with that match's ``dice``, and all its ``licences`` in order.
 
-    ``templates`` are pairs of a licence's name and a wording. The whole text, each paragraph and each line are
-    compared with them, after dropping case, punctuation and copyright statements. Such a part takes the licence
-    of its best template if ``2 |A ∩ B| / (|A| + |B|)`` over the sets of word bigrams reaches ``min_dice``. A
-    template whose size alone rules that out is pruned before anything is counted or shuffled.
+    ``templates`` are pairs of a licence's name and a wording. The whole text, each paragraph, line and sentence,
+    and each run of them up to the length that a template allows are compared with them, after dropping case,
+    punctuation and copyright statements. Such a part takes the licence of its best template if
+    ``2 |A ∩ B| / (|A| + |B|)`` over the sets of word bigrams reaches ``min_dice``, unless it overlaps a better part
+    that took one. A text is cut into parts only if as a whole it holds enough of some template.
 
     Ties go to the longer template, then to the first name. Without a match, as for a null or empty text,
     ``licence`` and ``dice`` are null and the list is empty. Texts of any length are read whole, other columns
@@ -38,21 +40,23 @@ def scan_licences(
         raise ValueError(f"The templates may hold {MAX_TEMPLATE_CHARACTERS} characters in all.")
     numbered = [dict(template=i, licence=licence, wording=wording) for i, (licence, wording) in enumerate(templates)]
     wordings = literal_table(docs.sparkSession, numbered, "template int, licence string, wording string")
-    index = _by_bigram(wordings.select("template", "licence", _normalise("wording").alias("part")), "template_size")
+    wordings = wordings.select("template", "licence", _words(_normalise("wording")).alias("part"))
+    index = _by_bigram(wordings.withColumn("template_words", F.size("part")), "template_size")
 
-    parts = texts(docs).select(*KEY, F.posexplode(let(_normalise("text"), _parts)).alias("part_no", "part"))
+    parts = _parts(_promising_texts(texts(docs), index, min_dice))
     both_sizes = F.col("size") + F.col("template_size")
     candidates = (
         _by_bigram(parts, "size")
         .join(F.broadcast(index), "bigram")
         .where(2 * F.least("size", "template_size") / both_sizes >= min_dice)
     )
-    pairs = candidates.groupBy(*KEY, "part_no", "size", "template", "template_size", "licence")
+    pairs = candidates.groupBy(*KEY, "start", "end", "size", "template", "template_size", "licence")
     matches = pairs.agg((2 * F.count_distinct("bigram") / both_sizes).alias("dice")).where(F.col("dice") >= min_dice)
 
-    ranked = F.struct(-F.col("dice"), -F.col("template_size"), "licence", "dice")
-    per_part = matches.groupBy(*KEY, "part_no").agg(F.min(ranked).alias("best"))
-    found = per_part.groupBy(*KEY).agg(F.min("best").alias("best"), F.collect_set("best.licence").alias("licences"))
+    ranked = F.struct(-F.col("dice"), -F.col("template_size"), "licence", "dice", "start", "end")
+    per_part = matches.groupBy(*KEY, "start", "end").agg(F.min(ranked).alias("best"))
+    licences = _licences_apart(F.sort_array(F.collect_list("best")))
+    found = per_part.groupBy(*KEY).agg(F.min("best").alias("best"), licences.alias("licences"))
     return join_table(docs.select("doc_id", *document_key()), found, KEY, "left").select(
         "doc_id", "best.licence", "best.dice", F.sort_array(F.coalesce("licences", F.array())).alias("licences")
     )
@@ -72,23 +76,64 @@ def read_templates(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
 
 
 def _normalise(text: str) -> Column:
-    """Lower-case words, with only spaces and line feeds between them."""
+    """Lower-case words, with only spaces, tabs and line feeds between them. A tab follows each sentence."""
     lowered = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
-    return F.regexp_replace(F.regexp_replace(lowered, _COPYRIGHT, ""), r"[^a-z \n\p{L}\p{N}]+", " ")
+    marked = F.regexp_replace(F.regexp_replace(lowered, _COPYRIGHT, ""), _SENTENCE_END, "\t")
+    return F.regexp_replace(marked, r"[^a-z \t\n\p{L}\p{N}]+", " ")
 
 
-def _parts(text: Column) -> Column:
-    return F.array_distinct(F.concat(F.array(text), F.split(text, "\n *\n"), F.split(text, "\n")))
+def _words(text: Column) -> Column:
+    spaced = F.replace(F.replace(text, F.lit("\n"), F.lit(" ")), F.lit("\t"), F.lit(" "))
+    return F.array_remove(F.split(spaced, " "), "")
+
+
+def _promising_texts(rows: DataFrame, index: DataFrame, min_dice: float) -> DataFrame:
+    """The documents with enough bigrams of a template for a part to match, and the words that it may ``reach``."""
+    share = min_dice / (2 - min_dice)
+    whole = _by_bigram(rows.select(*KEY, _words(_normalise("text")).alias("part")), "size")
+    counts = whole.join(F.broadcast(index), "bigram").groupBy(*KEY, "template", "template_size", "template_words")
+    enough = counts.count().where(F.col("count") >= F.col("template_size") * share - 1e-9)
+    wanted = store(enough.groupBy(*KEY).agg(F.ceil(F.max("template_words") / share).alias("reach")))
+    return rows.join(wanted, KEY).dropDuplicates(KEY)
+
+
+def _parts(rows: DataFrame) -> DataFrame:
+    """The words of each ``part`` of the texts, and its ``start`` and ``end`` among all their words."""
+
+    def splits(text: Column) -> Column:
+        return F.array(*[F.split(text, gap) for gap in ("[\t\n]", "\n", "\n[ \t]*\n")], F.array(text))
+
+    ways = rows.select(*KEY, "reach", F.posexplode_outer(let(_normalise("text"), splits)).alias("way", "pieces"))
+    pieces = ways.select(*KEY, "reach", "way", F.posexplode(F.transform("pieces", _words)).alias("number", "part"))
+    same_way = Window.partitionBy(*KEY, "way")
+    placed = pieces.where("size(part) > 0").withColumn("end", F.sum(F.size("part")).over(same_way.orderBy("number")))
+
+    # Runs of the finest pieces include all runs of lines and of paragraphs.
+    finest, in_reach = F.col("way") == 0, same_way.orderBy(F.col("end") / F.col("reach")).rangeBetween(0, 1)
+    run = F.when(finest, F.collect_list(F.when(finest, F.col("part"))).over(in_reach)).otherwise(F.array("part"))
+    runs = placed.select(*KEY, (F.col("end") - F.size("part")).alias("start"), run.alias("run"))
+    lengths = runs.withColumn("n_pieces", F.explode(F.sequence(F.lit(1), F.size("run"))))
+    parts = lengths.select(*KEY, "start", F.flatten(F.slice("run", 1, F.col("n_pieces"))).alias("part"))
+    return parts.withColumn("end", F.col("start") + F.size("part"))
+
+
+def _licences_apart(ranked: Column) -> Column:
+    """The licences of the matches, given best first, that overlap no better one that counts."""
+
+    def take(taken: Column, match: Column) -> Column:
+        overlaps = F.exists(taken, lambda other: (other["start"] < match["end"]) & (match["start"] < other["end"]))
+        return F.when(overlaps, taken).otherwise(F.concat(taken, F.array(match)))
+
+    return F.array_distinct(F.aggregate(ranked, F.slice(ranked, 1, 1), take)["licence"])
 
 
 def _by_bigram(parts: DataFrame, size: str) -> DataFrame:
-    """In place of the normalised ``part``, a row for each distinct ``bigram`` of it, with their number as ``size``."""
+    """In place of the words in ``part``, a row for each distinct ``bigram`` of them, with their number as ``size``."""
 
     def bigrams(words: Column) -> Column:
         followers = F.slice(words, 2, F.size(words))
         return F.array_distinct(F.transform(followers, lambda word, before: F.xxhash64(words[before], word)))
 
-    words = F.array_remove(F.split(F.replace("part", F.lit("\n"), F.lit(" ")), " "), "")
-    sized = parts.withColumn("part", let(words, bigrams)).withColumn(size, F.size("part"))
+    sized = parts.withColumn("part", let(F.col("part"), bigrams)).withColumn(size, F.size("part"))
     # With an inner explode, the optimizer would add a filter that computes the bigrams a second time.
     return sized.withColumn("bigram", F.explode_outer("part")).drop("part")

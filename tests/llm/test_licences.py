@@ -10,8 +10,10 @@ from playgauge.llm.licence_templates import (
     BSD_DISCLAIMER,
     BSD_GRANT,
     BSD_THIRD_CLAUSE,
+    GNU_GRANT,
     MIT_GRANT,
     MIT_TERMS,
+    MPL_HEADER,
     TEMPLATES,
 )
 from playgauge.llm.licences import read_templates, scan_licences
@@ -69,6 +71,22 @@ def test_bsd_licence_files_are_told_apart_by_their_third_clause(spark):
     assert_same_rows(found, [(2, ["BSD-2-Clause"]), (3, ["BSD-3-Clause"])])
 
 
+def test_licences_are_found_amid_other_sentences_and_paragraphs(spark):
+    filler = text(prose(1, 300))
+    rows = [
+        (1, "All rights reserved. Released under the MIT License."),
+        (2, "\n\n".join([filler, BSD_GRANT, BSD_DISCLAIMER, filler])),
+        (3, f"{filler}! {' '.join(MPL_HEADER.split())} {filler}"),
+        (4, f"{filler}. Released under\nthe MIT License. {filler}"),
+        (5, f"{filler}\n{textwrap.fill(GNU_GRANT.format(kind='General', version=3), 30)}\n{filler}"),
+    ]
+    expected = [
+        (1, "MIT", 1.0, ["LicenseRef-All-Rights-Reserved", "MIT"]),
+        *[(i, name, 1.0, [name]) for i, name in enumerate(["BSD-2-Clause", "MPL-2.0", "MIT", "GPL-3.0"], start=2)],
+    ]
+    assert_same_rows(scan_licences(frame(spark, rows)), expected)
+
+
 def test_templates_are_read_from_a_folder(spark, tmp_path):
     (tmp_path / "README.md").write_text("No template.")
     with pytest.raises(ValueError):
