@@ -8,10 +8,12 @@ from unittest import mock
 import numpy as np
 import pytest
 
-from playgauge.llm import chaining
+from playgauge.llm import chaining, passages
 from playgauge.llm.chaining import aligned_passages, chains
 from playgauge.llm.passages import remove_repeated_passages
 from playgauge.llm.queries import repeated_passages
+from playgauge.llm.screening import hopeful_matches
+from playgauge.llm.seeds import Matching
 from tests.llm.corpora import edited, frame, odd_rows, prose, text, words_of
 from tests.support import rows_of, table
 
@@ -136,6 +138,31 @@ def test_an_edited_copy_finds_its_source_behind_many_holders_of_scraps(spark):
     assert words_removed(spark, inserts) == expected
 
 
+def test_holders_of_stock_phrases_are_not_all_paired(spark):
+    phrases = prose("greeting", 7), prose("farewell", 7)
+    inserts = [phrases[0] + [f"own{i}x{j}" for j in range(45)] + phrases[1] for i in range(60)]
+    sizes, align = [], passages._align_in_waves
+
+    def counted_align(pairs, *others):
+        sizes.append(pairs.count())
+        return align(pairs, *others)
+
+    with mock.patch.object(passages, "_align_in_waves", counted_align):
+        assert words_removed(spark, inserts) == [0] * len(inserts)
+    assert sum(sizes) < len(inserts)
+
+
+def test_tiles_list_each_match_with_like_surroundings_once(spark, as_if_large):
+    bodies = [np.arange(60, dtype="<u4") + 100 * (doc % 3) for doc in range(30)]
+    for doc, body in enumerate(bodies):
+        body[20:26], body[2::12] = np.arange(6) + 500, 1000 + doc
+    words = spark.createDataFrame([(doc, body.tobytes()) for doc, body in enumerate(bodies)], "doc long, words binary")
+    rows = [(0, 40, doc, 22, 22, seeks) for doc in range(30) for seeks in (True, False)]
+    runs = spark.createDataFrame(rows, ["first", "first_place", "doc", "low", "high", "seeks"])
+    found = sorted(row[:2] for row in hopeful_matches(runs, words, Matching(), tile_rows=8).collect())
+    assert found == [(doc, source) for doc in range(30) for source in range(doc % 3, doc, 3)]
+
+
 def test_on_the_sample_every_cut_is_a_repeat_and_no_repeat_stays(spark, medium_dir):
     words = {row["doc_id"]: words_of(row["text"]) for row in table(medium_dir, "documents")}
     holders, n_fuzzy = defaultdict(set), 0
