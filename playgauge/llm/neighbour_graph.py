@@ -1,9 +1,11 @@
 """Nearest neighbours by inner product: NN-descent (Dong, Charikar and Li, 2011) and greedy search in its graph.
 
-Both keep a *beam* for each owner: the best nodes met so far. Both advance by the same step, which joins the
-beam's *frontier* to the graph, scores the nodes so reached, and merges them in. In NN-descent the owners are the
-nodes and the graph is what their beams say, so the step visits neighbours of neighbours. In a search the owners
-are the queries and the graph stays fixed.
+Both keep a *beam* for each owner: the best nodes met so far. In NN-descent the owners are the nodes. A step joins
+each beam's *frontier* to the graph that the beams describe, scores the neighbours of neighbours so reached, and
+merges them in. In a search the owners are the queries and the graph stays fixed.
+
+Links stay within *shards* of bounded size. A node's vector therefore travels to a bounded number of blocks in each
+step, and a query walks each shard without a shuffle between its hops.
 """
 
 from __future__ import annotations
@@ -11,12 +13,12 @@ from __future__ import annotations
 import logging
 import math
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playgauge.llm.corpus import join_table, store
+from playgauge.llm.graph_walk import walk_shards
 from playgauge.llm.vector_blocks import BLOCK_VALUES, VectorBlocks
 from playgauge.operators.ordering import with_row_number
 from playgauge.sources.local import local_frame
@@ -33,7 +35,8 @@ class GraphSettings:
 
     A node has ``degree`` neighbours and as many reverse ones, and explores through ``fan_out`` new ones in a
     round. A search starts with beams of ``beam_width``. Its recall is measured against brute force on
-    ``n_probes`` queries, and the beams double until it reaches ``min_recall``.
+    ``n_probes`` queries, and the beams double until it reaches ``min_recall``. A shard is at most ``shard_blocks``
+    blocks of about ``block_values`` numbers each.
     """
 
     degree: int = 32
@@ -42,16 +45,22 @@ class GraphSettings:
     min_recall: float = 0.93
     n_probes: int = 200
     block_values: int = BLOCK_VALUES
+    shard_blocks: int = 4
 
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """One node per distinct vector. ``members`` maps ``node`` to ``vec_id``, ``links`` to a list of nodes."""
+    """One node per distinct vector. ``members`` maps ``node`` to ``vec_id``, ``links`` to a list of nodes.
+
+    ``nodes`` has the ``vector`` and ``shard`` of each.
+    """
 
     members: DataFrame
     links: DataFrame
     vectors: VectorBlocks
     n_nodes: int
+    nodes: DataFrame
+    shard_size: int
 
 
 def nearest_neighbours(
@@ -84,60 +93,61 @@ def build_graph(rows: DataFrame, dimension: int, settings: GraphSettings = Graph
     """Index at least one row of a unique ``vec_id`` and a finite ``vector``, starting from random links.
 
     Each round multiplies what a node has heard of by about ``fan_out``, so the rounds grow with the logarithm of
-    the nodes. Equal vectors are one node, and cannot fill each other's lists.
+    a shard's nodes. Equal vectors are one node, and cannot fill each other's lists.
     """
     distinct = rows.groupBy("vector").agg(F.min("vec_id").alias("first_id"))
     nodes = with_row_number(distinct, ["first_id"], "node").select("node", "vector")
     n_nodes = nodes.count()
     vectors = VectorBlocks.of(nodes, n_nodes, dimension, settings.block_values)
+    shard_size = min(vectors.size * settings.shard_blocks, n_nodes)
 
-    beams = _empty_beams(nodes.withColumnRenamed("node", "owner"), F.array().cast("array<long>"))
-    links = nodes.select("node", _random_nodes("node", settings.degree * settings.fan_out, n_nodes).alias("links"))
-    for _ in range(math.ceil(math.log(n_nodes + 1, settings.fan_out + 4))):
+    beams = _empty_beams(nodes.withColumnRenamed("node", "owner"))
+    draws = _random_numbers("node", settings.degree * settings.fan_out)
+    links = nodes.select("node", F.transform(draws, lambda draw: _in_shard(draw, shard_size, n_nodes)).alias("links"))
+    following = _in_shard(F.col("node") % shard_size + 1, shard_size, n_nodes)
+    for _ in range(math.ceil(math.log(shard_size + 1, settings.fan_out + 4))):
         spent = beams, links
         from_itself = beams.withColumn("frontier", F.array_union("frontier", F.array("owner")))
         beams = store(_step(from_itself, links, vectors, settings.degree + 1, settings.fan_out))
-        links = store(_links_both_ways(beams, settings.degree, n_nodes))
+        links = store(_links_both_ways(beams, settings.degree, following))
         release(*spent)
-    return NeighbourGraph(join_table(rows, nodes, "vector").select("node", "vec_id"), links, vectors, n_nodes)
+    members = join_table(rows, nodes, "vector").select("node", "vec_id")
+    sharded = nodes.withColumn("shard", F.expr(f"node div {shard_size}"))
+    return NeighbourGraph(members, links, vectors, n_nodes, sharded, shard_size)
 
 
 def search_graph(
     graph: NeighbourGraph, queries: DataFrame, k: int, settings: GraphSettings = GraphSettings()
 ) -> DataFrame:
     """The best ``k`` for each unique ``vec_id`` and ``vector`` of ``queries``, other than that id itself."""
-    owners = queries.select(F.col("vec_id").alias("owner"), "vector")
-    probes = owners.orderBy(F.xxhash64("owner"), "owner").limit(settings.n_probes)
+    starts = _random_numbers("vec_id", settings.degree).alias("links")
+    owners = queries.select(F.col("vec_id").alias("owner"), "vector", starts)
+    probes = store(owners.orderBy(F.xxhash64("owner"), "owner").limit(settings.n_probes))
     exact = graph.vectors.score_all(probes, k + 1).select("owner", F.inline("found"))
     truth = store(_best_per("owner", exact, ["cost", "node"], k + 1).select("owner", "node"))
 
-    beams, width = _empty_beams(owners, _random_nodes("owner", settings.degree, graph.n_nodes)), settings.beam_width
-    width = max(width, k + 1)
+    linked, n_shards = store(join_table(graph.nodes, graph.links, "node")), math.ceil(graph.n_nodes / graph.shard_size)
+
+    def best_nodes_of(asking: DataFrame, width: int) -> DataFrame:
+        found = walk_shards(linked, n_shards, asking, width, k + 1).select("owner", F.inline("found"))
+        return _best_per("owner", found, ["cost", "node"], k + 1).drop("rank")
+
+    width = max(settings.beam_width, k + 1)
     while True:
-        beams = _descend(beams, graph, width)
-        is_found = F.array_contains("beam.node", F.col("node")).cast("int")
-        (recall,) = beams.join(F.broadcast(truth), "owner").agg(F.avg(is_found)).first()
+        judged = truth.join(store(best_nodes_of(probes, width)), ["owner", "node"], "left")
+        (recall,) = judged.agg(F.avg(F.col("cost").isNotNull().cast("int"))).first()
         log.info("Recall with beams of %d: %s", width, recall)
-        if recall is None or recall >= settings.min_recall or width >= graph.n_nodes:
+        if recall is None or recall >= settings.min_recall or width >= graph.shard_size:
             break
-        beams, width = beams.withColumn("frontier", F.col("beam.node")), 2 * width
+        width *= 2
 
-    best_nodes = beams.select(F.col("owner").alias("query_id"), F.inline(F.slice("beam", 1, k + 1)))
+    best_nodes = best_nodes_of(owners, width).withColumnRenamed("owner", "query_id")
     members = store(_best_per("node", graph.members, ["vec_id"], k + 1).drop("rank"))
     found = join_table(best_nodes, members, "node").where("vec_id != query_id")
     ranked = _best_per("query_id", found, ["cost", "vec_id"], k)
     return ranked.select("query_id", "rank", "vec_id", (0 - F.col("cost")).alias("score"))
 
 
-def _descend(beams: DataFrame, graph: NeighbourGraph, width: int) -> DataFrame:
-    """Step until every node of every beam has been expanded. A beam that has settled takes no further part."""
-    steps = []
-    while not steps or not beams.isEmpty():
-        steps.append(store(_step(beams, graph.links, graph.vectors, width, width)))
-        beams = steps[-1].where("size(frontier) > 0")
-    return reduce(DataFrame.union, steps).where("size(frontier) = 0")
-
-
 def _step(beams: DataFrame, links: DataFrame, vectors: VectorBlocks, width: int, fan_out: int) -> DataFrame:
     """Expand each frontier. The next one is the best ``fan_out`` of the new beam that are not ``expanded`` yet."""
     visits = join_table(beams.select("owner", F.explode("frontier").alias("node")), links, "node")
@@ -159,28 +169,34 @@ def _step(beams: DataFrame, links: DataFrame, vectors: VectorBlocks, width: int,
     )
 
 
-def _links_both_ways(beams: DataFrame, degree: int, n_nodes: int) -> DataFrame:
-    """Each node's neighbours, its best reverse ones, and the next node, which keeps every node within reach."""
+def _links_both_ways(beams: DataFrame, degree: int, following: Column) -> DataFrame:
+    """Each node's neighbours, its best reverse ones, and the ``following`` node, which keeps a shard connected."""
     edges = beams.select("owner", F.inline("beam")).where("owner != node")
     best_edges = _best_per("node", edges, ["cost", "owner"], degree)
     backward = best_edges.groupBy("node").agg(F.collect_list("owner").alias("back"))
     forward = beams.select(F.col("owner").alias("node"), F.col("beam.node").alias("forth"))
-    both = F.concat("forth", F.coalesce("back", F.array()), F.array((F.col("node") + 1) % n_nodes))
+    both = F.concat("forth", F.coalesce("back", F.array()), F.array(following))
     return join_table(forward, backward, "node", "left").select("node", F.array_distinct(both).alias("links"))
 
 
-def _empty_beams(owners: DataFrame, frontier: Column) -> DataFrame:
+def _empty_beams(owners: DataFrame) -> DataFrame:
     return owners.withColumns(
         {
             "beam": F.array().cast("array<struct<cost double, node long>>"),
             "expanded": F.array().cast("array<long>"),
-            "frontier": frontier,
+            "frontier": F.array().cast("array<long>"),
         }
     )
 
 
-def _random_nodes(seed: str, count: int, n_nodes: int) -> Column:
-    return F.transform(F.sequence(F.lit(1), F.lit(count)), lambda draw: F.pmod(F.xxhash64(seed, draw), F.lit(n_nodes)))
+def _random_numbers(seed: str, count: int) -> Column:
+    return F.transform(F.sequence(F.lit(1), F.lit(count)), lambda draw: F.xxhash64(seed, draw))
+
+
+def _in_shard(number: Column, shard_size: int, n_nodes: int) -> Column:
+    """The node that ``number`` picks in the shard of the row's ``node``."""
+    first = F.col("node") - F.col("node") % shard_size
+    return first + F.pmod(number, F.least(F.lit(shard_size), n_nodes - first))
 
 
 def _best_per(group: str, rows: DataFrame, order: list[str], count: int) -> DataFrame:

@@ -2,11 +2,13 @@
 
 import math
 from collections import defaultdict
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from playgauge.llm import neighbour_graph
 from playgauge.llm.neighbour_graph import GraphSettings, build_graph, nearest_neighbours, search_graph
 from playgauge.llm.queries import embedding_neighbours
 from playgauge.sources.local import local_frame
@@ -49,6 +51,18 @@ def test_descent_finds_neighbours_and_narrow_beams_widen_until_recall_is_reached
     assert recall_of(search_graph(graph, rows.where("vec_id % 20 = 0"), 10, settings), vectors, queries, 10) >= 0.95
 
 
+def test_links_stay_in_shards_and_a_search_of_all_shards_stores_no_hops(spark, as_if_large):
+    points = np.random.default_rng(1).normal(size=(900, 8))
+    vectors, queries = dict(enumerate(points)), list(range(0, 900, 20))
+    rows = local_frame(spark, enumerate(points.tolist()), "vec_id long, vector array<double>")
+    settings = GraphSettings(block_values=800)
+    graph = build_graph(rows, 8, settings)
+    assert all({link // 400 for link in links} == {node // 400} for node, links in graph.links.collect())
+    with mock.patch.object(neighbour_graph, "_step", wraps=neighbour_graph._step) as step:
+        assert recall_of(search_graph(graph, rows.where("vec_id % 20 = 0"), 10, settings), vectors, queries, 10) >= 0.95
+    assert step.call_count == 0
+
+
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_listed(spark):
     usable = {0: [1.0, 0.0], 3: [1.0, 0.0], 5: [1.0, 2.0], -2: [-3.0, 1.0], 2**40: [1.0, -1.0]}
     unusable = [None, [], [0.0, -0.0], [None, 1.0], [math.inf, 1.0], [1.0, 1.0, 1.0]]
