@@ -1,5 +1,6 @@
 """The factor models keep the laws of their loss, and their reports follow from their saved files."""
 
+from contextlib import ExitStack
 from unittest import mock
 
 import numpy as np
@@ -7,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from playgauge.jobs.prepared_json import load_json_ratings
 from playgauge.jobs.recommendation import recommendation_full_report, recommendation_job, recommendation_json_report
@@ -14,8 +16,10 @@ from playgauge.models import alternating, retraining, sweeps
 from playgauge.models.alternating import FactorSettings, solve_non_negative
 from playgauge.models.factors import evaluate_factors, fit_factor_grid, load_factor_model, saved_factor_model
 from playgauge.operators.features import read_ratings
+from playgauge.operators.indexing import USER
 from playgauge.operators.splits import random_side, split_by_hash
 from playgauge.plans import factorization
+from playgauge.sources import scratch
 from playgauge.sources.outputs import current_version, read_current, versions
 from tests import brute_force as plain
 from tests import support
@@ -85,6 +89,27 @@ def test_partitions_blocks_split_users_and_other_models_do_not_change_a_model(sp
     assert_users_are_optimal(plain.hash_split(ratings_in(odd_dir))[0], *as_dicts(spread))
 
 
+def test_products_with_few_pairs_in_a_block_send_those_and_not_their_sums(spark):
+    ratings = spark.range(200).selectExpr("string(id % 50) AS username", "string(id) AS product_id", "2d AS log_hours")
+    with sweeps.sweeper(ratings, [FactorSettings(20)]) as blocks:
+        start = blocks.address(USER).withColumn("factors", F.array_repeat(F.lit(0.5), 20))
+        with mock.patch.object(sweeps.Sweeper, "_add_and_solve", lambda _, sums: sums):
+            assert {len(row.sums) for row in blocks.solve_products(start).collect()} == {3 + 20}
+        factors = [row.factors for row in blocks.solve_products(start).collect()]
+    np.testing.assert_allclose(factors, np.full((200, 20), 1 / 5.1))
+
+
+def test_overlapping_blocks_free_shuffles_until_the_last_one_ends(spark):
+    name, first, second = scratch._SHUFFLE_CLEANUP, ExitStack(), ExitStack()
+    with support.settings(spark, {name: "false"}):
+        for block in (first, second):
+            block.enter_context(scratch.freeing_shuffles(spark))
+        first.close()
+        assert spark.conf.get(name) == "true"
+        second.close()
+        assert spark.conf.get(name) == "false"
+
+
 def test_full_report_follows_from_the_saved_model(spark, data_dir, tmp_path):
     report = recommendation_full_report(spark, data_dir, str(tmp_path))
     train, dev = plain.hash_split(ratings_in(data_dir))
