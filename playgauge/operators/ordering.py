@@ -21,10 +21,16 @@ from playgauge.sources.scratch import materialize
 _PLACE_IN_PARTITION = 2**33 - 1
 
 
-def with_row_number(frame: DataFrame, order: Sequence[Column | str], name: str, start: int = 0) -> DataFrame:
-    """``frame`` with a gap-free number that counts from ``start`` along ``order``, which must have no ties."""
+def with_row_number(
+    frame: DataFrame, order: Sequence[Column | str], name: str, start: int = 0, without: Sequence[str] = ()
+) -> DataFrame:
+    """``frame`` with a gap-free number that counts from ``start`` along ``order``, which must have no ties.
+
+    The columns in ``without`` serve only the order, and are neither written down nor returned.
+    """
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION)
-    ranged = materialize(frame.orderBy(*order).withColumns({"_range": F.spark_partition_id(), "_place": place}))
+    placed = frame.orderBy(*order).withColumns({"_range": F.spark_partition_id(), "_place": place})
+    ranged = materialize(placed.drop(*without))
     number = _sum_of_earlier_ranges(ranged, F.lit(1)) + F.col("_place") + start
     return ranged.withColumn(name, number).drop("_range", "_place")
 

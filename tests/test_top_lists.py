@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from playgauge.functions.vectors import unit_factors
 from playgauge.models.factors import saved_factor_model
-from playgauge.operators import cooccurrence
+from playgauge.operators import cooccurrence, neighbours
 from playgauge.operators.block_search import BlockSearch, best_per_row
 from playgauge.operators.cooccurrence import top_co_reviewed
 from playgauge.operators.neighbours import approximate_neighbours
@@ -183,3 +183,21 @@ def test_curves_are_added_until_small_blocks_of_clustered_users_reach_the_floor(
     users = spark.createDataFrame(pa.table({"username": names, "factors": list(matrix)}))
     rows = rows_of(approximate_neighbours(users, "username", 10, block_rows=32))
     assert recall_of(rows, dict(zip(names, matrix))) > 0.93
+
+
+def test_later_curves_report_only_finds_that_can_enter_a_list(spark, monkeypatch):
+    matrix = np.random.default_rng(6).random((1_500, 10))
+    names = [f"user{i}" for i in range(len(matrix))]
+    users = spark.createDataFrame(pa.table({"username": names, "factors": list(matrix)}))
+    per_row_and_curve, finds_on = [], neighbours._finds_on
+
+    def counted_finds(curves, *others):
+        found = finds_on(curves, *others)
+        n_finds = sum(len(row.near) for row in found.collect()) / neighbours._FIND.itemsize
+        per_row_and_curve.append(n_finds / len(names) / len(curves))
+        return found
+
+    monkeypatch.setattr(neighbours, "_finds_on", counted_finds)
+    rows = rows_of(approximate_neighbours(users, "username", 10, block_rows=128))
+    assert recall_of(rows, dict(zip(names, matrix))) > 0.95
+    assert per_row_and_curve[0] == 10 and per_row_and_curve[-1] < 6
