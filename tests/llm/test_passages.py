@@ -8,7 +8,7 @@ from unittest import mock
 import numpy as np
 import pytest
 
-from playgauge.llm import chaining, passages
+from playgauge.llm import chaining, passages, screening
 from playgauge.llm.chaining import aligned_passages, chains
 from playgauge.llm.passages import remove_repeated_passages
 from playgauge.llm.queries import repeated_passages
@@ -192,6 +192,36 @@ def test_the_diagonals_of_a_long_run_share_their_flanks():
     assert chaining._flanks_within.cache_info().misses < 100
 
 
+def test_a_holder_sends_one_excerpt_for_all_seeds_of_a_phrase(spark):
+    phrases = prose("header", 20), prose("footer", 20)
+    inserts = [phrases[0] + [f"own{i}x{j}" for j in range(28)] + phrases[1] for i in range(12)]
+    sizes, load = [], screening.with_excerpt
+
+    def counted_load(rows, *others):
+        sizes.append(rows.count())
+        return load(rows, *others)
+
+    with mock.patch.object(screening, "with_excerpt", counted_load):
+        assert words_removed(spark, inserts) == [0] * len(inserts)
+    # Each holder of a phrase is a seeker and a source.
+    assert 0 < sum(sizes) <= 2 * len(phrases) * len(inserts)
+
+
+def test_excerpts_in_several_waves_give_the_same_matches(spark):
+    bodies = [[*range(8), *range(100 + 100 * (doc % 3), 160 + 100 * (doc % 3))] for doc in range(9)]
+    with mock.patch.object(screening, "MIN_WAVE_BYTES", 5_000):
+        with mock.patch.object(screening, "with_excerpt", wraps=screening.with_excerpt) as load:
+            found = matches_of(spark, bodies, 2, 2)
+    assert load.call_count == 3 and found == [(doc, source) for doc in range(9) for source in range(doc % 3, doc, 3)]
+
+
+def test_seeds_in_several_waves_find_the_same_passages(spark, as_if_large):
+    sources = [prose(f"waves {i}", 60) for i in range(20)]
+    copies = [changed(source, range(2, 60, 5), f"c{i}") for i, source in enumerate(sources)]
+    with mock.patch("playgauge.llm.seeds.SHARD_WORDS", 200):
+        assert words_removed(spark, sources + copies) == [0] * 20 + [60] * 20
+
+
 def test_on_the_sample_every_cut_is_a_repeat_and_no_repeat_stays(spark, medium_dir):
     words = {row["doc_id"]: words_of(row["text"]) for row in table(medium_dir, "documents")}
     holders, n_fuzzy = defaultdict(set), 0
