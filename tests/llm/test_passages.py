@@ -7,6 +7,7 @@ from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from playgauge.llm import chaining, passages, screening
 from playgauge.llm.chaining import aligned_passages, chains
@@ -215,6 +216,19 @@ def test_excerpts_in_several_waves_give_the_same_matches(spark):
     assert load.call_count == 3 and found == [(doc, source) for doc in range(9) for source in range(doc % 3, doc, 3)]
 
 
+@pytest.mark.parametrize("wave_bytes", [5_000, 50_000])
+def test_holders_are_dealt_to_tiles_once_however_many_waves_there_are(spark, wave_bytes):
+    bodies = [[*range(8), *range(100 + 100 * (doc % 3), 160 + 100 * (doc % 3))] for doc in range(9)]
+    n_dealt, explode = spark.sparkContext.accumulator(0), F.explode
+    counted = F.udf(lambda tiles: n_dealt.add(len(tiles)) or tiles, "array<long>").asNondeterministic()
+    with mock.patch.object(screening, "MIN_WAVE_BYTES", wave_bytes):
+        with mock.patch.object(F, "explode", lambda tiles: explode(counted(tiles))):
+            found = matches_of(spark, bodies, 2, 2)
+    assert found == [(doc, source) for doc in range(9) for source in range(doc % 3, doc, 3)]
+    # Eight seekers follow a source and eight sources precede a seeker. Each is dealt across and down.
+    assert n_dealt.value == 2 * (8 + 8)
+
+
 def test_seeds_in_several_waves_find_the_same_passages(spark, as_if_large):
     sources = [prose(f"waves {i}", 60) for i in range(20)]
     copies = [changed(source, range(2, 60, 5), f"c{i}") for i, source in enumerate(sources)]
