@@ -10,7 +10,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from playgauge.llm import chaining, passages, screening
+from playgauge.llm import chaining, corpus, holders, passages, screening
+from playgauge.llm.arrays import sort_hashes, xxhash64
 from playgauge.llm.chaining import aligned_passages, chains
 from playgauge.llm.passages import remove_repeated_passages
 from playgauge.llm.queries import repeated_passages
@@ -261,6 +262,77 @@ def test_holders_are_dealt_to_tiles_once_however_many_waves_there_are(spark, wav
     assert n_dealt.value == 2 * (8 + 8)
 
 
+def test_the_holders_of_a_common_passage_are_not_listed_seed_by_seed(spark):
+    passage, sizes, materialize = prose("common", 80), [], corpus.materialize
+
+    def counted(rows):
+        stored = materialize(rows)
+        sizes.append(stored.count())
+        return stored
+
+    # The last text shares too little with the first two, so it needs one of the copies as its source.
+    inserts = [passage[:55], passage[25:], *[passage] * 200, changed(passage[10:70], (30,), "c")]
+    with mock.patch.object(corpus, "materialize", counted):
+        assert words_removed(spark, inserts) == [0, 0, *[80] * 200, 60]
+    assert max(sizes) < 4 * len(inserts)
+
+
+@pytest.mark.parametrize("n_groups", [4, 64])
+def test_holdings_give_the_earliest_run_of_each_group(spark, as_if_large, n_groups):
+    draw, names = random.Random(0), [(0, 5), (0, 63), (0, 64), (1, 5), (1, 200)]
+    found = [(doc, place, *draw.choices(names, [20, 8, 4, 1, 1])[0]) for doc in range(40) for place in range(30)]
+    counts, tails, runs = Counter(row[2:] for row in found), defaultdict(set), defaultdict(list)
+    for doc, place, *seed in found:
+        tails[doc, tuple(seed)].add((place + 1) // 2 + Matching().seed_shape[0])
+    for (doc, seed), own in tails.items():
+        lows, highs = (sorted(tail for tail in own if tail + step not in own) for step in (-1, 1))
+        runs[seed] += [(doc, *run) for run in zip(lows, highs)]
+    expected = {}
+    for seed in names[:-1]:
+        n_runs = counts[seed] - sum(high - low for _, low, high in runs[seed])
+        for run in sorted(runs[seed]):
+            (lot,) = xxhash64(*np.array(run[:2])[:, None])
+            expected.setdefault((seed, lot % n_groups if n_runs > n_groups else lot), (*seed, *run))
+
+    doc, place, first, first_place = np.array(found).T
+    owners, fields = holders.holdings_of(Shared(doc, place, np.zeros_like(doc), first, first_place))
+    wanted = spark.createDataFrame([(*seed, counts[seed]) for seed in names[:-1]], ["first", "first_place", "n_rows"])
+    held = holders.holdings_with(spark.createDataFrame(pa.table({"doc": owners, **fields})), wanted)
+    chosen = holders.earliest_holders(held, wanted, 1, n_groups, Matching())
+    assert sorted(map(tuple, chosen.collect())) == sorted(expected.values())
+
+
+def test_tasks_draw_the_same_lots_as_sql(spark):
+    rows = spark.range(-50, 50).selectExpr("id * 8589934593 AS doc", "id AS low", "xxhash64(doc, low)").collect()
+    doc, low, lots = np.array(rows).T
+    assert xxhash64(doc, low).tolist() == lots.tolist()
+
+
+@pytest.mark.parametrize("size", [0, 1, 500])
+def test_hashes_that_differ_only_in_their_lowest_bits_are_sorted_too(size):
+    high, low = np.random.default_rng(0).integers(8, size=(2, size), dtype=np.uint64)
+    hashes = high << 61 | low
+    in_order, order = sort_hashes(hashes)
+    assert in_order.tolist() == sorted(hashes.tolist()) and order.tolist() == hashes.argsort(kind="stable").tolist()
+
+
+def test_a_pair_is_one_row_for_all_seeds_of_a_site(spark):
+    body = np.arange(100, 160, dtype="<u4").tobytes()
+    rows = [(0, 2 * at, doc, at + 2, at + 2, doc == 1) for doc in (0, 1) for at in range(40)]
+    runs = spark.createDataFrame(rows, ["first", "first_place", "doc", "low", "high", "seeks"])
+    words = spark.createDataFrame([(0, body), (1, body)], "doc long, words binary")
+    seeds = [(tail << 32) + tail for tail in range(2, 42)]
+    assert hopeful_matches(runs, words, Matching()).collect() == [(1, 0, seeds, [])]
+
+
+def test_a_run_just_short_of_a_passage_is_not_aligned_on_any_diagonal():
+    copy, source = ["echo"] * 300 + ["hum"] * 30, ["buzz"] * 30 + ["echo"] * 45 + ["purr"] * 30
+    seeds = [(x, 30 + y) for x in range(2, 297) for y in range(2, 42)]
+    with mock.patch.object(chaining, "_align_chain", wraps=chaining._align_chain) as align:
+        assert list(aligned_passages(copy, source, seeds, 4, 0.8, 50)) == []
+    assert align.call_count == 0
+
+
 def test_seeds_in_several_waves_find_the_same_passages(spark, as_if_large):
     sources = [prose(f"waves {i}", 60) for i in range(20)]
     copies = [changed(source, range(2, 60, 5), f"c{i}") for i, source in enumerate(sources)]
