@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,6 +14,12 @@ from playgauge.llm.arrays import binary_array, bounds_of, flat_bytes, list_array
 
 MAX_REMEMBERED_BYTES = 16 << 20
 WORDS_PER_CALL = 1_000
+WORDS_PER_STRING = 32
+
+# Words of Latin and Cyrillic letters, which the pre-tokenizer leaves whole under any version of Unicode.
+PLAIN_WORD = "^ ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u021f\u0400-\u0481]+$"
+# The byte that parts plain words in one string, and the character that a byte-level vocabulary writes for it.
+SEPARATOR, SEPARATOR_TOKEN = "\0", "\u0100"
 
 # In UTF-8, every white-space character beyond ASCII begins with one of these bytes.
 WHITE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -19,8 +28,9 @@ WHITE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
 
-    Byte-level BPE never merges across a space that a visible character follows, so texts are cut there and the
-    ids of the words are remembered. Any other kind of tokenizer gets the whole texts.
+    Byte-level BPE never merges letters with the signs after them, nor across white space that a visible character
+    follows, so texts are cut there and the ids of the words are remembered. Plain words need no further splitting
+    and reach the library's model many at a time. Any other kind of tokenizer gets the whole texts.
     """
 
     def __init__(self, definition: str):
@@ -28,12 +38,12 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         added = {i: token.content.encode() for i, token in self.tokenizer.get_added_tokens_decoder().items()}
-        self.opens_word = np.arange(256) > ord(" ")
-        self.opens_word[[*WHITE_SPACE_LEADS, *(content[0] for content in added.values())]] = False
+        self.opens_word, self.parts = _cutting_rules(list(added.values()))
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.token_bytes[list(vocabulary.values())] = [len(added.get(i, token)) for token, i in vocabulary.items()]
         self.by_word = _keeps_words_apart(self.tokenizer)
+        self.unsplit = _without_splitting(self.tokenizer, vocabulary) if self.by_word else None
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -44,8 +54,11 @@ class TextEncoder:
             return ids.values.to_numpy(), ids.offsets.to_numpy()
         data, bounds = flat_bytes(texts)
         edges = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        edges[1:-1] = self.parts[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        spaces = np.flatnonzero(((data[:-1] == ord(" ")) | (data[:-1] == ord("\n"))) & ~edges[:-2])
         edges[spaces] = self.opens_word[data[spaces + 1]]
+        # White space that ends a text opens no word of the next one.
+        edges[bounds - 1] = False
         edges[bounds] = True
         cuts = np.flatnonzero(edges)
         words = binary_array(data, cuts).dictionary_encode()
@@ -55,24 +68,65 @@ class TextEncoder:
     def _ids_of(self, words: pa.Array) -> pa.Array:
         if self.words.nbytes > MAX_REMEMBERED_BYTES:
             self._forget()
-        places = pc.index_in(words, self.words).fill_null(-1).to_numpy().copy()
-        new = words.filter(places < 0)
-        places[places < 0] = len(self.words) + np.arange(len(new))
-        portions = [new.slice(start, WORDS_PER_CALL) for start in range(0, len(new), WORDS_PER_CALL)]
-        self.words = pa.concat_arrays([self.words, new])
-        self.word_ids = pa.concat_arrays([self.word_ids, *map(self._encode_words, portions)])
+        # The words of one batch make a much smaller hash table than all that are remembered.
+        asked = pc.index_in(self.words, words).fill_null(-1).to_numpy()
+        places, known = np.full(len(words), -1), np.flatnonzero(asked >= 0)
+        places[asked[known]] = known
+        new = np.flatnonzero(places < 0)
+        plain = pc.match_substring_regex(words.take(new).cast(pa.string()), PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain = plain & (self.unsplit is not None)
+        new_ids = [
+            self._encode_words(words.take(chosen[start : start + WORDS_PER_CALL]), are_plain)
+            for chosen, are_plain in ((new[plain], True), (new[~plain], False))
+            for start in range(0, len(chosen), WORDS_PER_CALL)
+        ]
+        new = np.append(new[plain], new[~plain])
+        places[new] = len(self.words) + np.arange(len(new))
+        self.words = pa.concat_arrays([self.words, words.take(new)])
+        self.word_ids = pa.concat_arrays([self.word_ids, *new_ids])
         return self.word_ids.take(places)
 
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        listed = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        (encoded,) = self.tokenizer.encode_batch_fast([listed], is_pretokenized=True, add_special_tokens=False)
+    def _encode_words(self, words: pa.Array, are_plain: bool) -> pa.Array:
+        tokenizer, listed = self.tokenizer, words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        if are_plain:
+            starts = range(0, len(listed), WORDS_PER_STRING)
+            tokenizer, listed = self.unsplit, [SEPARATOR.join(listed[at : at + WORDS_PER_STRING]) for at in starts]
+        (encoded,) = tokenizer.encode_batch_fast([listed], is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoded.ids, np.uint32)
+        if are_plain:
+            ids = ids[ids != tokenizer.token_to_id(SEPARATOR_TOKEN)]
         return list_array(ids, np.searchsorted(bounds_of(self.token_bytes[ids]), flat_bytes(words)[1]))
 
     def _forget(self) -> None:
         self.words, self.word_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
 
 
+def _cutting_rules(added: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes that open a word with the white space before them, and the pairs of bytes that no token spans."""
+    opens_word = np.arange(256) > ord(" ")
+    opens_word[[*WHITE_SPACE_LEADS, *(content[0] for content in added)]] = False
+    is_letter = np.array([bytes([byte]).isalpha() for byte in range(256)])
+    parts = is_letter[:, None] & ~is_letter & (np.arange(256) < 128)
+    parts[ord("\n")] = opens_word
+    for content in added:
+        for pair in pairwise(content):
+            parts[pair] = False
+    return opens_word, parts.ravel()
+
+
+def _without_splitting(tokenizer: Tokenizer, vocabulary: dict[str, int]) -> Tokenizer | None:
+    """The same model for strings of separated plain words, or None if that could change their ids."""
+    if (
+        tokenizer.model.ignore_merges
+        or sum(SEPARATOR_TOKEN in token for token in vocabulary) > 1
+        or any(re.match(PLAIN_WORD, token.content) for token in tokenizer.get_added_tokens_decoder().values())
+    ):
+        return None
+    unsplit = Tokenizer(tokenizer.model)
+    unsplit.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    return unsplit
+
+
 def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
     """Whether this is plain byte-level BPE, in which every byte of a text lies in exactly one token."""
     splitter, model = tokenizer.pre_tokenizer, tokenizer.model
@@ -85,7 +139,7 @@ def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and all(tokenizer.token_to_id(byte) is not None for byte in splitter.alphabet())
         and not any(
-            token.lstrip or token.rstrip or " " in token.content
+            token.lstrip or token.rstrip or token.single_word or " " in token.content or "\n" in token.content
             for token in tokenizer.get_added_tokens_decoder().values()
         )
     )

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from playgauge.llm import byte_pairs
 from playgauge.llm.corpus import tokenizer_file
@@ -85,6 +85,27 @@ def test_remembering_words_changes_no_id(monkeypatch, name, by_word):
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
+def test_a_word_is_encoded_once_whatever_signs_and_lines_follow_it():
+    encoder = byte_pairs.TextEncoder(tokenizer_file(PACKING_VOCABULARY).read_text())
+    words, signs = ["amber", "birch", "cedar", "dune"], [*".,;!?"]
+    encoder.encode(pa.array([f" {one}{sign}\n{other}" for one, sign, other in product(words, signs, words)]))
+    expected = [*words, *(f" {word}" for word in words), *signs, "\n"]
+    assert sorted(encoder.words.cast(pa.string()).to_pylist()) == sorted(expected)
+
+
+@pytest.mark.parametrize("added", [[], ["or"], ["a1", ".é"], ["\n\n"], [AddedToken("word", single_word=True)]])
+def test_cutting_words_changes_no_id_with_any_added_tokens(added):
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(PACKING_VOCABULARY)))
+    tokenizer.add_tokens(added)
+    # Garbled texts, made up for the test.
+    fragments = [*FRAGMENTS, *"\n\r\x1c\x7f\x85×'<Ж", "'ll", "re"]
+    texts = ["".join(random.Random(seed).choices(fragments, k=seed % 30)) for seed in range(3000)]
+    texts += [f" a{chr(code)}b\n{chr(code)}" for code in range(0x500)]
+    ids, bounds = byte_pairs.TextEncoder(tokenizer.to_str()).encode(pa.array(texts))
+    expected = [tokenizer.encode(body, add_special_tokens=False).ids for body in texts]
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
+
+
 def ids_of(texts):
     tokenizer = Tokenizer.from_file(str(tokenizer_file(PACKING_VOCABULARY)))
     return [np.array([*tokenizer.encode(body or "", add_special_tokens=False).ids, 1], "<u4") for body in texts]
